@@ -1,0 +1,43 @@
+"""Session defaults, and running independent Spark actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 8
+
+# Results depend on none of these; they only make the jobs faster.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column operation costs ten JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session: on `local_cores` threads, or wherever `spark-submit` points if that is None."""
+    builder = SparkSession.builder.appName("landfall").config(map=RECOMMENDED_CONF)
+    if local_cores:
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+        )
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions concurrently and return their results in order.
+
+    Every action runs to its end even if another fails; the first failure is raised afterwards.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
