@@ -1,0 +1,31 @@
+"""Sharing rows out among tasks before slow per-row work or a partitioned write."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+# Any one task can take this much, so below it skew is harmless and a shuffle costs next to nothing.
+SMALL_INPUT_BYTES = 256 << 20
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's size estimate, which is generous after joins, is below `SMALL_INPUT_BYTES`."""
+    if df.isStreaming:
+        return False
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_INPUT_BYTES
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores. A large one already has enough splits and is not shuffled."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if _is_small(df) else df
+
+
+def group_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets a few good-sized files.
+
+    Rebalancing splits a hot folder among many tasks. It would hand a small input to a single task,
+    which then creates every folder in turn, so that case is hashed over all cores instead.
+    """
+    if _is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+    return df.hint("rebalance", *columns)

@@ -1,0 +1,38 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder, grouped with the others of this Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/landfall-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame once into shared storage and return a scan of the result.
+
+    This cuts the lineage and survives the loss of executors. Unlike a cache it also gives later steps
+    column pruning, and the true size by which Spark decides whether a side is small enough to broadcast.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "step")
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
