@@ -6,7 +6,7 @@ spot therefore make one node of the graph, not half a trillion edges.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import quoted_list
 from landfall.functions.geo import chord, great_circle_km, unit_vector, valid_coordinates
 from landfall.operators.components import connected_components
-from landfall.operators.joins import enrich, skew_safe_join
+from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_safe_join
+from landfall.operators.reshape import stack
 from landfall.operators.spatial import AXES, TOLERANCE, box_aggregates, vector_length
 from landfall.sources.scratch import materialize
 
@@ -24,6 +25,12 @@ from landfall.sources.scratch import materialize
 _REACH_CELLS = 2
 # Cliques meet their neighbours in districts of this many cells per axis.
 _DISTRICT_CELLS = 8
+# Two cells are compared site by site if either has at most this many sites, and are cut finer otherwise.
+_FEW_SITES = 16
+_CUTS_PER_LEVEL = 4
+# At this level a cell is about as small as the tolerance, so cutting further would separate nothing.
+_LAST_LEVEL = 12
+_LINK = ["source", "target"]
 
 
 @dataclass(frozen=True)
@@ -40,14 +47,30 @@ class SimilarAmount:
     def holds(self, amount: str, other: str) -> str:
         return f"{self.at_most(amount, other)} AND {self.at_most(other, amount)}"
 
-    def band(self, amount: str, width: float) -> str:
-        """SQL for the number of the amount's band, where bands are `width` ratios wide."""
-        return f"floor(ln({amount}) / {math.log(self.ratio) * width}D)"
+    def log_scale(self, unit: float) -> str:
+        """SQL for the amount on a logarithmic scale where a step of 1 is `unit` times the ratio."""
+        return f"ln({self.column}) / {math.log(self.ratio) * unit}D"
 
 
 _ANY_AMOUNT = SimilarAmount("1", Fraction(2))
 
 
+@dataclass(frozen=True)
+class _LinkRule:
+    km: float
+    amount: SimilarAmount
+
+    def links(self, site: str, other: str) -> Column:
+        ends = [f"{end}.{coordinate}" for end in (site, other) for coordinate in ("latitude", "longitude")]
+        return F.expr(self.amount.holds(f"{site}.amount", f"{other}.amount")) & (great_circle_km(*ends) < self.km)
+
+    def may_link_boxes(self) -> str:
+        """SQL for whether the boxes of the cells `a` and `b` are close enough to hold a link."""
+        gap = vector_length("greatest(a.{0}_low - b.{0}_high, b.{0}_low - a.{0}_high, 0)")
+        amounts = [self.amount.at_most(f"{one}.amount_low", f"{other}.amount_high") for one, other in ("ab", "ba")]
+        return " AND ".join([*amounts, f"{gap} < {chord(self.km) + TOLERANCE}D"])
+
+
 def proximity_clusters(
     points: DataFrame, km: float, *, block: Sequence[str] = (), amount: SimilarAmount | None = None
 ) -> DataFrame:
@@ -56,90 +79,100 @@ def proximity_clusters(
     Two points are linked if they are strictly closer than `km`, have equal non-null `block` columns and,
     if asked for, a similar `amount`. A point without links or valid coordinates is a cluster of its own.
     """
+    rule = _LinkRule(km, amount or _ANY_AMOUNT)
     side = (chord(km) - TOLERANCE) / math.sqrt(len(AXES))
-    cell = [f"floor({axis} / {side}D)" for axis in AXES]
-    if amount:
-        cell.append(amount.band("_amount", width=0.999))
-    amount = amount or _ANY_AMOUNT
-    complete = F.expr(" AND ".join(["_amount > 0", *(f"{name} IS NOT NULL" for name in block)]))
-    clique = f"struct(struct({quoted_list(block) or 0}) AS block, array({', '.join(cell)}) AS cell)"
+    position = [f"{axis} / {side}D" for axis in AXES] + ([amount.log_scale(unit=0.999)] if amount else [])
+    site = f"""struct(struct({quoted_list(block) or 0}) AS block, array({", ".join(position)}) AS position,
+                      latitude, longitude, x, y, z, {rule.amount.column} AS amount)"""
+    complete = " AND ".join([f"{rule.amount.column} > 0", *(f"{name} IS NOT NULL" for name in block)])
     # Writing the points fixes their numbers, which a recomputed partition might otherwise deal anew.
     numbered = materialize(
-        points.withColumns({**unit_vector(), "_amount": F.expr(amount.column)})
-        .withColumn("_clique", F.when(valid_coordinates() & complete, F.expr(clique)))
-        .withColumn("_number", F.monotonically_increasing_id())
+        points.withColumns(unit_vector())
+        .withColumn("_site", F.when(valid_coordinates() & F.expr(complete), F.expr(site)))
+        .selectExpr(*points.columns, "_site", "monotonically_increasing_id() AS _number")
     )
 
-    members = numbered.where("_clique IS NOT NULL")
-    members = members.withColumn("site", F.expr("struct(latitude, longitude, x, y, z, _amount)"))
-    cliques = materialize(
-        members.groupBy("_clique").agg(
-            F.expr("min(_number) AS node"),
-            F.expr("min(site) AS witness"),
-            F.expr("min(site) = max(site) AS is_one_site"),
-            *box_aggregates([*AXES, "_amount"]),
-        )
-    )
-    adjacent = _adjacent_cliques(cliques, len(cell), km, amount)
-    components = connected_components(_links(adjacent, members.select("_clique", "site"), km, amount))
-    labels = enrich(cliques.select("_clique", "node"), components, ["node"])
-    labelled = enrich(numbered, labels, ["_clique"])
+    sites = numbered.where("_site IS NOT NULL").groupBy("_site").agg(F.expr("min(_number) AS node"))
+    cliques = materialize(_cells(sites, level=0))
+    components = connected_components(stack(_links(_adjacent(cliques, len(position)), sites, rule)))
+    labels = enrich(cliques.select("_cell", "node"), components, ["node"])
+    labelled = enrich(numbered.withColumn("_cell", _cell_at(0)), labels, ["_cell"])
     return labelled.selectExpr(*points.columns, "coalesce(component, node, _number) AS cluster")
 
 
-def _adjacent_cliques(cliques: DataFrame, dimensions: int, km: float, amount: SimilarAmount) -> DataFrame:
-    """The pairs of cliques `a` and `b` whose boxes are close enough to hold a link.
+def _cell_at(level: int, site: str = "_site") -> Column:
+    """The cell of a site. Cells of level 0 are the cliques, and each level cuts those of the last finer."""
+    corner = f"transform({site}.position, along -> floor(along * {_CUTS_PER_LEVEL**level}))"
+    return F.expr(f"struct({site}.block, {corner} AS corner)")
 
-    The grid bounds the number of cliques in a district, however many points they hold.
-    """
+
+def _cells(sites: DataFrame, level: int) -> DataFrame:
+    """Each occupied cell with its number of sites, the box around them, and one of them as a witness."""
+    return (
+        sites.select("*", "_site.*")
+        .groupBy(_cell_at(level).alias("_cell"))
+        .agg(
+            F.expr("min(node) AS node"),
+            F.expr("count(*) AS sites"),
+            F.expr("min(_site) AS witness"),
+            *box_aggregates([*AXES, "amount"]),
+        )
+    )
+
+
+def _adjacent(cliques: DataFrame, dimensions: int) -> DataFrame:
+    """Pairs of nearby cliques `a` and `b`. The grid bounds their number, however many points they hold."""
     districts = [f"district_{axis}" for axis in range(dimensions)]
 
     def district(axis: int, shift: int) -> str:
-        return f"floor((_clique.cell[{axis}] + {shift}) / {_DISTRICT_CELLS})"
+        return f"floor((_cell.corner[{axis}] + {shift}) / {_DISTRICT_CELLS})"
 
     own = (f"{district(axis, 0)} AS {name}" for axis, name in enumerate(districts))
-    residents = cliques.selectExpr("*", "_clique.block", *own)
-    visitors = cliques.selectExpr("*", "_clique.block")
+    residents = cliques.selectExpr("*", "node AS source", "_cell.block", *own)
+    visitors = cliques.selectExpr("*", "node AS target", "_cell.block")
     for axis, name in enumerate(districts):
         in_reach = f"sequence({district(axis, -_REACH_CELLS)}, {district(axis, _REACH_CELLS)})"
         visitors = visitors.withColumn(name, F.explode(F.expr(in_reach)))
-
-    gap = vector_length("greatest(a.{0}_low - b.{0}_high, b.{0}_low - a.{0}_high, 0)")
-    close = [
-        "a.node < b.node",
-        f"{gap} < {chord(km) + TOLERANCE}D",
-        amount.at_most("a._amount_low", "b._amount_high"),
-        amount.at_most("b._amount_low", "a._amount_high"),
-    ]
-    return residents.alias("a").join(visitors.alias("b"), [*districts, "block"]).where(" AND ".join(close))
+    return residents.alias("a").join(visitors.alias("b"), [*districts, "block"]).where("source < target")
 
 
-def _links(adjacent: DataFrame, sites: DataFrame, km: float, amount: SimilarAmount) -> DataFrame:
-    """The edges among adjacent cliques.
+def _links(pairs: DataFrame, sites: DataFrame, rule: _LinkRule) -> Iterator[DataFrame]:
+    """Frames of edges that together hold every linked one of the `pairs` of cliques.
 
-    One witness from each clique settles most pairs. For the rest, the sites of one clique that are in
-    reach of the other's box look for a partner there, and stop at the first.
+    Boxes rule most pairs out, and witnesses prove most others. Of the rest, those with a small side are
+    compared site by site. Two crowded cells are cut finer instead, and their parts are judged in the same
+    way, so only the sites along the facing rims are ever compared.
     """
-
-    def linked(site: str, other: str) -> Column:
-        ends = [f"{end}.{coordinate}" for end in (site, other) for coordinate in ("latitude", "longitude")]
-        return F.expr(amount.holds(f"{site}._amount", f"{other}._amount")) & (great_circle_km(*ends) < km)
-
-    witnessed = linked("a.witness", "b.witness")
-    settled = adjacent.where(witnessed).selectExpr("a.node AS source", "b.node AS target")
-
-    sites = sites.distinct()
-    open_pairs = adjacent.where(~witnessed).where("NOT (a.is_one_site AND b.is_one_site)")
-    box = (f"b.{axis}_{end}" for axis in (*AXES, "_amount") for end in ("low", "high"))
-    searches = open_pairs.selectExpr("a._clique", "a.node AS source", "b.node AS target", "b._clique AS sought", *box)
-    to_box = vector_length("greatest({0}_low - site.{0}, site.{0} - {0}_high, 0)")
-    seekers = (
-        skew_safe_join(searches, sites, ["_clique"])
-        .where(f"{to_box} < {chord(km) + TOLERANCE}D")
-        .where(amount.at_most("site._amount", "_amount_high"))
-        .where(amount.at_most("_amount_low", "site._amount"))
-        .selectExpr("source", "target", "sought", "site AS seeker")
-    )
-    has_partner = F.expr("sought = _clique") & linked("seeker", "site")
-    found = seekers.join(sites, has_partner, "left_semi").select("source", "target").distinct()
-    return settled.unionByName(found)
+    for level in range(_LAST_LEVEL + 1):
+        judged = materialize(
+            pairs.where(rule.may_link_boxes())
+            .withColumn("proven", rule.links("a.witness", "b.witness"))
+            .where("proven OR a.sites + b.sites > 2")
+            .selectExpr(*_LINK, "a._cell AS cell_a", "b._cell AS cell_b", "proven", "least(a.sites, b.sites) AS sites")
+        )
+        proven, undecided = judged.where("proven").select(*_LINK), judged.where("NOT proven")
+        yield proven
+        if level:
+            undecided = drop_listed(undecided, proven, _LINK)
+
+        is_small = F.expr(f"sites <= {_FEW_SITES} OR {level == _LAST_LEVEL}")
+        sizes = {row[0] for row in undecided.select(is_small).distinct().collect()}
+        if True in sizes:
+            compared = _with_contents(undecided.where(is_small), sites.select("_site", _cell_at(level).alias("home")))
+            yield compared.where(rule.links("a._site", "b._site")).select(*_LINK).distinct()
+        if False not in sizes:
+            return
+
+        crowded = undecided.where(~is_small)
+        homes = crowded.selectExpr("explode(array(cell_a, cell_b)) AS home")
+        sites = materialize(keep_allowed(sites.withColumn("home", _cell_at(level)), homes, ["home"]).drop("home"))
+        pairs = _with_contents(crowded, _cells(sites, level + 1).withColumn("home", _cell_at(level, "witness")))
+
+
+def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Replace both cells of each pair by the rows `a` and `b` of `contents` whose `home` they are."""
+    pairs = pairs.select(*_LINK, "cell_a", "cell_b")
+    for side in "ab":
+        key = f"cell_{side}"
+        pairs = skew_safe_join(pairs, contents.withColumnRenamed("home", key).alias(side), [key])
+    return pairs

@@ -30,7 +30,7 @@ def pair_across_feeds(listings: DataFrame) -> DataFrame:
 
     Position and rent are both part of the join key, so few pairs are tried that are not returned.
     """
-    homes = listings.withColumn("band", F.expr(SIMILAR_RENT.band("rent", width=1.001)))
+    homes = listings.withColumn("band", F.floor(F.expr(SIMILAR_RENT.log_scale(unit=1.001))))
     nested = homes.where(F.col("partner") == NESTED_PARTNER).select(*_HOME, "band")
     flat = homes.where(F.col("partner") == FLAT_PARTNER).selectExpr(
         *SAME_HOME_COLUMNS,
