@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import sql_text
-from landfall.operators.audit import row_counts
 from landfall.operators.joins import enrich, map_tokens
 from landfall.operators.ranking import newest_entries
 from landfall.plans.events.catalog import read_category_map
@@ -21,43 +20,74 @@ from landfall.sources.tables import read_table
 
 HIT_RATE = Dataset("models/event_categories").report("hit_rate")
 
-# A category's rate for a word is pulled towards the word's overall rate by this many events' worth.
-PRIOR_EVENTS = 5
+# How much of a word's rate in a category is taken from its rate in all texts, which smooths rare words.
+BACKGROUND_SHARE = 0.5
+_WEIGHT_OF_ONE_USE = 10
 
 
-def describe_events(catalog: DataFrame, category_map: DataFrame) -> DataFrame:
-    """The newest row of each event as its mapped `known_categories` and its distinct `words`."""
+def weigh_words(events: DataFrame) -> DataFrame:
+    """One row per event and distinct word of its `text`, or one with a null word if it has none.
+
+    A word's `weight` grows with the logarithm of its count, so that a very long text cannot drown the
+    others, and is a whole number, so that it can be subtracted exactly. `length` is the event's total.
+    """
+    words = r"explode_outer(regexp_extract_all(lower(text), r'\p{L}+', 0)) AS word"
+    return (
+        events.selectExpr("event_id", "known_categories", words)
+        .groupBy("event_id", "known_categories", "word")
+        .agg(F.expr(f"bigint({_WEIGHT_OF_ONE_USE} * log2(1 + count(word))) AS weight"))
+        .withColumn("length", F.expr("sum(weight) OVER (PARTITION BY event_id)"))
+    )
+
+
+def label_events(catalog: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The newest row of each event as its mapped `known_categories` and its whole `text`."""
     events = newest_entries(catalog, "event_id")
     known = map_tokens(events, ["event_id"], "subcategory", category_map)
-    words = r"array_distinct(regexp_extract_all(lower(concat_ws(' ', plan_name_es, description)), r'\p{L}+', 0))"
-    return events.join(known, "event_id").selectExpr("event_id", "mapped AS known_categories", f"{words} AS words")
+    text = "concat_ws(' ', plan_name_es, description) AS text"
+    return events.join(known, "event_id").selectExpr("event_id", "mapped AS known_categories", text)
 
 
 def suggest_categories(events: DataFrame) -> DataFrame:
-    """Add to each described event the `suggested_category` that the other events make most likely."""
+    """For each labelled or unlabelled event, the `suggested_category` that the others make most likely."""
+    words = materialize(weigh_words(events))
     # The hand-kept category map bounds the number of categories, so each gets a column.
-    sizes = dict(sorted(row_counts(events.selectExpr("explode(known_categories) AS name"), "name").collect()))
-    if not sizes:
+    categories = sorted(
+        words.selectExpr("explode(known_categories) AS name", "event_id", "length")
+        .distinct()
+        .groupBy("name")
+        .agg(F.expr("count(*) AS events"), F.expr("sum(length) AS length"))
+        .collect()
+    )
+    if not categories:
         return events.selectExpr("event_id", "known_categories", "string(NULL) AS suggested_category")
-    own = {name: f"int(array_contains(known_categories, {sql_text(name)}))" for name in sizes}
+    memberships = [f"int(array_contains(known_categories, {sql_text(c.name)}))" for c in categories]
 
-    words = events.selectExpr("event_id", "known_categories", "explode_outer(words) AS word")
     counts = words.groupBy("word").agg(
-        F.expr(f"array({', '.join(f'sum({flag})' for flag in own.values())}) AS uses"),
-        F.expr("sum(size(known_categories)) AS all_uses"),
+        F.expr(f"array({', '.join(f'sum({member} * weight)' for member in memberships)}) AS uses"),
+        F.expr("sum(size(known_categories) * weight) AS all_uses"),
+    )
+    all_length = sum(category.length for category in categories)
+    background = _rate_without_own("all_uses", all_length, "size(known_categories)")
+    evidence = enrich(words, counts, ["word"]).withColumn("background", F.expr(background))
+
+    options = []
+    for index, (category, member) in enumerate(zip(categories, memberships)):
+        own_rate = _rate_without_own(f"uses[{index}]", category.length, member)
+        rate = f"{1 - BACKGROUND_SHARE}D * {own_rate} + {BACKGROUND_SHARE}D * background"
+        # The logarithm of zero is null, which drops the words and the categories that no other event has.
+        score = f"ln({category.events} - {member}) + coalesce(sum(weight * ln({rate})) / {_WEIGHT_OF_ONE_USE}, 0)"
+        options.append(f"struct({score} AS score, {sql_text(category.name)} AS name)")
+    return (
+        evidence.groupBy("event_id", "known_categories")
+        .agg(F.expr(f"array_max(array({', '.join(options)})) AS best"))
+        .selectExpr("event_id", "known_categories", "nvl2(best.score, best.name, NULL) AS suggested_category")
     )
-    overall = f"try_divide(all_uses - size(known_categories), {sum(sizes.values())} - size(known_categories))"
-    evidence = enrich(words, counts, ["word"]).withColumn("overall_rate", F.expr(overall))
 
-    candidates = []
-    for index, (name, size) in enumerate(sizes.items()):
-        others = f"({size} - {own[name]})"
-        rate = f"(uses[{index}] - {own[name]} + {PRIOR_EVENTS} * overall_rate) / ({others} + {PRIOR_EVENTS})"
-        # The logarithm of zero is null. That drops words no other event has, and categories none has.
-        candidates.append(f"struct(ln({others}) + coalesce(sum(ln({rate})), 0) AS score, {sql_text(name)} AS name)")
-    best = F.expr(f"array_max(array({', '.join(candidates)})) AS best")
-    scored = evidence.groupBy("event_id", "known_categories").agg(best)
-    return scored.selectExpr("event_id", "known_categories", "nvl2(best.score, best.name, NULL) AS suggested_category")
+
+def _rate_without_own(uses: str, total_length: int, times_counted: str) -> str:
+    """SQL for a word's share of some texts, after taking out the event's own text."""
+    return f"coalesce(try_divide({uses} - {times_counted} * weight, {total_length} - {times_counted} * length), 0)"
 
 
 def hit_rate(suggestions: DataFrame) -> DataFrame:
@@ -72,7 +102,7 @@ def suggest_event_categories(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Learn site categories from event texts, to place the events that the category map leaves as Other."""
-    events = describe_events(read_table(spark, source, "ticketed_events"), read_category_map(spark, source))
-    suggestions = materialize(suggest_categories(materialize(events)))
+    events = label_events(read_table(spark, source, "ticketed_events"), read_category_map(spark, source))
+    suggestions = materialize(suggest_categories(events))
     Lake(spark, output).write(HIT_RATE, hit_rate(suggestions), snapshot_date)
     return suggestions

@@ -2,18 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
+from landfall.operators.kmeans import k_means
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.plans.places.tags import load_city_tags, one_row_per_city
 from landfall.plans.places.weather import CLIMATE_MEASURES
-from landfall.session import run_together
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.scratch import materialize
@@ -51,27 +48,6 @@ def similar_climate_cities(spark: SparkSession, source: str, *, count: int = 5)
     return neighbours.toDF("city_id", "place", "similar_city_id", "distance")
 
 
-def assign_zones(points: DataFrame, zones: int, restarts: int) -> DataFrame:
-    """Add the `zone` of each point, from the best of several k-means runs."""
-    weighted = materialize(points.groupBy("vector").agg(F.expr("count(*) AS weight")))
-    few = [row.vector for row in weighted.orderBy("vector").take(zones + 1)]
-    if len(few) <= zones:
-        known = F.lit(few).cast("array<array<double>>")
-        return points.withColumn("zone", (F.array_position(known, F.col("vector")) - 1).cast("int"))
-
-    features = array_to_vector(F.col("vector"))
-    examples = weighted.withColumn("features", features)
-
-    def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=zones, seed=seed, maxIter=100, tol=0.01, weightCol="weight", predictionCol="zone").fit(examples)
-        summary = model.summary
-        return zones - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost, model
-
-    runs = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
-    *_, best = min(runs, key=lambda run: run[:2])
-    return best.transform(points.withColumn("features", features)).drop("features")
-
-
 def zone_centres(zoned: DataFrame) -> DataFrame:
     """The mean vector and the size of each zone."""
     means = ", ".join(f"avg(vector[{axis}])" for axis in range(len(CLIMATE_MEASURES)))
@@ -79,18 +55,12 @@ def zone_centres(zoned: DataFrame) -> DataFrame:
 
 
 def climate_zones(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    snapshot_date: date = SNAPSHOT_DATE,
-    zones: int = 8,
-    restarts: int = 6,
+    spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE, zones: int = 8
 ) -> DataFrame:
     """Learn climate zones as an alternative to fixed tag scales, and store their centres and the scaling."""
     lake = Lake(spark, output)
     climates = standardise(load_city_tags(spark, source))
-    zoned = assign_zones(climates.points, zones, restarts)
+    zoned = k_means(climates.points, zones).withColumnRenamed("cluster", "zone")
     lake.write_all({ZONE_CENTRES: zone_centres(zoned), ZONE_SCALING: climates.scaling}, snapshot_date)
 
     squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in range(len(CLIMATE_MEASURES)))

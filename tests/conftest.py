@@ -1,6 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from landfall.session import build_session
+from tests.helpers import sample_tables, write_source
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +38,31 @@ def set_conf(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sources(tmp_path_factory):
+    """Folders of raw tables: the samples, small ones full of odd rows, and ones without any rows."""
+    return {
+        "sample": sample_tables(),
+        "odd": write_source(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_source(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    """Futures of the columns and rows for each (`job`, `tables`) case that this module is about to test.
+
+    The jobs are small and many, so they run side by side.
+    """
+
+    def run(job, tables):
+        result = job(spark, sources[tables])
+        return result.columns, result.collect()
+
+    items = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    cases = dict.fromkeys((item.callspec.params["job"], item.callspec.params["tables"]) for item in items)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
