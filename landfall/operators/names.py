@@ -9,9 +9,11 @@ from landfall.functions.columns import ColumnOrName
 from landfall.functions.text import ascii_fold, has_text
 from landfall.operators.joins import enrich, skew_safe_join
 from landfall.operators.reshape import with_column_once
+from landfall.sources.layout import broadcast_if_small, with_fan_out
 
 # Join keys are cut to this length, which keeps the number of keys linear in the length of a name.
 _KEY_LENGTH = 32
+_SUBSTRINGS_PER_NAME = 100
 
 
 def with_folded(df: DataFrame, name: ColumnOrName, folded: str) -> DataFrame:
@@ -30,7 +32,7 @@ def containment_join(
     """Join the rows of the same `block` where either name contains the other. Blank names match nothing.
 
     Comparing every pair in a block is quadratic in the biggest block. Instead each name lists its
-    distinct substrings and equi-joins them to the names of the other side, so the work follows the
+    substrings and equi-joins them to the names of the other side, so the work follows the
     number of names and of true matches. Every candidate is confirmed on the whole names.
     """
     left, right = left.where(has_text(left_name)), right.where(has_text(right_name))
@@ -42,15 +44,16 @@ def containment_join(
 def _join_contained(
     outer: DataFrame, outer_name: str, inner: DataFrame, inner_name: str, block: Sequence[str]
 ) -> DataFrame:
-    substrings = f"""array_distinct(flatten(transform(
-        sequence(1, length({outer_name})),
-        start -> transform(
-            sequence(1, least({_KEY_LENGTH}, length({outer_name}) - start + 1)),
-            size -> substring({outer_name}, start, size)))))"""
-    outer = outer.withColumn("_key", F.explode(F.expr(substrings)))
-    inner = inner.withColumn("_key", F.substring(inner_name, 1, _KEY_LENGTH))
-    candidates = skew_safe_join(outer, inner, [*block, "_key"])
-    return candidates.where(f"contains({outer_name}, {inner_name})").drop("_key")
+    longest = f"least({_KEY_LENGTH}, length({outer_name}) - _start + 1)"
+    substrings = (
+        outer.selectExpr("*", f"explode(sequence(1, length({outer_name}))) AS _start")
+        .selectExpr("*", f"explode(sequence(1, {longest})) AS _length")
+        .withColumn("_key", F.expr(f"substring({outer_name}, _start, _length)"))
+    )
+    wholes = broadcast_if_small(inner.withColumn("_key", F.substring(inner_name, 1, _KEY_LENGTH)))
+    candidates = skew_safe_join(with_fan_out(substrings, _SUBSTRINGS_PER_NAME), wholes, [*block, "_key"])
+    # Asking for the first occurrence confirms the whole name, and keeps each pair once.
+    return candidates.where(f"instr({outer_name}, {inner_name}) = _start").drop("_start", "_length", "_key")
 
 
 def _look_up(df: DataFrame, spelling: str, codes: DataFrame, found: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.geo import chord, great_circle_km, unit_vector, valid_coordinates
+from landfall.sources.layout import with_fan_out
 
 AXES = ("x", "y", "z")
+CELLS_IN_REACH = 2 ** len(AXES)
 # Slack on the unit sphere (under a millimetre) that keeps float error from deciding a close call.
 TOLERANCE = 1e-10
 # The three cell coordinates share one long. That limits cells to sides of six metres and up.
@@ -78,7 +80,7 @@ def radius_join(
     if condition is not None:
         matches &= condition
     matches &= anchor_distance_km() < km
-    return points.join(anchors, matches, how).drop("_cell", *anchor_keys.values())
+    return points.join(with_fan_out(anchors, CELLS_IN_REACH), matches, how).drop("_cell", *anchor_keys.values())
 
 
 def anchor_distance_km() -> Column:

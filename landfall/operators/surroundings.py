@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import enrich, skew_safe_join
 from landfall.operators.spatial import (
     AXES,
+    CELLS_IN_REACH,
     TOLERANCE,
     Grid,
     anchor_distance_km,
@@ -19,6 +20,7 @@ from landfall.operators.spatial import (
     on_sphere,
     vector_length,
 )
+from landfall.sources.layout import with_fan_out
 from landfall.sources.scratch import materialize
 
 _PLACE = ["latitude", "longitude"]
@@ -50,7 +52,7 @@ def surroundings(
     tiles = sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
 
     def beside_tiles(places: DataFrame) -> DataFrame:
-        probes = on_sphere(places).withColumn("cell", grid.cells_in_reach())
+        probes = with_fan_out(on_sphere(places).withColumn("cell", grid.cells_in_reach()), CELLS_IN_REACH)
         return skew_safe_join(probes, tiles, ["cell"]).where(f"{_TO_NEAR_SIDE} < {grid.reach + TOLERANCE}D")
 
     inside = f"{_TO_FAR_SIDE} < {grid.reach - TOLERANCE}D"

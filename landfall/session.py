@@ -16,21 +16,31 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column operation costs ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Day-by-day merges and micro-batches run the same plans again; these let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def _local_conf(cores: int) -> dict[str, str]:
+    """Settings for one machine, where a cluster's hundreds of tasks and 64 MB pages are pure overhead."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "4m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    }
+
+
 def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `local_cores` threads, or wherever `spark-submit` points if that is None."""
-    builder = SparkSession.builder.appName("landfall").config(map=RECOMMENDED_CONF)
-    if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
-        )
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    settings = {**RECOMMENDED_CONF, **(_local_conf(local_cores) if local_cores else {}), **(conf or {})}
+    return SparkSession.builder.appName("landfall").config(map=settings).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

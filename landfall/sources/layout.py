@@ -1,5 +1,6 @@
-"""Sharing rows out among tasks before slow per-row work or a partitioned write."""
+"""Decisions that depend on how big a frame is: how to share it among tasks, and whether to broadcast it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,32 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_BYTES = 256 << 20
 
 
+def _estimated_bytes(df: DataFrame) -> float:
+    """Spark's own estimate: the size of the files behind a frame, multiplied up by joins."""
+    return math.inf if df.isStreaming else int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which is generous after joins, is below `SMALL_INPUT_BYTES`."""
-    if df.isStreaming:
-        return False
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_INPUT_BYTES
+    return _estimated_bytes(df) < SMALL_INPUT_BYTES
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Prefer to broadcast this side of a join, provided that it is within the session's limit."""
+    return df.hint("broadcast") if _estimated_bytes(df) <= _broadcast_limit(df) else df
+
+
+def with_fan_out(exploded: DataFrame, factor: int) -> DataFrame:
+    """Keep a join from broadcasting a frame that only looks small.
+
+    Spark's estimate ignores that `explode` multiplied the rows by about `factor`. Where that hides a size
+    above the broadcast limit, the join is told to shuffle.
+    """
+    estimate = _estimated_bytes(exploded)
+    return exploded.hint("merge") if estimate <= _broadcast_limit(exploded) < estimate * factor else exploded
 
 
 def spread(df: DataFrame) -> DataFrame:
