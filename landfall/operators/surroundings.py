@@ -20,7 +20,7 @@ from landfall.operators.spatial import (
     on_sphere,
     vector_length,
 )
-from landfall.sources.layout import with_fan_out
+from landfall.sources.layout import spread_by, with_fan_out
 from landfall.sources.scratch import materialize
 
 _PLACE = ["latitude", "longitude"]
@@ -57,7 +57,7 @@ def surroundings(
 
     inside = f"{_TO_FAR_SIDE} < {grid.reach - TOLERANCE}D"
     outlines = (
-        beside_tiles(points.select(*_PLACE).distinct())
+        beside_tiles(spread_by(points.select(*_PLACE).distinct(), *_PLACE))
         .groupBy(*_PLACE)
         .agg(
             F.expr(f"sum(IF({inside}, tile_weight, 0)) AS inside_count"),

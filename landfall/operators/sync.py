@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from landfall.functions.columns import quoted, quoted_list
-from landfall.operators.joins import drop_listed, keep_allowed
+from landfall.operators.joins import drop_listed
 
 
 def stale_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,14 +33,10 @@ def sync(
 
     In a merge the feed's fields win, nulls too, while fields that only the store has survive, at any
     depth of struct. `on_insert` gives such fields their first value. With `scope`, only the groups that
-    occur in the feed are touched. A feed row that is false in the boolean column `writable` is not
-    written, but still keeps its stored row from deletion. A key that the feed repeats fails the job.
+    occur in the feed are touched; a key must stay in one group. A feed row that is false in the boolean
+    column `writable` is not written, but still keeps its stored row from deletion. A key that the feed
+    repeats fails the job.
     """
-    untouched = None
-    if scope:
-        scopes = source.select(*scope).distinct()
-        untouched, target = drop_listed(target, scopes, scope), keep_allowed(target, scopes, scope)
-
     fields = [name for name in source.columns if name != writable]
     is_first = f"row_number() OVER (PARTITION BY {quoted_list(keys)} ORDER BY {quoted(keys[0])}) = 1"
     repeated = f"raise_error(concat('the feed repeats the key ', to_json(struct({quoted_list(keys)}))))"
@@ -56,7 +52,10 @@ def sync(
         for name, value in (on_insert or {}).items()
     }
     merged = merged.withColumns(first_values).drop("_inserted")
-    return merged if untouched is None else merged.unionByName(untouched, allowMissingColumns=True)
+    if not scope:
+        return merged
+    untouched = drop_listed(target, source.select(*scope).distinct(), scope)
+    return merged.unionByName(untouched, allowMissingColumns=True)
 
 
 def _merged_fields(old: str, old_type: StructType, new: str, new_type: StructType) -> list[str]:

@@ -16,6 +16,7 @@ from landfall.plans.places.cities import load_market_cities
 from landfall.schemas import TICKETED_EVENTS
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
+from landfall.sources.layout import spread
 from landfall.sources.tables import days_to_process, read_feed, read_lookup, read_table
 
 TICKETED_PARTNER, TICKETED_PREFIX = "ticketed", "f"
@@ -80,7 +81,7 @@ def subcategory_vocabulary(
 
 def format_event_descriptions(spark: SparkSession, source: str) -> DataFrame:
     """Make run-on Spanish event descriptions readable by breaking lines at headings and emoji."""
-    catalog = read_table(spark, source, "ticketed_events")
+    catalog = spread(read_table(spark, source, "ticketed_events"))
     return catalog.select("row_no", "event_id", break_sections("description").alias("description_es"))
 
 

@@ -16,6 +16,7 @@ from landfall.plans.places.cities import load_master_cities
 from landfall.schemas import COMMUNITY_EVENTS, DATE, LONG, TEXT, record, without
 from landfall.settings import SATELLITE_KM, SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
+from landfall.sources.layout import spread
 from landfall.sources.tables import days_to_process, read_feed, read_lookup, read_table
 
 COMMUNITY_PARTNER = "community"
@@ -40,7 +41,7 @@ def conform_community_events(
 ) -> DataFrame:
     """Conform the community feed and store it as CSV by feed date."""
     feed = read_feed(spark, source, "community_events", feed_dates)
-    conformed = conform_community(feed)
+    conformed = conform_community(spread(feed))
     Lake(spark, output).write_days(CONFORMED_COMMUNITY, conformed, days_to_process(feed_dates, feed))
     return conformed
 

@@ -63,7 +63,7 @@ def quoted_csv_round_trip(
 ) -> DataFrame:
     """Export the community events as CSV with doubled quotes and line breaks inside fields, and read it back."""
     path = Lake(spark, output).path("community_events_csv")
-    write_csv(read_table(spark, source, "community_events"), path, single_file=single_file)
+    write_csv(spread(read_table(spark, source, "community_events")), path, single_file=single_file)
     return read_csv(spark, path, COMMUNITY_EVENTS)
 
 

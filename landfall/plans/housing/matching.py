@@ -13,7 +13,7 @@ from landfall.operators.spatial import anchor_distance_km, radius_join
 from landfall.operators.surroundings import surroundings
 from landfall.plans.housing.documents import LISTING_KEY, current_listings, listing_documents
 from landfall.plans.housing.feeds import FLAT_PARTNER, NESTED_PARTNER
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, materialize_all
 from landfall.sources.tables import read_table
 
 # Two ads are taken for the same home if they agree in these columns, in position and in rent.
@@ -74,8 +74,10 @@ def same_home_clusters(spark: SparkSession, source: str) -> DataFrame:
 def count_nearby_events(listings: DataFrame, catalog: DataFrame, km: float = WALKING_KM) -> DataFrame:
     """For each listing, the number of ticketed events within `km`, and the nearest of them."""
     events = newest_entries(catalog, "event_id").withColumns(parse_point("coordinates"))
-    homes = materialize(listings.select(*LISTING_KEY, "latitude", "longitude"))
-    return surroundings(homes, events, "event_id", km, count=True).selectExpr(
+    homes, venues = materialize_all(
+        listings.select(*LISTING_KEY, "latitude", "longitude"), events.select("event_id", "latitude", "longitude")
+    )
+    return surroundings(homes, venues, "event_id", km, count=True).selectExpr(
         *LISTING_KEY, "target_count AS event_count", "nearest_id AS nearest_event_id", "nearest_km"
     )
 

@@ -1,12 +1,12 @@
 """Keeping the stored listings and their images in step with the daily housing feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from landfall.operators.joins import keep_allowed
 from landfall.operators.ranking import latest
@@ -17,6 +17,7 @@ from landfall.plans.places.cities import load_market_cities
 from landfall.schemas import DATE, DOUBLE, LONG, PUBLISHED_FACILITIES, TEXT, record, texts
 from landfall.session import run_together
 from landfall.settings import SPAIN, Market
+from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process
@@ -62,11 +63,22 @@ def daily_versions(documents: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _apply_days(
+    table: KeyedTable, schema: StructType, versions: DataFrame, days: Sequence[date], on_insert: Mapping[str, Column]
+) -> None:
+    fed = [name for name in schema.names if name not in on_insert]
+    for day in days:
+        if str(day) >= table.label:
+            rows = versions.where(F.col("feed_date") == day).selectExpr(*fed, "has_images")
+            state = sync(table.read(schema), rows, table.keys, scope=_SCOPE, writable="has_images", on_insert=on_insert)
+            table.replace(state, str(day))
+
+
 class ListingStore:
     """The published listings and, apart from them because cards load faster without, their images.
 
-    Both tables follow the same rule from the same rows, so a deleted listing loses its images. Applying
-    a day twice changes nothing, which is how a restart heals a stop between the two writes.
+    Both tables follow the same rule from the same rows, so a deleted listing loses its images. Each
+    remembers its own last day, so after a stop the one that is behind catches up.
     """
 
     def __init__(self, lake: Lake):
@@ -81,29 +93,14 @@ class ListingStore:
         """
         versions = materialize(daily_versions(documents, cities), "feed_date")
         days = days_to_process(days, versions)
-        for day in days:
-            rows = versions.where(F.col("feed_date") == day)
-            run_together(self.spark, partial(self._sync_listings, rows, day), partial(self._sync_images, rows, day))
+        first_published = {"first_published": F.col("last_written")}
+        run_together(
+            self.spark,
+            partial(_apply_days, self.listings, STORED_LISTING, versions, days, first_published),
+            partial(_apply_days, self.images, STORED_IMAGES, versions, days, {}),
+        )
         return days
 
-    def _sync_listings(self, rows: DataFrame, day: date) -> None:
-        if str(day) >= self.listings.label:
-            state = sync(
-                self.listings.read(STORED_LISTING),
-                rows.drop("feed_date", "images"),
-                LISTING_KEY,
-                scope=_SCOPE,
-                writable="has_images",
-                on_insert={"first_published": F.col("last_written")},
-            )
-            self.listings.replace(state, str(day))
-
-    def _sync_images(self, rows: DataFrame, day: date) -> None:
-        if str(day) >= self.images.label:
-            feed = rows.selectExpr(*STORED_IMAGES.names, "has_images")
-            state = sync(self.images.read(STORED_IMAGES), feed, LISTING_KEY, scope=_SCOPE, writable="has_images")
-            self.images.replace(state, str(day))
-
     def read(self, as_of: date | None = None) -> DataFrame:
         """The listings with their images as flat documents, now or at the end of a past day."""
         label = as_of and str(as_of)

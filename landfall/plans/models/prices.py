@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
 from landfall.plans.places.cities import load_master_cities
-from landfall.plans.places.costs import MIN_ITEMS, match_city_prices, observed_costs
+from landfall.plans.places.costs import MIN_ITEMS, last_city_prices
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
+from landfall.sources.layout import broadcast_if_small, with_fan_out
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
@@ -36,7 +37,8 @@ def estimate_prices(observed: DataFrame, min_items: int = MIN_ITEMS) -> DataFram
     items = cells.groupBy("cost_id").agg(F.expr("sum(log_cost) AS total"), F.expr("count(*) AS cities"))
     shelved = items.withColumn("shelf", F.expr(f"pmod(hash(cost_id), {_SHELVES})"))
     visits = cells.select("city_id").distinct().withColumn("shelf", F.expr(f"explode(sequence(0, {_SHELVES - 1}))"))
-    grid = skew_safe_join(visits, shelved, ["shelf"]).join(cells, ["city_id", "cost_id"], "left")
+    grid = skew_safe_join(with_fan_out(visits, _SHELVES), broadcast_if_small(shelved), ["shelf"])
+    grid = grid.join(cells, ["city_id", "cost_id"], "left")
 
     elsewhere = "try_divide(total - coalesce(log_cost, 0), cities - nvl2(log_cost, 1, 0))"
     level = f"try_divide(sum(excess) {in_city} - coalesce(excess, 0), count(excess) {in_city} - nvl2(excess, 1, 0))"
@@ -67,7 +69,7 @@ def estimate_missing_prices(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Fill the gaps in each city's price list from its other prices and from other cities."""
-    costs = match_city_prices(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
-    estimates = materialize(estimate_prices(observed_costs(costs)))
+    prices = last_city_prices(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
+    estimates = materialize(estimate_prices(prices.where("cost > 0")))
     Lake(spark, output).write(PRICE_ERRORS, price_errors(estimates), snapshot_date)
     return estimates

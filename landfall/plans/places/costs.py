@@ -13,10 +13,9 @@ from landfall.operators.names import containment_join, with_folded
 from landfall.operators.order_statistics import exact_median, with_rank
 from landfall.operators.ranking import top_n
 from landfall.plans.places.cities import load_master_cities
-from landfall.session import run_together
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, materialize_all
 from landfall.sources.tables import read_table
 
 CITY_COSTS = Dataset("city_costs", sort_by=("country_3_code", "city_id"))
@@ -50,45 +49,59 @@ def _match(places: DataFrame, named_cities: DataFrame) -> DataFrame:
 
 def match_places(places: DataFrame, cities: DataFrame) -> DataFrame:
     """Pair each spelling with every city of its country where either folded name contains the other."""
-    return _match(places, _named_cities(cities)).select(*_PLACE, "city_id", "folded_city")
-
-
-def attach_cities(place_prices: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per city price and city that its spelling matches."""
-    return skew_safe_join(prices_at(place_prices, "cities"), matches, _PLACE).selectExpr(
-        "row_no",
-        "city_id",
-        "folded_city AS city_name",
-        "country_code AS country_3_code",
-        "country_name",
-        "cost_id",
-        "cost",
-    )
+    return _match(places, _named_cities(cities))
+
+
+def match_places_once(places: DataFrame, cities: DataFrame) -> DataFrame:
+    """Pair each spelling with the one match whose name is closest in length, then has the smallest id."""
+    first_namesakes = top_n(_named_cities(cities), ["country_code", "folded_city"], ["city_id"], 1)
+    gap = F.expr("abs(length(folded_name) - length(folded_city))")
+    candidates = _match(places, first_namesakes).withColumn("length_gap", gap)
+    return top_n(candidates, _PLACE, ["length_gap", "city_id"], 1)
 
 
-def match_city_prices(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
-    return attach_cities(place_prices, match_places(scraped_places(place_prices), cities))
+def attach_cities(prices: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per price and city that its spelling matches, under the city's folded name."""
+    matched = skew_safe_join(prices, matches.select(*_PLACE, "city_id", "folded_city"), _PLACE).drop("city_name")
+    return matched.withColumnsRenamed({"folded_city": "city_name", "country_code": "country_3_code"})
 
 
-def store_city_costs(lake: Lake, place_prices: DataFrame, cities: DataFrame, day: date) -> None:
+def last_city_prices(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
+    """The last delivered `cost` of each city and item.
+
+    A spelling's repeats are reduced before it meets its cities, so a hot one is not multiplied by them.
+    """
+    last = F.expr("max(row_no) AS row_no"), F.expr("max_by(cost, row_no) AS cost")
+    by_spelling = prices_at(place_prices, "cities").groupBy(*_PLACE, "cost_id").agg(*last)
+    matched = attach_cities(by_spelling, match_places(scraped_places(place_prices), cities))
+    return matched.groupBy("city_id", "country_3_code", "cost_id").agg(*last).drop("row_no")
+
+
+def store_city_costs(lake: Lake, place_prices: DataFrame, cities: DataFrame, day: date, best: bool = False) -> None:
     """Store the matched prices, and report how many spellings matched no city."""
-    places, cities = run_together(
-        lake.spark,
-        lambda: materialize(scraped_places(place_prices)),
-        lambda: materialize(cities.select("country_3_code", "city_id", "name")),
-    )
-    matches = materialize(match_places(places, cities))
+    places, cities = materialize_all(scraped_places(place_prices), cities.select("country_3_code", "city_id", "name"))
+    matches = materialize((match_places_once if best else match_places)(places, cities))
+    costs = attach_cities(prices_at(place_prices, "cities"), matches)
+    costs = costs.select("row_no", "city_id", "city_name", "country_3_code", "country_name", "cost_id", "cost")
     report = drop_listed(places, matches, _PLACE).selectExpr("count(*) AS unmatched_places")
-    lake.write_all({CITY_COSTS: attach_cities(place_prices, matches), UNMATCHED_PLACES: report}, day)
+    lake.write_all({CITY_COSTS: costs, UNMATCHED_PLACES: report}, day)
 
 
 def city_costs(
-    spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    snapshot_date: date = SNAPSHOT_DATE,
+    best: bool = False,
 ) -> DataFrame:
-    """Attach city ids to scraped prices by loose name matching within a country, and store the matches."""
+    """Attach city ids to scraped prices by loose name matching within a country, and store the matches.
+
+    A price goes to every city that its spelling matches, or with `best` only to the closest match.
+    """
     lake = Lake(spark, output)
     prices = read_table(spark, source, "place_prices")
-    store_city_costs(lake, prices, load_master_cities(spark, source), snapshot_date)
+    store_city_costs(lake, prices, load_master_cities(spark, source), snapshot_date, best)
     return lake.read(CITY_COSTS, snapshot_date)
 
 
@@ -124,32 +137,16 @@ def cost_match_report(spark: SparkSession, source: str) -> DataFrame:
     return report_matches(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
 
 
-def choose_best_matches(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each spelling the matching city whose name is closest in length, then the smallest id."""
-    first_namesakes = top_n(_named_cities(cities), ["country_code", "folded_city"], ["city_id"], 1)
-    candidates = _match(scraped_places(place_prices), first_namesakes).selectExpr(
-        *_PLACE,
-        "city_id",
-        "name AS matched_name",
-        "abs(length(folded_name) - length(folded_city)) AS length_gap",
-    )
-    return top_n(candidates, _PLACE, ["length_gap", "city_id"], 1).drop("place")
-
-
 def best_city_match(spark: SparkSession, source: str) -> DataFrame:
     """Pick the one best city for each scraped place name, so that no price counts for several cities."""
-    return choose_best_matches(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
-
-
-def observed_costs(costs: DataFrame) -> DataFrame:
-    """The last delivered price of each city and item, where that is above zero."""
-    cells = costs.groupBy("city_id", "country_3_code", "cost_id")
-    return cells.agg(F.expr("max_by(cost, row_no) AS cost")).where("cost > 0")
+    places = scraped_places(read_table(spark, source, "place_prices"))
+    matches = match_places_once(places, load_master_cities(spark, source))
+    return matches.selectExpr(*_PLACE, "city_id", "name AS matched_name", "length_gap")
 
 
-def rank_by_cost(costs: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
+def rank_by_cost(last_prices: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     """Each city's geometric mean price against the items' medians (100 is typical), ranked by country."""
-    observed = materialize(observed_costs(costs))
+    observed = materialize(last_prices.where("cost > 0"))
     bases = exact_median(observed, ["cost_id"], "cost", "base")
     indexes = materialize(
         skew_safe_join(observed, bases, ["cost_id"])
@@ -166,5 +163,5 @@ def rank_by_cost(costs: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
 
 def city_cost_index(spark: SparkSession, source: str, *, min_items: int = MIN_ITEMS) -> DataFrame:
     """Rank cities by one cost-of-living index built from all their matched prices."""
-    costs = match_city_prices(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
-    return rank_by_cost(costs, min_items)
+    prices = last_city_prices(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
+    return rank_by_cost(prices, min_items)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.map_text import parse_text_map, sorted_entries
-from landfall.operators.joins import align
+from landfall.operators.joins import align, keep_allowed
 from landfall.operators.names import name_join, with_folded
 from landfall.operators.nesting import entries_as_maps, maps_as_entries, nest_entries
 from landfall.plans.places.cities import load_market_cities
-from landfall.plans.places.costs import match_city_prices, prices_at
+from landfall.plans.places.costs import last_city_prices, prices_at
 from landfall.plans.places.figures import latest_country_figures
 from landfall.plans.places.weather import (
     PROFILE_MEASURES,
@@ -70,13 +70,13 @@ def _load_shown_cities(spark: SparkSession, source: str, market: Market) -> Data
     return shown_cities(load_market_cities(spark, source, market), read_lookup(spark, source, "cities_to_show"))
 
 
-def assemble_cities(cities: DataFrame, costs: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
+def assemble_cities(cities: DataFrame, last_prices: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
     """One document per city, with its prices by item, weather by month and community links by name."""
     key = ["city_id"]
     named_links = links.where("link_name IS NOT NULL")
     parts = [
         cities.selectExpr(*_CITY_IDENTITY, "struct(latitude, longitude) AS coordinates"),
-        nest_entries(costs, key, ["cost_id", "cost"], ["row_no"], "prices"),
+        nest_entries(last_prices, key, ["cost_id", "cost"], [], "prices"),
         nest_entries(profiles, key, ["month", "timezone", *PROFILE_MEASURES], ["timezone"], "weather"),
         nest_entries(named_links, key, ["link_name", "link_url"], ["row_no"], "community_links"),
     ]
@@ -101,11 +101,11 @@ def city_documents(
     # Matches and rollups do not depend on other cities, so only the shown ones are worked on.
     cities = materialize(_load_shown_cities(spark, source, market))
     prices = read_table(spark, source, "place_prices").where(F.col("country_code") == market.alpha_3)
-    profiles = monthly_profiles(*read_readings(spark, source), cities)
+    profiles = monthly_profiles(*(keep_allowed(table, cities, ["city_id"]) for table in read_readings(spark, source)))
     links = read_lookup(spark, source, "community_links")
 
     store = Lake(spark, output).keyed_table(CITY_STORE, ["city_id"])
-    store.upsert(assemble_cities(cities, match_city_prices(prices, cities), profiles, links))
+    store.upsert(assemble_cities(cities, last_city_prices(prices, cities), profiles, links))
     return list_city_documents(store.read())
 
 

@@ -14,7 +14,7 @@ from landfall.operators.joins import align, enrich
 from landfall.operators.ranking import latest, top_n
 from landfall.operators.reshape import columns_matching, widen
 from landfall.plans.places.cities import load_master_cities
-from landfall.plans.places.costs import match_city_prices, rank_by_cost
+from landfall.plans.places.costs import last_city_prices, rank_by_cost
 from landfall.plans.places.figures import gather_indicators, gather_taxes
 from landfall.plans.places.weather import monthly_profiles, read_readings
 from landfall.session import run_together
@@ -96,7 +96,7 @@ def climate_means(profiles: DataFrame) -> DataFrame:
 
 
 def tag_cities(profiles: DataFrame, cities: DataFrame) -> DataFrame:
-    """Climate means and tags for each city and timezone that has monthly profiles."""
+    """Climate means and tags for each of the cities, and each timezone in which it has monthly profiles."""
     climate = climate_means(profiles)
     keys, means = climate.columns[:2], climate.columns[2:]
     return climate.join(cities, "city_id").select(
@@ -142,11 +142,9 @@ def tag_countries(
     return align([economy, taxation, details], ["country_3_code"], "full")
 
 
-def load_city_tags(spark: SparkSession, source: str, cities: DataFrame | None = None) -> DataFrame:
+def load_city_tags(spark: SparkSession, source: str) -> DataFrame:
     """The city tags, derived from the raw tables without storing them."""
-    if cities is None:
-        cities = materialize(load_master_cities(spark, source))
-    return tag_cities(monthly_profiles(*read_readings(spark, source), cities), cities)
+    return tag_cities(monthly_profiles(*read_readings(spark, source)), load_master_cities(spark, source))
 
 
 def load_country_tags(spark: SparkSession, source: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
@@ -212,11 +210,12 @@ def relocation_shortlist(
 ) -> DataFrame:
     """Shortlist the cheapest cities with a pleasant climate and clean air on each continent."""
     cities = materialize(load_master_cities(spark, source))
+    tags = tag_cities(monthly_profiles(*read_readings(spark, source)), cities)
     wanted = F.col("temp_tag").isin(*temp_tags) & F.col("air_quality_tag").isin(*air_quality_tags)
     candidates, cost_indexes, countries = run_together(
         spark,
-        lambda: materialize(one_row_per_city(load_city_tags(spark, source, cities)).where(wanted)),
-        lambda: rank_by_cost(match_city_prices(read_table(spark, source, "place_prices"), cities)),
+        lambda: materialize(one_row_per_city(tags).where(wanted)),
+        lambda: rank_by_cost(last_city_prices(read_table(spark, source, "place_prices"), cities)),
         lambda: materialize(load_country_tags(spark, source)),
     )
     return shortlist_cities(candidates, cost_indexes, countries, length)

@@ -4,7 +4,6 @@ Readings are the largest tables and one city may own a third of them. Every job
 a map-side aggregation before anything is joined, sorted or windowed.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,10 +39,14 @@ CLIMATE_MEASURES = (
 )
 PROFILE_MEASURES = (*SUNRISE_COLUMNS, *SUNSET_COLUMNS, *CLIMATE_MEASURES, "avg_daylight_hours")
 
-
-def _by_period(readings: DataFrame, time: str, periods: Sequence[str], *measures: Column) -> DataFrame:
-    keys = (F.expr(f"{period}({time}) AS {period}") for period in periods)
-    return readings.groupBy("city_id", "timezone", *keys).agg(*measures)
+_MONTH = ("city_id", "timezone", "month")
+_IS_COMPLETE = "daily_rows > 0 AND weather_rows > 0 AND air_rows > 0"
+# Each hourly mean and the values that go into it, so that one pass over the readings serves both series.
+_HOURLY_MEASURES = {
+    "avg_cloud_cover_percent": f"IF({IS_WEATHER}, cloud_cover_percent, NULL)",
+    "avg_humidity_2m_percent": f"IF({IS_WEATHER}, humidity_percent, NULL)",
+    "avg_european_aqi": f"IF({IS_AIR}, european_aqi, NULL)",
+}
 
 
 def _daily_means() -> list[Column]:
@@ -53,28 +56,17 @@ def _daily_means() -> list[Column]:
     ]
 
 
-def _hourly_means() -> list[Column]:
-    """The means of both hourly series, so that one pass over the readings serves them both."""
-    return [
-        truncated_mean(f"IF({IS_WEATHER}, cloud_cover_percent, NULL)").alias("avg_cloud_cover_percent"),
-        truncated_mean(f"IF({IS_WEATHER}, humidity_percent, NULL)").alias("avg_humidity_2m_percent"),
-        truncated_mean(f"IF({IS_AIR}, european_aqi, NULL)").alias("avg_european_aqi"),
-    ]
-
-
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
     """Sun times, daylight, temperature and precipitation per city, timezone and month, years pooled."""
     timed = daily.withColumns(
         {
+            "month": F.month("reading_date"),
             "sunrise": seconds_of_day("sunrise"),
             "sunset": seconds_of_day("sunset"),
             "daylight": local_seconds("sunset") - local_seconds("sunrise"),
         }
     )
-    months = _by_period(
-        timed,
-        "reading_date",
-        ["month"],
+    months = timed.groupBy(*_MONTH).agg(
         F.expr("count(*) AS daily_rows"),
         truncated_mean("sunrise").alias("sunrise"),
         truncated_mean("sunset").alias("sunset"),
@@ -89,24 +81,21 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
 def monthly_from_hourly(hourly: DataFrame) -> DataFrame:
     """Cloud cover, humidity and air quality per city, timezone and month, years pooled."""
     rows = F.expr(f"count_if({IS_WEATHER}) AS weather_rows"), F.expr(f"count_if({IS_AIR}) AS air_rows")
-    return _by_period(hourly, "reading_time", ["month"], *rows, *_hourly_means())
+    means = (truncated_mean(value).alias(name) for name, value in _HOURLY_MEASURES.items())
+    return hourly.withColumn("month", F.month("reading_time")).groupBy(*_MONTH).agg(*rows, *means)
 
 
-def _monthly_rollups(daily: DataFrame, hourly: DataFrame, cities: DataFrame) -> DataFrame:
-    # Catalyst moves these semi joins below the aggregations when the cities are few enough to broadcast.
-    rollups = monthly_from_daily(daily), monthly_from_hourly(hourly)
-    known = [rollup.join(cities, "city_id", "left_semi") for rollup in rollups]
-    return align(known, ["city_id", "timezone", "month"], "full")
+def _monthly_rollups(daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    return align([monthly_from_daily(daily), monthly_from_hourly(hourly)], _MONTH, "full")
 
 
 def _complete_months(rollups: DataFrame) -> DataFrame:
-    complete = rollups.where("daily_rows > 0 AND weather_rows > 0 AND air_rows > 0")
-    return complete.selectExpr("city_id", "timezone", "month", *PROFILE_MEASURES)
+    return rollups.where(_IS_COMPLETE).selectExpr(*_MONTH, *PROFILE_MEASURES)
 
 
-def monthly_profiles(daily: DataFrame, hourly: DataFrame, cities: DataFrame) -> DataFrame:
-    """The months of the given cities for which all three series have readings."""
-    return _complete_months(_monthly_rollups(daily, hourly, cities))
+def monthly_profiles(daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The months of each city, known or not, for which all three series have readings."""
+    return _complete_months(_monthly_rollups(daily, hourly))
 
 
 def read_readings(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -116,12 +105,12 @@ def read_readings(spark: SparkSession, source: str) -> tuple[DataFrame, DataFram
 
 def store_monthly_weather(lake: Lake, daily: DataFrame, hourly: DataFrame, cities: DataFrame, day: date) -> None:
     """Store the monthly profiles, and report the number of cities in each series and in the result."""
-    rollups = materialize(_monthly_rollups(daily, hourly, cities))
+    rollups = materialize(_monthly_rollups(daily, hourly).join(cities, "city_id", "left_semi"))
     presence = {
         "daily_weather": "daily_rows > 0",
         WEATHER_SERIES: "weather_rows > 0",
         AIR_SERIES: "air_rows > 0",
-        "result": "daily_rows > 0 AND weather_rows > 0 AND air_rows > 0",
+        "result": _IS_COMPLETE,
     }
     by_city = rollups.groupBy("city_id").agg(*(F.expr(f"any({test}) AS {n}") for n, test in presence.items()))
     report = by_city.selectExpr(*(f"count_if({name}) AS {name}" for name in presence))
@@ -138,19 +127,36 @@ def monthly_weather(
 
 
 def months_by_year(daily: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Means per city, timezone, year and month, with the days and hours that each series covers."""
-    periods = ["year", "month"]
-    days_covered = F.expr("count(DISTINCT reading_date) AS days_covered")
-    days = _by_period(daily, "reading_date", periods, days_covered, *_daily_means())
-
-    def hours(series: str, name: str, means: Sequence[Column]) -> DataFrame:
-        covered = F.expr(f"count(DISTINCT reading_time) AS {name}")
-        return _by_period(hourly.where(series), "reading_time", periods, covered, *means)
-
-    *weather_means, air_mean = _hourly_means()
-    series = [days, hours(IS_WEATHER, "weather_hours", weather_means), hours(IS_AIR, "air_hours", [air_mean])]
-    keys, coverage = ["city_id", "timezone", *periods], ["days_covered", "weather_hours", "air_hours"]
-    return align(series, keys, "full").fillna(0, coverage).selectExpr(*keys, *coverage, *CLIMATE_MEASURES)
+    """Means per city, timezone, year and month, with the days and hours that each series covers.
+
+    Counting distinct times would shuffle nearly every reading. The days of a month and the hours of a day
+    are kept as bits of a number instead, which map tasks can combine.
+    """
+    month = ["city_id", "timezone", F.expr("year(reading_date) AS year"), F.expr("month(reading_date) AS month")]
+    days_covered = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(reading_date))))) AS days_covered")
+    from_days = daily.groupBy(*month).agg(days_covered, *_daily_means())
+
+    series = {"weather_hours": IS_WEATHER, "air_hours": IS_AIR}
+    subtotals, totals = [], []
+    for name, is_series in series.items():
+        subtotals.append(f"bit_count(bit_or(IF({is_series}, shiftleft(1L, hour(reading_time)), 0))) AS {name}")
+        totals.append(f"sum({name}) AS {name}")
+    for name, value in _HOURLY_MEASURES.items():
+        subtotals += [f"sum({value}) AS sum_{name}", f"count({value}) AS count_{name}"]
+        totals.append(f"int(sum(sum_{name}) DIV greatest(sum(count_{name}), 1)) AS {name}")
+    # A reading that is not on the hour is counted among those with the same minutes and seconds.
+    day = ["date(reading_time) AS reading_date", "minute(reading_time)", "extract(SECOND FROM reading_time)"]
+    from_hours = (
+        hourly.where(" OR ".join(series.values()))
+        .groupBy("city_id", "timezone", *map(F.expr, day))
+        .agg(*map(F.expr, subtotals))
+        .groupBy(*month)
+        .agg(*map(F.expr, totals))
+    )
+
+    keys, coverage = ["city_id", "timezone", "year", "month"], ["days_covered", *series]
+    months = align([from_days, from_hours], keys, "full").fillna(0, coverage)
+    return months.selectExpr(*keys, *coverage, *CLIMATE_MEASURES)
 
 
 def yearly_weather_months(spark: SparkSession, source: str) -> DataFrame:

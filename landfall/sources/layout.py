@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 # Any one task can take this much, so below it skew is harmless and a shuffle costs next to nothing.
 SMALL_INPUT_BYTES = 256 << 20
+# Less than this much stored data is not worth a task of its own.
+MIN_TASK_BYTES = 128 << 10
 
 
 def _estimated_bytes(df: DataFrame) -> float:
@@ -38,8 +40,24 @@ def with_fan_out(exploded: DataFrame, factor: int) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one already has enough splits and is not shuffled."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if _is_small(df) else df
+    """Deal a small input out to the cores before slow per-row work.
+
+    A large one already has enough splits, and is not shuffled.
+    """
+    estimate = _estimated_bytes(df)
+    if not 2 * MIN_TASK_BYTES <= estimate < SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, estimate // MIN_TASK_BYTES))
+
+
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows over all cores before a join that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would give such rows to very few.
+    """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *columns)
 
 
 def group_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:

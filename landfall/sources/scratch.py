@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import run_together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,3 +39,8 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` for several independent frames, side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -1,9 +1,9 @@
 """Reading arriving files as a stream, and writing its updates to keyed tables."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.schemas import RAW_TABLES
@@ -12,8 +12,9 @@ from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.lake import Lake
 from landfall.sources.tables import read_table
 
-# A table that is replayed as a stream arrives in this many batches.
+# A table that is replayed as a stream arrives in about this many batches.
 REPLAY_BATCHES = 3
+_MIN_ROWS_PER_FILE = 100_000
 
 
 def read_arrivals(
@@ -21,7 +22,7 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files of a raw table that land in `inbox`, as a stream with the table's declared schema.
 
-    Without an inbox the stored table is replayed, which back-fills a new stream: its rows are shuffled
+    Without an inbox the stored table is replayed, which back-fills a new stream: its rows are copied
     into files in the lake once, and those are then read in a few batches.
     """
     spark = lake.spark
@@ -35,11 +36,12 @@ def read_arrivals(
 
 
 def _lay_out_replay(rows: DataFrame, inbox: str) -> None:
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    plain_columns = [name for name, data_type in rows.dtypes if "<" not in data_type]
-    files = rows.repartition(REPLAY_BATCHES * files_per_batch, F.xxhash64(*plain_columns))
-    files.write.mode("overwrite").parquet(inbox)
-    storage.write_marker(rows.sparkSession, inbox, {"files_per_batch": files_per_batch})
+    spark = rows.sparkSession
+    rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
+    rows_per_core = max(rows_per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", min(rows_per_batch, rows_per_core)).parquet(inbox)
+    files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
+    storage.write_marker(spark, inbox, {"files_per_batch": max(1, math.ceil(len(files) / REPLAY_BATCHES))})
 
 
 def start_updates(
