@@ -10,7 +10,7 @@ from landfall.plans.events.catalog import (
 )
 from landfall.plans.events.community import assign_events_to_cities, conform_community_events, publish_events
 from landfall.plans.events.ticketed import conform_ticketed_events
-from landfall.plans.events.translations import translate_new_events
+from landfall.plans.events.translations import exchange_translation_files, translate_new_events
 from landfall.plans.exchange.exports import (
     export_listings_xml,
     flatten_listings_indexed,
@@ -19,12 +19,18 @@ from landfall.plans.exchange.exports import (
     quoted_csv_round_trip,
     read_weather_tree,
 )
-from landfall.plans.extraction.backlog import paging_audit, price_fetch_backlog, weather_fetch_backlog
+from landfall.plans.extraction.backlog import (
+    gazetteer_fetch_backlog,
+    paging_audit,
+    price_fetch_backlog,
+    weather_fetch_backlog,
+)
 from landfall.plans.extraction.census import payload_field_census
 from landfall.plans.extraction.gazetteer import extract_city_details, extract_country_details, extract_country_list
 from landfall.plans.extraction.item_maps import item_map_documents
 from landfall.plans.extraction.partner_feeds import extract_community_events, extract_listing_xml
 from landfall.plans.extraction.payloads import classify_payloads
+from landfall.plans.extraction.raw_tables import assemble_raw_tables
 from landfall.plans.extraction.scraping import (
     scrape_cost_rankings,
     scrape_item_catalog,
@@ -112,6 +118,7 @@ JOBS_BY_SUBJECT = {
         subcategory_vocabulary,
         format_event_descriptions,
         assign_events_to_cities,
+        exchange_translation_files,
     ),
     "Daily workflow": (
         daily_feed_run,
@@ -136,6 +143,8 @@ JOBS_BY_SUBJECT = {
         scrape_rate_tables,
         select_html_elements,
         payload_field_census,
+        assemble_raw_tables,
+        gazetteer_fetch_backlog,
     ),
     "Exports": (
         land_nested_feed,

@@ -31,10 +31,10 @@ def _text(element: ElementTree.Element | None) -> str | None:
 def is_well_formed(document: Column) -> Column:
     """Whether each text is one whole XML document; false for null."""
 
-    def judge(documents: pa.Array) -> pa.Array:
+    def check(documents: pa.Array) -> pa.Array:
         return pa.array([_root(text.as_py()) is not None for text in documents], pa.bool_())
 
-    return F.arrow_udf(judge, "boolean")(document)
+    return F.arrow_udf(check, "boolean")(document)
 
 
 def xml_records(

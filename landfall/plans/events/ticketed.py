@@ -22,7 +22,7 @@ from landfall.plans.events.catalog import (
     match_cities,
     read_category_map,
 )
-from landfall.plans.events.translations import dry_run_translator, update_translations
+from landfall.plans.events.translations import TranslationCache, dry_run_translator
 from landfall.plans.places.cities import load_market_cities
 from landfall.session import run_together
 from landfall.settings import SPAIN, Market
@@ -95,8 +95,7 @@ def conform_ticketed_events(
         lake.write_days(SUBCATEGORY_VOCABULARY, vocabulary(catalog, ["feed_date"], "subcategory"), days)
         lake.write_days(REPEATED_EVENT_IDS, duplicate_keys(catalog, ["feed_date", "event_id"], ["row_no"]), days)
 
-    translations, placed, _ = run_together(
-        spark, lambda: update_translations(lake, events, days, translator), place_events, audit_catalog
-    )
-    conformed = conform_ticketed(placed, categorise(events, read_category_map(spark, source)), translations)
+    cache = TranslationCache(lake)
+    placed, *_ = run_together(spark, place_events, audit_catalog, lambda: cache.update(events, days, translator))
+    conformed = conform_ticketed(placed, categorise(events, read_category_map(spark, source)), cache.read())
     return lake.store_days(CONFORMED_TICKETED, conformed, days)

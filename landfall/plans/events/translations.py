@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.markup import break_sections
+from landfall.functions.text import default_if_empty
 from landfall.operators.joins import align
 from landfall.operators.ranking import newest_entries
 from landfall.operators.translation import Translator, translate
 from landfall.plans.events.catalog import TICKETED_PREFIX, in_market
-from landfall.schemas import DATE, record, texts
+from landfall.schemas import DATE, LONG, record, texts
 from landfall.session import run_together
-from landfall.settings import SPAIN, Market
+from landfall.settings import SNAPSHOT_DATE, SPAIN, Market
 from landfall.sources.lake import Lake
+from landfall.sources.layout import spread
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process, read_feed
-from landfall.sources.text_files import read_keyed_texts
+from landfall.sources.text_files import read_keyed_texts, write_files
 
 TRANSLATION_CACHE = "translations"
-TRANSLATION = record(**texts("event_id", "plan_name_en", "description_en"), translated_on=DATE)
+TRANSLATION_REQUESTS = "requests/translations"
+
+_CACHED = record(**texts("event_id", "plan_name_en", "description_en"), translated_on=DATE, source_digest=LONG)
 _TRANSLATED_COLUMNS = {"plan_name_es": "plan_name_en", "description_es": "description_en"}
 
 
@@ -29,21 +34,47 @@ def dry_run_translator(sources: list[str]) -> list[str]:
     return ["[en] " + text for text in sources]
 
 
-def update_translations(lake: Lake, events: DataFrame, days: Sequence[date], translator: Translator) -> DataFrame:
-    """Translate the events that the cache lacks, day by day, and return the cache.
-
-    Each day's translations are stored before anything reads them, so the translator is not called again
-    when the result is used. Failed ones are not stored, and are tried again when the event next appears.
-    """
-    cache = lake.keyed_table(TRANSLATION_CACHE, ["event_id"])
-    events = events.withColumn("event_id", F.concat(F.lit(TICKETED_PREFIX), "event_id"))
-    laid_out = break_sections("description").alias("description_es")
-    for day in days:
-        offered = newest_entries(events.where(F.col("feed_date") == day), "event_id")
-        new = offered.join(cache.read(TRANSLATION), "event_id", "left_anti")
-        requests = new.select("event_id", "plan_name_es", laid_out, F.col("feed_date").alias("translated_on"))
-        cache.append(translate(requests, _TRANSLATED_COLUMNS, translator), str(day))
-    return cache.read(TRANSLATION)
+class TranslationCache:
+    """The stored translations, by site-wide event id. Entries are never removed."""
+
+    def __init__(self, lake: Lake):
+        self.table = lake.keyed_table(TRANSLATION_CACHE, ["event_id"])
+
+    def read(self) -> DataFrame:
+        return self.table.read(_CACHED).drop("source_digest")
+
+    def missing(self, events: DataFrame, retranslate_edits: bool = False) -> DataFrame:
+        """The Spanish texts of the newest row of each event that has no translation, or only an outdated one."""
+        texts_es = newest_entries(events, "event_id").select(
+            F.concat(F.lit(TICKETED_PREFIX), "event_id").alias("event_id"),
+            "plan_name_es",
+            break_sections("description").alias("description_es"),
+            F.expr("feed_date AS translated_on"),
+            F.expr("xxhash64(plan_name_es, 0, description) AS source_digest"),
+        )
+        same = ["event_id", "source_digest"] if retranslate_edits else ["event_id"]
+        return texts_es.join(self.table.read(_CACHED), same, "left_anti").select(texts_es.columns)
+
+    def update(
+        self, events: DataFrame, days: Sequence[date], translator: Translator, retranslate_edits: bool = False
+    ) -> None:
+        """Translate what is missing, day by day.
+
+        Each day's translations are stored before anything reads them, so using them does not call the
+        translator again. Failed ones are not stored, and are tried again when the event next appears.
+        """
+        store = self.table.upsert if retranslate_edits else self.table.append
+        for day in days:
+            # The texts of a past day are not edits.
+            if not retranslate_edits or str(day) >= self.table.label:
+                requests = self.missing(events.where(F.col("feed_date") == day), retranslate_edits)
+                store(translate(requests, _TRANSLATED_COLUMNS, translator), str(day))
+
+    def add(self, translations: DataFrame, day: date) -> None:
+        """Keep translations that were made elsewhere, for the events that have none yet."""
+        new = translations.join(self.read(), "event_id", "left_anti")
+        stamped = new.withColumns({"translated_on": F.lit(day), "source_digest": F.expr("bigint(NULL)")})
+        self.table.append(stamped.select(_CACHED.names), str(day))
 
 
 def translate_new_events(
@@ -53,11 +84,14 @@ def translate_new_events(
     *,
     feed_dates: Sequence[date] | None = None,
     translator: Translator = dry_run_translator,
+    retranslate_edits: bool = False,
     market: Market = SPAIN,
 ) -> DataFrame:
     """Keep the translation cache across daily runs, so that each ticketed event is translated only once."""
     events = in_market(read_feed(spark, source, "ticketed_events", feed_dates), market)
-    return update_translations(Lake(spark, output), events, days_to_process(feed_dates, events), translator)
+    cache = TranslationCache(Lake(spark, output))
+    cache.update(events, days_to_process(feed_dates, events), translator, retranslate_edits)
+    return cache.read()
 
 
 def read_translations(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
@@ -72,3 +106,32 @@ def read_translations(spark: SparkSession, root: str, language: str = "en") -> D
 
     fields = run_together(spark, partial(field, "plan_name"), partial(field, "description"))
     return align(fields, ["event_id"], "inner")
+
+
+def exchange_translation_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    feed_dates: Sequence[date] | None = None,
+    replies: str | None = None,
+    market: Market = SPAIN,
+) -> DataFrame:
+    """Work with a translation service that takes folders: cache its replies, and ask for what is still missing.
+
+    Requests are one file per event and field, under the last feed date; the job returns their list. Both
+    fields are always asked for, a missing text as a single space, so that every reply comes as a pair.
+    """
+    lake = Lake(spark, output)
+    cache = TranslationCache(lake)
+    events = in_market(read_feed(spark, source, "ticketed_events", feed_dates), market)
+    day = max(days_to_process(feed_dates, events), default=SNAPSHOT_DATE)
+    if replies:
+        cache.add(read_translations(spark, replies).replace(" ", None), day)
+
+    fields = "stack(2, 'plan_name', plan_name_es, 'description', description_es) AS (field, text)"
+    requests = cache.missing(events).selectExpr("event_id", fields)
+    path = F.expr(f"concat('{day}/', field, '/', event_id) AS path")
+    files = materialize(requests.select("event_id", "field", path, default_if_empty("text", " ").alias("content")))
+    write_files(spread(files), lake.path(TRANSLATION_REQUESTS))
+    return files.selectExpr("event_id", "field", "path", "length(content) AS character_count")

@@ -1,7 +1,7 @@
 """Writing raw tables in the layouts that partners and older tools use.
 
 Each job returns what it reads back from the files that it wrote, so its result proves that the export is
-whole. The layouts are those that `landfall.sources.landed` accepts as input.
+whole. The JSON feed and the weather tree can serve as input to the other jobs again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import FOLDER_DATE_FORMAT
 from landfall.operators.reshape import flatten_indexed, null_struct_names
 from landfall.plans.housing.feeds import tabulate_nested
-from landfall.schemas import COMMUNITY_EVENTS, FLAT_LISTINGS, NESTED_LISTINGS
+from landfall.schemas import COMMUNITY_EVENTS, DAILY_WEATHER, FLAT_LISTINGS, NESTED_LISTINGS, without
 from landfall.sources.csv_files import read_csv, write_csv
 from landfall.sources.json_files import write_json_arrays
 from landfall.sources.lake import Lake
-from landfall.sources.landed import read_daily_weather_tree, read_json_feed
+from landfall.sources.landed import read_json_feed, with_city_from_path
 from landfall.sources.layout import spread
-from landfall.sources.paths import folder_date, path_key
+from landfall.sources.paths import folder_date, path_key, with_file_path
 from landfall.sources.tables import read_table
 from landfall.sources.text_files import file_manifest, write_files
 from landfall.sources.xml_files import read_xml, write_xml
@@ -44,8 +44,9 @@ def read_weather_tree(spark: SparkSession, source: str, output: str | None = Non
     """Lay daily weather out as a CSV folder per city, and summarise what each folder holds."""
     path = Lake(spark, output).path("daily_weather")
     write_csv(read_table(spark, source, "daily_weather"), path, partition_by=["city_id"])
+    days = with_file_path(read_csv(spark, path, without(DAILY_WEATHER, "city_id")), path)
     return (
-        read_daily_weather_tree(spark, path)
+        with_city_from_path(days)
         .groupBy("city_id")
         .agg(
             F.expr("count(*) AS row_count"),

@@ -83,10 +83,12 @@ def extract_country_list(
 
 def decode_countries(payloads: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
     """One flat row per good country response, with languages and territories as sorted lists."""
-    decoded = good_documents(payloads).select("payload_id", F.inline(F.array(json_value("document", "$", _COUNTRY))))
+    fields = F.inline(F.array(json_value("document", "$", _COUNTRY)))
+    decoded = good_documents(payloads).select("payload_id", "fetched_at", fields)
     flat = flatten(decoded).withColumnRenamed("code", "country_2_code")
     return resolve_country(flat, countries, aliases, "name", "country_2_code").select(
         "payload_id",
+        "fetched_at",
         *without(COUNTRY_DETAILS, *_NAMES_BY_CODE).names,
         *(sorted_entries(name).alias(name) for name in _NAMES_BY_CODE),
     )
@@ -107,7 +109,7 @@ def decode_cities(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """One flat row per city on the good pages, with its three-letter country code."""
     cities = flatten(unwrap_records(payloads, "cities", _CITY))
     coded = with_alpha_3(cities.withColumnRenamed("country_code", "country_2_code"), countries, "country_2_code")
-    return coded.select("payload_id", "position", *without(CITY_DETAILS, "row_no").names)
+    return coded.select("payload_id", "fetched_at", "position", *without(CITY_DETAILS, "row_no").names)
 
 
 def extract_city_details(

@@ -11,7 +11,7 @@ from landfall.functions.json_values import json_value
 from landfall.functions.text import blank_to_null
 from landfall.operators.xml_records import xml_records
 from landfall.plans.extraction.payloads import Extraction, good_documents, was_delivered, with_feed_date
-from landfall.schemas import DOUBLE, FLAT_LISTINGS, INT, TEXT, record, texts, without
+from landfall.schemas import AD_PATHS, DOUBLE, FLAT_LISTINGS, INT, TEXT, record, texts, without
 from landfall.sources.lake import Dataset
 
 EXTRACTED_EVENTS = Dataset("extracted/community_events", "csv", "feed_date")
@@ -29,14 +29,7 @@ _EVENT_EDGES = ArrayType(
 )
 
 _AD_COLUMNS = without(FLAT_LISTINGS, "row_no", "feed_date").names
-# Where an ad holds the columns that are not simply a child of the same name.
-_AD_PATHS = {
-    "ad_type": "type",
-    "minimum_stay": "requisites/conditions/minimum_stay",
-    "cancellation_policy": "requisites/conditions/cancellation_policy",
-    "maximum_guests": "requisites/conditions/maximum_guests",
-}
-_AD_LISTS = {"picture_urls": "pictures/picture/picture_url"}
+_AD_LISTS = {"picture_urls": AD_PATHS["picture_urls"]}
 
 
 def decode_events(payloads: DataFrame) -> DataFrame:
@@ -46,9 +39,10 @@ def decode_events(payloads: DataFrame) -> DataFrame:
         for when in ("upcomingEvents", "pastEvents")
     )
     groups = with_feed_date(good_documents(payloads))
-    events = groups.select("payload_id", "feed_date", F.posexplode(F.concat(*edges)).alias("position", "edge"))
+    events = groups.select("*", F.posexplode(F.concat(*edges)).alias("position", "edge"))
     return events.selectExpr(
         "payload_id",
+        "fetched_at",
         "position",
         "feed_date",
         "edge.node.id AS event_id",
@@ -75,12 +69,12 @@ def extract_community_events(
 
 def decode_ads(payloads: DataFrame) -> DataFrame:
     """One row per ad of each good XML response. Everything stays text, so postcodes keep their zeros."""
-    feeds = with_feed_date(payloads.where(was_delivered())).select("payload_id", "feed_date", "body")
-    paths = {name: _AD_PATHS.get(name, name) for name in _AD_COLUMNS if name not in _AD_LISTS}
+    feeds = with_feed_date(payloads.where(was_delivered())).select("payload_id", "fetched_at", "feed_date", "body")
+    paths = {name: AD_PATHS.get(name, name) for name in _AD_COLUMNS if name not in _AD_LISTS}
     ads = xml_records(feeds, "body", "ad", paths, _AD_LISTS)
     joined = {name: F.array_join(F.transform(name, blank_to_null), ";") for name in _AD_LISTS}
     cleaned = (blank_to_null(name).alias(name) for name in _AD_COLUMNS)
-    return ads.withColumns(joined).select("payload_id", "position", "feed_date", *cleaned)
+    return ads.withColumns(joined).select("payload_id", "fetched_at", "position", "feed_date", *cleaned)
 
 
 def extract_listing_xml(

@@ -121,6 +121,7 @@ class Extraction:
     """One decoding job: the `payloads` of some sources, and the storing of what is made from them.
 
     Failed payloads never stop a job. They go to the dataset's quarantine while the rest is decoded.
+    Decoded rows carry their payload's `fetched_at` for steps that pick the newest; it is not stored.
     """
 
     def __init__(self, spark: SparkSession, source: str, output: str | None, *payload_sources: str):
@@ -138,7 +139,7 @@ class Extraction:
         """
 
         def store_rows() -> DataFrame:
-            stored = self.lake.store(dataset, rows, day)
+            stored = self.lake.store(dataset, rows.drop("fetched_at"), day)
             if country:
                 self.lake.write(unresolved_countries(dataset), unmatched(stored, country[0], country[1:]), day)
             return stored
@@ -156,7 +157,10 @@ class Extraction:
         def set_aside() -> None:
             self.lake.write_days(dataset.quarantine(), failed_payloads(dated, self.payload_sources), days)
 
-        return run_together(self.lake.spark, lambda: self.lake.store_days(dataset, rows, days), set_aside)[0]
+        def store_rows() -> DataFrame:
+            return self.lake.store_days(dataset, rows.drop("fetched_at"), days)
+
+        return run_together(self.lake.spark, store_rows, set_aside)[0]
 
 
 def with_feed_date(payloads: DataFrame) -> DataFrame:

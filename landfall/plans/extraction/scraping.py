@@ -106,7 +106,7 @@ def scrape_cost_rankings(
 
 
 def decode_prices(payloads: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per place on each good price page, with `fetched_at`. The payloads may be a stream."""
+    """One row per place on each good price page. The payloads may be a stream."""
     return _place_rows(payloads, countries, aliases).select(
         "payload_id",
         "position",
@@ -125,12 +125,12 @@ def scrape_item_prices(
 ) -> DataFrame:
     """Read the price of each item in each country and city from the per-item pages."""
     job = Extraction(spark, source, output, *PRICE_SOURCES)
-    rows = decode_prices(job.payloads, *read_country_codes(spark, source)).drop("fetched_at")
+    rows = decode_prices(job.payloads, *read_country_codes(spark, source))
     return job.store_snapshot(ITEM_PRICES, rows, snapshot_date, country=["country_code", "country_name"])
 
 
 def decode_item_catalog(payloads: DataFrame) -> DataFrame:
-    """One row per item that the good selection pages offer, with `fetched_at`."""
+    """One row per item that the good selection pages offer."""
     category, subcategories = split_item_label("text")
     return _elements(payloads, _ITEM_OPTIONS).select(
         "payload_id",
@@ -149,7 +149,7 @@ def scrape_item_catalog(
 ) -> DataFrame:
     """Read the catalog of priced items, with slug, category and subcategories, from the selection pages."""
     job = Extraction(spark, source, output, "item_index")
-    return job.store_snapshot(ITEM_CATALOG, decode_item_catalog(job.payloads).drop("fetched_at"), snapshot_date)
+    return job.store_snapshot(ITEM_CATALOG, decode_item_catalog(job.payloads), snapshot_date)
 
 
 def decode_rates(payloads: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -161,7 +161,13 @@ def decode_rates(payloads: DataFrame, countries: DataFrame, aliases: DataFrame)
     lines = _elements(payloads, _RATE_ROWS).where("size(cells) > 0").withColumns(cells)
     lines = lines.where(~F.coalesce("country_name", F.lit("")).rlike(SKIPPED_PLACES))
     return _with_country_code(lines, countries, aliases).selectExpr(
-        "payload_id", "position", "request_key AS figure_type", "country_name", "country_code", *RATE_COLUMNS[1:]
+        "payload_id",
+        "position",
+        "request_key AS figure_type",
+        "country_name",
+        "country_code",
+        *RATE_COLUMNS[1:],
+        "fetched_at",
     )
 
 

@@ -30,7 +30,7 @@ def _unzip(payloads: DataFrame, block: str, **arrays: DataType) -> DataFrame:
     series = json_value("document", "$", record(timezone=TEXT, **{block: lists}))
     decoded = with_column_once(good_documents(payloads), "series", series)
     measures = {name: f"series.{block}.{name}" for name in arrays}
-    carried = ["payload_id", "city_id", "source", "series.timezone"]
+    carried = ["payload_id", "fetched_at", "city_id", "source", "series.timezone"]
     return zip_series(decoded, f"series.{block}.time", measures, carried)
 
 
@@ -39,6 +39,7 @@ def decode_hourly(payloads: DataFrame) -> DataFrame:
     hours = _unzip(payloads, "hourly", cloudcover=INT, relativehumidity_2m=INT, european_aqi=INT)
     return hours.withColumn("reading_time", local_time("time")).selectExpr(
         "payload_id",
+        "fetched_at",
         "position",
         "city_id",
         f"IF(source = 'weather', '{WEATHER_SERIES}', '{AIR_SERIES}') AS series",
@@ -65,6 +66,7 @@ def decode_daily(payloads: DataFrame) -> DataFrame:
     )
     return days.select(
         "payload_id",
+        "fetched_at",
         "position",
         "city_id",
         iso_date("time").alias("reading_date"),
@@ -92,10 +94,11 @@ def decode_indicators(payloads: DataFrame) -> DataFrame:
     indicator = recode("request_key", INDICATOR_CODES).alias("indicator_type")
     return (
         documents.withColumn("series", series)
-        .select("payload_id", indicator, F.explode(by_country).alias("country_code", "years"))
+        .select("payload_id", "fetched_at", indicator, F.explode(by_country).alias("country_code", "years"))
         .selectExpr("* EXCEPT (years)", "explode(years) AS (year, value)")
         .where(F.col("year").rlike(r"\A\d{4}\z"))
-        .selectExpr("payload_id", "country_code", "int(year) AS year", "indicator_type", "value")
+        .withColumn("year", F.col("year").try_cast("int"))
+        .select("payload_id", "fetched_at", "country_code", "year", "indicator_type", "value")
     )
 
 

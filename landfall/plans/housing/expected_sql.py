@@ -56,7 +56,8 @@ WHERE country = 'Spain'
 _SHOWN_FACILITIES = ", ".join(
     f"list_filter(facilities, lambda f: f.name = '{name}')[1].value AS {name}" for name in PUBLISHED_FACILITIES
 )
-_CARD = "partner, row_no, city_id, feed_date, housing_id, title, left(description, 250) AS description, link, kind_label"
+_CARD = """partner, row_no, city_id, feed_date, housing_id, title, left(description, 250) AS description, link,
+kind_label"""
 
 LISTING_DOCUMENTS_SQL = f"""
 SELECT {_CARD}, type_label, is_furnished, published AS created_at, location_neighborhood AS neighborhood,

@@ -84,7 +84,7 @@ def _tags(scales: Mapping[str, tuple[str, Scale]]) -> list[Column]:
 
 
 def climate_means(profiles: DataFrame) -> DataFrame:
-    """The year-round climate of each city and timezone, every month weighing the same."""
+    """The yearly climate of each city and timezone, every month weighing the same."""
     return profiles.groupBy("city_id", "timezone").agg(
         whole_mean("avg_cloud_cover_percent").alias("avg_cloud_cover_percent"),
         whole_mean("avg_humidity_2m_percent").alias("avg_humidity_2m_percent"),

@@ -148,6 +148,15 @@ FLAT_LISTINGS = record(
     **texts("picture_urls", "minimum_stay", "cancellation_policy", "maximum_guests"),
 )
 
+# Where an <ad> of the XML feed holds the columns that are not simply a child of the same name.
+AD_PATHS = {
+    "ad_type": "type",
+    "picture_urls": "pictures/picture/picture_url",
+    "minimum_stay": "requisites/conditions/minimum_stay",
+    "cancellation_policy": "requisites/conditions/cancellation_policy",
+    "maximum_guests": "requisites/conditions/maximum_guests",
+}
+
 COMMUNITY_EVENTS = record(
     row_no=LONG,
     feed_date=DATE,

@@ -34,16 +34,38 @@ def write_csv(
     df.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True, infer: bool = False
+) -> DataFrame:
     """Read a CSV file, folder tree or glob. A header or value that contradicts `schema` fails the read.
 
+    Without a schema the header names the columns, which are text unless asked to `infer` their types.
     Empty fields are null. Without `multiline` no field may hold a line break, and big files are split.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline, "recursiveFileLookup": True}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**READ_OPTIONS, "multiLine": multiline, "inferSchema": infer, "recursiveFileLookup": True}
+    return spark.read.options(**options).csv(path, schema)
+
+
+def read_uniform_csv(
+    spark: SparkSession, root: str, schema: StructType, header_aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read, in one pass, a tree of CSV files that all have the same header, binding its columns by name.
+
+    Declared columns that the header lacks are null, and others are ignored. A file with another header
+    fails the read. The result also has `file_path` and `landed_at`, when the file was written.
+    """
+    header = read_csv(spark, root, multiline=False).schema
+    cells = read_csv(spark, root, header)
+    headers = {(header_aliases or {}).get(name, name): quoted(name) for name in cells.columns}
+    columns = (
+        f"CAST({headers.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in schema
+    )
+    landed_at = "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at"
+    return with_file_path(cells, root).selectExpr(*columns, "file_path", landed_at)
 
 
-def read_csv_by_name(
+def read_ragged_csv(
     spark: SparkSession,
     root: str,
     schema: StructType,
@@ -74,9 +96,11 @@ def read_csv_by_name(
         .withColumn("at", F.expr(f"IF(element_at(header, -1) IS NULL, array({positions}), {too_wide})"))
         .drop("header")
     )
+    # Catalyst may evaluate a later filter first, so header lines must not reach the casts either.
+    is_data = "line_no > header_line"
     columns = (
-        f"CAST(get(cells, at[{index}]) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        f"CAST(IF({is_data}, get(cells, at[{index}]), NULL) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for index, field in enumerate(schema)
     )
-    rows = skew_safe_join(lines, headers, ["file_path"]).where("line_no > header_line")
+    rows = skew_safe_join(lines, headers, ["file_path"]).where(is_data)
     return rows.selectExpr(*columns, "file_path", "line_no")

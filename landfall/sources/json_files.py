@@ -1,15 +1,16 @@
 """JSON Lines, and files that each hold one pretty-printed JSON array."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from landfall.functions.columns import quoted_list
+from landfall.functions.columns import quoted, quoted_list
 from landfall.functions.json_values import parse_json_object
 from landfall.functions.text import has_text
 from landfall.operators.reshape import with_column_once
+from landfall.schemas import record
 from landfall.sources.layout import group_for_folders
 from landfall.sources.paths import with_file_path
 from landfall.sources.text_files import bundle_lines
@@ -56,7 +57,39 @@ def write_json_arrays(
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).partitionBy(folder_column).text(path)
 
 
-def read_json_arrays(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """One row per element of the JSON array in each file under `root`. A damaged file fails the read."""
-    reader = spark.read.schema(schema).options(multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-    return reader.json(root)
+def _with_spellings(data_type: DataType, spellings: Callable[[str], Sequence[str]]) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_spellings(data_type.elementType, spellings))
+    if isinstance(data_type, StructType):
+        fields = {name: field.dataType for field in data_type for name in spellings(field.name)}
+        return record(**{name: _with_spellings(field_type, spellings) for name, field_type in fields.items()})
+    return data_type
+
+
+def _declared_fields(prefix: str, schema: StructType, spellings: Callable[[str], Sequence[str]]) -> list[str]:
+    """SQL for each field of `schema`, from whichever of its spellings was delivered."""
+
+    def declared(value: str, data_type: DataType) -> str:
+        if _with_spellings(data_type, spellings) == data_type:
+            return value
+        if isinstance(data_type, ArrayType):
+            return f"transform({value}, element -> {declared('element', data_type.elementType)})"
+        return f"IF({value} IS NULL, NULL, struct({', '.join(_declared_fields(f'{value}.', data_type, spellings))}))"
+
+    def delivered(field: StructField) -> str:
+        return f"coalesce({', '.join(prefix + quoted(name) for name in spellings(field.name))})"
+
+    return [f"{declared(delivered(field), field.dataType)} AS {quoted(field.name)}" for field in schema]
+
+
+def read_json_arrays(
+    spark: SparkSession, root: str, schema: StructType, spellings: Callable[[str], Sequence[str]] = lambda name: [name]
+) -> DataFrame:
+    """One row per element of the JSON array in each file under `root`, with its `file_path`.
+
+    `spellings` gives the keys under which a declared field, at any depth, may be delivered. A damaged file
+    fails the read.
+    """
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
+    elements = with_file_path(reader.json(root, _with_spellings(schema, spellings)), root)
+    return elements.selectExpr(*_declared_fields("", schema, spellings), "file_path")

@@ -1,104 +1,146 @@
 """The raw tables as folders of landed files.
 
-    country_details/   *.csv
-    city_details/      **/*.csv                  one or more files per country, headers may differ
-    place_prices/      {cities,countries}/costs_by_id/<item>.csv
-    country_figures/   {indicators,taxes}/<figure>.csv
-    lookup_maps/       <map>.csv
-    daily_weather/     <city id>/*.csv
-    hourly_readings/   <series>/<city id>/*.csv
-    nested_listings/   <dd-MM-yyyy>/*            one JSON array per file
-    flat_listings/, community_events/, ticketed_events/   <dd-MM-yyyy>/*.csv
-
-A folder may also be named key=value, as Spark writes it. Files need no `row_no`: it is made from the
-order of their lines.
+    country_details/    *.csv
+    city_details/       **/*.csv                         headers may differ from file to file
+    place_prices/       {cities,countries}/**/<item>.csv
+    country_figures/    {indicators,taxes}/**/<figure>.csv
+    lookup_maps/        <map>.csv
+    daily_weather/      <city id>/**/*.csv
+    hourly_readings/    <series>/<city id>/**/*.csv
+    nested_listings/    <dd-MM-yyyy>/*                   one JSON array per file
+    flat_listings/      <dd-MM-yyyy>/*.csv or *.xml
+    community_events/   <dd-MM-yyyy>/*.csv
+    ticketed_events/    <dd-MM-yyyy>/*.csv
+
+A folder may also be named key=value, as Spark writes it. Columns are bound by name, in the tables' spelling
+or in the providers' own. Files need no `row_no`: it is made from the order of their lines.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from landfall import schemas
-from landfall.functions.text import file_stem
-from landfall.schemas import without
-from landfall.sources.csv_files import read_csv, read_csv_by_name
+from landfall.functions.text import blank_to_null, file_stem
+from landfall.operators.reshape import stack
+from landfall.schemas import TEXT, record, texts, without
+from landfall.sources import storage
+from landfall.sources.csv_files import read_ragged_csv, read_uniform_csv
 from landfall.sources.json_files import read_json_arrays
 from landfall.sources.paths import folder_date, path_key, with_file_path
+from landfall.sources.xml_files import scan_xml, with_trimmed_texts
 
-# Short headers that scraped rate tables may have, and the columns that they mean.
+# The providers' own column headers, and the columns that they mean.
 _FIGURE_HEADERS = {"last": "last_figure", "previous": "previous_figure", "reference": "reference_period"}
+_READING_HEADERS = {
+    "date": "reading_date",
+    "timestamp": "reading_time",
+    "relativehumidity_2m_percent": "humidity_percent",
+}
+_FEED_HEADERS = {"timestamp": "starts_at", "type": "ad_type"}
+# The JSON feed writes its keys in camel case, apart from these.
+_JSON_KEYS = {
+    "feed_rank": "rank",
+    "date_from": "from",
+    "date_to": "to",
+    **{size: size.removeprefix("s") for size in schemas.IMAGE_SIZES},
+}
 
 
-def _city_id() -> Column:
-    return path_key(r"(?:^|[/=])(-?\d+)/[^/]*$").cast("long")
-
-
-def _numbered(rows: DataFrame, line_no: str) -> DataFrame:
-    return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {line_no})"))
+def _numbered(rows: DataFrame, schema: StructType, line_no: str = "monotonically_increasing_id()") -> DataFrame:
+    return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {line_no})")).selectExpr(*schema.names)
 
 
-def _read_numbered_csv(spark: SparkSession, root: str, schema: StructType, **options) -> DataFrame:
-    return _numbered(read_csv_by_name(spark, root, without(schema, "file_path"), **options), "line_no")
+def _read_ragged(
+    spark: SparkSession, root: str, schema: StructType, header_aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    lines = read_ragged_csv(spark, root, without(schema, "file_path"), header_aliases=header_aliases)
+    return _numbered(lines, schema, "line_no")
 
 
 def read_country_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_csv_by_name(spark, root, schemas.COUNTRY_DETAILS).drop("file_path", "line_no")
+    return read_ragged_csv(spark, root, schemas.COUNTRY_DETAILS).drop("file_path", "line_no")
 
 
 def read_city_files(spark: SparkSession, root: str) -> DataFrame:
-    return _read_numbered_csv(spark, root, schemas.CITY_DETAILS).drop("file_path", "line_no")
+    return _read_ragged(spark, root, schemas.CITY_DETAILS)
 
 
-def read_price_files(spark: SparkSession, root: str) -> DataFrame:
-    return _read_numbered_csv(spark, root, schemas.PLACE_PRICES).select(schemas.PLACE_PRICES.names)
-
-
-def read_figure_files(spark: SparkSession, root: str) -> DataFrame:
-    figures = _read_numbered_csv(spark, root, schemas.COUNTRY_FIGURES, header_aliases=_FIGURE_HEADERS)
-    return figures.select(schemas.COUNTRY_FIGURES.names)
+def read_lookup_files(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_ragged_csv(spark, root, schemas.LOOKUP_MAPS)
+    return _numbered(lines.withColumn("map_name", file_stem("file_path")), schemas.LOOKUP_MAPS, "line_no")
 
 
-def read_lookup_files(spark: SparkSession, root: str) -> DataFrame:
-    lines = _read_numbered_csv(spark, root, schemas.LOOKUP_MAPS)
-    return lines.withColumn("map_name", file_stem("file_path")).select(schemas.LOOKUP_MAPS.names)
+def with_city_from_path(readings: DataFrame) -> DataFrame:
+    """Set `city_id` from the first folder of `file_path`."""
+    return readings.withColumn("city_id", path_key(r"^(?:city_id=)?(-?\d+)/").cast("long"))
 
 
 def read_daily_weather_tree(spark: SparkSession, root: str) -> DataFrame:
-    days = read_csv(spark, root, without(schemas.DAILY_WEATHER, "city_id"))
-    return with_file_path(days, root).withColumn("city_id", _city_id()).select(schemas.DAILY_WEATHER.names)
+    days = read_uniform_csv(spark, root, schemas.DAILY_WEATHER, _READING_HEADERS)
+    return with_city_from_path(days).select(schemas.DAILY_WEATHER.names)
 
 
 def read_hourly_tree(spark: SparkSession, root: str) -> DataFrame:
-    hours = read_csv(spark, root, without(schemas.HOURLY_READINGS, "city_id", "series"))
-    keys = {"city_id": _city_id(), "series": path_key(r"^(?:series=)?([^/]+)/")}
-    return with_file_path(hours, root).withColumns(keys).select(schemas.HOURLY_READINGS.names)
+    def series(folder: str) -> DataFrame:
+        hours = read_uniform_csv(spark, f"{root}/{folder}", schemas.HOURLY_READINGS, _READING_HEADERS)
+        known = {"series": F.lit(folder.removeprefix("series=")), "fetched_at": F.coalesce("fetched_at", "landed_at")}
+        return with_city_from_path(hours).withColumns(known).select(schemas.HOURLY_READINGS.names)
+
+    return stack(series(name) for name in storage.child_names(spark, root) if not name.startswith(("_", ".")))
+
+
+def _json_spellings(name: str) -> list[str]:
+    camel_case = re.sub("_(.)", lambda underscored: underscored[1].upper(), name)
+    return list(dict.fromkeys([name, _JSON_KEYS.get(name, camel_case)]))
 
 
 def read_json_feed(spark: SparkSession, root: str) -> DataFrame:
-    listings = read_json_arrays(spark, root, without(schemas.NESTED_LISTINGS, "feed_date"))
-    dated = with_file_path(listings, root).withColumn("feed_date", folder_date())
-    return _numbered(dated, "monotonically_increasing_id()").selectExpr(*schemas.NESTED_LISTINGS.names)
+    listings = read_json_arrays(spark, root, without(schemas.NESTED_LISTINGS, "feed_date"), _json_spellings)
+    return _numbered(listings.withColumn("feed_date", folder_date()), schemas.NESTED_LISTINGS)
 
 
 def read_csv_feed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    entries = with_file_path(read_csv(spark, root, without(schema, "row_no", "feed_date")), root)
-    added = {"row_no": F.monotonically_increasing_id(), "feed_date": folder_date()}
-    return entries.withColumns(added).selectExpr(*schema.names)
+    entries = read_uniform_csv(spark, root, schema, _FEED_HEADERS)
+    return _numbered(entries.withColumn("feed_date", F.coalesce(folder_date(), "feed_date")), schema)
+
+
+def read_xml_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The flat housing feed from the partner's XML files, which Spark streams ad by ad."""
+    names = without(schemas.FLAT_LISTINGS, "row_no", "feed_date", "picture_urls").names
+    paths = {name: schemas.AD_PATHS.get(name, name).replace("/", ".") for name in names}
+    ad = record(
+        row_no=schemas.LONG,
+        **texts(*(path for path in paths.values() if "." not in path)),
+        pictures=record(picture=ArrayType(record(picture_url=TEXT))),
+        requisites=record(conditions=record(**texts(*(name for name in names if "." in paths[name])))),
+    )
+    pictures = F.array_join(F.transform("pictures.picture.picture_url", blank_to_null), ";")
+    columns = {"feed_date": folder_date(), "picture_urls": pictures, **{name: F.col(paths[name]) for name in names}}
+    ads = with_file_path(scan_xml(spark, root, ad, "ad"), root).withColumns(columns)
+    return with_trimmed_texts(_numbered(ads, schemas.FLAT_LISTINGS))
+
+
+def read_flat_feed(spark: SparkSession, root: str) -> DataFrame:
+    if storage.any_match(spark, f"{root}/*/*.xml"):
+        return read_xml_feed(spark, root)
+    return read_csv_feed(spark, root, schemas.FLAT_LISTINGS)
 
 
 LANDED_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "country_details": read_country_files,
     "city_details": read_city_files,
-    "place_prices": read_price_files,
-    "country_figures": read_figure_files,
+    "place_prices": partial(_read_ragged, schema=schemas.PLACE_PRICES),
+    "country_figures": partial(_read_ragged, schema=schemas.COUNTRY_FIGURES, header_aliases=_FIGURE_HEADERS),
     "lookup_maps": read_lookup_files,
     "daily_weather": read_daily_weather_tree,
     "hourly_readings": read_hourly_tree,
     "nested_listings": read_json_feed,
-    "flat_listings": partial(read_csv_feed, schema=schemas.FLAT_LISTINGS),
+    "flat_listings": read_flat_feed,
     "community_events": partial(read_csv_feed, schema=schemas.COMMUNITY_EVENTS),
     "ticketed_events": partial(read_csv_feed, schema=schemas.TICKETED_EVENTS),
 }

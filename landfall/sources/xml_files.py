@@ -28,8 +28,17 @@ def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str) -> None:
     clean.write.mode("overwrite").options(rowTag=row_tag, rootTag=root_tag).format("xml").save(path)
 
 
+def scan_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:
+    """One row per `row_tag` element of the files under `root`, as written. A damaged file fails the read."""
+    options = {"rowTag": row_tag, "recursiveFileLookup": True, "ignoreSurroundingSpaces": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).format("xml").load(root)
+
+
+def with_trimmed_texts(rows: DataFrame) -> DataFrame:
+    """Trim every text column, and make it null if blank, since XML does not tell layout from content."""
+    return rows.withColumns({name: blank_to_null(name) for name in _text_columns(rows.schema)})
+
+
 def read_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:
-    """One row per `row_tag` element under `root`. Text is trimmed, and null if missing or blank."""
-    reader = spark.read.schema(schema).options(rowTag=row_tag, recursiveFileLookup=True, mode="FAILFAST")
-    rows = reader.option("ignoreSurroundingSpaces", False).format("xml").load(root)
-    return rows.withColumns({name: blank_to_null(name) for name in _text_columns(schema)})
+    """Flat records, such as `write_xml` makes. Text is trimmed, and null if missing or blank."""
+    return with_trimmed_texts(scan_xml(spark, root, schema, row_tag))

@@ -52,7 +52,9 @@ def table_rows(source: str, table: str) -> list[dict]:
 def _database(source: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in RAW_TABLES:
-        database.sql(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        path = Path(source, f"{name}.parquet")
+        if path.exists():
+            database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 

@@ -39,7 +39,7 @@ def odd_tables() -> dict[str, list[dict]]:
         **_readings(generator, rows),
         **_feeds(generator, rows, struct, listed),
         "landed_payloads": _payloads(generator),
-        "pages": [{"page_id": 1}, {"page_id": 2, "html": "<NAV><li><a href=x> A&amp;B</a><li><a>b</nav><div class=ad>"}],
+        "pages": [{"page_id": 1}, {"page_id": 2, "html": "<NAV><li><a href=x> &amp;</a><li><a>b</nav><div class=ad>"}],
     }
 
 
@@ -82,7 +82,12 @@ def _places(generator, rows):
             unit=["%", "Percent", None],
         ),
         "place_prices": rows(
-            1500, file_path=items, city_name=NAMES, country_name=["ESP", "España"], country_code=["ESP", "NAM"], cost=NUMBERS
+            1500,
+            file_path=items,
+            city_name=NAMES,
+            country_name=["ESP", "España"],
+            country_code=["ESP", "NAM"],
+            cost=NUMBERS,
         ),
     }
 
@@ -179,7 +184,7 @@ def _feeds(generator, rows, struct, listed):
         minimum_price=[1.5, None],
         subcategory=["a", "b, a,,a", "é,z", "z", " ", None],
     )
-    feeds = {"nested_listings": nested, "flat_listings": flat, "community_events": community, "ticketed_events": ticketed}
+    feeds = dict(nested_listings=nested, flat_listings=flat, community_events=community, ticketed_events=ticketed)
     return {name: feed + feed[:10] for name, feed in feeds.items()}
 
 

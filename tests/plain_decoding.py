@@ -139,6 +139,18 @@ class PlainDecoding:
             else:
                 yield *key, read, "broken", read + 1
 
+    def gazetteer_fetch_backlog(self):
+        crawls = [row for row in self.paging_audit() if row[0] == "city_list"]
+        for code, *_ in self.extract_country_list():
+            tries = [p for p in self.payloads if (p["source"], p["request_key"]) == ("country_detail", code)]
+            next_pages = {
+                ("country_detail", ""): [None if status_of(p) in ("ok", "empty") else 1 for p in tries],
+                ("city_list", "/city/list"): [row[4] for row in crawls if row[1].split("/")[0] == code],
+            }
+            for (source, suffix), pages in next_pages.items():
+                state = ("done", None) if None in pages else ("failed", max(pages)) if pages else ("pending", 1)
+                yield code, source, f"/location/country/{code}{suffix}", *state
+
     def payload_field_census(self):
         kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -149,7 +161,7 @@ class PlainDecoding:
             for element in dig(value, "", list) or []:
                 yield from walk(element, f"{path}[]")
 
-        seen = [[(payload["source"], *field) for field in walk(body, "$")] for payload, body in self.good(*JSON_SOURCES)]
+        seen = [[(p["source"], *field) for field in walk(body, "$")] for p, body in self.good(*JSON_SOURCES)]
         values, payloads = Counter(f for fields in seen for f in fields), Counter(f for s in seen for f in set(s))
         return [(*field, values[field], payloads[field]) for field in values]
 

@@ -12,7 +12,8 @@ from tests.helpers import MONDAY, TUESDAY
 
 def test_a_job_runs_with_the_given_options(spark, sources, tmp_path, output, capsys):
     saved = str(tmp_path / "result")
-    main(["city_master", "--source", sources["odd"], "--output", output, "--snapshot-date", "2024-03-04", "--save", saved])
+    folders = ["--source", sources["odd"], "--output", output]
+    main(["city_master", *folders, "--snapshot-date", "2024-03-04", "--save", saved])
     assert list(Path(output).glob("city_master/processed_date=2024-03-04/*.csv"))
     assert spark.read.parquet(saved).count() and "continent_name" in capsys.readouterr().out
 

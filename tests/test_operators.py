@@ -130,7 +130,7 @@ def test_sync_refuses_a_feed_that_repeats_a_key(spark):
 def test_changes_compare_nulls_and_maps_by_content(spark):
     schema = "id int, text string, tags map<string, int>"
     before = spark.createDataFrame([(1, None, {"a": 1, "b": 2}), (2, None, {}), (3, "", {}), (4, "", {"a": 1})], schema)
-    after = spark.createDataFrame([(1, None, {"b": 2, "a": 1}), (2, "", {}), (4, "", {"a": 2}), (5, None, None)], schema)
+    after = spark.createDataFrame([(1, None, {"b": 2, "a": 1}), (2, "", {}), (4, "", {"a": 2}), (5, "", None)], schema)
     expected = [(1, "unchanged"), (2, "update"), (3, "delete"), (4, "update"), (5, "insert")]
     assert_same_rows(changes(before, after, ["id"]), expected)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.schemas import INT, LOCAL_TIME, RAW_TABLES, TEXT, record
 from landfall.sources import keyed_table
-from landfall.sources.csv_files import read_csv, read_csv_by_name, write_csv
+from landfall.sources.csv_files import read_csv, read_ragged_csv, write_csv
 from landfall.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
 from landfall.sources.lake import Dataset, Lake, UnfinishedSnapshot
 from landfall.sources.scratch import new_folder
@@ -50,12 +50,13 @@ def test_csv_with_another_header_fails(spark, tmp_path):
 
 
 def test_csv_columns_are_bound_by_each_files_own_header(spark, tmp_path):
-    files = {"a b+ñ%/1.csv": 'id,text\r\n1,"x\ny"\r\n2,text\r\n', "2.csv": "extra,text,id\n?,NA,3\n", "3.csv": "id\n4\n"}
-    rows = read_csv_by_name(spark, write_text_files(tmp_path / "in box", {**files, "4.csv": "id,text\n"}), NOTE)
+    files = {"a b+ñ%/1.csv": 'id,text\r\n1,"x\ny"\r\n2,text\r\n', "2.csv": "extra,text,id\n?,NA,3\n"}
+    files |= {"3.csv": "id\n4\n", "4.csv": "id,text\n"}
+    rows = read_ragged_csv(spark, write_text_files(tmp_path / "in box", files), NOTE)
     expected = [(1, "x\ny", "a b+ñ%/1.csv"), (2, "text", "a b+ñ%/1.csv"), (3, "NA", "2.csv"), (4, None, "3.csv")]
     assert_same_rows(rows.drop("line_no"), expected)
     with pytest.raises(Exception, match="too many columns in 2.csv"):
-        read_csv_by_name(spark, str(tmp_path / "in box"), NOTE, spare_columns=0).collect()
+        read_ragged_csv(spark, str(tmp_path / "in box"), NOTE, spare_columns=0).collect()
 
 
 def test_json_lines_are_either_rows_or_rejects(spark, tmp_path):
@@ -73,7 +74,7 @@ def test_a_big_folder_gets_more_array_files_not_bigger_ones(spark, output):
     write_json_arrays(notes, output, "folder", "id", rows_per_file=100)
     arrays = [json.loads(path.read_text()) for path in files_under(output)]
     assert len(arrays) == 7 and max(map(len, arrays)) < 140
-    assert_same_rows(read_json_arrays(spark, output, NOTE), notes.drop("folder"))
+    assert_same_rows(read_json_arrays(spark, output, NOTE).drop("file_path"), notes.drop("folder"))
 
 
 def test_xml_files_are_well_formed_and_read_back_trimmed(spark, output):
@@ -96,10 +97,6 @@ def test_files_are_written_listed_and_read_whole(spark, output):
 
 
 def test_landed_files_give_the_same_tables_as_parquet(spark, tmp_path):
-    def feed(table, *cells):
-        names = RAW_TABLES[table].names[2:]
-        return "\n".join([",".join(names), *(cell + "," * (len(names) - 1) for cell in cells), ""])
-
     source = write_text_files(
         tmp_path,
         {
@@ -109,14 +106,13 @@ def test_landed_files_give_the_same_tables_as_parquet(spark, tmp_path):
             "place_prices/countries/costs_by_id/7.csv": "country_code,cost\nESP,2\n",
             "country_figures/taxes/sales_tax_rate.csv": "country_code,last,reference\nESP,21,Dec/23\n",
             "lookup_maps/cities_to_show.csv": "city_id,two_digit_postal_code\n1,08\n",
-            "daily_weather/12/days.csv": ",".join(RAW_TABLES["daily_weather"].names[1:])
-            + "\n2022-09-11,X,2022-09-11T00:30,,1.5,\n",
-            "hourly_readings/air_quality/city_id=12/hours.csv": ",".join(RAW_TABLES["hourly_readings"].names[2:])
-            + "\n2022-09-11T00:00,X,,,40,2022-09-12T00:00\n",
+            "daily_weather/12/11-10-2023/days.csv": "date,timezone,sunrise\n2022-09-11,X,2022-09-11T00:30\n",
+            "hourly_readings/air_quality/city_id=12/hours.csv": "timestamp,european_aqi\n2022-09-11T00:00,40\n",
+            "hourly_readings/series=hourly_weather/13/hours.csv": "relativehumidity_2m_percent\n55\n",
             "nested_listings/04-03-2024/feed.json": json.dumps([{"id": 5, "costs": {"price": 9}}, {"id": 4}], indent=2),
-            "flat_listings/04-03-2024/ads.csv": feed("flat_listings", "007"),
-            "community_events/feed_date=2024-03-05/events.csv": feed("community_events", '"a\n""b"""', "c"),
-            "ticketed_events/04-03-2024/plans.csv": feed("ticketed_events", "Spain"),
+            "flat_listings/04-03-2024/ads.csv": "type,id\nRooms,007\n",
+            "community_events/feed_date=2024-03-05/events.csv": 'event_id,unused\n"a\n""b""",1\nc,2\n',
+            "ticketed_events/04-03-2024/plans.csv": "country,event_id\nSpain,1\n",
         },
     )
 
@@ -134,9 +130,13 @@ def test_landed_files_give_the_same_tables_as_parquet(spark, tmp_path):
     assert rows("country_figures", "last_figure", "reference_period") == [("21", "Dec/23")]
     assert rows("lookup_maps", "map_name", "two_digit_postal_code") == [("cities_to_show", "08")]
     assert rows("daily_weather", "city_id", "sunrise") == [(12, datetime(2022, 9, 11, 0, 30))]
-    assert rows("hourly_readings", "city_id", "series", "european_aqi") == [(12, "air_quality", 40)]
+    assert rows("hourly_readings", "city_id", "series", "european_aqi", "humidity_percent") == [
+        (12, "air_quality", 40, None),
+        (13, "hourly_weather", None, 55),
+    ]
+    assert all(fetched_at for (fetched_at,) in rows("hourly_readings", "fetched_at"))
     assert rows("nested_listings", "feed_date", "id", "costs.price") == [(MONDAY, 5, 9), (MONDAY, 4, None)]
-    assert rows("flat_listings", "feed_date", "id") == [(MONDAY, "007")]
+    assert rows("flat_listings", "feed_date", "id", "ad_type") == [(MONDAY, "007", "Rooms")]
     assert rows("community_events", "feed_date", "event_id") == [(TUESDAY, 'a\n"b"'), (TUESDAY, "c")]
     assert rows("ticketed_events", "feed_date", "country") == [(MONDAY, "Spain")]
 

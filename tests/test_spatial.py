@@ -110,7 +110,8 @@ def test_a_crowd_in_one_spot_is_clustered_without_pairing_it(spark):
 def test_two_crowded_streets_join_only_if_they_come_close_enough(spark, gap_m, clusters):
     metre = 1 / (math.pi * 6371e3 / 180)
     along, across = f"id DIV 2 * {0.004 * metre}D", f"id % 2 * {gap_m * metre / math.sqrt(2)}D"
-    streets = spark.range(20_000).selectExpr("id", f"{along} + {across} AS latitude", f"{along} - {across} AS longitude")
+    place = f"{along} + {across} AS latitude", f"{along} - {across} AS longitude"
+    streets = spark.range(20_000).selectExpr("id", *place)
     assert proximity_clusters(streets, 0.025).select("cluster").distinct().count() == clusters
 
 

@@ -10,7 +10,7 @@ from landfall.plans.events import expected_sql as events_sql
 from landfall.plans.events.catalog import SUBCATEGORY_VOCABULARY, upsert_event_archive
 from landfall.plans.events.community import EventStore
 from landfall.plans.events.ticketed import REPEATED_EVENT_IDS, UNMATCHED_CITIES, conform_ticketed_events
-from landfall.plans.events.translations import translate_new_events
+from landfall.plans.events.translations import TRANSLATION_REQUESTS, exchange_translation_files, translate_new_events
 from landfall.plans.housing.documents import shape_documents
 from landfall.plans.housing.expected_sql import PUBLISH_LISTINGS_SQL
 from landfall.plans.housing.feeds import CONFORMED_FLAT
@@ -27,7 +27,16 @@ from landfall.settings import SNAPSHOT_DATE
 from landfall.sources import storage
 from landfall.sources.lake import Lake
 from landfall.sources.tables import InputError
-from tests.helpers import MONDAY, THURSDAY, TUESDAY, assert_matches_sql, assert_same_rows, plain, write_source
+from tests.helpers import (
+    MONDAY,
+    THURSDAY,
+    TUESDAY,
+    assert_matches_sql,
+    assert_same_rows,
+    plain,
+    write_source,
+    write_text_files,
+)
 from tests.odd_tables import FEED_DATES
 
 
@@ -115,7 +124,8 @@ def test_the_daily_run_ends_the_same_wherever_it_was_stopped(spark, sources, out
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(publish_listings, PUBLISH_LISTINGS_SQL), (upsert_event_archive, events_sql.UPSERT_EVENT_ARCHIVE_SQL)],
+    ("job", "sql"),
+    [(publish_listings, PUBLISH_LISTINGS_SQL), (upsert_event_archive, events_sql.UPSERT_EVENT_ARCHIVE_SQL)],
     ids=["listings", "archive"],
 )
 def test_repeated_and_late_days_leave_a_store_as_it_was(spark, sources, output, job, sql):
@@ -142,6 +152,29 @@ def test_translations_are_paid_for_once_and_failures_are_retried(spark, tmp_path
     assert sorted(bill.read_text().split()) == ["dos", "falla", "uno"]
 
 
+def test_edited_texts_are_translated_again_on_request(spark, tmp_path, output):
+    names = [(MONDAY, 1, "uno"), (MONDAY, 2, "dos"), (TUESDAY, 1, "editado"), (TUESDAY, 2, "dos")]
+    events = [{"feed_date": day, "country": "Spain", "event_id": key, "plan_name_es": name} for day, key, name in names]
+    source = write_source(tmp_path, ticketed_events=events)
+    for _ in range(2):
+        cache = translate_new_events(spark, source, output, retranslate_edits=True)
+        assert_same_rows(cache, [("f1", "[en] editado", None, TUESDAY), ("f2", "[en] dos", None, MONDAY)])
+
+
+def test_a_folder_based_service_is_asked_only_for_what_it_has_not_answered(spark, tmp_path, output):
+    events = [{"feed_date": MONDAY, "country": "Spain", "event_id": n, "plan_name_es": f"año {n}"} for n in (1, 2)]
+    source, replies = write_source(tmp_path, ticketed_events=events), tmp_path / "replies"
+    requests = exchange_translation_files(spark, source, output).collect()
+    assert len(requests) == 4
+    answers = {f"{r.field}/en.f1": Path(output, TRANSLATION_REQUESTS, r.path) for r in requests if r.event_id == "f1"}
+    write_text_files(replies, {name: request.read_text().upper() for name, request in answers.items()})
+
+    still_missing = exchange_translation_files(spark, source, output, replies=str(replies))
+    assert_same_rows(still_missing.select("event_id", "character_count"), [("f2", 5), ("f2", 1)])
+    cache = translate_new_events(spark, source, output)
+    assert_same_rows(cache, [("f1", "AÑO 1", None, MONDAY), ("f2", "[en] año 2", None, MONDAY)])
+
+
 def test_the_ticket_job_stores_its_vocabulary_and_reports(spark, sources, output):
     source, lake = sources["odd"], Lake(spark, output)
     conform_ticketed_events(spark, source, output)
