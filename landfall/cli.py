@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 from landfall.jobs import JOBS_BY_SUBJECT
 from landfall.operators.html import Chains, Step
 from landfall.operators.translation import Translator
-from landfall.session import build_session
+from landfall.runtime.session import build_session
 from landfall.settings import Market
 
 

@@ -32,14 +32,29 @@ def json_records(variant: str, path: str, record: StructType) -> Column:
     return F.coalesce(listed, F.array_compact(F.array(json_value(variant, path, record))))
 
 
+def _fitting_kinds(data_type: DataType) -> str | None:
+    """A pattern for the names that `schema_of_variant` gives to values that fit a plain type."""
+    kinds = {StringType: "STRING", IntegralType: "BIGINT", DoubleType: "(BIGINT|DOUBLE|DECIMAL[(0-9,)]+)"}
+    return next((pattern for plain_type, pattern in kinds.items() if isinstance(data_type, plain_type)), None)
+
+
 def _typed(variant: str, path: str, data_type: DataType, depth: int) -> str:
     def read_as(sql_type: str) -> str:
         return f"try_variant_get({variant}, {sql_text(path)}, '{sql_type}')"
 
+    def read_if(kinds: str, otherwise: str) -> str:
+        found = variant if path == "$" else read_as("variant")
+        return f"IF(schema_of_variant({found}) RLIKE '^{kinds}$', {read_as(data_type.simpleString())}, {otherwise})"
+
     item = f"item_{depth}"
+    if kinds := _fitting_kinds(data_type):
+        return read_if(kinds, "NULL")
     if isinstance(data_type, ArrayType):
         element = _typed(item, "$", data_type.elementType, depth + 1)
-        return f"transform({read_as('array<variant>')}, {item} -> {element})"
+        one_by_one = f"transform({read_as('array<variant>')}, {item} -> {element})"
+        # Nearly every list of plain values fits as a whole, and one cast is several times faster.
+        kinds = _fitting_kinds(data_type.elementType)
+        return read_if(f"ARRAY<{kinds}>", one_by_one) if kinds else one_by_one
     if isinstance(data_type, MapType):
         value = _typed(item, "$", data_type.valueType, depth + 1)
         return f"transform_values({read_as('map<string,variant>')}, (key_{depth}, {item}) -> {value})"
@@ -49,14 +64,4 @@ def _typed(variant: str, path: str, data_type: DataType, depth: int) -> str:
             for field in data_type
         )
         return f"IF({read_as('struct<>')} IS NULL, NULL, named_struct({fields}))"
-
-    if isinstance(data_type, StringType):
-        fits = "= 'STRING'"
-    elif isinstance(data_type, IntegralType):
-        fits = "= 'BIGINT'"
-    elif isinstance(data_type, DoubleType):
-        fits = "NOT IN ('STRING', 'BOOLEAN')"
-    else:
-        raise TypeError(f"JSON values cannot be decoded as {data_type.simpleString()}")
-    found = variant if path == "$" else read_as("variant")
-    return f"IF(schema_of_variant({found}) {fits}, {read_as(data_type.simpleString())}, NULL)"
+    raise TypeError(f"JSON values cannot be decoded as {data_type.simpleString()}")

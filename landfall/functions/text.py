@@ -1,6 +1,7 @@
 """Cleaning, folding and splitting text."""
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -17,7 +18,6 @@ _SPACE = r"\p{IsWhite_Space}"
 _PARENTHESISED = r"\([^)]*+\)"
 # No character beyond the first two Unicode planes decomposes into ASCII.
 _FOLDABLE_CODE_POINTS = range(0x80, 0x20000)
-_ENTRY_SEPARATOR, _KEY_SEPARATOR = "\x1e", "\x1f"
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -41,11 +41,16 @@ def default_if_empty(text: ColumnOrName, default: str) -> Column:
 
 
 @cache
-def _fold_table() -> str:
-    """Every non-ASCII character whose NFKD form holds ASCII, with that ASCII, as `str_to_map` text."""
+def _ascii_folds() -> dict[str, str]:
+    """Every non-ASCII character whose NFKD form holds ASCII, with that ASCII."""
     characters = filter(unicodedata.decomposition, map(chr, _FOLDABLE_CODE_POINTS))
     folds = ((char, unicodedata.normalize("NFKD", char).encode("ascii", "ignore")) for char in characters)
-    return _ENTRY_SEPARATOR.join(char + _KEY_SEPARATOR + fold.decode() for char, fold in folds if fold)
+    return {char: fold.decode() for char, fold in folds if fold}
+
+
+def _literal_lines(texts: Iterable[str]) -> Column:
+    """An array literal that reaches the JVM in one call, rather than in one per element."""
+    return F.split(F.lit("\n".join(texts)), "\n")
 
 
 def ascii_fold(text: ColumnOrName) -> Column:
@@ -54,7 +59,7 @@ def ascii_fold(text: ColumnOrName) -> Column:
     Spark has no Unicode normalisation, but this fold treats each character on its own, so a lookup
     table does the work without a Python worker.
     """
-    table = F.str_to_map(F.lit(_fold_table()), F.lit(_ENTRY_SEPARATOR), F.lit(_KEY_SEPARATOR))
+    table = F.map_from_arrays(_literal_lines(_ascii_folds()), _literal_lines(_ascii_folds().values()))
     pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
     folded = F.transform(
         pieces, lambda piece: F.when(F.ascii(piece) < 128, piece).otherwise(F.try_element_at(table, piece))

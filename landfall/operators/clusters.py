@@ -19,7 +19,7 @@ from landfall.operators.components import connected_components
 from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_safe_join
 from landfall.operators.reshape import stack
 from landfall.operators.spatial import AXES, TOLERANCE, box_aggregates, vector_length
-from landfall.sources.scratch import materialize
+from landfall.runtime.scratch import materialize
 
 # Linked points are at most this many cells apart along any axis.
 _REACH_CELLS = 2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import enrich, skew_safe_join
-from landfall.sources.scratch import materialize
+from landfall.runtime.scratch import materialize
 
 # A task merges this many edges at a time, whatever the size of its partition.
 EDGES_PER_MERGE = 2_000_000

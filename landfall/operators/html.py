@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from landfall.runtime.sizing import spread
 from landfall.schemas import INT, TEXT, record, without
-from landfall.sources.layout import spread
 
 # Elements that have no content and no end tag, and elements whose content is not page text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -9,7 +9,7 @@ from landfall.functions.columns import ColumnOrName
 from landfall.functions.text import ascii_fold, has_text
 from landfall.operators.joins import enrich, skew_safe_join
 from landfall.operators.reshape import with_column_once
-from landfall.sources.layout import broadcast_if_small, with_fan_out
+from landfall.runtime.sizing import broadcast_if_small, with_fan_out
 
 # Join keys are cut to this length, which keeps the number of keys linear in the length of a name.
 _KEY_LENGTH = 32

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
 from landfall.operators.ranking import top_n
-from landfall.sources.scratch import materialize
+from landfall.runtime.scratch import materialize
 
 REGION_SIZE = 512
 SAMPLES_PER_REGION = 16

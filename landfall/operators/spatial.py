@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.geo import chord, great_circle_km, unit_vector, valid_coordinates
-from landfall.sources.layout import with_fan_out
+from landfall.runtime.sizing import with_fan_out
 
 AXES = ("x", "y", "z")
 CELLS_IN_REACH = 2 ** len(AXES)

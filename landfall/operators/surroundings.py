@@ -20,8 +20,8 @@ from landfall.operators.spatial import (
     on_sphere,
     vector_length,
 )
-from landfall.sources.layout import spread_by, with_fan_out
-from landfall.sources.scratch import materialize
+from landfall.runtime.scratch import materialize
+from landfall.runtime.sizing import spread_by, with_fan_out
 
 _PLACE = ["latitude", "longitude"]
 # From a point to the nearest and to the farthest spot of a tile's box.
@@ -50,14 +50,16 @@ def surroundings(
     grid = Grid(km)
     sites = materialize(_tiled_sites(targets, target_id, grid))
     tiles = sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
+    tiles = broadcast_if_small(tiles)
 
     def beside_tiles(places: DataFrame) -> DataFrame:
-        probes = with_fan_out(on_sphere(places).withColumn("cell", grid.cells_in_reach()), CELLS_IN_REACH)
-        return skew_safe_join(probes, tiles, ["cell"]).where(f"{_TO_NEAR_SIDE} < {grid.reach + TOLERANCE}D")
+        probes = on_sphere(spread_by(places, *_PLACE)).withColumn("cell", grid.cells_in_reach())
+        pairs = skew_safe_join(with_fan_out(probes, CELLS_IN_REACH), tiles, ["cell"])
+        return pairs.where(f"{_TO_NEAR_SIDE} < {grid.reach + TOLERANCE}D")
 
     inside = f"{_TO_FAR_SIDE} < {grid.reach - TOLERANCE}D"
     outlines = (
-        beside_tiles(spread_by(points.select(*_PLACE).distinct(), *_PLACE))
+        beside_tiles(points.select(*_PLACE).distinct())
         .groupBy(*_PLACE)
         .agg(
             F.expr(f"sum(IF({inside}, tile_weight, 0)) AS inside_count"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from landfall.runtime.sizing import spread
 from landfall.schemas import INT, TEXT, record, texts, without
-from landfall.sources.layout import spread
 
 
 def _root(document: str | None) -> ElementTree.Element | None:

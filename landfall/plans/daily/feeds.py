@@ -26,8 +26,8 @@ from landfall.plans.housing.feeds import (
 )
 from landfall.plans.housing.publishing import STORED_LISTING, ListingStore
 from landfall.plans.places.cities import load_market_cities
+from landfall.runtime.session import run_together
 from landfall.schemas import DATE, LONG, TEXT, record
-from landfall.session import run_together
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import check_tables, days_to_process, read_feed, read_lookup

@@ -13,10 +13,10 @@ from landfall.operators.joins import map_taxonomy
 from landfall.operators.names import name_join, with_folded
 from landfall.operators.ranking import newest_entries
 from landfall.plans.places.cities import load_market_cities
+from landfall.runtime.sizing import spread
 from landfall.schemas import TICKETED_EVENTS
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.layout import spread
 from landfall.sources.tables import days_to_process, read_feed, read_lookup, read_table
 
 TICKETED_PARTNER, TICKETED_PREFIX = "ticketed", "f"

@@ -13,10 +13,10 @@ from landfall.operators.reshape import namespace_ids
 from landfall.operators.surroundings import surroundings
 from landfall.operators.sync import sync
 from landfall.plans.places.cities import load_master_cities
+from landfall.runtime.sizing import spread
 from landfall.schemas import COMMUNITY_EVENTS, DATE, LONG, TEXT, record, without
 from landfall.settings import SATELLITE_KM, SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.layout import spread
 from landfall.sources.tables import days_to_process, read_feed, read_lookup, read_table
 
 COMMUNITY_PARTNER = "community"

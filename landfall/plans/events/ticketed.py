@@ -24,10 +24,10 @@ from landfall.plans.events.catalog import (
 )
 from landfall.plans.events.translations import TranslationCache, dry_run_translator
 from landfall.plans.places.cities import load_market_cities
-from landfall.session import run_together
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process, read_feed
 
 CONFORMED_TICKETED = Dataset("conformed/ticketed_events", "csv", "feed_date")

@@ -13,12 +13,12 @@ from landfall.operators.joins import align
 from landfall.operators.ranking import newest_entries
 from landfall.operators.translation import Translator, translate
 from landfall.plans.events.catalog import TICKETED_PREFIX, in_market
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
+from landfall.runtime.sizing import spread
 from landfall.schemas import DATE, LONG, record, texts
-from landfall.session import run_together
 from landfall.settings import SNAPSHOT_DATE, SPAIN, Market
 from landfall.sources.lake import Lake
-from landfall.sources.layout import spread
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process, read_feed
 from landfall.sources.text_files import read_keyed_texts, write_files
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import FOLDER_DATE_FORMAT
 from landfall.operators.reshape import flatten_indexed, null_struct_names
 from landfall.plans.housing.feeds import tabulate_nested
+from landfall.runtime.sizing import spread
 from landfall.schemas import COMMUNITY_EVENTS, DAILY_WEATHER, FLAT_LISTINGS, NESTED_LISTINGS, without
 from landfall.sources.csv_files import read_csv, write_csv
 from landfall.sources.json_files import write_json_arrays
 from landfall.sources.lake import Lake
 from landfall.sources.landed import read_json_feed, with_city_from_path
-from landfall.sources.layout import spread
 from landfall.sources.paths import folder_date, path_key, with_file_path
 from landfall.sources.tables import read_table
 from landfall.sources.text_files import file_manifest, write_files

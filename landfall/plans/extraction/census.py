@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.plans.extraction.payloads import JSON_SOURCES, judge_json, read_payloads
+from landfall.runtime.sizing import spread
 from landfall.schemas import LONG, record, texts
-from landfall.sources.layout import spread
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _FIELD = ("source", "path", "json_type")

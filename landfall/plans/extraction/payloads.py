@@ -11,11 +11,11 @@ from landfall.functions.text import has_text
 from landfall.operators.audit import unmatched
 from landfall.operators.reshape import stack, with_column_once
 from landfall.operators.xml_records import is_well_formed
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.schemas import TEXT
-from landfall.session import run_together
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process, read_table
 
 # Every other source delivers HTML.

@@ -13,10 +13,10 @@ from landfall.plans.extraction.payloads import read_payloads
 from landfall.plans.extraction.scraping import PRICE_SOURCES, decode_prices, decode_rates, read_country_codes
 from landfall.plans.extraction.series import decode_daily, decode_hourly, decode_indicators
 from landfall.plans.places.figures import VACANCIES
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.schemas import RAW_TABLES
-from landfall.session import run_together
 from landfall.sources.lake import Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 # The columns that the jobs take to be filled. A decoded row that lacks one says nothing they could use.

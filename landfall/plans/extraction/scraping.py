@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import plain_number
-from landfall.functions.text import (
-    blank_to_null,
-    slug,
-    split_item_label,
-    split_place,
-    strip_parenthesised,
-    trimmed,
-)
+from landfall.functions.text import blank_to_null, slug, split_item_label, split_place, strip_parenthesised, trimmed
 from landfall.operators.html import Chains, Step, select_elements
 from landfall.operators.names import resolve_country
 from landfall.plans.extraction.payloads import Extraction, was_delivered

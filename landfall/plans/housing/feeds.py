@@ -10,8 +10,8 @@ from landfall.functions.columns import any_equals, recode
 from landfall.functions.numbers import format_price
 from landfall.operators.joins import prefix_join
 from landfall.operators.reshape import flatten, namespace_ids, unwrap_fields
+from landfall.runtime.session import run_together
 from landfall.schemas import FACILITIES, IMAGE_SIZES
-from landfall.session import run_together
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import days_to_process, read_feed, read_lookup

@@ -7,7 +7,7 @@ from landfall.functions.dates import iso_date
 from landfall.operators.order_statistics import exact_median
 from landfall.operators.ranking import latest
 from landfall.plans.housing.documents import current_listings, listing_documents
-from landfall.sources.scratch import materialize
+from landfall.runtime.scratch import materialize
 from landfall.sources.tables import days_to_process, read_table
 
 

@@ -13,7 +13,7 @@ from landfall.operators.spatial import anchor_distance_km, radius_join
 from landfall.operators.surroundings import surroundings
 from landfall.plans.housing.documents import LISTING_KEY, current_listings, listing_documents
 from landfall.plans.housing.feeds import FLAT_PARTNER, NESTED_PARTNER
-from landfall.sources.scratch import materialize, materialize_all
+from landfall.runtime.scratch import materialize, materialize_all
 from landfall.sources.tables import read_table
 
 # Two ads are taken for the same home if they agree in these columns, in position and in rent.

@@ -14,12 +14,12 @@ from landfall.operators.reshape import stack
 from landfall.operators.sync import changes, sync
 from landfall.plans.housing.documents import CARD_FIELDS, LISTING_KEY, listing_documents
 from landfall.plans.places.cities import load_market_cities
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.schemas import DATE, DOUBLE, LONG, PUBLISHED_FACILITIES, TEXT, record, texts
-from landfall.session import run_together
 from landfall.settings import SPAIN, Market
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import days_to_process
 
 LISTING_STORE = "documents/listings"

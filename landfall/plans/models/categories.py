@@ -13,9 +13,9 @@ from landfall.functions.columns import sql_text
 from landfall.operators.joins import enrich, map_tokens
 from landfall.operators.ranking import newest_entries
 from landfall.plans.events.catalog import read_category_map
+from landfall.runtime.scratch import materialize
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 HIT_RATE = Dataset("models/event_categories").report("hit_rate")

@@ -11,9 +11,9 @@ from landfall.operators.kmeans import k_means
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.plans.places.tags import load_city_tags, one_row_per_city
 from landfall.plans.places.weather import CLIMATE_MEASURES
+from landfall.runtime.scratch import materialize
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 
 ZONE_CENTRES = Dataset("models/climate_zones/centres")
 ZONE_SCALING = Dataset("models/climate_zones/scaling")

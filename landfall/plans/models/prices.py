@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import skew_safe_join
 from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.costs import MIN_ITEMS, last_city_prices
+from landfall.runtime.scratch import materialize
+from landfall.runtime.sizing import broadcast_if_small, with_fan_out
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.layout import broadcast_if_small, with_fan_out
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 PRICE_ERRORS = Dataset("models/price_estimates").report("errors")

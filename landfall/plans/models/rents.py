@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from landfall.functions.numbers import plain_number
 from landfall.operators.ranking import newest_entries
 from landfall.operators.reshape import stack
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.schemas import FACILITIES
-from landfall.session import run_together
 from landfall.settings import SNAPSHOT_DATE, SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 RENT_ERRORS = Dataset("models/rent_estimates").report("errors")

@@ -108,9 +108,9 @@ def preview_near_cities(
 ) -> DataFrame:
     """Show one country's largest cities near a big city, to check the satellite rule by eye."""
     near = near_big_cities(unique_cities(read_table(spark, source, "city_details")))
-    near = near.where(F.col("country_3_code") == country)
-    largest = top_n(near, ["country_3_code"], ["population DESC", "city_id"], rows)
-    return largest.select("place", "city_id", "name", "population").orderBy("place").limit(rows)
+    largest = near.where(F.col("country_3_code") == country).orderBy(F.desc("population"), "city_id").limit(rows)
+    numbered = top_n(largest, ["country_3_code"], ["population DESC", "city_id"], rows)
+    return numbered.select("place", "city_id", "name", "population")
 
 
 def group_metro_areas(cities: DataFrame, km: float) -> DataFrame:

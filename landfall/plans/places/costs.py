@@ -13,9 +13,9 @@ from landfall.operators.names import containment_join, with_folded
 from landfall.operators.order_statistics import exact_median, with_rank
 from landfall.operators.ranking import top_n
 from landfall.plans.places.cities import load_master_cities
+from landfall.runtime.scratch import materialize, materialize_all
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize, materialize_all
 from landfall.sources.tables import read_table
 
 CITY_COSTS = Dataset("city_costs", sort_by=("country_3_code", "city_id"))

@@ -21,9 +21,9 @@ from landfall.plans.places.weather import (
     monthly_profiles,
     read_readings,
 )
+from landfall.runtime.scratch import materialize
 from landfall.settings import CUTOFF_YEAR, SPAIN, Market
 from landfall.sources.lake import Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_lookup, read_table
 
 CITY_STORE = "documents/cities"

@@ -22,7 +22,7 @@ from landfall.plans.places.figures import (
 )
 from landfall.plans.places.tags import CITY_TAGS, COUNTRY_TAGS, tag_cities, tag_countries
 from landfall.plans.places.weather import MONTHLY_WEATHER, read_readings, store_monthly_weather
-from landfall.session import run_together
+from landfall.runtime.session import run_together
 from landfall.settings import CUTOFF_YEAR, SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import check_tables, read_table

@@ -17,10 +17,10 @@ from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.costs import last_city_prices, rank_by_cost
 from landfall.plans.places.figures import gather_indicators, gather_taxes
 from landfall.plans.places.weather import monthly_profiles, read_readings
-from landfall.session import run_together
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.settings import CUTOFF_YEAR, SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 CITY_TAGS = Dataset("city_tags")

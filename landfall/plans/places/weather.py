@@ -13,9 +13,9 @@ from landfall.functions.dates import SECONDS_PER_HOUR, clock_parts, local_second
 from landfall.functions.numbers import decimal_mean, truncated_mean, whole_mean
 from landfall.operators.joins import align, skew_safe_join
 from landfall.plans.places.cities import load_master_cities
+from landfall.runtime.scratch import materialize
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 
 MONTHLY_WEATHER = Dataset("monthly_weather", sort_by=("city_id", "month"))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.session import run_together
+from landfall.runtime.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -39,15 +39,18 @@ def with_fan_out(exploded: DataFrame, factor: int) -> DataFrame:
     return exploded.hint("merge") if estimate <= _broadcast_limit(exploded) < estimate * factor else exploded
 
 
+def cores_worth_using(df: DataFrame) -> int:
+    """All cores, or fewer for a frame that is too small to keep them busy."""
+    return max(1, int(min(df.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(df) / MIN_TASK_BYTES)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to the cores before slow per-row work.
 
     A large one already has enough splits, and is not shuffled.
     """
-    estimate = _estimated_bytes(df)
-    if not 2 * MIN_TASK_BYTES <= estimate < SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, estimate // MIN_TASK_BYTES))
+    tasks = cores_worth_using(df) if _is_small(df) else 1
+    return df.repartition(tasks) if tasks > 1 else df
 
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.columns import apply_aliases, quoted, sql_text
 from landfall.operators.joins import skew_safe_join
+from landfall.runtime.sizing import group_for_folders
 from landfall.schemas import record, texts
-from landfall.sources.layout import group_for_folders
 from landfall.sources.paths import with_file_path
 
 _DIALECT = {

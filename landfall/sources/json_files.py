@@ -10,8 +10,8 @@ from landfall.functions.columns import quoted, quoted_list
 from landfall.functions.json_values import parse_json_object
 from landfall.functions.text import has_text
 from landfall.operators.reshape import with_column_once
+from landfall.runtime.sizing import group_for_folders
 from landfall.schemas import record
-from landfall.sources.layout import group_for_folders
 from landfall.sources.paths import with_file_path
 from landfall.sources.text_files import bundle_lines
 

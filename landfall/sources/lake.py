@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from landfall.functions.columns import quoted
-from landfall.session import run_together
+from landfall.runtime.scratch import materialize, new_folder
+from landfall.runtime.session import run_together
+from landfall.runtime.sizing import group_for_folders
 from landfall.sources import csv_files, json_files, storage
 from landfall.sources.keyed_table import KeyedTable
-from landfall.sources.layout import group_for_folders
-from landfall.sources.scratch import materialize, new_folder
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS, "json": json_files.WRITE_OPTIONS}
 _READ_OPTIONS = {
@@ -23,6 +23,7 @@ _READ_OPTIONS = {
     "csv": {**csv_files.READ_OPTIONS, "nullValue": "\uffffnull"},
     "json": {"mode": "FAILFAST"},
 }
+_EMPTY_FOLDER = "__EMPTY_TEXT__"
 
 
 class UnfinishedSnapshot(RuntimeError):
@@ -55,10 +56,30 @@ class Dataset:
         """Where input that could not go into this dataset is kept."""
         return Dataset(f"quarantine/{self.name}", date_column=self.date_column)
 
-    def json_cells(self, schema: StructType) -> list[StructField]:
-        """The nested columns that this format can only hold as JSON text."""
-        nested = [field for field in schema if not isinstance(field.dataType, AtomicType)]
-        return nested if self.format == "csv" else []
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Rows in a form that the files can hold without loss.
+
+        CSV gets nested values as JSON text. Empty text gets a mark where it would name a folder, since
+        Spark files it under null.
+        """
+        cells = {field.name: F.to_json(field.name) for field in self._json_cells(rows.schema)}
+        return self._swap_folder_names(rows.withColumns(cells) if cells else rows, "", _EMPTY_FOLDER)
+
+    def encoded_schema(self, schema: StructType) -> StructType:
+        cells = self._json_cells(schema)
+        return StructType([StructField(field.name, StringType()) if field in cells else field for field in schema])
+
+    def decode(self, stored: DataFrame, schema: StructType) -> DataFrame:
+        """The reverse of `encode`, for rows that had `schema`."""
+        cells = {field.name: F.from_json(field.name, field.dataType) for field in self._json_cells(schema)}
+        rows = self._swap_folder_names(stored.withColumns(cells) if cells else stored, _EMPTY_FOLDER, "")
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _json_cells(self, schema: StructType) -> list[StructField]:
+        return [field for field in schema if self.format == "csv" and not isinstance(field.dataType, AtomicType)]
+
+    def _swap_folder_names(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        return rows.replace(old, new, list(self.partition_by)) if self.partition_by else rows
 
 
 class Lake:
@@ -113,15 +134,9 @@ class Lake:
         if unfinished:
             raise UnfinishedSnapshot(f"{dataset.name} has no finished snapshot of {', '.join(unfinished)}")
         schema = StructType.fromJson(markers[max(days)]["schema"])
-        cells = dataset.json_cells(schema)
-        stored = StructType([StructField(f.name, StringType()) if f in cells else f for f in schema])
-        return (
-            self.spark.read.schema(stored)
-            .options(basePath=self.path(dataset.name), **_READ_OPTIONS[dataset.format])
-            .load([self._folder(dataset, day) for day in days], dataset.format)
-            .withColumns({field.name: F.from_json(field.name, field.dataType) for field in cells})
-            .selectExpr(*map(quoted, schema.names))
-        )
+        reader = self.spark.read.options(basePath=self.path(dataset.name), **_READ_OPTIONS[dataset.format])
+        folders = [self._folder(dataset, day) for day in days]
+        return dataset.decode(reader.load(folders, dataset.format, dataset.encoded_schema(schema)), schema)
 
     def store(self, dataset: Dataset, rows: DataFrame, day: date) -> DataFrame:
         """Write a snapshot and return the stored rows, so that using them does not compute them again."""
@@ -141,7 +156,7 @@ class Lake:
 
     @staticmethod
     def _writer(dataset: Dataset, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-        rows = rows.withColumns({cell.name: F.to_json(cell.name) for cell in dataset.json_cells(rows.schema)})
+        rows = dataset.encode(rows)
         if dataset.order_by:
             rows = rows.orderBy(*folders, *dataset.order_by)
         elif dataset.partition_by and not dataset.few_folders:

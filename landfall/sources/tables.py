@@ -7,8 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.runtime.session import run_together
 from landfall.schemas import RAW_TABLES
-from landfall.session import run_together
 from landfall.sources import storage
 from landfall.sources.landed import LANDED_READERS
 

@@ -33,6 +33,7 @@ def write_files(files: DataFrame, root: str) -> None:
 
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems.
     """
+    storage.make_folder(files.sparkSession, root)
     root_uri = storage.qualified_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

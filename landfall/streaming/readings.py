@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from landfall.functions.numbers import truncated_mean
 from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.weather import IS_AIR, IS_WEATHER
-from landfall.session import run_together
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.sources.lake import Lake
-from landfall.sources.scratch import materialize
 from landfall.streaming.runner import checkpoint_of, keep_current, read_arrivals, start_updates, wait_for
 
 MONTHLY_READINGS = "live/monthly_readings"

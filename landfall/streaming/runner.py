@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.runtime.sizing import cores_worth_using
 from landfall.schemas import RAW_TABLES
 from landfall.sources import storage
 from landfall.sources.keyed_table import KeyedTable
@@ -14,7 +15,6 @@ from landfall.sources.tables import read_table
 
 # A table that is replayed as a stream arrives in about this many batches.
 REPLAY_BATCHES = 3
-_MIN_ROWS_PER_FILE = 100_000
 
 
 def read_arrivals(
@@ -37,9 +37,8 @@ def read_arrivals(
 
 def _lay_out_replay(rows: DataFrame, inbox: str) -> None:
     spark = rows.sparkSession
-    rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
-    rows_per_core = max(rows_per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-    rows.write.mode("overwrite").option("maxRecordsPerFile", min(rows_per_batch, rows_per_core)).parquet(inbox)
+    rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * cores_worth_using(rows)))
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
     storage.write_marker(spark, inbox, {"files_per_batch": max(1, math.ceil(len(files) / REPLAY_BATCHES))})
 

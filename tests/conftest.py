@@ -2,7 +2,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from landfall.session import build_session
+from landfall.runtime.session import build_session
 from tests.helpers import sample_tables, write_source
 from tests.odd_tables import odd_tables
 

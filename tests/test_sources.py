@@ -9,12 +9,12 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.runtime.scratch import new_folder
 from landfall.schemas import INT, LOCAL_TIME, RAW_TABLES, TEXT, record
 from landfall.sources import keyed_table
 from landfall.sources.csv_files import read_csv, read_ragged_csv, write_csv
 from landfall.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
 from landfall.sources.lake import Dataset, Lake, UnfinishedSnapshot
-from landfall.sources.scratch import new_folder
 from landfall.sources.tables import InputError, check_tables, read_table
 from landfall.sources.text_files import file_manifest, read_keyed_texts, write_files
 from landfall.sources.xml_files import read_xml, write_xml
@@ -150,8 +150,8 @@ def test_every_problem_with_the_inputs_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_a_snapshot_reads_back_unchanged_in_any_format(spark, output, file_format):
-    parts = ["007", "Côte d'Ivoire", "a/b=c%", None]
-    rows = [(parts[key % 4], text, [text, None], key / 7) for key, text in enumerate([*AWKWARD_TEXTS, "", None])]
+    parts = ["007", "Côte d'Ivoire", "a/b=c%", "", None]
+    rows = [(parts[key % 5], text, [text, None], key / 7) for key, text in enumerate([*AWKWARD_TEXTS, "", None])]
     frame = spark.createDataFrame(rows, "part string, text string, texts array<string>, share double")
     stored = Lake(spark, output).store(Dataset("notes", file_format, partition_by=("part",)), frame, MONDAY)
     assert stored.dtypes == frame.dtypes
