@@ -20,6 +20,7 @@ from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_saf
 from landfall.operators.reshape import stack
 from landfall.operators.spatial import AXES, TOLERANCE, box_aggregates, vector_length
 from landfall.runtime.scratch import materialize
+from landfall.runtime.sizing import with_fan_out
 
 # Linked points are at most this many cells apart along any axis.
 _REACH_CELLS = 2
@@ -133,6 +134,7 @@ def _adjacent(cliques: DataFrame, dimensions: int) -> DataFrame:
     for axis, name in enumerate(districts):
         in_reach = f"sequence({district(axis, -_REACH_CELLS)}, {district(axis, _REACH_CELLS)})"
         visitors = visitors.withColumn(name, F.explode(F.expr(in_reach)))
+    visitors = with_fan_out(visitors, 2**dimensions)
     return residents.alias("a").join(visitors.alias("b"), [*districts, "block"]).where("source < target")
 
 

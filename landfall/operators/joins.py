@@ -58,11 +58,6 @@ def align(frames: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame
     return reduce(lambda left, right: left.join(right, list(on), how), frames)
 
 
-def add_missing(df: DataFrame, patch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Append the rows of `patch` whose key `df` lacks."""
-    return df.unionByName(patch.join(df, list(on), "left_anti"))
-
-
 def pending_work(expected: DataFrame, found: DataFrame, on: Sequence[str], task: Sequence[str]) -> DataFrame:
     """Tell for each `task` whether its `expected` outputs, identified by `on`, are among those `found`.
 

@@ -21,7 +21,7 @@ from landfall.operators.spatial import (
     vector_length,
 )
 from landfall.runtime.scratch import materialize
-from landfall.runtime.sizing import spread_by, with_fan_out
+from landfall.runtime.sizing import broadcast_if_small, spread_by, with_fan_out
 
 _PLACE = ["latitude", "longitude"]
 # From a point to the nearest and to the farthest spot of a tile's box.

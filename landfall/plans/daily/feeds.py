@@ -1,6 +1,6 @@
 """The entry point of the daily workflow: conform the three partner feeds, then publish them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,6 +11,7 @@ from landfall.operators.reshape import empty_frame, stack
 from landfall.plans.events.community import (
     COMMUNITY_PARTNER,
     CONFORMED_COMMUNITY,
+    STORED_EVENT,
     EventStore,
     conform_community,
     home_city_id,
@@ -29,6 +30,7 @@ from landfall.plans.places.cities import load_market_cities
 from landfall.runtime.session import run_together
 from landfall.schemas import DATE, LONG, TEXT, record
 from landfall.settings import SPAIN, Market
+from landfall.sources.keyed_table import daily_states
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import check_tables, days_to_process, read_feed, read_lookup
 
@@ -49,18 +51,16 @@ def _conform_feeds(
 ) -> dict[str, DataFrame]:
     """Store the days of each feed that are not stored yet, and return all of `days` from storage."""
 
-    def ensure(partner: str, dataset: Dataset, conform: Callable[..., DataFrame], *arguments) -> DataFrame:
-        missing = [day for day in days if not lake.is_finished(dataset, day)]
-        lake.write_days(dataset, conform(feeds[partner], *arguments), missing)
+    def ensure(dataset: Dataset, conformed: DataFrame) -> DataFrame:
+        lake.write_days(dataset, conformed, [day for day in days if not lake.is_finished(dataset, day)])
         return lake.read(dataset, *days)
 
-    recipes = {
-        NESTED_PARTNER: (CONFORMED_NESTED, conform_nested, shown, market.alpha_2),
-        FLAT_PARTNER: (CONFORMED_FLAT, conform_flat, shown, market.name),
-        COMMUNITY_PARTNER: (CONFORMED_COMMUNITY, conform_community),
+    steps = {
+        NESTED_PARTNER: partial(ensure, CONFORMED_NESTED, conform_nested(feeds[NESTED_PARTNER], shown, market.alpha_2)),
+        FLAT_PARTNER: partial(ensure, CONFORMED_FLAT, conform_flat(feeds[FLAT_PARTNER], shown, market.name)),
+        COMMUNITY_PARTNER: partial(ensure, CONFORMED_COMMUNITY, conform_community(feeds[COMMUNITY_PARTNER])),
     }
-    stored = run_together(lake.spark, *(partial(ensure, partner, *recipes[partner]) for partner in recipes))
-    return dict(zip(recipes, stored))
+    return dict(zip(steps, run_together(lake.spark, *steps.values())))
 
 
 def _publish_feeds(
@@ -69,22 +69,19 @@ def _publish_feeds(
     """Update the stores, and return `feed_date` and `partner` of each document stored after each day."""
     spark = lake.spark
 
-    def dated(documents: DataFrame, day: date) -> DataFrame:
-        return documents.select(F.lit(day).alias("feed_date"), "partner")
-
     def listings() -> DataFrame:
         store = ListingStore(lake)
         documents = shape_documents({partner: conformed[partner] for partner in (NESTED_PARTNER, FLAT_PARTNER)})
         store.publish(documents, load_market_cities(spark, source, market), days)
-        return stack(dated(store.listings.read(STORED_LISTING, as_of=str(day)), day) for day in days)
+        return daily_states(store.listings, STORED_LISTING, days)
 
     def events() -> DataFrame:
         store = EventStore(lake)
         city_id = home_city_id(read_lookup(spark, source, "cities_to_show"), market)
         store.publish(conformed[COMMUNITY_PARTNER], city_id)
-        return stack(dated(store.read(day), day) for day in days)
+        return daily_states(store.table, STORED_EVENT, days)
 
-    return stack(run_together(spark, listings, events))
+    return stack(held.select("feed_date", "partner") for held in run_together(spark, listings, events))
 
 
 def _report(

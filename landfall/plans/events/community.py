@@ -68,9 +68,8 @@ class EventStore:
                 state = sync(self.read(), rows.drop("row_no", "feed_date"), ["event_id"], on_insert=first_published)
                 self.table.replace(state, str(day))
 
-    def read(self, as_of: date | None = None) -> DataFrame:
-        """The events now, or at the end of a past day."""
-        return self.table.read(STORED_EVENT, as_of=as_of and str(as_of))
+    def read(self) -> DataFrame:
+        return self.table.read(STORED_EVENT)
 
 
 def publish_events(

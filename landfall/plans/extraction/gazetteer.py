@@ -8,10 +8,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from landfall.functions.json_values import json_records, json_value
 from landfall.functions.map_text import sorted_entries
-from landfall.operators.joins import add_missing
 from landfall.operators.names import resolve_country, with_alpha_3
 from landfall.operators.ranking import latest
-from landfall.operators.reshape import flatten
+from landfall.operators.reshape import flatten, stack
 from landfall.plans.extraction.payloads import Extraction, good_documents
 from landfall.schemas import CITY_DETAILS, COUNTRY_DETAILS, DOUBLE, INT, LONG, TEXT, record, without
 from landfall.settings import SNAPSHOT_DATE
@@ -61,9 +60,10 @@ def unwrap_records(payloads: DataFrame, envelope_key: str, schema: StructType) -
 def decode_country_list(payloads: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per country code on the pages, as last delivered, with its three-letter code."""
     listed = unwrap_records(payloads, "data", _LISTED_COUNTRY).where("code IS NOT NULL")
-    newest = latest(listed, ["code"], ["fetched_at", "payload_id", "position"]).select(_LISTED_COUNTRY.names)
-    patch = payloads.sparkSession.range(1).select(*(F.lit(v).alias(k) for k, v in PUERTO_RICO.items()))
-    return with_alpha_3(add_missing(newest, patch, ["code"]), countries, "code").selectExpr(
+    # The patch has no fetch time, so it gives way to any delivered row with its code.
+    patch = payloads.sparkSession.range(1).select(*(F.lit(value).alias(key) for key, value in PUERTO_RICO.items()))
+    newest = latest(stack([listed, patch], ragged=True), ["code"], ["fetched_at", "payload_id", "position"])
+    return with_alpha_3(newest, countries, "code").selectExpr(
         "code AS country_2_code",
         "country_3_code",
         "name AS country_name",

@@ -9,11 +9,12 @@ from landfall.functions.geo import parse_point
 from landfall.operators.clusters import SimilarAmount, proximity_clusters
 from landfall.operators.joins import skew_safe_join
 from landfall.operators.ranking import newest_entries
-from landfall.operators.spatial import anchor_distance_km, radius_join
+from landfall.operators.spatial import CELLS_IN_REACH, anchor_distance_km, radius_join
 from landfall.operators.surroundings import surroundings
 from landfall.plans.housing.documents import LISTING_KEY, current_listings, listing_documents
 from landfall.plans.housing.feeds import FLAT_PARTNER, NESTED_PARTNER
 from landfall.runtime.scratch import materialize, materialize_all
+from landfall.runtime.sizing import with_fan_out
 from landfall.sources.tables import read_table
 
 # Two ads are taken for the same home if they agree in these columns, in position and in rent.
@@ -40,6 +41,7 @@ def pair_across_feeds(listings: DataFrame) -> DataFrame:
         "longitude AS anchor_longitude",
         "explode(array(band - 1, band, band + 1)) AS band",
     )
+    flat = with_fan_out(flat, 3 * CELLS_IN_REACH)
     similar = F.expr(SIMILAR_RENT.holds("rent", "flat_rent"))
     pairs = radius_join(nested, flat, SAME_HOME_KM, block=[*SAME_HOME_COLUMNS, "band"], condition=similar)
     return pairs.select(

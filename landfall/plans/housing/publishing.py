@@ -1,7 +1,7 @@
 """Keeping the stored listings and their images in step with the daily housing feeds."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from landfall.operators.joins import keep_allowed
 from landfall.operators.ranking import latest
-from landfall.operators.reshape import stack
 from landfall.operators.sync import changes, sync
 from landfall.plans.housing.documents import CARD_FIELDS, LISTING_KEY, listing_documents
 from landfall.plans.places.cities import load_market_cities
@@ -18,7 +17,7 @@ from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.schemas import DATE, DOUBLE, LONG, PUBLISHED_FACILITIES, TEXT, record, texts
 from landfall.settings import SPAIN, Market
-from landfall.sources.keyed_table import KeyedTable
+from landfall.sources.keyed_table import KeyedTable, daily_states
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import days_to_process
 
@@ -101,12 +100,10 @@ class ListingStore:
         )
         return days
 
-    def read(self, as_of: date | None = None) -> DataFrame:
-        """The listings with their images as flat documents, now or at the end of a past day."""
-        label = as_of and str(as_of)
-        images = self.images.read(STORED_IMAGES, as_of=label).drop("partner")
-        listings = self.listings.read(STORED_LISTING, as_of=label)
-        return listings.join(images, list(LISTING_KEY), "left").selectExpr(
+    def read(self) -> DataFrame:
+        """The listings with their images, as flat documents."""
+        listings, images = self.listings.read(STORED_LISTING), self.images.read(STORED_IMAGES)
+        return listings.join(images, list(_IDENTITY), "left").selectExpr(
             *_IDENTITY,
             "first_published",
             "last_written",
@@ -120,16 +117,19 @@ class ListingStore:
             "images",
         )
 
-    def changes_on(self, day: date) -> DataFrame:
-        """The listings that publishing `day` inserted, deleted or gave other content."""
-        before, after = self.read(day - timedelta(days=1)), self.read(day)
-        actions = changes(before, after, list(_IDENTITY), ignore=["first_published", "last_written"])
-        return actions.where("action <> 'unchanged'").select(F.lit(day).alias("feed_date"), "*")
+    def changes_on(self, days: Sequence[date]) -> DataFrame:
+        """The listings that publishing each of `days` inserted, deleted or gave other content."""
+        keys = ["feed_date", *_IDENTITY]
 
+        def documents(days_earlier: int) -> DataFrame:
+            listings = daily_states(self.listings, STORED_LISTING, days, days_earlier)
+            return listings.join(daily_states(self.images, STORED_IMAGES, days, days_earlier), keys, "left")
 
-def _publish(
-    store: ListingStore, source: str, feed_dates: Sequence[date] | None, market: Market
-) -> list[date]:
+        actions = changes(documents(1), documents(0), keys, ignore=["first_published", "last_written"])
+        return actions.where("action <> 'unchanged'")
+
+
+def _publish(store: ListingStore, source: str, feed_dates: Sequence[date] | None, market: Market) -> list[date]:
     documents = listing_documents(store.spark, source, feed_dates=feed_dates, market=market)
     return store.publish(documents, load_market_cities(store.spark, source, market), feed_dates)
 
@@ -160,5 +160,4 @@ def listing_change_log(
     lake = Lake(spark, output)
     store = ListingStore(lake)
     days = _publish(store, source, feed_dates, market)
-    daily_changes = run_together(spark, *(partial(store.changes_on, day) for day in days or [date.max]))
-    return lake.store_days(LISTING_CHANGES, stack(daily_changes), days)
+    return lake.store_days(LISTING_CHANGES, store.changes_on(days), days)

@@ -1,13 +1,15 @@
 """A table that outlives runs, with one row per key: a document store, an archive or a cache."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from landfall.operators.ranking import latest
-from landfall.operators.reshape import empty_frame
+from landfall.operators.reshape import empty_frame, stack
 from landfall.operators.sync import upsert
 from landfall.sources import storage
 
@@ -15,6 +17,9 @@ from landfall.sources import storage
 MAX_LAYERS = 16
 _VERSION = "table_version"
 
+# Reduces any number of a table's rows to one per key, with the same columns.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _State:
@@ -31,10 +36,12 @@ class KeyedTable:
     A write never touches an earlier folder, so it may read the table that it updates, and a stop at any
     point leaves the previous state intact. Each write has a label, such as the feed date, by which a
     restarted job finds its place. There is one writer at a time.
+
+    An upserted row replaces the stored row of its key, unless `combine` is given to aggregate the two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Combine | None = None):
+        self.spark, self.path, self.keys, self._combine = spark, path, list(keys), combine
         names = (name.partition("=") for name in storage.child_names(spark, path))
         self._versions = sorted(int(number) for key, _, number in names if key == _VERSION)
         self._states: dict[int, _State | None] = {}
@@ -57,6 +64,8 @@ class KeyedTable:
             return empty_frame(self.spark, schema)
         if not state.overlapping:
             return self._scan(state, state.layers).drop(_VERSION)
+        if self._combine:
+            return self._combine(self._scan(state, state.layers).drop(_VERSION))
         changes = latest(self._scan(state, state.layers[1:]), self.keys, [_VERSION])
         return upsert(self._scan(state, state.layers[:1]), changes, self.keys).drop(_VERSION)
 
@@ -105,10 +114,11 @@ class KeyedTable:
         state = self._newest_state()
         if state is None:
             self.replace(rows, label)
-        elif len(state.layers) >= MAX_LAYERS:
-            self.replace(upsert(self.read(), rows, self.keys), label)
-        else:
-            self._write(rows, label, state.layers, state.overlapping or overlapping)
+            return
+        if len(state.layers) >= MAX_LAYERS:
+            self.replace(self.read(), state.label)
+            state = self._newest_state()
+        self._write(rows, label, state.layers, state.overlapping or overlapping)
 
     def _write(self, rows: DataFrame, label: str, below: list[int], overlapping: bool) -> None:
         version = max(self._versions, default=0) + 1
@@ -117,3 +127,12 @@ class KeyedTable:
         state = _State(label, [*below, version], overlapping, rows.schema.jsonValue())
         storage.write_marker(self.spark, self._folder(version), asdict(state))
         self._states[version] = state
+
+
+def daily_states(table: KeyedTable, schema: StructType, days: Sequence[date], days_earlier: int = 0) -> DataFrame:
+    """For a table labelled by date: each of `days` as `feed_date`, with the rows held `days_earlier` before its end."""
+    no_rows = empty_frame(table.spark, schema).withColumn("feed_date", F.expr("date(NULL)"))
+    states = (
+        table.read(schema, as_of=str(day - timedelta(days_earlier))).withColumn("feed_date", F.lit(day)) for day in days
+    )
+    return stack([no_rows, *states])

@@ -14,7 +14,7 @@ from landfall.runtime.scratch import materialize, new_folder
 from landfall.runtime.session import run_together
 from landfall.runtime.sizing import group_for_folders
 from landfall.sources import csv_files, json_files, storage
-from landfall.sources.keyed_table import KeyedTable
+from landfall.sources.keyed_table import Combine, KeyedTable
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS, "json": json_files.WRITE_OPTIONS}
 _READ_OPTIONS = {
@@ -92,8 +92,8 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys)
+    def keyed_table(self, name: str, keys: Sequence[str], combine: Combine | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, combine)
 
     def is_finished(self, dataset: Dataset, day: date) -> bool:
         return storage.read_marker(self.spark, self._folder(dataset, day)) is not None

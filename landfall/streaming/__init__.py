@@ -1,6 +1,6 @@
 """Keeping tables current as files land.
 
 Readings can arrive many months late and still count, so no query here has a watermark. Each is an
-aggregation whose result does not depend on the order of its input, with one small state row per result
-row. Spark's checkpoint makes each file count once; only the rows that a batch changed are written.
+aggregation whose result does not depend on the order of its input. Spark's checkpoint makes each file count
+once, and only the rows that a batch changed are written.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.plans.extraction.payloads import failed_payloads
 from landfall.plans.extraction.scraping import PRICE_SOURCES, decode_prices, read_country_codes
 from landfall.sources.lake import Lake
-from landfall.streaming.runner import checkpoint_of, keep_current, read_arrivals, start_updates, wait_for
+from landfall.streaming.runner import keep_current, read_arrivals, wait_for
 
 CURRENT_PRICES = "live/prices"
 FAILED_PRICE_PAGES = "quarantine/live/prices"
@@ -35,11 +35,8 @@ def stream_price_pages(
     pages = read_arrivals(lake, source, "landed_payloads", inbox).where(F.col("source").isin(*PRICE_SOURCES))
     prices = newest_prices(decode_prices(pages, *read_country_codes(spark, source)))
     failures = failed_payloads(pages, PRICE_SOURCES)
-
-    def set_aside(failed: DataFrame) -> None:
-        quarantine.upsert(failed.dropDuplicates(quarantine.keys))
-
     wait_for(
-        keep_current(table, prices, every), start_updates(failures, checkpoint_of(quarantine), set_aside, every)
+        keep_current(table, prices, every),
+        keep_current(quarantine, failures, every, lambda failed: failed.dropDuplicates(quarantine.keys)),
     )
     return table.read(prices.schema)

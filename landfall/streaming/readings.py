@@ -9,11 +9,11 @@ from landfall.plans.places.weather import IS_AIR, IS_WEATHER
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.sources.lake import Lake
-from landfall.streaming.runner import checkpoint_of, keep_current, read_arrivals, start_updates, wait_for
+from landfall.streaming.runner import keep_current, read_arrivals, wait_for
 
 MONTHLY_READINGS = "live/monthly_readings"
 LATEST_READINGS = "live/latest_readings"
-PAIRED_HOURS = "live/paired_hours"
+CITY_DAY_PARTS = "live/city_day_parts"
 CITY_DAYS = "live/city_days"
 
 # An hour is pleasant below this cloud cover and air quality index: at least 'mostly clear' and 'fair'.
@@ -23,6 +23,7 @@ PLEASANT_AQI = 40
 _MONTH = ("city_id", "timezone", "year", "month")
 _READING = ("city_id", "series", "reading_time")
 _CITY_DAY = ("city_id", "reading_date")
+_DAY_PART = (*_CITY_DAY, "past_the_hour")
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
@@ -51,20 +52,16 @@ def stream_monthly_readings(
         lambda: monthly_means(read_arrivals(lake, source, "hourly_readings", inbox)),
         lambda: materialize(load_master_cities(spark, source).select("city_id")),
     )
-
-    def store(changed: DataFrame) -> None:
-        # Filtering months rather than readings keeps a hot city's rows out of any join.
-        table.upsert(changed.join(cities, "city_id", "left_semi"))
-
-    wait_for(start_updates(means, checkpoint_of(table), store, every))
+    # Filtering months rather than readings keeps a hot city's rows out of any join.
+    wait_for(keep_current(table, means, every, lambda months: months.join(cities, "city_id", "left_semi")))
     return table.read(means.schema)
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
-    """The last fetch of each city, series and hour, and how often it was delivered."""
+    """The last fetch of each city, series and hour, with the sum of the rows' `delivery_count`."""
     version = "struct(fetched_at, cloud_cover_percent, humidity_percent, european_aqi, timezone)"
     current = readings.groupBy(*_READING).agg(
-        F.expr(f"max({version}) AS newest"), F.expr("count(*) AS delivery_count")
+        F.expr(f"max({version}) AS newest"), F.expr("sum(delivery_count) AS delivery_count")
     )
     fields = ("timezone", "cloud_cover_percent", "humidity_percent", "european_aqi", "fetched_at")
     return current.select(*_READING, *(f"newest.{field}" for field in fields), "delivery_count")
@@ -78,32 +75,57 @@ def stream_latest_readings(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Turn a stream of re-fetched and revised readings into one current value per city, series and hour."""
+    """Turn a stream of re-fetched and revised readings into one current value per city, series and hour.
+
+    There are nearly as many keys as readings, so a state store would be a second copy of the table. Each
+    batch is reduced on its own instead, and the table combines it with the earlier ones.
+    """
     lake = Lake(spark, output)
-    table = lake.keyed_table(LATEST_READINGS, _READING)
-    newest = newest_readings(read_arrivals(lake, source, "hourly_readings", inbox))
-    wait_for(keep_current(table, newest, every))
-    return table.read(newest.schema)
+    table = lake.keyed_table(LATEST_READINGS, _READING, combine=newest_readings)
+    readings = read_arrivals(lake, source, "hourly_readings", inbox).withColumn("delivery_count", F.expr("1L"))
+    wait_for(keep_current(table, readings, every, newest_readings))
+    return table.read(readings.schema)
 
 
 def pair_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The hours for which both streams have a value, with the greatest of each.
+    """For each city and day, a summary of the hours for which both streams have a value.
 
-    A join of two streams would keep every row in its state and multiply repeats. Aggregating their
-    union keeps two numbers per hour, whichever side comes first.
+    A join of two streams would keep every row in its state and multiply repeats. Aggregating their union
+    keeps one row per day, with the greatest value of each stream at each hour, whichever comes first.
+    Readings that are not on the hour get a row for each time `past_the_hour`.
     """
-    hour = ["city_id", "date(reading_time) AS reading_date", "reading_time"]
-    clouds = weather.selectExpr(*hour, "cloud_cover_percent AS cloud", "int(NULL) AS aqi")
-    indexes = air.selectExpr(*hour, "int(NULL) AS cloud", "european_aqi AS aqi")
-    hours = clouds.union(indexes).groupBy(*_CITY_DAY, "reading_time")
-    return hours.agg(F.expr("max(cloud) AS cloud"), F.expr("max(aqi) AS aqi")).dropna()
-
-
-def summarise_days(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(*_CITY_DAY).agg(
-        F.expr("int(count(*)) AS paired_hours"),
-        F.expr(f"int(count_if(cloud < {PLEASANT_CLOUD_PERCENT} AND aqi < {PLEASANT_AQI})) AS pleasant_hours"),
-        F.expr("max(aqi) AS worst_aqi"),
+    time = [
+        "date(reading_time) AS reading_date",
+        "hour(reading_time) AS hour",
+        "minute(reading_time) * 60 + extract(SECOND FROM reading_time) AS past_the_hour",
+    ]
+    clouds = weather.selectExpr("city_id", *time, "cloud_cover_percent AS cloud", "int(NULL) AS aqi")
+    indexes = air.selectExpr("city_id", *time, "int(NULL) AS cloud", "european_aqi AS aqi")
+    slots = ", ".join(
+        f"struct(max(cloud) FILTER (WHERE hour = {hour}) AS cloud, max(aqi) FILTER (WHERE hour = {hour}) AS aqi)"
+        for hour in range(24)
+    )
+    paired = F.expr(f"filter(array({slots}), slot -> slot.cloud IS NOT NULL AND slot.aqi IS NOT NULL) AS hours")
+    is_pleasant = f"slot.cloud < {PLEASANT_CLOUD_PERCENT} AND slot.aqi < {PLEASANT_AQI}"
+    return (
+        clouds.union(indexes)
+        .groupBy(*_DAY_PART)
+        .agg(paired)
+        .selectExpr(
+            *_DAY_PART,
+            "size(hours) AS paired_hours",
+            f"size(filter(hours, slot -> {is_pleasant})) AS pleasant_hours",
+            "array_max(hours.aqi) AS worst_aqi",
+        )
+        .where("paired_hours > 0")
+    )
+
+
+def summarise_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_CITY_DAY).agg(
+        F.expr("int(sum(paired_hours)) AS paired_hours"),
+        F.expr("int(sum(pleasant_hours)) AS pleasant_hours"),
+        F.expr("max(worst_aqi) AS worst_aqi"),
     )
 
 
@@ -118,16 +140,15 @@ def stream_weather_with_air(
 ) -> DataFrame:
     """Pair the weather and air quality streams hour by hour, and keep a summary of each city's day."""
     lake = Lake(spark, output)
-    hours = lake.keyed_table(PAIRED_HOURS, [*_CITY_DAY, "reading_time"])
+    parts = lake.keyed_table(CITY_DAY_PARTS, _DAY_PART)
     days = lake.keyed_table(CITY_DAYS, _CITY_DAY)
     weather = read_arrivals(lake, source, "hourly_readings", weather_inbox).where(IS_WEATHER)
     air = read_arrivals(lake, source, "hourly_readings", air_inbox).where(IS_AIR)
     paired = pair_hours(weather, air)
 
-    def store(changed: DataFrame) -> None:
-        hours.upsert(changed)
-        touched = hours.last_written().select(*_CITY_DAY)
-        days.upsert(summarise_days(hours.read().join(touched, list(_CITY_DAY), "left_semi")))
+    def touched_days(changed: DataFrame) -> DataFrame:
+        parts.upsert(changed)
+        return summarise_days(parts.read().join(parts.last_written(), list(_CITY_DAY), "left_semi"))
 
-    wait_for(start_updates(paired, checkpoint_of(hours), store, every))
+    wait_for(keep_current(days, paired, every, touched_days))
     return days.read(summarise_days(paired).schema)

@@ -15,6 +15,8 @@ from landfall.sources.tables import read_table
 
 # A table that is replayed as a stream arrives in about this many batches.
 REPLAY_BATCHES = 3
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
 def read_arrivals(
@@ -22,47 +24,53 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files of a raw table that land in `inbox`, as a stream with the table's declared schema.
 
-    Without an inbox the stored table is replayed, which back-fills a new stream: its rows are copied
-    into files in the lake once, and those are then read in a few batches.
+    Without an inbox the stored table is replayed in a few batches, which back-fills a new stream.
     """
-    spark = lake.spark
     if inbox is None:
-        inbox = lake.path(f"replay/{table}")
-        if storage.read_marker(spark, inbox) is None:
-            _lay_out_replay(read_table(spark, source, table), inbox)
-        files_per_batch = storage.read_marker(spark, inbox)["files_per_batch"]
-    reader = spark.readStream.schema(RAW_TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
-
-
-def _lay_out_replay(rows: DataFrame, inbox: str) -> None:
-    spark = rows.sparkSession
+        inbox = _replay_folder(lake, source, table)
+        files = lake.spark.read.schema(RAW_TABLES[table]).parquet(inbox).inputFiles()
+        files_per_batch = min(files_per_batch, math.ceil(len(files) / REPLAY_BATCHES))
+    reader = lake.spark.readStream.schema(RAW_TABLES[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE).parquet(inbox)
+
+
+def _replay_folder(lake: Lake, source: str, table: str) -> str:
+    """The table's own folder if it has enough files for several batches, or else a copy that has."""
+    rows, own, copy = read_table(lake.spark, source, table), f"{source}/{table}.parquet", lake.path(f"replay/{table}")
+    if storage.read_marker(lake.spark, copy) is not None:
+        return copy
+    if storage.exists(lake.spark, own) and len(rows.inputFiles()) >= REPLAY_BATCHES:
+        return own
     rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * cores_worth_using(rows)))
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
-    storage.write_marker(spark, inbox, {"files_per_batch": max(1, math.ceil(len(files) / REPLAY_BATCHES))})
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    storage.write_marker(lake.spark, copy, {})
+    return copy
 
 
-def start_updates(
-    updates: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None], every: str | None = None
+def keep_current(
+    table: KeyedTable,
+    updates: DataFrame,
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Hand the rows that each batch changes to `apply`, which must not mind getting a batch twice.
+    """Upsert what `prepare` makes of each batch's new or changed rows into a keyed table, exactly once.
 
-    The query stops when it has caught up, or keeps looking for files at an interval such as '1 minute'.
+    After a stop Spark delivers the last batch again, which the table recognises by its label. The
+    checkpoint lies inside the table, so that the two stay together. The query ends when it has caught up,
+    or keeps looking for files at an interval such as '1 minute'.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, _: apply(rows)).trigger(**trigger).start()
 
+    def store(rows: DataFrame, batch_id: int) -> None:
+        label = f"batch {batch_id:012d}"
+        if label > table.label:
+            table.upsert(prepare(rows), label)
+        else:
+            # Spark saves an aggregation's state only while its output is being computed.
+            rows.write.format("noop").mode("append").save()
 
-def keep_current(table: KeyedTable, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the rows that each batch changes into a keyed table."""
-    return start_updates(updates, checkpoint_of(table), table.upsert, every)
-
-
-def checkpoint_of(table: KeyedTable) -> str:
-    """A stream's checkpoint lies inside the table that it feeds, so that the two stay together."""
-    return f"{table.path}/_checkpoint"
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
+    return writer.foreachBatch(store).trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -198,7 +198,8 @@ def test_a_keyed_table_survives_failed_writes_and_folds_its_layers(spark, output
     assert_same_rows(table().read(), [(0, "3"), (1, None), (2, None), (3, None), (4, None)])
     assert_same_rows(table().read(as_of="day 1"), [(0, "1"), (1, None), (2, None)])
     live = {Path(name).parent.name for name in table().read().inputFiles()}
-    assert len(live) == 1 and not live & {Path(name).name for name in table().superseded_folders()}
+    assert len(live) == 2, "three layers were folded into one before the fourth was added"
+    assert not live & {Path(name).name for name in table().superseded_folders()}
 
     table().append(spark.createDataFrame([(9, "new")], NOTE), "day 4")
     assert table().read().count() == 6

@@ -1,5 +1,8 @@
 """Streams end the same however their files are batched and wherever they are stopped."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,25 +15,28 @@ from landfall.streaming.readings import stream_latest_readings, stream_monthly_r
 from tests.helpers import assert_matches_sql, assert_same_rows, table_rows, write_rows
 from tests.plain_decoding import PlainDecoding, status_of
 
+YEARS_AGO = 1_000_000_000
+
 
 @pytest.fixture
 def interrupted(spark, sources, tmp_path, output, monkeypatch):
-    """Run a job on half of a table, deliver the rest, stop the job after a write that Spark has not yet
-    recorded as done, and start it again."""
+    """Deliver a table in three parts, and stop the job on the second after a write that Spark has not recorded."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_stop(table, rows):
-        upsert(table, rows)
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped")
 
     def run(job, table, inboxes=("inbox",)):
         rows, options = table_rows(sources["odd"], table), dict.fromkeys(inboxes, str(tmp_path / "inbox"))
-        write_rows(tmp_path / "inbox" / "first.parquet", table, rows[1::2])
+        write_rows(tmp_path / "inbox" / "first.parquet", table, rows[2::3])
         assert job(spark, sources["odd"], output, **options).count()
-        write_rows(tmp_path / "inbox" / "second.parquet", table, rows[::2])
+        write_rows(tmp_path / "inbox" / "second.parquet", table, rows[::3])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(KeyedTable, "upsert", upsert_and_stop)
             job(spark, sources["odd"], output, **options)
+        write_rows(tmp_path / "inbox" / "late" / "third.parquet", table, rows[1::3])
+        os.utime(tmp_path / "inbox" / "late" / "third.parquet", (YEARS_AGO, YEARS_AGO))
         return job(spark, sources["odd"], output, **options)
 
     return run
@@ -62,3 +68,13 @@ def test_price_pages_keep_the_newest_price_and_quarantine_each_failure_once(spar
     failed = [(p["payload_id"],) for p in decoding.payloads if "_prices" in p["source"] and status_of(p) != "ok"]
     quarantine = Lake(spark, output).keyed_table(FAILED_PRICE_PAGES, ["payload_id"])
     assert_same_rows(quarantine.read().select("payload_id"), failed)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies_and_only_once(spark, sources, tmp_path, output):
+    rows = table_rows(sources["odd"], "hourly_readings")
+    for part in range(4):
+        write_rows(tmp_path / "hourly_readings.parquet" / f"{part}.parquet", "hourly_readings", rows[part::4])
+    for _ in range(2):
+        readings = stream_latest_readings(spark, str(tmp_path), output)
+        assert_matches_sql(readings, sources["odd"], expected_sql.STREAM_LATEST_READINGS_SQL)
+    assert not Path(output, "replay").exists()
