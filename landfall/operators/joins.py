@@ -88,9 +88,7 @@ def map_tokens(df: DataFrame, keys: Sequence[str], column: str, mapping: DataFra
     )
 
 
-def map_taxonomy(
-    df: DataFrame, keys: Sequence[str], column: str, mapping: DataFrame, fallback: str
-) -> DataFrame:
+def map_taxonomy(df: DataFrame, keys: Sequence[str], column: str, mapping: DataFrame, fallback: str) -> DataFrame:
     """`map_tokens` with both lists joined by commas, and `fallback` where nothing maps."""
     mapped = default_if_empty(F.array_join("mapped", ","), fallback)
     lists = map_tokens(df, keys, column, mapping)

@@ -10,9 +10,7 @@ from landfall.functions.columns import quoted, quoted_list
 from landfall.operators.ranking import latest
 
 
-def nest_entries(
-    df: DataFrame, parent: Sequence[str], entry: Sequence[str], by: Sequence[str], name: str
-) -> DataFrame:
+def nest_entries(df: DataFrame, parent: Sequence[str], entry: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """One row per `parent`, with the list `name` of `entry` records, sorted by their first field.
 
     That field is the entry's key: of rows that share it, the greatest in `by` wins (pass no `by` if it

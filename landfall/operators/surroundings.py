@@ -39,9 +39,7 @@ def _tiled_sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
     return skew_safe_join(sites, slicing, ["cell"]).withColumn("tile", F.expr(f"xxhash64({tile})"))
 
 
-def surroundings(
-    points: DataFrame, targets: DataFrame, target_id: str, km: float, *, count: bool = False
-) -> DataFrame:
+def surroundings(points: DataFrame, targets: DataFrame, target_id: str, km: float, *, count: bool = False) -> DataFrame:
     """Add to each point the `nearest_id` and `nearest_km` of the targets strictly closer than `km`.
 
     Ties go to the smallest id, and both are null without such a target. With `count`, `target_count`

@@ -29,26 +29,26 @@ def in_market(catalog: DataFrame, market: Market = SPAIN) -> DataFrame:
     return catalog.where(F.col("country") == market.name)
 
 
-def match_cities(events: DataFrame, cities: DataFrame, market: Market = SPAIN) -> DataFrame:
-    """Clean `city` and add the `city_id` of each city of that name, or null if there is none.
+def match_cities(events: DataFrame, cities: DataFrame, market: Market = SPAIN, how: str = "left") -> DataFrame:
+    """Clean `city` and join the `city_id` of each city of that name.
 
     The catalog writes bilingual names with '-' where the gazetteer has '/', and islands for their capitals.
     """
     cleaned = with_folded(events, F.translate("city", "-", "/"), "city")
     cleaned = cleaned.withColumn("city", apply_aliases("city", dict(market.city_aliases)))
-    return name_join(cleaned, with_folded(cities, "name", "city").select("city", "city_id"), "city")
+    return name_join(cleaned, with_folded(cities, "name", "city").select("city", "city_id"), "city", how)
 
 
-def count_unmatched_cities(matched: DataFrame, *keys: str) -> DataFrame:
-    """Rows and distinct events for each cleaned spelling that `match_cities` found no city for."""
+def count_unmatched_cities(events: DataFrame, cities: DataFrame, market: Market, *keys: str) -> DataFrame:
+    """Rows and distinct events for each cleaned spelling that is no city's name."""
     counts = F.expr("count(*) AS row_count"), F.expr("count(DISTINCT event_id) AS event_count")
-    return matched.where("city_id IS NULL").groupBy(*keys, "city").agg(*counts)
+    return match_cities(events, cities, market, "left_anti").groupBy(*keys, "city").agg(*counts)
 
 
 def unmatched_event_cities(spark: SparkSession, source: str, *, market: Market = SPAIN) -> DataFrame:
     """List the catalog's city spellings that match no city, so that aliases can be added for them."""
     events = in_market(read_table(spark, source, "ticketed_events"), market)
-    return count_unmatched_cities(match_cities(events, load_market_cities(spark, source, market), market))
+    return count_unmatched_cities(events, load_market_cities(spark, source, market), market)
 
 
 def read_category_map(spark: SparkSession, source: str) -> DataFrame:

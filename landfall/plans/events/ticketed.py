@@ -87,9 +87,8 @@ def conform_ticketed_events(
 
     def place_events() -> DataFrame:
         cities = materialize(load_market_cities(spark, source, market).select("city_id", "name"))
-        placed = match_cities(events, cities, market)
-        lake.write_days(UNMATCHED_CITIES, count_unmatched_cities(placed, "feed_date"), days)
-        return placed
+        lake.write_days(UNMATCHED_CITIES, count_unmatched_cities(events, cities, market, "feed_date"), days)
+        return match_cities(events, cities, market)
 
     def audit_catalog() -> None:
         lake.write_days(SUBCATEGORY_VOCABULARY, vocabulary(catalog, ["feed_date"], "subcategory"), days)

@@ -21,16 +21,23 @@ from landfall.sources.tables import read_table
 from landfall.sources.text_files import file_manifest, write_files
 from landfall.sources.xml_files import read_xml, write_xml
 
+EXPORTS = "exports"
+
+
+def _export_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Exports have a folder of their own, so that replacing one cannot hit landed input of the same name."""
+    return Lake(spark, output).path(f"{EXPORTS}/{name}")
+
 
 def land_nested_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the JSON housing feed as pretty-printed array files per feed date, and read it back.
 
     The result is tabulated, and `null_structs` names the structs that were null, which flat columns hide.
     """
-    path = Lake(spark, output).path("nested_listings")
+    path = _export_folder(spark, output, "nested_listings")
     feed = read_table(spark, source, "nested_listings")
     in_folders = feed.withColumn("feed_date", F.date_format("feed_date", FOLDER_DATE_FORMAT))
-    write_json_arrays(spread(in_folders), path, "feed_date", "row_no")
+    write_json_arrays(spread(in_folders), path, "feed_date", "row_no", mode="overwrite")
     landed = read_json_feed(spark, path).withColumn("null_structs", null_struct_names(NESTED_LISTINGS))
     return tabulate_nested(landed, "facilities.{}.value", listed_if="facilities.{} IS NOT NULL")
 
@@ -42,8 +49,8 @@ def flatten_listings_indexed(spark: SparkSession, source: str) -> DataFrame:
 
 def read_weather_tree(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Lay daily weather out as a CSV folder per city, and summarise what each folder holds."""
-    path = Lake(spark, output).path("daily_weather")
-    write_csv(read_table(spark, source, "daily_weather"), path, partition_by=["city_id"])
+    path = _export_folder(spark, output, "daily_weather")
+    write_csv(read_table(spark, source, "daily_weather"), path, partition_by=["city_id"], mode="overwrite")
     days = with_file_path(read_csv(spark, path, without(DAILY_WEATHER, "city_id")), path)
     return (
         with_city_from_path(days)
@@ -63,15 +70,15 @@ def quoted_csv_round_trip(
     spark: SparkSession, source: str, output: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
     """Export the community events as CSV with doubled quotes and line breaks inside fields, and read it back."""
-    path = Lake(spark, output).path("community_events_csv")
-    write_csv(spread(read_table(spark, source, "community_events")), path, single_file=single_file)
+    path = _export_folder(spark, output, "community_events_csv")
+    write_csv(spread(read_table(spark, source, "community_events")), path, single_file=single_file, mode="overwrite")
     return read_csv(spark, path, COMMUNITY_EVENTS)
 
 
 def export_listings_xml(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the flat listings as a UTF-8 XML feed of ads, and read it back."""
-    path = Lake(spark, output).path("flat_listings_xml")
-    write_xml(spread(read_table(spark, source, "flat_listings")), path, row_tag="ad", root_tag="feed")
+    path = _export_folder(spark, output, "flat_listings_xml")
+    write_xml(spread(read_table(spark, source, "flat_listings")), path, row_tag="ad", root_tag="feed", mode="overwrite")
     return read_xml(spark, path, FLAT_LISTINGS, row_tag="ad")
 
 
@@ -98,6 +105,6 @@ def landed_file_manifest(
     spark: SparkSession, source: str, output: str | None = None, *, suffix: str = ".json"
 ) -> DataFrame:
     """Land every response as a file of its own, and list those with one suffix without opening them."""
-    root = Lake(spark, output).path("payload_files")
+    root = _export_folder(spark, output, "payload_files")
     land_payloads(read_table(spark, source, "landed_payloads"), root)
     return list_landed_files(spark, root, suffix)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.plans.extraction.payloads import JSON_SOURCES, judge_json, read_payloads
+from landfall.plans.extraction.payloads import JSON_SOURCES, read_payloads, with_document
 from landfall.runtime.sizing import spread
 from landfall.schemas import LONG, record, texts
 
@@ -48,7 +48,7 @@ def count_fields(payloads: DataFrame) -> DataFrame:
             rows = [dict(zip(_TALLY.names, (*field, values[field], documents[field]))) for field in values]
             yield pa.RecordBatch.from_pylist(rows, tally_schema)
 
-    bodies = judge_json(spread(payloads)).where("status = 'ok'").select("source", "body")
+    bodies = with_document(spread(payloads)).where("status = 'ok'").select("source", "body")
     totals = F.expr("sum(value_count) AS value_count"), F.expr("sum(payload_count) AS payload_count")
     return bodies.mapInArrow(tally, _TALLY).groupBy(*_FIELD).agg(*totals)
 

@@ -63,8 +63,8 @@ def extract_community_events(
     spark: SparkSession, source: str, output: str | None = None, *, feed_dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Flatten the upcoming and past events of community group responses into the daily event catalog."""
-    job = Extraction(spark, source, output, "community_events")
-    return job.store_feed(EXTRACTED_EVENTS, decode_events(job.payloads), feed_dates)
+    job = Extraction(spark, source, output, "community_events", feed_dates=feed_dates)
+    return job.store_feed(EXTRACTED_EVENTS, decode_events(job.payloads))
 
 
 def decode_ads(payloads: DataFrame) -> DataFrame:
@@ -81,5 +81,5 @@ def extract_listing_xml(
     spark: SparkSession, source: str, output: str | None = None, *, feed_dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Flatten the XML housing feed into one text row per ad."""
-    job = Extraction(spark, source, output, "listing_xml")
-    return job.store_feed(EXTRACTED_ADS, decode_ads(job.payloads), feed_dates)
+    job = Extraction(spark, source, output, "listing_xml", feed_dates=feed_dates)
+    return job.store_feed(EXTRACTED_ADS, decode_ads(job.payloads))

@@ -1,6 +1,6 @@
-"""Judging landed responses before they are decoded, and setting the failed ones aside."""
+"""Classifying landed responses before they are decoded, and setting the failed ones aside."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.json_values import json_value, parse_json_object
 from landfall.functions.text import has_text
 from landfall.operators.audit import unmatched
-from landfall.operators.reshape import stack, with_column_once
+from landfall.operators.reshape import with_column_once
 from landfall.operators.xml_records import is_well_formed
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
@@ -46,8 +46,12 @@ def was_delivered() -> Column:
     return (F.col("http_status") == 200) & has_text("body")
 
 
-def judge_json(payloads: DataFrame) -> DataFrame:
-    """Add the parsed `document` and the `status`. The APIs also report failures under status 200."""
+def with_document(payloads: DataFrame) -> DataFrame:
+    """Add the body of each JSON payload, parsed once, as the VARIANT `document`, and the payload's `status`.
+
+    The APIs report some failures in the body under status 200, and some empty results under status 404.
+    """
+    document = F.when(F.col("source").isin(*JSON_SOURCES), parse_json_object("body"))
     has_error = F.expr("try_variant_get(document, '$.error') IS NOT NULL")
     failed = json_value("document", "$.status", TEXT).eqNullSafe("failed")
     status = (
@@ -56,41 +60,30 @@ def judge_json(payloads: DataFrame) -> DataFrame:
         .when(F.expr("http_status = 200 AND document IS NOT NULL") & ~failed & ~has_error, "ok")
         .otherwise("error")
     )
-    return with_column_once(payloads, "document", parse_json_object("body")).withColumn("status", status)
+    return with_column_once(payloads, "document", document).withColumn("status", status)
 
 
 def good_documents(payloads: DataFrame) -> DataFrame:
-    """The good ones of some JSON payloads, each parsed once into the VARIANT column `document`."""
-    return judge_json(payloads).where("status = 'ok'").drop("status", "body")
+    """The good ones of some JSON payloads, with their `document` in place of the body."""
+    return with_document(payloads).where("status = 'ok'").drop("status", "body")
 
 
-def with_status(payloads: DataFrame, only_sources: Sequence[str] | None = None) -> DataFrame:
-    """Add `status`: 'ok', 'empty' (the source has no data), 'rate_limited' or 'error'.
+def with_status(payloads: DataFrame, only_sources: Collection[str] | None = None) -> DataFrame:
+    """Add `status` to payloads of any format: 'ok', 'empty' (the source has no data), 'rate_limited' or 'error'.
 
-    A caller that knows which sources the payloads are from spares the scans for the other formats.
+    Only XML needs a Python worker, so a caller that knows which sources it has can spare that.
     """
-    is_json, is_xml = F.col("source").isin(*JSON_SOURCES), F.col("source").isin(*XML_SOURCES)
-
-    def judged(is_format: Column, is_good: Column) -> DataFrame:
-        checked = with_column_once(payloads.where(is_format), "status", is_good)
-        return checked.withColumn("status", F.expr("IF(status, 'ok', 'error')"))
-
-    formats = {
-        "json": lambda: judge_json(payloads.where(is_json)).drop("document"),
-        "xml": lambda: judged(is_xml, was_delivered() & is_well_formed(F.col("body"))),
-        "html": lambda: judged(~is_json & ~is_xml, was_delivered()),
-    }
-    needed = formats if only_sources is None else sorted(set(map(_format_of, only_sources)))
-    return stack(formats[name]() for name in needed)
-
-
-def _format_of(payload_source: str) -> str:
-    if payload_source in JSON_SOURCES:
-        return "json"
-    return "xml" if payload_source in XML_SOURCES else "html"
+    is_good_markup = was_delivered()
+    if only_sources is None or set(only_sources) & set(XML_SOURCES):
+        is_xml = F.col("source").isin(*XML_SOURCES)
+        is_good_markup &= ~is_xml | is_well_formed(F.when(is_xml, F.col("body")))
+    checked = with_document(with_column_once(payloads, "is_good_markup", is_good_markup))
+    status = F.when(F.col("source").isin(*JSON_SOURCES), F.col("status"))
+    status = status.otherwise(F.expr("IF(is_good_markup, 'ok', 'error')"))
+    return checked.select(*payloads.columns, status.alias("status"))
 
 
-def failed_payloads(payloads: DataFrame, only_sources: Sequence[str] | None = None) -> DataFrame:
+def failed_payloads(payloads: DataFrame, only_sources: Collection[str] | None = None) -> DataFrame:
     """The payloads that have to be fetched again, with their `status`."""
     return with_status(payloads, only_sources).where(_HAS_FAILED)
 
@@ -124,14 +117,21 @@ class Extraction:
     Decoded rows carry their payload's `fetched_at` for steps that pick the newest; it is not stored.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, *payload_sources: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str | None,
+        *payload_sources: str,
+        feed_dates: Sequence[date] | None = None,
+    ):
         self.lake = Lake(spark, output)
-        self.payload_sources = payload_sources
+        self.payload_sources, self.feed_dates = payload_sources, feed_dates
         self.payloads = read_payloads(spark, source, *payload_sources)
+        if feed_dates is not None:
+            self.payloads = self.payloads.where(F.expr("date(fetched_at)").isin(*feed_dates))
 
-    def store_snapshot(
-        self, dataset: Dataset, rows: DataFrame, day: date, *, country: Sequence[str] = ()
-    ) -> DataFrame:
+    def store_snapshot(self, dataset: Dataset, rows: DataFrame, day: date, *, country: Sequence[str] = ()) -> DataFrame:
         """Store decoded rows under a snapshot date.
 
         `country` names a country code column and then the columns that it was resolved from; the
@@ -149,10 +149,10 @@ class Extraction:
 
         return run_together(self.lake.spark, store_rows, set_aside)[0]
 
-    def store_feed(self, dataset: Dataset, rows: DataFrame, feed_dates: Sequence[date] | None) -> DataFrame:
+    def store_feed(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Store decoded rows under their `feed_date`, the day on which their payload was fetched."""
         dated = with_feed_date(self.payloads)
-        days = days_to_process(feed_dates, dated)
+        days = days_to_process(self.feed_dates, dated)
 
         def set_aside() -> None:
             self.lake.write_days(dataset.quarantine(), failed_payloads(dated, self.payload_sources), days)

@@ -19,6 +19,8 @@ from landfall.schemas import RAW_TABLES
 from landfall.sources.lake import Lake
 from landfall.sources.tables import read_table
 
+ASSEMBLED = "raw"
+
 # The columns that the jobs take to be filled. A decoded row that lacks one says nothing they could use.
 _REQUIRED = {
     "country_details": ["geonameid", "name", "country_2_code", "country_3_code"],
@@ -71,11 +73,13 @@ def decode_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def assemble_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Decode all landed responses into raw tables, so that `output` can be the source of the other jobs.
+    """Decode all landed responses into raw tables, so that `<output>/raw` can be the source of other jobs.
 
     The hand-kept lookup files are copied along. Returns the number of rows in each table.
     """
-    lake = Lake(spark, output)
+    folder = Lake(spark, output).path(ASSEMBLED)
+    if folder == source.rstrip("/"):
+        raise ValueError("the assembled tables would replace the source's own; choose another output folder")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         columns = RAW_TABLES[name].names
@@ -83,10 +87,8 @@ def assemble_raw_tables(spark: SparkSession, source: str, output: str | None = N
         if "row_no" in columns and "row_no" not in rows.columns:
             # Sorting reads its input twice, so the decoded rows are written down first.
             rows = materialize(rows).orderBy(*_ARRIVAL).withColumn("row_no", F.monotonically_increasing_id())
-        rows.selectExpr(*columns).write.mode("overwrite").parquet(lake.path(f"{name}.parquet"))
-        return read_table(spark, lake.root, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        return read_table(spark, folder, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
-    if lake.root == source.rstrip("/"):
-        raise ValueError("the assembled tables would replace the source's own; choose another output folder")
     tables = {**decode_tables(spark, source), "lookup_maps": read_table(spark, source, "lookup_maps")}
     return stack(run_together(spark, *(partial(store, *table) for table in tables.items())))

@@ -61,9 +61,7 @@ def extract_hourly_readings(
 
 def decode_daily(payloads: DataFrame) -> DataFrame:
     """One row per city and day of the good weather responses."""
-    days = _unzip(
-        payloads, "daily", sunrise=TEXT, sunset=TEXT, temperature_2m_mean=DOUBLE, precipitation_hours=DOUBLE
-    )
+    days = _unzip(payloads, "daily", sunrise=TEXT, sunset=TEXT, temperature_2m_mean=DOUBLE, precipitation_hours=DOUBLE)
     return days.select(
         "payload_id",
         "fetched_at",

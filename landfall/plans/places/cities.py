@@ -46,20 +46,23 @@ def _big_cities(cities: DataFrame, threshold: int) -> DataFrame:
     return big.selectExpr("city_id AS big_city_id", "latitude AS anchor_latitude", "longitude AS anchor_longitude")
 
 
-def drop_satellites(
-    cities: DataFrame, threshold: int = BIG_CITY_POPULATION, km: float = SATELLITE_KM
-) -> DataFrame:
+def _big_city_centres(cities: DataFrame, threshold: int) -> DataFrame:
+    return _big_cities(cities, threshold).drop("big_city_id").distinct()
+
+
+def drop_satellites(cities: DataFrame, threshold: int = BIG_CITY_POPULATION, km: float = SATELLITE_KM) -> DataFrame:
     """Remove the cities below `threshold` people that are within `km` of a city above it."""
-    centres = _big_cities(cities, threshold).drop("big_city_id").distinct()
+    centres = _big_city_centres(cities, threshold)
     return radius_join(cities, centres, km, "left_anti", condition=F.col("population") < threshold)
 
 
-def near_big_cities(
-    cities: DataFrame, threshold: int = BIG_CITY_POPULATION, km: float = SATELLITE_KM
-) -> DataFrame:
+def near_big_cities(cities: DataFrame, threshold: int = BIG_CITY_POPULATION, km: float = SATELLITE_KM) -> DataFrame:
     """The cities within `km` of a big city, itself included, with the ids of all such big cities."""
-    pairs = radius_join(cities, _big_cities(cities, threshold), km)
-    return pairs.groupBy(*cities.columns).agg(F.expr("sort_array(collect_list(big_city_id)) AS big_city_ids"))
+    # Cities that share their coordinates share their list, so it is made once for them all.
+    place = ["latitude", "longitude"]
+    pairs = radius_join(cities.select(place).distinct(), _big_cities(cities, threshold), km)
+    lists = pairs.groupBy(place).agg(F.expr("sort_array(collect_list(big_city_id)) AS big_city_ids"))
+    return skew_safe_join(cities, lists, place)
 
 
 def load_master_cities(
@@ -107,8 +110,10 @@ def preview_near_cities(
     spark: SparkSession, source: str, *, country: str = SPAIN.alpha_3, rows: int = 100
 ) -> DataFrame:
     """Show one country's largest cities near a big city, to check the satellite rule by eye."""
-    near = near_big_cities(unique_cities(read_table(spark, source, "city_details")))
-    largest = near.where(F.col("country_3_code") == country).orderBy(F.desc("population"), "city_id").limit(rows)
+    cities = unique_cities(read_table(spark, source, "city_details"))
+    local = cities.where(F.col("country_3_code") == country)
+    near = radius_join(local, _big_city_centres(cities, BIG_CITY_POPULATION), SATELLITE_KM, "left_semi")
+    largest = near.orderBy(F.desc("population"), "city_id").limit(rows)
     numbered = top_n(largest, ["country_3_code"], ["population DESC", "city_id"], rows)
     return numbered.select("place", "city_id", "name", "population")
 

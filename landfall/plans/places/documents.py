@@ -94,9 +94,7 @@ def list_city_documents(documents: DataFrame) -> DataFrame:
     return listed.selectExpr(*_CITY_IDENTITY, "coordinates.*", "prices", *weather, "community_links")
 
 
-def city_documents(
-    spark: SparkSession, source: str, output: str | None = None, *, market: Market = SPAIN
-) -> DataFrame:
+def city_documents(spark: SparkSession, source: str, output: str | None = None, *, market: Market = SPAIN) -> DataFrame:
     """Publish one document per shown city, with prices, monthly weather and community links."""
     # Matches and rollups do not depend on other cities, so only the shown ones are worked on.
     cities = materialize(_load_shown_cities(spark, source, market))

@@ -74,9 +74,7 @@ TAX_SCALES = {
     "sales_tax_tag": ("sales_tax_rate", Scale((5, 10, 15, 20), _LEVELS)),
     "social_security_tag": ("social_security_rate", Scale((5, 10, 15, 20), _LEVELS)),
 }
-AREA_SCALE = Scale(
-    (1_000, 100_000, 1_000_000, 5_000_000), ("very small", "small", "moderate", "big", "very big")
-)
+AREA_SCALE = Scale((1_000, 100_000, 1_000_000, 5_000_000), ("very small", "small", "moderate", "big", "very big"))
 
 
 def _tags(scales: Mapping[str, tuple[str, Scale]]) -> list[Column]:
@@ -178,9 +176,7 @@ def tag_frequencies(spark: SparkSession, source: str) -> DataFrame:
     return frequencies(tags, columns_matching(tags, "_tag"), "unknown").toDF("tag", "label", "city_count")
 
 
-def shortlist_cities(
-    candidates: DataFrame, cost_indexes: DataFrame, countries: DataFrame, length: int
-) -> DataFrame:
+def shortlist_cities(candidates: DataFrame, cost_indexes: DataFrame, countries: DataFrame, length: int) -> DataFrame:
     """The `length` cheapest of the tagged candidates on each continent, with their country's tags."""
     priced = candidates.join(cost_indexes.select("city_id", "cost_index"), "city_id")
     placed = priced.where("continent_tag IS NOT NULL")

@@ -24,14 +24,14 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "
 
 
 def write_csv(
-    df: DataFrame, path: str, *, partition_by: Sequence[str] = (), single_file: bool = False
+    df: DataFrame, path: str, *, partition_by: Sequence[str] = (), single_file: bool = False, mode: str = "error"
 ) -> None:
-    """Write CSV files, replacing earlier output. `single_file` uses one task, so keep it for small data."""
+    """Write CSV files in one of Spark's save modes. `single_file` uses one task, so keep it for small data."""
     if single_file:
         df = df.repartition(1)
     elif partition_by:
         df = group_for_folders(df, partition_by)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(

@@ -21,11 +21,11 @@ ROWS_PER_ARRAY_FILE = 1000
 _MISFIT = "_misfit"
 
 
-def write_json_lines(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Write one JSON object per line, nulls spelled out, replacing earlier output."""
+def write_json_lines(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """Write one JSON object per line, nulls spelled out, in one of Spark's save modes."""
     if partition_by:
         df = group_for_folders(df, partition_by)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).json(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).json(path)
 
 
 def read_json_lines(spark: SparkSession, root: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +46,13 @@ def read_json_lines(spark: SparkSession, root: str, schema: StructType) -> tuple
 
 
 def write_json_arrays(
-    df: DataFrame, path: str, folder_column: str, row_id: str, rows_per_file: int = ROWS_PER_ARRAY_FILE
+    df: DataFrame,
+    path: str,
+    folder_column: str,
+    row_id: str,
+    *,
+    rows_per_file: int = ROWS_PER_ARRAY_FILE,
+    mode: str = "error",
 ) -> None:
     """Write pretty-printed JSON arrays of about `rows_per_file` rows, one folder per `folder_column`."""
     fields = quoted_list(name for name in df.columns if name != folder_column)
@@ -54,7 +60,7 @@ def write_json_arrays(
     elements = df.withColumn("_element", element)
     bundles = bundle_lines(elements, folder_column, "_element", row_id, rows_per_file)
     arrays = bundles.select(folder_column, F.expr(r"concat('[\n', array_join(lines, ',\n'), '\n]')"))
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).partitionBy(folder_column).text(path)
+    arrays.write.mode(mode).option("maxRecordsPerFile", 1).partitionBy(folder_column).text(path)
 
 
 def _with_spellings(data_type: DataType, spellings: Callable[[str], Sequence[str]]) -> DataType:

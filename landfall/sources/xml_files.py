@@ -19,13 +19,13 @@ def _xml_text(name: str) -> Column:
     return F.expr(rf"regexp_replace(regexp_replace({quoted(name)}, r'{_FORBIDDEN}', ''), '\r\n?', '\n')")
 
 
-def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str) -> None:
-    """Write well-formed UTF-8 files with a child per non-null column, replacing earlier output.
+def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, *, mode: str = "error") -> None:
+    """Write well-formed UTF-8 files with a child per non-null column, in one of Spark's save modes.
 
     Characters that XML forbids are deleted, and line ends become the line feeds that parsers report.
     """
     clean = df.withColumns({name: _xml_text(name) for name in _text_columns(df.schema)})
-    clean.write.mode("overwrite").options(rowTag=row_tag, rootTag=root_tag).format("xml").save(path)
+    clean.write.mode(mode).options(rowTag=row_tag, rootTag=root_tag).format("xml").save(path)
 
 
 def scan_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from landfall.plans.exchange.exports import flatten_listings_indexed, land_nested_feed
+from landfall.plans.exchange.exports import EXPORTS, flatten_listings_indexed, land_nested_feed
 from landfall.schemas import IMAGE_SIZES, NESTED_LISTINGS
 from landfall.sources.tables import read_table
 from tests.helpers import assert_same_rows, table_rows
@@ -60,6 +60,7 @@ def test_the_landed_feed_is_tabulated_without_loss(results, sources, job, tables
 
 def test_the_landed_feed_is_pretty_json_that_serves_as_a_source(spark, sources, output):
     land_nested_feed(spark, sources["odd"], output)
-    text = next(Path(output).glob("nested_listings/*04-03-2024/part-*")).read_text()
+    text = next(Path(output, EXPORTS).glob("nested_listings/*04-03-2024/part-*")).read_text()
     assert text.count("\n") > 10 * len(json.loads(text))
-    assert_same_rows(read_table(spark, output, "nested_listings"), table_rows(sources["odd"], "nested_listings"))
+    landed = read_table(spark, f"{output}/{EXPORTS}", "nested_listings")
+    assert_same_rows(landed, table_rows(sources["odd"], "nested_listings"))

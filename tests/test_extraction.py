@@ -10,8 +10,9 @@ from landfall.plans.extraction.backlog import (
     price_fetch_backlog,
     weather_fetch_backlog,
 )
+from landfall.plans.extraction.partner_feeds import EXTRACTED_ADS, extract_listing_xml
 from landfall.plans.extraction.payloads import FAILED_PAYLOADS, FailedPayloads, classify_payloads, unresolved_countries
-from landfall.plans.extraction.raw_tables import assemble_raw_tables
+from landfall.plans.extraction.raw_tables import ASSEMBLED, assemble_raw_tables
 from landfall.plans.extraction.scraping import ITEM_PRICES, scrape_item_prices
 from landfall.plans.places.costs import country_costs
 from landfall.plans.places.documents import country_documents
@@ -20,7 +21,7 @@ from landfall.plans.places.figures import country_indicators
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Lake
-from tests.helpers import assert_matches_sql, assert_same_rows, table_rows
+from tests.helpers import MONDAY, TUESDAY, assert_matches_sql, assert_same_rows, table_rows
 from tests.plain_decoding import PlainDecoding, status_of
 
 JOBS = [job for jobs in JOBS_BY_SUBJECT.values() for job in jobs if hasattr(PlainDecoding, job.__name__)]
@@ -56,6 +57,14 @@ def test_decoding_sets_failures_aside_and_reports_unknown_countries(spark, sourc
     assert_same_rows(lake.read(unresolved_countries(ITEM_PRICES), SNAPSHOT_DATE), unknown)
 
 
+def test_a_feed_is_decoded_for_the_given_dates_only(spark, sources, output):
+    ads = extract_listing_xml(spark, sources["odd"], output, feed_dates=[MONDAY, TUESDAY])
+    expected = [ad for ad in PlainDecoding(sources["odd"]).extract_listing_xml() if ad[2] == MONDAY]
+    assert expected
+    assert_same_rows(ads, expected)
+    assert Lake(spark, output).read(EXTRACTED_ADS, TUESDAY).count() == 0
+
+
 def test_backlogs_store_the_requests_that_are_left(spark, sources, output):
     lake = Lake(spark, output)
     weather = weather_fetch_backlog(spark, sources["sample"], output)
@@ -68,17 +77,18 @@ def test_backlogs_store_the_requests_that_are_left(spark, sources, output):
 def test_responses_flow_through_raw_tables_to_datasets_and_documents(spark, sources, output):
     decoding = PlainDecoding(sources["sample"])
     counts = dict(assemble_raw_tables(spark, sources["sample"], output).collect())
-    assert all(counts.values()) and counts == {name: len(table_rows(output, name)) for name in counts}
+    raw = f"{output}/{ASSEMBLED}"
+    assert all(counts.values()) and counts == {name: len(table_rows(raw, name)) for name in counts}
 
-    cities = sorted(table_rows(output, "city_details"), key=lambda city: city["row_no"])
+    cities = sorted(table_rows(raw, "city_details"), key=lambda city: city["row_no"])
     assert [tuple(city.values())[1:] for city in cities] == [c[2:] for c in decoding.extract_city_details() if c[8]]
-    series = country_indicators(spark, output).where("indicator_type <> 'job_vacancies'")
+    series = country_indicators(spark, raw).where("indicator_type <> 'job_vacancies'")
     expected = [row[1:] for row in decoding.extract_indicator_series()]
     assert_same_rows(series.select("country_code", "year", "indicator_type", "value"), expected)
     prices = [(row[3], *row[6:]) for row in decoding.scrape_item_prices() if row[2] == "countries" and row[6]]
-    assert_same_rows(country_costs(spark, output).select("cost_id", "country_code", "cost"), prices)
+    assert_same_rows(country_costs(spark, raw).select("cost_id", "country_code", "cost"), prices)
 
-    assert_matches_sql(place_refresh_run(spark, output), output, PLACE_REFRESH_RUN_SQL)
-    assert_matches_sql(country_documents(spark, output), output, COUNTRY_DOCUMENTS_SQL)
-    with pytest.raises(ValueError, match="another output folder"):
-        assemble_raw_tables(spark, output, output + "/")
+    assert_matches_sql(place_refresh_run(spark, raw), raw, PLACE_REFRESH_RUN_SQL)
+    assert_matches_sql(country_documents(spark, raw), raw, COUNTRY_DOCUMENTS_SQL)
+    with pytest.raises(ValueError, match="another raw folder"):
+        assemble_raw_tables(spark, raw, output)

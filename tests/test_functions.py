@@ -175,9 +175,7 @@ def test_only_one_whole_object_counts_as_json(spark):
 
 
 def test_a_json_value_of_the_wrong_type_is_null_and_spares_its_neighbours(spark):
-    schema = record(
-        counts=ArrayType(INT), sizes=MapType(TEXT, DOUBLE), names=ArrayType(TEXT), owner=record(name=TEXT)
-    )
+    schema = record(counts=ArrayType(INT), sizes=MapType(TEXT, DOUBLE), names=ArrayType(TEXT), owner=record(name=TEXT))
     body = """{"counts": [1, "2", 3.5, null, true, 99999999999, [4], 5], "sizes": {"a": 1, "b": "2", "c": 1e2, "d": {}},
                "names": ["x", 7, {"y": 1}, null], "owner": "nobody"}"""
     parsed = spark.range(1).select(F.parse_json(F.lit(body)).alias("document"))

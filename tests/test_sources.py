@@ -38,7 +38,9 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, output):
     moment = datetime(2022, 9, 11, 0, 30, 0, 123456)
     rows = [(text, key, moment, text) for key, text in enumerate([*AWKWARD_TEXTS, None, ""])]
     write_csv(spark.createDataFrame([("stale", 0, None, "")], schema), output)
-    write_csv(spark.createDataFrame(rows, schema), output, single_file=True)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_csv(spark.createDataFrame(rows, schema), output)
+    write_csv(spark.createDataFrame(rows, schema), output, single_file=True, mode="overwrite")
     assert len(files_under(output)) == 1
     assert_same_rows(read_csv(spark, output, schema), [(a or None, b, c, d or None) for a, b, c, d in rows])
 
@@ -60,7 +62,7 @@ def test_csv_columns_are_bound_by_each_files_own_header(spark, tmp_path):
 
 
 def test_json_lines_are_either_rows_or_rejects(spark, tmp_path):
-    write_json_lines(spark.createDataFrame([(1, "a\nb"), (2, None)], NOTE), str(tmp_path))
+    write_json_lines(spark.createDataFrame([(1, "a\nb"), (2, None)], NOTE), str(tmp_path / "written"))
     # These lines are made up, and damaged on purpose.
     damaged = {'{"id": 3, "text": "cut"': "malformed", '{"id": 4} {"id": 5}': "malformed", '{"id": "x"}': "misfit"}
     write_text_files(tmp_path, {"more.json": "\n".join([*damaged, "", '{"id": 6, "text": ""}', "[]"])})
