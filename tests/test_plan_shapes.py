@@ -1,5 +1,8 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +13,20 @@ from landfall.plans.extraction.series import decode_hourly
 from landfall.plans.housing.documents import listing_documents
 from landfall.plans.housing.market import listing_price_history
 from landfall.plans.places.cities import load_master_cities
-from landfall.plans.places.costs import cost_match_report
-from tests.helpers import executed_plan
+from landfall.plans.places.costs import CITY_COSTS, cost_match_report, store_city_costs
+from landfall.runtime import sizing
+from landfall.sources.lake import Dataset, Lake
+from tests.helpers import MONDAY, executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Thresholds scaled down until test data behaves as terabytes do.
+TINY_CLUSTER = {
+    **NO_BROADCASTS,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+}
 
 
 @pytest.fixture
@@ -31,18 +44,42 @@ def test_distance_and_name_joins_need_no_broadcast_no_nested_loop_and_no_python(
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, set_conf):
-    set_conf(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        }
-    )
+    set_conf(TINY_CLUSTER)
     joined = enrich(skewed, skewed.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined.agg(F.max("text"), F.max("count")))
 
 
+def rows_per_file(folder):
+    return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
+
+
+def test_the_prices_of_a_hot_spelling_are_matched_and_written_by_many_tasks(spark, skewed, set_conf, output):
+    set_conf(TINY_CLUSTER)
+    name = "format_string('<%d>', key % 500)"
+    place = f"{name} AS city_name", "'Spain' AS country_name", "'ESP' AS country_code"
+    prices = skewed.selectExpr("id AS row_no", "'cities/7.csv' AS file_path", *place, "string(id) AS cost")
+    cities = spark.range(500).toDF("key").selectExpr("key AS city_id", f"{name} AS name", "'ESP' AS country_3_code")
+    store_city_costs(Lake(spark, output), prices, cities, MONDAY)
+    sizes = rows_per_file(f"{output}/{CITY_COSTS.name}")
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000
+
+
+def test_a_hot_folder_of_a_large_dataset_is_written_by_many_tasks(spark, skewed, set_conf, output, monkeypatch):
+    set_conf(TINY_CLUSTER)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    rows = skewed.withColumn("key", F.expr("key % 10"))
+    Lake(spark, output).write(Dataset("rows", partition_by=("key",)), rows, MONDAY)
+    assert sum(rows_per_file(output)) == 90_000 and max(rows_per_file(output)) < 10_000
+
+
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    exploded = spark.range(1000).selectExpr("explode(sequence(id, id + 99)) AS id")
+    assert "Broadcast" in executed_plan(spark.range(50_000).join(exploded, "id").agg(F.count("*")))
+    guarded = spark.range(50_000).join(sizing.with_fan_out(exploded, 100), "id")
+    assert "Broadcast" not in executed_plan(guarded.agg(F.count("*")))
+
+
 def test_the_latest_row_of_a_hot_key_is_chosen_before_the_shuffle(skewed):
     plan = executed_plan(latest(skewed, ["key"], ["id"]).agg(F.max("id")))
     _, below_shuffle = plan.split("Exchange hashpartitioning")
