@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,24 +65,22 @@ def _conform_feeds(
 
 
 def _publish_feeds(
-    lake: Lake, source: str, conformed: Mapping[str, DataFrame], days: Sequence[date], market: Market
+    lake: Lake, conformed: Mapping[str, DataFrame], cities: DataFrame, home_city: int | None, days: Sequence[date]
 ) -> DataFrame:
     """Update the stores, and return `feed_date` and `partner` of each document stored after each day."""
-    spark = lake.spark
 
     def listings() -> DataFrame:
         store = ListingStore(lake)
         documents = shape_documents({partner: conformed[partner] for partner in (NESTED_PARTNER, FLAT_PARTNER)})
-        store.publish(documents, load_market_cities(spark, source, market), days)
+        store.publish(documents, cities, days)
         return daily_states(store.listings, STORED_LISTING, days)
 
     def events() -> DataFrame:
         store = EventStore(lake)
-        city_id = home_city_id(read_lookup(spark, source, "cities_to_show"), market)
-        store.publish(conformed[COMMUNITY_PARTNER], city_id)
+        store.publish(conformed[COMMUNITY_PARTNER], home_city)
         return daily_states(store.table, STORED_EVENT, days)
 
-    return stack(held.select("feed_date", "partner") for held in run_together(spark, listings, events))
+    return stack(held.select("feed_date", "partner") for held in run_together(lake.spark, listings, events))
 
 
 def _report(
@@ -104,20 +103,28 @@ def daily_feed_run(
     output: str | None = None,
     *,
     feed_dates: Sequence[date] | None = None,
+    places_date: date | None = None,
     market: Market = SPAIN,
+    force: bool = False,
 ) -> DataFrame:
     """Conform and publish the housing and community feeds, and report rows and documents per day.
 
     Nothing is published until all three feeds are stored. Started again after a stop, it skips the
     finished days and stored feeds, and each store carries on from the last day that it holds.
+    `force` conforms the days again, for a corrected feed; a store never goes back before its last day.
     """
     check_tables(spark, source, INPUT_TABLES)
     lake = Lake(spark, output)
     feeds = {partner: read_feed(spark, source, table, feed_dates) for partner, table in FEED_TABLES.items()}
     days = days_to_process(feed_dates, *feeds.values())
+    if force:
+        for dataset, day in product((DAILY_REPORT, CONFORMED_NESTED, CONFORMED_FLAT, CONFORMED_COMMUNITY), days):
+            lake.withdraw(dataset, day)
     pending = [day for day in days if not lake.is_finished(DAILY_REPORT, day)]
     if pending:
-        conformed = _conform_feeds(lake, feeds, read_lookup(spark, source, "cities_to_show"), pending, market)
-        stored = _publish_feeds(lake, source, conformed, pending, market)
+        shown = read_lookup(spark, source, "cities_to_show")
+        cities = load_market_cities(lake, source, market, places_date)
+        conformed = _conform_feeds(lake, feeds, shown, pending, market)
+        stored = _publish_feeds(lake, conformed, cities, home_city_id(shown, market), pending)
         lake.write_days(DAILY_REPORT, _report(feeds, conformed, stored, pending), pending)
     return lake.read(DAILY_REPORT, *days) if days else empty_frame(spark, REPORT_LINE)

@@ -12,7 +12,7 @@ from landfall.operators.audit import vocabulary
 from landfall.operators.joins import map_taxonomy
 from landfall.operators.names import name_join, with_folded
 from landfall.operators.ranking import newest_entries
-from landfall.plans.places.cities import load_market_cities
+from landfall.plans.places.cities import load_master_cities, market_cities
 from landfall.runtime.sizing import spread
 from landfall.schemas import TICKETED_EVENTS
 from landfall.settings import SPAIN, Market
@@ -48,7 +48,7 @@ def count_unmatched_cities(events: DataFrame, cities: DataFrame, market: Market,
 def unmatched_event_cities(spark: SparkSession, source: str, *, market: Market = SPAIN) -> DataFrame:
     """List the catalog's city spellings that match no city, so that aliases can be added for them."""
     events = in_market(read_table(spark, source, "ticketed_events"), market)
-    return count_unmatched_cities(events, load_market_cities(spark, source, market), market)
+    return count_unmatched_cities(events, market_cities(load_master_cities(spark, source), market), market)
 
 
 def read_category_map(spark: SparkSession, source: str) -> DataFrame:

@@ -73,6 +73,7 @@ def conform_ticketed_events(
     *,
     feed_dates: Sequence[date] | None = None,
     translator: Translator = dry_run_translator,
+    places_date: date | None = None,
     market: Market = SPAIN,
 ) -> DataFrame:
     """Conform the ticket catalog and store it as CSV by feed date.
@@ -86,7 +87,7 @@ def conform_ticketed_events(
     events = in_market(catalog, market)
 
     def place_events() -> DataFrame:
-        cities = materialize(load_market_cities(spark, source, market).select("city_id", "name"))
+        cities = materialize(load_market_cities(lake, source, market, places_date).select("city_id", "name"))
         lake.write_days(UNMATCHED_CITIES, count_unmatched_cities(events, cities, market, "feed_date"), days)
         return match_cities(events, cities, market)
 

@@ -101,8 +101,9 @@ class ListingStore:
         return days
 
     def read(self) -> DataFrame:
-        """The listings with their images, as flat documents."""
-        listings, images = self.listings.read(STORED_LISTING), self.images.read(STORED_IMAGES)
+        """The listings with their images, as flat documents, on the last day that both tables have."""
+        day = min(self.listings.label, self.images.label)
+        listings, images = self.listings.read(STORED_LISTING, as_of=day), self.images.read(STORED_IMAGES, as_of=day)
         return listings.join(images, list(_IDENTITY), "left").selectExpr(
             *_IDENTITY,
             "first_published",
@@ -129,22 +130,19 @@ class ListingStore:
         return actions.where("action <> 'unchanged'")
 
 
-def _publish(store: ListingStore, source: str, feed_dates: Sequence[date] | None, market: Market) -> list[date]:
-    documents = listing_documents(store.spark, source, feed_dates=feed_dates, market=market)
-    return store.publish(documents, load_market_cities(store.spark, source, market), feed_dates)
-
-
 def publish_listings(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     feed_dates: Sequence[date] | None = None,
+    places_date: date | None = None,
     market: Market = SPAIN,
 ) -> DataFrame:
     """Apply the housing feeds to the listing and image stores, day by day, and return what they hold."""
-    store = ListingStore(Lake(spark, output))
-    _publish(store, source, feed_dates, market)
+    lake = Lake(spark, output)
+    store, cities = ListingStore(lake), load_market_cities(lake, source, market, places_date)
+    store.publish(listing_documents(spark, source, feed_dates=feed_dates, market=market), cities, feed_dates)
     return store.read()
 
 
@@ -154,10 +152,11 @@ def listing_change_log(
     output: str | None = None,
     *,
     feed_dates: Sequence[date] | None = None,
+    places_date: date | None = None,
     market: Market = SPAIN,
 ) -> DataFrame:
     """Publish the housing feeds and store what each day changed, so that only changes need sending on."""
     lake = Lake(spark, output)
-    store = ListingStore(lake)
-    days = _publish(store, source, feed_dates, market)
+    store, cities = ListingStore(lake), load_market_cities(lake, source, market, places_date)
+    days = store.publish(listing_documents(spark, source, feed_dates=feed_dates, market=market), cities, feed_dates)
     return lake.store_days(LISTING_CHANGES, store.changes_on(days), days)

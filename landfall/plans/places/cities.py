@@ -73,9 +73,15 @@ def load_master_cities(
     return with_continent(cities, read_table(spark, source, "country_details"))
 
 
-def load_market_cities(spark: SparkSession, source: str, market: Market = SPAIN) -> DataFrame:
-    """The master cities of the country that the site serves."""
-    return load_master_cities(spark, source).where(F.col("country_3_code") == market.alpha_3)
+def market_cities(cities: DataFrame, market: Market) -> DataFrame:
+    """The cities of the country that the site serves."""
+    return cities.where(F.col("country_3_code") == market.alpha_3)
+
+
+def load_market_cities(lake: Lake, source: str, market: Market, places_date: date | None = None) -> DataFrame:
+    """The market's master cities as the place refresh of `places_date` stored them, or else from the raw tables."""
+    cities = lake.read(CITY_MASTER, places_date) if places_date else load_master_cities(lake.spark, source)
+    return market_cities(cities, market)
 
 
 def city_master(

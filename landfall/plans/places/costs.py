@@ -66,20 +66,30 @@ def attach_cities(prices: DataFrame, matches: DataFrame) -> DataFrame:
     return matched.withColumnsRenamed({"folded_city": "city_name", "country_code": "country_3_code"})
 
 
+def last_prices(prices: DataFrame, *place: str) -> DataFrame:
+    """`row_no` and `cost` of the last delivered row for each place and item."""
+    last = F.expr("max(row_no) AS row_no"), F.expr("max_by(cost, row_no) AS cost")
+    return prices.groupBy(*place, "cost_id").agg(*last)
+
+
 def last_city_prices(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
     """The last delivered `cost` of each city and item.
 
     A spelling's repeats are reduced before it meets its cities, so a hot one is not multiplied by them.
     """
-    last = F.expr("max(row_no) AS row_no"), F.expr("max_by(cost, row_no) AS cost")
-    by_spelling = prices_at(place_prices, "cities").groupBy(*_PLACE, "cost_id").agg(*last)
+    by_spelling = last_prices(prices_at(place_prices, "cities"), *_PLACE)
     matched = attach_cities(by_spelling, match_places(scraped_places(place_prices), cities))
-    return matched.groupBy("city_id", "country_3_code", "cost_id").agg(*last).drop("row_no")
+    return last_prices(matched, "city_id", "country_3_code").drop("row_no")
+
+
+def _stored_names(place_prices: DataFrame, cities: DataFrame) -> list[DataFrame]:
+    """The spellings and the city names, written down because matching reads each of them twice."""
+    return materialize_all(scraped_places(place_prices), cities.select("country_3_code", "city_id", "name"))
 
 
 def store_city_costs(lake: Lake, place_prices: DataFrame, cities: DataFrame, day: date, best: bool = False) -> None:
     """Store the matched prices, and report how many spellings matched no city."""
-    places, cities = materialize_all(scraped_places(place_prices), cities.select("country_3_code", "city_id", "name"))
+    places, cities = _stored_names(place_prices, cities)
     matches = materialize((match_places_once if best else match_places)(places, cities))
     costs = attach_cities(prices_at(place_prices, "cities"), matches)
     costs = costs.select("row_no", "city_id", "city_name", "country_3_code", "country_name", "cost_id", "cost")
@@ -120,6 +130,7 @@ def report_matches(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
     keys = ["country_code", "folded_name"]
     names = scraped_places(place_prices).groupBy(*keys).agg(F.expr("sum(row_count) AS price_rows"))
     namesakes = row_counts(_named_cities(cities), "country_code", "folded_city")
+    names, namesakes = materialize_all(names, namesakes)
     counts = (
         _match(names, namesakes)
         .groupBy(*keys)
@@ -139,14 +150,13 @@ def cost_match_report(spark: SparkSession, source: str) -> DataFrame:
 
 def best_city_match(spark: SparkSession, source: str) -> DataFrame:
     """Pick the one best city for each scraped place name, so that no price counts for several cities."""
-    places = scraped_places(read_table(spark, source, "place_prices"))
-    matches = match_places_once(places, load_master_cities(spark, source))
-    return matches.selectExpr(*_PLACE, "city_id", "name AS matched_name", "length_gap")
+    places, cities = _stored_names(read_table(spark, source, "place_prices"), load_master_cities(spark, source))
+    return match_places_once(places, cities).selectExpr(*_PLACE, "city_id", "name AS matched_name", "length_gap")
 
 
-def rank_by_cost(last_prices: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
+def rank_by_cost(city_prices: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     """Each city's geometric mean price against the items' medians (100 is typical), ranked by country."""
-    observed = materialize(last_prices.where("cost > 0"))
+    observed = materialize(city_prices.where("cost > 0"))
     bases = exact_median(observed, ["cost_id"], "cost", "base")
     indexes = materialize(
         skew_safe_join(observed, bases, ["cost_id"])

@@ -1,9 +1,13 @@
 """The nested documents from which the site shows a city or a country.
 
 Stored documents address prices, months and figures by key, as maps. The jobs return them with sorted
-lists instead, which every SQL tool can read and compare.
+lists instead, which every SQL tool can read and compare. Given a `places_date`, a job publishes what the
+place refresh stored for that date; otherwise it works from the raw tables.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,11 @@ from landfall.functions.map_text import parse_text_map, sorted_entries
 from landfall.operators.joins import align, keep_allowed
 from landfall.operators.names import name_join, with_folded
 from landfall.operators.nesting import entries_as_maps, maps_as_entries, nest_entries
-from landfall.plans.places.cities import load_market_cities
-from landfall.plans.places.costs import last_city_prices, prices_at
-from landfall.plans.places.figures import latest_country_figures
+from landfall.plans.places.cities import load_market_cities, market_cities
+from landfall.plans.places.costs import CITY_COSTS, COUNTRY_COSTS, last_city_prices, last_prices, prices_at
+from landfall.plans.places.figures import LATEST_COUNTRY_FIGURES, latest_country_figures
 from landfall.plans.places.weather import (
+    MONTHLY_WEATHER,
     PROFILE_MEASURES,
     SUNRISE_COLUMNS,
     SUNSET_COLUMNS,
@@ -66,17 +71,18 @@ def shown_cities(cities: DataFrame, cities_to_show: DataFrame) -> DataFrame:
     return name_join(with_folded(cities, "name", "folded"), names, "folded", "left_semi").drop("folded")
 
 
-def _load_shown_cities(spark: SparkSession, source: str, market: Market) -> DataFrame:
-    return shown_cities(load_market_cities(spark, source, market), read_lookup(spark, source, "cities_to_show"))
+def _load_shown_cities(lake: Lake, source: str, market: Market, places_date: date | None) -> DataFrame:
+    cities = load_market_cities(lake, source, market, places_date)
+    return shown_cities(cities, read_lookup(lake.spark, source, "cities_to_show"))
 
 
-def assemble_cities(cities: DataFrame, last_prices: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
+def assemble_cities(cities: DataFrame, prices: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
     """One document per city, with its prices by item, weather by month and community links by name."""
     key = ["city_id"]
     named_links = links.where("link_name IS NOT NULL")
     parts = [
         cities.selectExpr(*_CITY_IDENTITY, "struct(latitude, longitude) AS coordinates"),
-        nest_entries(last_prices, key, ["cost_id", "cost"], [], "prices"),
+        nest_entries(prices, key, ["cost_id", "cost"], [], "prices"),
         nest_entries(profiles, key, ["month", "timezone", *PROFILE_MEASURES], ["timezone"], "weather"),
         nest_entries(named_links, key, ["link_name", "link_url"], ["row_no"], "community_links"),
     ]
@@ -94,16 +100,29 @@ def list_city_documents(documents: DataFrame) -> DataFrame:
     return listed.selectExpr(*_CITY_IDENTITY, "coordinates.*", "prices", *weather, "community_links")
 
 
-def city_documents(spark: SparkSession, source: str, output: str | None = None, *, market: Market = SPAIN) -> DataFrame:
+def city_documents(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    places_date: date | None = None,
+    market: Market = SPAIN,
+) -> DataFrame:
     """Publish one document per shown city, with prices, monthly weather and community links."""
+    lake = Lake(spark, output)
+    cities = materialize(_load_shown_cities(lake, source, market, places_date))
     # Matches and rollups do not depend on other cities, so only the shown ones are worked on.
-    cities = materialize(_load_shown_cities(spark, source, market))
-    prices = read_table(spark, source, "place_prices").where(F.col("country_code") == market.alpha_3)
-    profiles = monthly_profiles(*(keep_allowed(table, cities, ["city_id"]) for table in read_readings(spark, source)))
-    links = read_lookup(spark, source, "community_links")
-
-    store = Lake(spark, output).keyed_table(CITY_STORE, ["city_id"])
-    store.upsert(assemble_cities(cities, last_city_prices(prices, cities), profiles, links))
+    of_shown = partial(keep_allowed, allowed=cities, on=["city_id"])
+    if places_date:
+        prices = last_prices(of_shown(market_cities(lake.read(CITY_COSTS, places_date), market)), "city_id")
+        profiles = of_shown(lake.read(MONTHLY_WEATHER, places_date))
+    else:
+        scraped = read_table(spark, source, "place_prices").where(F.col("country_code") == market.alpha_3)
+        prices = last_city_prices(scraped, cities)
+        profiles = monthly_profiles(*map(of_shown, read_readings(spark, source)))
+
+    store = lake.keyed_table(CITY_STORE, ["city_id"])
+    store.upsert(assemble_cities(cities, prices, profiles, read_lookup(spark, source, "community_links")))
     return list_city_documents(store.read())
 
 
@@ -114,11 +133,17 @@ def index_cities(cities: DataFrame) -> DataFrame:
 
 
 def city_index_document(
-    spark: SparkSession, source: str, output: str | None = None, *, market: Market = SPAIN
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    places_date: date | None = None,
+    market: Market = SPAIN,
 ) -> DataFrame:
     """Publish the index of all shown cities, for the map and the search box."""
-    store = Lake(spark, output).keyed_table(CITY_INDEX_STORE, ["doc_id"])
-    store.replace(index_cities(_load_shown_cities(spark, source, market)))
+    lake = Lake(spark, output)
+    store = lake.keyed_table(CITY_INDEX_STORE, ["doc_id"])
+    store.replace(index_cities(_load_shown_cities(lake, source, market, places_date)))
     return store.read()
 
 
@@ -147,12 +172,21 @@ def list_country_documents(documents: DataFrame) -> DataFrame:
 
 
 def country_documents(
-    spark: SparkSession, source: str, output: str | None = None, *, cutoff_year: int = CUTOFF_YEAR
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    places_date: date | None = None,
+    cutoff_year: int = CUTOFF_YEAR,
 ) -> DataFrame:
     """Publish one document per country, with languages, prices and its latest indicators and taxes."""
-    costs = prices_at(read_table(spark, source, "place_prices"), "countries")
-    figures = latest_country_figures(spark, source, cutoff_year=cutoff_year)
-
-    store = Lake(spark, output).keyed_table(COUNTRY_STORE, ["country_3_code"])
+    lake = Lake(spark, output)
+    if places_date:
+        costs, figures = (lake.read(dataset, places_date) for dataset in (COUNTRY_COSTS, LATEST_COUNTRY_FIGURES))
+    else:
+        costs = prices_at(read_table(spark, source, "place_prices"), "countries")
+        figures = latest_country_figures(spark, source, cutoff_year=cutoff_year)
+
+    store = lake.keyed_table(COUNTRY_STORE, ["country_3_code"])
     store.upsert(assemble_countries(read_table(spark, source, "country_details"), costs, figures))
     return list_country_documents(store.read())

@@ -23,7 +23,7 @@ from landfall.plans.places.figures import (
 from landfall.plans.places.tags import CITY_TAGS, COUNTRY_TAGS, tag_cities, tag_countries
 from landfall.plans.places.weather import MONTHLY_WEATHER, read_readings, store_monthly_weather
 from landfall.runtime.session import run_together
-from landfall.settings import CUTOFF_YEAR, SNAPSHOT_DATE
+from landfall.settings import BIG_CITY_POPULATION, CUTOFF_YEAR, SATELLITE_KM, SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import check_tables, read_table
 
@@ -46,13 +46,13 @@ class _Step:
     needs: tuple[Dataset, ...] = ()
 
 
-def _stages(lake: Lake, source: str, day: date, cutoff_year: int) -> list[list[_Step]]:
+def _stages(lake: Lake, source: str, day: date, cutoff_year: int, threshold: int, km: float) -> list[list[_Step]]:
     """The steps of a refresh. Those of one stage need only datasets of earlier stages."""
     spark = lake.spark
     raw = partial(read_table, spark, source)
 
-    def from_raw_tables(dataset: Dataset, job: Callable[..., DataFrame]) -> _Step:
-        return _Step(dataset, partial(job, spark, source, lake.root, snapshot_date=day))
+    def from_raw_tables(dataset: Dataset, job: Callable[..., DataFrame], **options: float) -> _Step:
+        return _Step(dataset, partial(job, spark, source, lake.root, snapshot_date=day, **options))
 
     def costs(cities: DataFrame) -> None:
         store_city_costs(lake, raw("place_prices"), cities, day)
@@ -71,8 +71,8 @@ def _stages(lake: Lake, source: str, day: date, cutoff_year: int) -> list[list[_
 
     return [
         [
-            from_raw_tables(CITY_MASTER, city_master),
-            from_raw_tables(NEAR_CITIES, near_cities),
+            from_raw_tables(CITY_MASTER, city_master, threshold=threshold, km=km),
+            from_raw_tables(NEAR_CITIES, near_cities, threshold=threshold, km=km),
             from_raw_tables(COUNTRY_COSTS, country_costs),
             from_raw_tables(COUNTRY_INDICATORS, country_indicators),
             from_raw_tables(COUNTRY_TAXES, country_taxes),
@@ -94,6 +94,8 @@ def place_refresh_run(
     *,
     snapshot_date: date = SNAPSHOT_DATE,
     cutoff_year: int = CUTOFF_YEAR,
+    threshold: int = BIG_CITY_POPULATION,
+    km: float = SATELLITE_KM,
     force: bool = False,
 ) -> DataFrame:
     """Build all ten place datasets from the raw tables, and count the stored rows of each.
@@ -103,7 +105,7 @@ def place_refresh_run(
     """
     check_tables(spark, source, INPUT_TABLES)
     lake = Lake(spark, output)
-    stages = _stages(lake, source, snapshot_date, cutoff_year)
+    stages = _stages(lake, source, snapshot_date, cutoff_year, threshold, km)
     steps = [step for stage in stages for step in stage]
 
     pending: set[Dataset] = set()

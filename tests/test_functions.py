@@ -1,4 +1,4 @@
-"""Column functions, on awkward values."""
+"""Column functions, on awkward and damaged values that are made up for the tests."""
 
 import math
 import random

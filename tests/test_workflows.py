@@ -18,7 +18,7 @@ from landfall.plans.housing.publishing import IMAGE_STORE, ListingStore, publish
 from landfall.plans.places import expected_sql as places_sql
 from landfall.plans.places.cities import CITY_MASTER, city_master
 from landfall.plans.places.costs import UNMATCHED_PLACES
-from landfall.plans.places.documents import COUNTRY_STORE, country_documents
+from landfall.plans.places.documents import COUNTRY_STORE, city_documents, country_documents
 from landfall.plans.places.figures import ROWS_PER_TAX
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.plans.places.tags import CITY_TAGS, COUNTRY_TAGS
@@ -34,6 +34,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     plain,
+    table_rows,
     write_source,
     write_text_files,
 )
@@ -95,6 +96,26 @@ def test_the_place_refresh_resumes_without_redoing_finished_datasets(spark, sour
     assert files_of(output, COUNTRY_TAGS.name) == country_tag_files
 
 
+def test_documents_are_published_from_a_stored_snapshot_without_the_big_raw_tables(spark, sources, tmp_path, output):
+    place_refresh_run(spark, sources["odd"], output)
+    small_tables = {name: table_rows(sources["odd"], name) for name in ("lookup_maps", "country_details")}
+    source = write_source(tmp_path / "small", **small_tables)
+    cities = city_documents(spark, source, output, places_date=SNAPSHOT_DATE)
+    assert_matches_sql(cities, sources["odd"], places_sql.CITY_DOCUMENTS_SQL)
+    countries = country_documents(spark, source, output, places_date=SNAPSHOT_DATE)
+    assert_matches_sql(countries, sources["odd"], places_sql.COUNTRY_DOCUMENTS_SQL)
+
+
+def test_a_corrected_feed_replaces_its_day_only_when_forced(spark, tmp_path, output):
+    def run(*event_ids, **options):
+        events = [{"feed_date": MONDAY, "event_id": event_id} for event_id in event_ids]
+        daily_feed_run(spark, write_source(tmp_path / "-".join(event_ids), community_events=events), output, **options)
+        return sorted(row.event_id for row in EventStore(Lake(spark, output)).read().collect())
+
+    assert run("1", "2") == run("3") == ["m1", "m2"]
+    assert run("3", force=True) == ["m3"]
+
+
 @pytest.mark.parametrize("job", [place_refresh_run, daily_feed_run])
 def test_a_workflow_writes_nothing_when_an_input_is_missing(spark, tmp_path, output, job):
     with pytest.raises(InputError, match="city_details is missing"):
@@ -111,6 +132,7 @@ def test_the_daily_run_ends_the_same_wherever_it_was_stopped(spark, sources, out
     stop_before_finishing(f"{IMAGE_STORE}/table_version=2")
     with pytest.raises(Stopped):
         daily_feed_run(spark, source, output)
+    assert {(row.last_written, bool(row.images)) for row in ListingStore(lake).read().collect()} == {(MONDAY, True)}
 
     assert_matches_sql(daily_feed_run(spark, source, output), source, DAILY_FEED_RUN_SQL)
     store = ListingStore(lake)
