@@ -20,12 +20,12 @@ from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_saf
 from landfall.operators.reshape import stack
 from landfall.operators.spatial import AXES, TOLERANCE, box_aggregates, vector_length
 from landfall.runtime.scratch import materialize
-from landfall.runtime.sizing import with_fan_out
+from landfall.runtime.sizing import broadcast_if_small, spread, with_fan_out
 
 # Linked points are at most this many cells apart along any axis.
 _REACH_CELLS = 2
 # Cliques meet their neighbours in districts of this many cells per axis.
-_DISTRICT_CELLS = 8
+_DISTRICT_CELLS = 5
 # Two cells are compared site by site if either has at most this many sites, and are cut finer otherwise.
 _FEW_SITES = 16
 _CUTS_PER_LEVEL = 4
@@ -69,7 +69,7 @@ class _LinkRule:
         """SQL for whether the boxes of the cells `a` and `b` are close enough to hold a link."""
         gap = vector_length("greatest(a.{0}_low - b.{0}_high, b.{0}_low - a.{0}_high, 0)")
         amounts = [self.amount.at_most(f"{one}.amount_low", f"{other}.amount_high") for one, other in ("ab", "ba")]
-        return " AND ".join([*amounts, f"{gap} < {chord(self.km) + TOLERANCE}D"])
+        return " AND ".join([f"{gap} < {chord(self.km) + TOLERANCE}D", *amounts])
 
 
 def proximity_clusters(
@@ -123,19 +123,20 @@ def _cells(sites: DataFrame, level: int) -> DataFrame:
 
 def _adjacent(cliques: DataFrame, dimensions: int) -> DataFrame:
     """Pairs of nearby cliques `a` and `b`. The grid bounds their number, however many points they hold."""
-    districts = [f"district_{axis}" for axis in range(dimensions)]
+    steps, districts = ([f"{name}_{axis}" for axis in range(dimensions)] for name in ("step", "district"))
+    cliques = cliques.selectExpr("*", "_cell.block", *(f"_cell.corner[{n}] AS {step}" for n, step in enumerate(steps)))
 
-    def district(axis: int, shift: int) -> str:
-        return f"floor((_cell.corner[{axis}] + {shift}) / {_DISTRICT_CELLS})"
+    def district(step: str, shift: int) -> str:
+        return f"floor(({step} + {shift}) / {_DISTRICT_CELLS})"
 
-    own = (f"{district(axis, 0)} AS {name}" for axis, name in enumerate(districts))
-    residents = cliques.selectExpr("*", "node AS source", "_cell.block", *own)
-    visitors = cliques.selectExpr("*", "node AS target", "_cell.block")
-    for axis, name in enumerate(districts):
-        in_reach = f"sequence({district(axis, -_REACH_CELLS)}, {district(axis, _REACH_CELLS)})"
+    own = (f"{district(step, 0)} AS {name}" for step, name in zip(steps, districts))
+    residents = broadcast_if_small(cliques.selectExpr("*", "node AS source", *own))
+    visitors = spread(cliques).selectExpr("*", "node AS target")
+    for step, name in zip(steps, districts):
+        in_reach = f"sequence({district(step, -_REACH_CELLS)}, {district(step, _REACH_CELLS)})"
         visitors = visitors.withColumn(name, F.explode(F.expr(in_reach)))
-    visitors = with_fan_out(visitors, 2**dimensions)
-    return residents.alias("a").join(visitors.alias("b"), [*districts, "block"]).where("source < target")
+    pairs = residents.alias("a").join(with_fan_out(visitors, 2**dimensions).alias("b"), [*districts, "block"])
+    return pairs.where(" AND ".join(["source < target", *(f"abs(a.{s} - b.{s}) <= {_REACH_CELLS}" for s in steps)]))
 
 
 def _links(pairs: DataFrame, sites: DataFrame, rule: _LinkRule) -> Iterator[DataFrame]:
@@ -145,12 +146,13 @@ def _links(pairs: DataFrame, sites: DataFrame, rule: _LinkRule) -> Iterator[Data
     compared site by site. Two crowded cells are cut finer instead, and their parts are judged in the same
     way, so only the sites along the facing rims are ever compared.
     """
+    open_cells = [f"IF(proven, NULL, {side}._cell) AS cell_{side}" for side in "ab"]
     for level in range(_LAST_LEVEL + 1):
         judged = materialize(
             pairs.where(rule.may_link_boxes())
             .withColumn("proven", rule.links("a.witness", "b.witness"))
             .where("proven OR a.sites + b.sites > 2")
-            .selectExpr(*_LINK, "a._cell AS cell_a", "b._cell AS cell_b", "proven", "least(a.sites, b.sites) AS sites")
+            .selectExpr(*_LINK, "proven", "least(a.sites, b.sites) AS sites", *open_cells)
         )
         proven, undecided = judged.where("proven").select(*_LINK), judged.where("NOT proven")
         yield proven

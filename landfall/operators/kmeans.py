@@ -51,11 +51,13 @@ def _fit_sample(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow(vector[{axis}] - ({value}D), 2)" for axis, value in enumerate(centre))
+    """The centre with the least |c|² - 2 c·v, which is the squared distance less a term that all share."""
 
-    options = (f"struct({squared_distance(c)} AS square, {n} AS cluster)" for n, c in enumerate(centres.tolist()))
-    return F.expr(f"array_min(array({', '.join(options)})).cluster")
+    def score(centre: np.ndarray) -> str:
+        return f"{centre @ centre}D" + "".join(f" + {-2 * value}D * _axis_{n}" for n, value in enumerate(centre))
+
+    scores = f"array({', '.join(map(score, centres))})"
+    return F.expr(f"int(array_position({scores}, array_min({scores}))) - 1")
 
 
 def k_means(points: DataFrame, k: int, seed_sample: int = SEED_SAMPLE) -> DataFrame:
@@ -69,7 +71,9 @@ def k_means(points: DataFrame, k: int, seed_sample: int = SEED_SAMPLE) -> DataFr
     runs = (_fit_sample(vectors, weights, min(k, len(vectors)), seed) for seed in range(RESTARTS))
     _, centres = min(runs, key=lambda run: run[0])
 
-    mean = F.array(*(F.expr(f"avg(vector[{axis}])") for axis in range(centres.shape[1]))).alias("mean")
+    # Plain columns that cannot be null keep the generated code small enough for the JVM to compile.
+    axes = {f"_axis_{n}": F.expr(f"coalesce(vector[{n}], 0)") for n in range(centres.shape[1])}
+    points, mean = points.withColumns(axes), F.array(*map(F.avg, axes)).alias("mean")
     tallies = mean, F.expr("count(*) AS size"), F.expr("count_if(cluster <> nearest) AS movers")
     clustered = points.withColumn("cluster", F.lit(-1))
     for _ in range(MAX_PASSES):
@@ -80,4 +84,4 @@ def k_means(points: DataFrame, k: int, seed_sample: int = SEED_SAMPLE) -> DataFr
         clustered = points.withColumn("cluster", nearest)
         for row in clusters:
             centres[row.nearest] = row.mean
-    return clustered
+    return clustered.drop(*axes)

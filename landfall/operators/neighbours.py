@@ -8,20 +8,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
 from landfall.operators.ranking import top_n
 from landfall.runtime.scratch import materialize
+from landfall.runtime.sizing import over_all_cores
 
 REGION_SIZE = 512
 SAMPLES_PER_REGION = 16
 # Bounds the sample, and the tree of cuts that travels to the tasks. Beyond it regions simply get bigger.
 MAX_SAMPLE = 1 << 20
 # Distances are computed in slabs of at most this many.
-_SLAB_CELLS = 1 << 20
+_SLAB_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,23 @@ def _regions_in_reach(
         yield from _regions_in_reach(node.high, vectors, reach, rows[offset >= -reach[rows]])
 
 
-def _closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of each query's `count` closest targets; earlier targets win ties."""
-    positions, distances = [], []
-    step = max(1, _SLAB_CELLS // len(targets))
+def _closest(
+    queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, target, distance) for each query's `count` closest targets within its `reach`, ties included."""
+    found = []
+    step, last = max(1, _SLAB_CELLS // len(targets)), min(count, len(targets)) - 1
     for start in range(0, len(queries), step):
-        slab = np.linalg.norm(queries[start : start + step, None] - targets, axis=2)
-        positions.append(slab.argsort(axis=1, kind="stable")[:, :count])
-        distances.append(np.take_along_axis(slab, positions[-1], axis=1))
-    return np.concatenate(positions), np.concatenate(distances)
+        axes = zip(queries[start : start + step].T, targets.T)
+        slab = np.sqrt(sum((own[:, None] - theirs) ** 2 for own, theirs in axes))
+        limit = np.minimum(np.partition(slab, last, axis=1)[:, last], reach[start : start + step])
+        rows, columns = np.nonzero(slab <= limit[:, None])
+        found.append((start + rows, columns, slab[rows, columns]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
 def nearest_neighbours(points: DataFrame, k: int, region_size: int = REGION_SIZE) -> DataFrame:
@@ -75,40 +85,43 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = REGION_SIZE
     fraction = min(1.0, SAMPLES_PER_REGION / region_size, MAX_SAMPLE / max(targets.count(), 1))
     cuts = _cut_space(np.array([row.vector for row in targets.sample(fraction, seed=0).collect()]))
 
-    @F.pandas_udf("bigint")
-    def region_of(column: pd.Series) -> pd.Series:
-        vectors, regions = np.array(column.tolist()), np.zeros(len(column), dtype=np.int64)
-        for region, rows in _regions_in_reach(cuts, vectors, np.zeros(len(column)), np.arange(len(column))):
+    def locate(vectors: pa.Array) -> pa.Array:
+        regions, everyone = np.zeros(len(vectors), dtype=np.int64), np.arange(len(vectors))
+        for region, rows in _regions_in_reach(cuts, _matrix(vectors), np.zeros(len(vectors)), everyone):
             regions[rows] = region
-        return pd.Series(regions)
+        return pa.array(regions)
 
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        seekers = residents.loc[residents["copy"] == 1, ["vector"]]
-        vectors = np.stack(seekers["vector"])
-        reach = np.full(len(vectors), np.inf)
+    def plan_visits(residents: pa.Table) -> pa.Table:
+        seekers = residents.filter(pc.field("copy") == 1).select(["id", "vector"])
+        vectors, reach = _matrix(seekers["vector"]), np.full(len(seekers), np.inf)
         if len(residents) >= wanted:
-            reach = _closest(vectors, np.stack(residents["vector"]), wanted)[1][:, -1] * (1 + 1e-9)
-        visits = _regions_in_reach(cuts, vectors, reach, np.arange(len(vectors)))
-        return pd.concat(seekers.iloc[rows].assign(region=region) for region, rows in visits)
-
-    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or residents.empty:
-            return pd.DataFrame()
-        residents = residents.sort_values("id")
-        found, distances = _closest(np.stack(visitors["vector"]), np.stack(residents["vector"]), wanted)
-        pairs = pd.DataFrame({"vector": visitors["vector"].repeat(found.shape[1])})
-        return pairs.assign(neighbour_id=residents["id"].to_numpy()[found.ravel()], distance=distances.ravel())
-
-    def by_region():
-        return targets.withColumn("region", region_of("vector")).groupBy("region")
-
-    visits = by_region().applyInPandas(plan_visits, "vector array<double>, region bigint")
-    candidates = (
-        visits.groupBy("region")
-        .cogroup(by_region())
-        .applyInPandas(search, "vector array<double>, neighbour_id bigint, distance double")
-    )
+            rows, _, distances = _closest(vectors, reach, _matrix(residents["vector"]), wanted)
+            reach = np.zeros(len(seekers))
+            np.maximum.at(reach, rows, distances * (1 + 1e-9))
+        seekers = seekers.append_column("reach", [reach])
+        visits = _regions_in_reach(cuts, vectors, reach, np.arange(len(seekers)))
+        return pa.concat_tables(
+            seekers.take(rows).append_column("region", [np.full(len(rows), region)]) for region, rows in visits
+        )
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
+        if len(visitors) and len(residents):
+            queries, reach = _matrix(visitors["vector"]), visitors["reach"].to_numpy()
+            rows, columns, distances = _closest(queries, reach, _matrix(residents["vector"]), wanted)
+        found = [visitors["id"].take(rows), residents["id"].take(columns), distances]
+        return pa.table(found, ["seeker", "neighbour_id", "distance"])
+
+    def by_region(rows: DataFrame) -> GroupedData:
+        return over_all_cores(rows, "region").groupBy("region")
+
+    located = materialize(targets.withColumn("region", F.arrow_udf(locate, "bigint")("vector")))
+    visits = by_region(located).applyInArrow(plan_visits, "id long, vector array<double>, reach double, region long")
+    meetings = by_region(visits).cogroup(by_region(located))
+    candidates = meetings.applyInArrow(search, "seeker long, neighbour_id long, distance double")
+
     closeness = ["distance", "neighbour_id"]
-    closest = top_n(candidates, ["vector"], closeness, wanted).drop("place")
-    others = skew_safe_join(points, closest, ["vector"]).where("id <> neighbour_id")
+    seekers = skew_safe_join(points, targets.where("copy = 1").selectExpr("vector", "id AS seeker"), ["vector"])
+    closest = top_n(candidates, ["seeker"], closeness, wanted).drop("place")
+    others = skew_safe_join(seekers, closest, ["seeker"]).where("id <> neighbour_id")
     return top_n(others, ["id"], closeness, k).select("id", "place", "neighbour_id", "distance")

@@ -48,7 +48,9 @@ class Grid:
 
 def on_sphere(df: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """The rows with valid coordinates, with `x`, `y` and `z` added."""
-    return df.where(valid_coordinates(latitude, longitude)).withColumns(unit_vector(latitude, longitude))
+    vector = F.struct(*(value.alias(axis) for axis, value in unit_vector(latitude, longitude).items()))
+    # Coming from a generator, the trigonometry is not copied into the filters that Catalyst derives from joins.
+    return df.where(valid_coordinates(latitude, longitude)).select("*", F.inline(F.array(vector)))
 
 
 def radius_join(

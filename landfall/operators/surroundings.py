@@ -21,12 +21,13 @@ from landfall.operators.spatial import (
     vector_length,
 )
 from landfall.runtime.scratch import materialize
-from landfall.runtime.sizing import broadcast_if_small, spread_by, with_fan_out
+from landfall.runtime.sizing import broadcast_if_small, over_all_cores, with_fan_out
 
 _PLACE = ["latitude", "longitude"]
 # From a point to the nearest and to the farthest spot of a tile's box.
 _TO_NEAR_SIDE = vector_length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
 _TO_FAR_SIDE = vector_length("greatest({0} - {0}_low, {0}_high - {0})")
+_TO_SITE = vector_length("{0} - anchor_{0}")
 
 
 def _tiled_sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
@@ -39,45 +40,66 @@ def _tiled_sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
     return skew_safe_join(sites, slicing, ["cell"]).withColumn("tile", F.expr(f"xxhash64({tile})"))
 
 
+class _TargetIndex:
+    """The tiled targets, and the two joins by which places meet them."""
+
+    def __init__(self, targets: DataFrame, target_id: str, km: float):
+        self.grid = Grid(km)
+        sites = materialize(_tiled_sites(targets, target_id, self.grid))
+        tiles = sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
+        self._tiles = broadcast_if_small(tiles)
+        self._sites = sites.withColumnsRenamed({name: f"anchor_{name}" for name in (*_PLACE, *AXES)})
+
+    def tiles_around(self, places: DataFrame) -> DataFrame:
+        """Each place with each tile that reaches into its radius."""
+        probes = on_sphere(over_all_cores(places)).withColumn("cell", self.grid.cells_in_reach())
+        pairs = skew_safe_join(with_fan_out(probes, CELLS_IN_REACH), self._tiles, ["cell"])
+        return pairs.where(f"{_TO_NEAR_SIDE} < {self.grid.reach + TOLERANCE}D")
+
+    def sites_in(self, tiles: DataFrame, how: str = "inner") -> DataFrame:
+        return skew_safe_join(tiles, self._sites, ["cell", "tile"], how)
+
+
+def _nearest(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
+    """Narrow down the distance to each place's nearest target, then pick among the targets at that distance.
+
+    Only the last step needs a sort to break ties, and by then about one row per place is left.
+    """
+
+    def sites_within_bound(bounded: DataFrame) -> DataFrame:
+        tiles = index.tiles_around(bounded).where(f"{_TO_NEAR_SIDE} <= bound")
+        return index.sites_in(tiles).where(f"{_TO_SITE} <= bound")
+
+    def smallest(pairs: DataFrame, distance: str) -> DataFrame:
+        return pairs.groupBy(*_PLACE).agg(F.expr(f"min({distance}) + {TOLERANCE}D AS bound"))
+
+    by_tiles = smallest(index.tiles_around(places), _TO_FAR_SIDE)
+    by_sites = smallest(sites_within_bound(by_tiles), _TO_SITE)
+    closest = sites_within_bound(by_sites).withColumn("km", anchor_distance_km()).where(F.col("km") < km)
+    winner = F.expr("min_by(site_id, struct(km, site_id)) AS nearest_id"), F.expr("min(km) AS nearest_km")
+    return closest.groupBy(*_PLACE).agg(*winner)
+
+
+def _counts(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
+    surely_within, surely_beyond = index.grid.reach - TOLERANCE, index.grid.reach + TOLERANCE
+    # A tile that lies wholly inside gives up its key, so that it meets none of its sites.
+    rim_only = F.expr(f"IF({_TO_FAR_SIDE} < {surely_within}D, NULL, tile)")
+    pairs = index.sites_in(index.tiles_around(places).withColumn("tile", rim_only), "left")
+    # The straight distance is cheap, and leaves only the closest calls to the haversine.
+    weight = (
+        F.when(F.isnull("tile"), F.col("tile_weight"))
+        .when(F.expr(f"{_TO_SITE} >= {surely_beyond}D"), 0)
+        .when(F.expr(f"{_TO_SITE} < {surely_within}D") | (anchor_distance_km() < km), F.col("weight"))
+    )
+    return pairs.groupBy(*_PLACE).agg(F.sum(weight).alias("target_count"))
+
+
 def surroundings(points: DataFrame, targets: DataFrame, target_id: str, km: float, *, count: bool = False) -> DataFrame:
     """Add to each point the `nearest_id` and `nearest_km` of the targets strictly closer than `km`.
 
     Ties go to the smallest id, and both are null without such a target. With `count`, `target_count`
     is their number. Both frames have `latitude` and `longitude`; invalid ones are near nothing.
     """
-    grid = Grid(km)
-    sites = materialize(_tiled_sites(targets, target_id, grid))
-    tiles = sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
-    tiles = broadcast_if_small(tiles)
-
-    def beside_tiles(places: DataFrame) -> DataFrame:
-        probes = on_sphere(spread_by(places, *_PLACE)).withColumn("cell", grid.cells_in_reach())
-        pairs = skew_safe_join(with_fan_out(probes, CELLS_IN_REACH), tiles, ["cell"])
-        return pairs.where(f"{_TO_NEAR_SIDE} < {grid.reach + TOLERANCE}D")
-
-    inside = f"{_TO_FAR_SIDE} < {grid.reach - TOLERANCE}D"
-    outlines = (
-        beside_tiles(points.select(*_PLACE).distinct())
-        .groupBy(*_PLACE)
-        .agg(
-            F.expr(f"sum(IF({inside}, tile_weight, 0)) AS inside_count"),
-            F.expr(f"min({_TO_FAR_SIDE}) + {TOLERANCE}D AS nearest_bound"),
-        )
-    )
-    must_open = f"{_TO_NEAR_SIDE} <= nearest_bound" + (f" OR NOT {inside}" if count else "")
-    opened = beside_tiles(outlines).where(must_open)
-    opened = opened.selectExpr(*_PLACE, "cell", "tile", "inside_count", f"{inside} AS counted")
-    anchors = sites.withColumnsRenamed({name: f"anchor_{name}" for name in _PLACE})
-    findings = (
-        skew_safe_join(opened, anchors, ["cell", "tile"])
-        .withColumn("km", anchor_distance_km())
-        .where(F.col("km") < km)
-        .groupBy(*_PLACE)
-        .agg(
-            F.expr("max(inside_count) + sum(IF(counted, 0, weight)) AS target_count"),
-            F.expr("min_by(site_id, struct(km, site_id)) AS nearest_id"),
-            F.expr("min(km) AS nearest_km"),
-        )
-    )
-    result = enrich(points, findings, _PLACE)
-    return result.fillna({"target_count": 0}) if count else result.drop("target_count")
+    index, places = _TargetIndex(targets, target_id, km), points.select(*_PLACE).distinct()
+    points = enrich(points, _nearest(index, places, km), _PLACE)
+    return enrich(points, _counts(index, places, km), _PLACE).fillna({"target_count": 0}) if count else points

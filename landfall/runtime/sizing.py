@@ -53,14 +53,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 else df
 
 
-def spread_by(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over all cores before a join that multiplies them.
+def over_all_cores(df: DataFrame, *keep_together: str) -> DataFrame:
+    """Shuffle rows over all cores before a step that does much work for each.
 
     Adaptive execution sizes tasks by the bytes that they read, and would give such rows to very few.
     """
     spark = df.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *columns)
+    return df.repartition(tasks, *keep_together)
 
 
 def group_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,22 +1,30 @@
 """XML feeds of flat records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from landfall.functions.columns import quoted
+from landfall.functions.columns import quoted_list
 from landfall.functions.text import blank_to_null
 
 # Everything outside the Char production of XML 1.0.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
-def _text_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, StringType)]
+def _map_texts(df: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    """Apply `clean` to every text column.
+
+    Doing so in one loop keeps the generated code of a wide table small enough for the JVM to compile.
+    """
+    names = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    cleaned = df.withColumn("_texts", F.transform(F.expr(f"array({quoted_list(names)})"), clean))
+    return cleaned.withColumns({name: F.expr(f"_texts[{index}]") for index, name in enumerate(names)}).drop("_texts")
 
 
-def _xml_text(name: str) -> Column:
-    return F.expr(rf"regexp_replace(regexp_replace({quoted(name)}, r'{_FORBIDDEN}', ''), '\r\n?', '\n')")
+def _xml_text(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, _FORBIDDEN, ""), "\r\n?", "\n")
 
 
 def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, *, mode: str = "error") -> None:
@@ -24,7 +32,7 @@ def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, *, mode: st
 
     Characters that XML forbids are deleted, and line ends become the line feeds that parsers report.
     """
-    clean = df.withColumns({name: _xml_text(name) for name in _text_columns(df.schema)})
+    clean = _map_texts(df, _xml_text)
     clean.write.mode(mode).options(rowTag=row_tag, rootTag=root_tag).format("xml").save(path)
 
 
@@ -36,7 +44,7 @@ def scan_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -
 
 def with_trimmed_texts(rows: DataFrame) -> DataFrame:
     """Trim every text column, and make it null if blank, since XML does not tell layout from content."""
-    return rows.withColumns({name: blank_to_null(name) for name in _text_columns(rows.schema)})
+    return _map_texts(rows, blank_to_null)
 
 
 def read_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:
