@@ -9,6 +9,7 @@ is counted from its total. Only tiles on the rim, and those that may hold the ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.audit import row_counts
 from landfall.operators.joins import enrich, skew_safe_join
 from landfall.operators.spatial import (
     AXES,
@@ -18,37 +19,41 @@ from landfall.operators.spatial import (
     anchor_distance_km,
     box_aggregates,
     on_sphere,
+    radius_join,
     vector_length,
 )
 from landfall.runtime.scratch import materialize
 from landfall.runtime.sizing import broadcast_if_small, over_all_cores, with_fan_out
 
+# Up to this many sites in every cell, tiles save less than their extra steps cost.
+UNCROWDED_SITES = 128
+
 _PLACE = ["latitude", "longitude"]
+_NEAREST = ("min_by(site_id, struct(km, site_id)) AS nearest_id", "min(km) AS nearest_km")
 # From a point to the nearest and to the farthest spot of a tile's box.
 _TO_NEAR_SIDE = vector_length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
 _TO_FAR_SIDE = vector_length("greatest({0} - {0}_low, {0}_high - {0})")
 _TO_SITE = vector_length("{0} - anchor_{0}")
 
 
-def _tiled_sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
-    """The distinct coordinates of the targets, each with its cell, tile, `weight` and smallest id."""
+def _sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
+    """The distinct coordinates of the targets, each with its cell, `weight` and smallest id."""
     sites = targets.groupBy(*_PLACE).agg(F.expr("count(*) AS weight"), F.min(target_id).alias("site_id"))
     sites = on_sphere(sites).withColumn("cell", grid.own_cell())
-    # With n^(1/3) slices per axis, testing the tiles costs about as much as opening those on the rim.
-    slicing = sites.groupBy("cell").agg(F.expr("ceil(cbrt(count(*)) / 2) AS slices"))
-    tile = ", ".join(f"floor({axis} / {grid.side}D * slices)" for axis in AXES)
-    return skew_safe_join(sites, slicing, ["cell"]).withColumn("tile", F.expr(f"xxhash64({tile})"))
+    return sites.withColumnsRenamed({name: f"anchor_{name}" for name in _PLACE})
 
 
 class _TargetIndex:
-    """The tiled targets, and the two joins by which places meet them."""
-
-    def __init__(self, targets: DataFrame, target_id: str, km: float):
-        self.grid = Grid(km)
-        sites = materialize(_tiled_sites(targets, target_id, self.grid))
-        tiles = sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
+    """The sites in tiles, and the two joins by which places meet them."""
+
+    def __init__(self, sites: DataFrame, cell_sizes: DataFrame, grid: Grid):
+        self.grid = grid
+        # With n^(1/3) slices per axis, testing the tiles costs about as much as opening those on the rim.
+        tile = ", ".join(f"floor({axis} / {grid.side}D * ceil(0.7 * cbrt(row_count)))" for axis in AXES)
+        tiled = materialize(skew_safe_join(sites, cell_sizes, ["cell"]).withColumn("tile", F.expr(f"xxhash64({tile})")))
+        tiles = tiled.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
         self._tiles = broadcast_if_small(tiles)
-        self._sites = sites.withColumnsRenamed({name: f"anchor_{name}" for name in (*_PLACE, *AXES)})
+        self._sites = tiled.withColumnsRenamed({axis: f"anchor_{axis}" for axis in AXES})
 
     def tiles_around(self, places: DataFrame) -> DataFrame:
         """Each place with each tile that reaches into its radius."""
@@ -76,8 +81,7 @@ def _nearest(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
     by_tiles = smallest(index.tiles_around(places), _TO_FAR_SIDE)
     by_sites = smallest(sites_within_bound(by_tiles), _TO_SITE)
     closest = sites_within_bound(by_sites).withColumn("km", anchor_distance_km()).where(F.col("km") < km)
-    winner = F.expr("min_by(site_id, struct(km, site_id)) AS nearest_id"), F.expr("min(km) AS nearest_km")
-    return closest.groupBy(*_PLACE).agg(*winner)
+    return closest.groupBy(*_PLACE).agg(*map(F.expr, _NEAREST))
 
 
 def _counts(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
@@ -100,6 +104,16 @@ def surroundings(points: DataFrame, targets: DataFrame, target_id: str, km: floa
     Ties go to the smallest id, and both are null without such a target. With `count`, `target_count`
     is their number. Both frames have `latitude` and `longitude`; invalid ones are near nothing.
     """
-    index, places = _TargetIndex(targets, target_id, km), points.select(*_PLACE).distinct()
-    points = enrich(points, _nearest(index, places, km), _PLACE)
-    return enrich(points, _counts(index, places, km), _PLACE).fillna({"target_count": 0}) if count else points
+    grid, places = Grid(km), points.select(*_PLACE).distinct()
+    sites = materialize(_sites(targets, target_id, grid))
+    cell_sizes = row_counts(sites, "cell")
+    if cell_sizes.where(F.col("row_count") > UNCROWDED_SITES).isEmpty():
+        pairs = radius_join(places, sites.drop(*AXES), km).withColumn("km", anchor_distance_km())
+        findings = pairs.groupBy(*_PLACE).agg(*map(F.expr, _NEAREST), F.expr("sum(weight) AS target_count"))
+    else:
+        index = _TargetIndex(sites, cell_sizes, grid)
+        findings = _nearest(index, places, km)
+        if count:
+            findings = findings.join(_counts(index, places, km), _PLACE)
+    result = enrich(points, findings, _PLACE)
+    return result.fillna({"target_count": 0}) if count else result.drop("target_count")

@@ -66,9 +66,9 @@ def test_radius_join_finds_exactly_the_close_pairs(spark, km, degrees):
     assert_same_rows(pairs, expected)
 
 
-@pytest.mark.parametrize("count", [True, False])
-def test_surroundings_are_exact_in_crowded_cells(spark, count):
-    points, targets = scatter(3, 60, 0.02), scatter(4, 700, 0.01)
+@pytest.mark.parametrize(("crowd", "count"), [(1500, True), (1500, False), (100, True)])
+def test_surroundings_are_exact_in_crowded_and_in_quiet_cells(spark, crowd, count):
+    points, targets = scatter(3, 60, 0.02), scatter(4, crowd, 0.01)
     frames = spark.createDataFrame(points, POINT), spark.createDataFrame(targets, POINT)
     found = surroundings(*frames, "id", 0.5, count=count)
     expected = []
