@@ -44,16 +44,16 @@ def containment_join(
 def _join_contained(
     outer: DataFrame, outer_name: str, inner: DataFrame, inner_name: str, block: Sequence[str]
 ) -> DataFrame:
-    longest = f"least({_KEY_LENGTH}, length({outer_name}) - _start + 1)"
     substrings = (
         outer.selectExpr("*", f"explode(sequence(1, length({outer_name}))) AS _start")
-        .selectExpr("*", f"explode(sequence(1, {longest})) AS _length")
-        .withColumn("_key", F.expr(f"substring({outer_name}, _start, _length)"))
+        .selectExpr("*", f"substring({outer_name}, _start, {_KEY_LENGTH}) AS _longest")
+        .selectExpr("*", "explode(sequence(1, length(_longest))) AS _length")
+        .selectExpr("* EXCEPT (_longest, _length)", "left(_longest, _length) AS _key")
     )
     wholes = broadcast_if_small(inner.withColumn("_key", F.substring(inner_name, 1, _KEY_LENGTH)))
     candidates = skew_safe_join(with_fan_out(substrings, _SUBSTRINGS_PER_NAME), wholes, [*block, "_key"])
     # Asking for the first occurrence confirms the whole name, and keeps each pair once.
-    return candidates.where(f"instr({outer_name}, {inner_name}) = _start").drop("_start", "_length", "_key")
+    return candidates.where(f"instr({outer_name}, {inner_name}) = _start").drop("_start", "_key")
 
 
 def _look_up(df: DataFrame, spelling: str, codes: DataFrame, found: str) -> DataFrame:

@@ -133,7 +133,9 @@ def zip_series(df: DataFrame, axis: str, measures: Mapping[str, str], carry: Seq
     """
     values = ", ".join(f"get({source}, index) AS {quoted(name)}" for name, source in measures.items())
     points = f"transform({axis}, (point, index) -> struct(index AS position, point AS time, {values}))"
-    return df.selectExpr(*carry, f"inline({points})")
+    # Projecting first matters: a carried field of the struct that holds the lists would copy them to every row.
+    listed = with_column_once(df, "_points", F.expr(points)).selectExpr(*carry, "_points")
+    return listed.selectExpr("* EXCEPT (_points)", "inline(_points)")
 
 
 def widen(

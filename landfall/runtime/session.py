@@ -43,6 +43,11 @@ def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None
     return SparkSession.builder.appName("landfall").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently and return their results in order.
 

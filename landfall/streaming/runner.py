@@ -1,11 +1,13 @@
 """Reading arriving files as a stream, and writing its updates to keyed tables."""
 
 import math
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.runtime.session import is_local
 from landfall.runtime.sizing import cores_worth_using
 from landfall.schemas import RAW_TABLES
 from landfall.sources import storage
@@ -17,6 +19,8 @@ from landfall.sources.tables import read_table
 REPLAY_BATCHES = 3
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 def read_arrivals(
@@ -70,7 +74,24 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
-    return writer.foreachBatch(store).trigger(**trigger).start()
+    return _start(updates.sparkSession, writer.foreachBatch(store).trigger(**trigger))
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, on one machine with no more state stores than cores.
+
+    A stream copies the session's settings as it starts, and then saves a store per shuffle partition in
+    every batch. Adaptive execution cannot merge those.
+    """
+    if not is_local(spark):
+        return writer.start()
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from landfall.plans.housing.market import listing_price_history
 from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.costs import CITY_COSTS, cost_match_report, store_city_costs
 from landfall.runtime import sizing
+from landfall.runtime.scratch import materialize
 from landfall.sources.lake import Dataset, Lake
 from tests.helpers import MONDAY, executed_plan
 
@@ -92,6 +94,17 @@ def test_a_payload_is_parsed_once_and_never_shuffled(spark, sources):
     assert "EqualTo(source,weather)" in plan
 
 
+def test_decades_of_hours_in_one_payload_are_decoded_in_linear_time(spark):
+    hours = 300_000
+    lists = f"array_repeat('2022-06-07T13:00', {hours}) AS time, array_repeat(2, {hours}) AS cloudcover"
+    keys = "id AS payload_id", "id AS city_id", "localtimestamp() AS fetched_at", "'weather' AS source"
+    body = f"to_json(struct(string(id) AS timezone, struct({lists}) AS hourly)) AS body"
+    started = time.monotonic()
+    readings = decode_hourly(materialize(spark.range(1).selectExpr(*keys, "200 AS http_status", body)))
+    assert readings.agg(F.sum("cloud_cover_percent"), F.max("timezone")).first() == (2 * hours, "0")
+    assert time.monotonic() - started < 120
+
+
 def test_unused_nested_fields_are_not_read(spark, sources, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(listing_price_history(spark, sources["odd"]))
