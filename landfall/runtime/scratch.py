@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.runtime.session import is_local, run_together
+from landfall.runtime.session import is_local, run_together, temporary_conf
+from landfall.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Otherwise shuffle files stay on the executors until their plan happens to be garbage-collected.
+_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,10 +29,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/landfall-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder, grouped with the others of this Spark application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/landfall-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _write_and_scan(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
@@ -34,13 +50,20 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a cache it also gives later steps
     column pruning, and the true size by which Spark decides whether a side is small enough to broadcast.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "step")
-    df.write.partitionBy(*partition_by).parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    return _write_and_scan(df, new_folder(df.sparkSession, "step"), *partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` for several independent frames, side by side."""
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for working tables, which go when the block ends, as do the shuffles that made them.
+
+    Only the new folder that is made here is removed. Pass what must outlive the block to `materialize`.
+    """
+    with storage.temporary_folder(spark, f"{_application_folder(spark)}/work") as folder:
+        with temporary_conf(spark, _EARLY_SHUFFLE_CLEANUP):
+            yield lambda df: _write_and_scan(df, f"{folder}/{uuid.uuid4().hex}")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Any one task can take this much, so below it skew is harmless and a shuffle costs next to nothing.
 SMALL_INPUT_BYTES = 256 << 20
@@ -53,14 +53,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 else df
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def over_all_cores(df: DataFrame, *keep_together: str) -> DataFrame:
     """Shuffle rows over all cores before a step that does much work for each.
 
     Adaptive execution sizes tasks by the bytes that they read, and would give such rows to very few.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keep_together)
+    return df.repartition(shuffle_tasks(df.sparkSession), *keep_together)
 
 
 def group_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,6 +4,9 @@ They go through Hadoop, so every scheme that Spark can write to (file, hdfs, s3a
 """
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder with a new, random name that starts with `prefix`, and remove it when the block ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
