@@ -30,6 +30,13 @@ class _Trace(NamedTuple):
     after: np.ndarray
 
 
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 def _softmax(weights: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None) -> tuple:
     """The log probability of each target and, if `gradient` is to be filled, the loss's slope in each state."""
     chosen = targets, np.arange(len(targets))
@@ -62,7 +69,8 @@ class Network:
         random = np.random.default_rng(seed)
         weights = self.view(self.values)
         weights.inputs[2] = random.normal(0, 0.3, weights.inputs[2].shape)
-        weights.inputs[1] = 1.0
+        # An update gate that starts nearly closed lets the state remember.
+        weights.inputs[1] = 2.0
         weights.recurrent[:] = random.normal(0, 0.3 / np.sqrt(units), weights.recurrent.shape)
         class_counts = np.add.reduceat(counts, firsts)
         weights.classes[:, -1] = np.log(class_counts / counts.sum())
@@ -84,9 +92,7 @@ class Network:
             mixed = state @ weights.recurrent
             sigmoids, candidate = gates[:2, step], gates[2, step]
             sigmoids += mixed[:2]
-            np.tanh(sigmoids, out=sigmoids)
-            sigmoids *= 0.5
-            sigmoids += 0.5
+            _sigmoid_in_place(sigmoids)
             recalled[step] = mixed[2]
             np.tanh(candidate + sigmoids[0] * mixed[2], out=candidate)
             state = np.add(candidate, sigmoids[1] * (state - candidate), out=after[step])
