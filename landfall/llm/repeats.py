@@ -23,10 +23,11 @@ from xxhash import xxh3_128_digest
 
 from landfall.llm.batches import in_chunks, ranges
 from landfall.llm.columns import document_key, let, once, packed
+from landfall.llm.lookups import join_few
 from landfall.llm.segments import SEGMENT_COLUMNS, Cut, cut_segments
 from landfall.llm.spans import SPANS, bytes_between, merge_spans, span, within_characters, without_spans
 from landfall.llm.suffix_array import layers, maximal_repeats
-from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_safe_join
+from landfall.operators.joins import drop_listed, keep_allowed, skew_safe_join
 from landfall.runtime.scratch import Store, materialize, workspace
 from landfall.runtime.sizing import over_all_cores
 
@@ -113,13 +114,13 @@ def _shared_segments(texts: DataFrame, cut: Cut, store: Store) -> DataFrame:
         return store(keep_allowed(segments, shared, ["bucket"]))
 
 
-def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
+def _distinct_segments(texts: DataFrame, segments: DataFrame, store: Store) -> DataFrame:
     one_copy = F.min(F.struct("owner", "start", "size", "lead")).alias("one")
     distinct = segments.groupBy(_SEGMENT).agg(F.count("*").alias("copies"), one_copy)
     wanted = F.collect_list(F.struct(*_SEGMENT, "copies", "one.start", "one.size", "one.lead"))
-    by_owner = distinct.groupBy("one.owner").agg(wanted.alias("wanted"))
+    by_owner = store(distinct.groupBy("one.owner").agg(wanted.alias("wanted")))
     data = bytes_between(F.col("data"), F.col("start"), F.col("start") + F.col("size"))
-    fetched = skew_safe_join(texts, by_owner, ["owner"]).select("data", F.inline("wanted"))
+    fetched = join_few(texts, by_owner, "owner").select("data", F.inline("wanted"))
     # Repeated rows have one owner, and each of them delivers its segments.
     return fetched.select(*_SEGMENT, "copies", "lead", data.alias("data")).distinct()
 
@@ -139,7 +140,7 @@ def _scan(distinct: DataFrame, cut: Cut, report: _Report) -> DataFrame:
 def _find(texts: DataFrame, cut: Cut, report: _Report, max_bucket: int, store: Store) -> DataFrame:
     """What `report` finds in the `data` of each `owner`, as rows of `owner`, `first`, `end` and `repeat`."""
     segments = _shared_segments(texts, cut, store)
-    distinct = store(_distinct_segments(texts, segments))
+    distinct = store(_distinct_segments(texts, segments, store))
     crowded = distinct.groupBy("bucket").count().where(F.col("count") > max_bucket)
     if cut.spread == 1 or not crowded.count():
         found = _scan(distinct, cut, report)
@@ -195,7 +196,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
         covered = _find_in_documents(docs, min_bytes, _Index.covered, max_bucket, store)
         lists = covered.groupBy("owner").agg(F.collect_set(span(F.col("first"), F.col("end"))).alias("spans"))
         spans = materialize(lists.withColumn("spans", merge_spans(F.col("spans"), touching=True)))
-    rows = enrich(packed(docs).withColumn("owner", document_key("row.doc_id", "row.text")), spans, ["owner"])
+    rows = join_few(packed(docs).withColumn("owner", document_key("row.doc_id", "row.text")), spans, "owner", "left")
     no_spans = F.array().cast(SPANS)
     return rows.select("row", F.col("row.text").cast("binary").alias("data"), F.nvl("spans", no_spans).alias("spans"))
 
