@@ -19,10 +19,11 @@ REPORTING_WORDS = frozenset(
 ADDRESSING_WORDS = frozenset("you your yourself eres usted vosotros toi vous dich bist euch".split())
 
 # The share of a term's weight that is left after each edit, and what its surroundings make of it.
-EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.6, 0.25, 0.5, 1.5
-# How many words away quotation marks and cues may stand, and the width of the window with the most abuse.
-QUOTE_REACH, CUE_REACH, PEAK_WINDOW = 25, 5, 50
-N_FEATURES = 3
+EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.6, 0.25, 0.4, 1.5
+# How many words away quotation marks and cues may stand, and the widths of the windows in which abuse is summed.
+QUOTE_REACH, CUE_REACH = 25, 5
+PEAK_WINDOWS = (50, 500)
+N_FEATURES = 1 + len(PEAK_WINDOWS)
 
 _OPENING_MARK, _CLOSING_MARK = "\x02", "\x03"
 _SEPARATORS = ASCII_NON_ALPHANUMERIC.translate(None, f"@$*{_OPENING_MARK}{_CLOSING_MARK}".encode())
@@ -67,14 +68,20 @@ class Hits:
         return np.bincount(self.text, amounts, len(self.n_words))
 
     def features(self, term_weights: np.ndarray) -> np.ndarray:
-        """For each text, measures of its evidence in all, per word and in its worst window. No hits give zeros."""
+        """For each text, its evidence per word and in its worst windows. No hits give zeros.
+
+        A plain total is left out, as chance matches would add up in any text that is long enough.
+        """
         weights = term_weights * EDIT_FACTOR**self.edits * self.context
-        total = self.per_text(weights)
-        apart = self.position + self.text * PEAK_WINDOW
         running = np.append(0, np.cumsum(weights))
-        peak = np.zeros(len(total))
-        np.maximum.at(peak, self.text, running[np.searchsorted(apart, apart + PEAK_WINDOW)] - running[:-1])
-        return np.column_stack([np.log1p(total), np.sqrt(total / (self.n_words + PEAK_WINDOW)), np.log1p(peak)])
+
+        def peak(window: int) -> np.ndarray:
+            apart, most = self.position + self.text * window, np.zeros(len(self.n_words))
+            np.maximum.at(most, self.text, running[np.searchsorted(apart, apart + window)] - running[:-1])
+            return np.log1p(most)
+
+        density = self.per_text(weights) / (self.n_words + min(PEAK_WINDOWS))
+        return np.column_stack([np.sqrt(density), *map(peak, PEAK_WINDOWS)])
 
 
 class TermFinder:

@@ -43,7 +43,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float]
     innocent: frozenset[str] = frozenset()
-    coefficients: tuple[float, ...] = (0.5, 20.0, 2.0)
+    coefficients: tuple[float, ...] = (20.0, 2.0, 0.5)
     intercept: float = -5.0
 
 
