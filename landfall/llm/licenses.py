@@ -18,7 +18,8 @@ MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "public domain", "released under")
+# Single words, so that a line break inside a phrase cannot hide it.
+_CUES = ("licens", "licenc", "copyright", "reserved", "permission", "domain", "released")
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++"
 _BLANK_LINE = r"\n[ \t\r#/*;-]*\n"
 # Rough numbers of terms in a passage and of directories above a file, for sizing joins.
