@@ -52,12 +52,27 @@ def whole_mean(value: str, unit: int = 1) -> Column:
 def decimal_mean(value: str, places: int) -> Column:
     """Aggregate: the mean of a double SQL expression to `places` decimals, halves away from zero.
 
-    A floating-point sum lands on either side of a tie such as 1.005, depending on the order of rows.
-    Here values are read to nine decimals and summed exactly, as thousandths and the remaining
-    billionths. Two long sums are several times faster than one decimal sum and hold trillions of rows.
+    A floating-point sum lands on either side of a tie such as 1.005, depending on the order of rows. Here each
+    value counts as the decimal that it prints as, to twenty places, and the sum is exact. Readings with few digits
+    are summed as longs, which is several times faster than decimals. Only a group with a value of 1e15 or more,
+    where doubles have no decimals to round, or with a sum beyond 1e18, gets a floating-point mean.
     """
-    thousandths = f"CAST(({value}) * 1e3 AS BIGINT)"
-    remainder = f"CAST(rint((({value}) * 1e3 - {thousandths}) * 1e6) AS BIGINT)"
-    billionths = f"(CAST(sum({thousandths}) AS DECIMAL(20, 0)) * 1000000 + sum({remainder}))"
-    step = f"CAST(count({value}) AS DECIMAL(20, 0)) * {10 ** (9 - places)}"
-    return F.expr(f"({_nearest_integer(billionths, step)}) / 1e{places}")
+    digits = max(places + 1, 3)
+    units = f"rint(({value}) * 1e{digits})"
+    is_short = f"abs({units}) < 1e8 AND {units} / 1e{digits} = ({value})"
+    short_sum = f"nvl(sum(CAST({units} AS BIGINT)) FILTER (WHERE {is_short}), 0)"
+    others = f"FILTER (WHERE NOT ({is_short}))"
+    long_sum = f"try_sum(TRY_CAST({value} AS DECIMAL(38, 20))) {others}"
+
+    # Cutting the sum towards zero after one more digit than is wanted cannot move the mean across a tie.
+    floored = f"({short_sum} + CAST(nvl(floor({long_sum}, {digits}), 0) * {10**digits} AS DECIMAL(28, 0)))"
+    total = f"({floored} + IF({floored} < 0 AND {long_sum} > floor({long_sum}, {digits}), 1, 0))"
+    step = f"CAST(count({value}) AS DECIMAL(20, 0)) * {10 ** (digits - places)}"
+    exact = f"({_nearest_integer(total, step)}) / 1e{places}"
+
+    # Scaling by a power of two keeps the sum of the largest doubles finite.
+    count = f"greatest(count({value}), 1)"
+    rough = f"{short_sum} / 1e{digits} / {count} + sum(({value}) / {2**64}D) {others} / {count} * {2**64}D"
+    largest = f"max(abs({value})) {others}"
+    overflows = f"{largest} >= 1e15 OR {largest} IS NOT NULL AND {long_sum} IS NULL"
+    return F.expr(f"IF({overflows}, round({rough}, {places}), {exact})")

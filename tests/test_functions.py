@@ -146,7 +146,9 @@ def test_a_scale_rejects_unordered_bounds():
 
 def test_decimal_mean_is_exact_at_ties(spark):
     generator = random.Random(1)
-    groups = [["1.0", "1.01"], ["-1.0", "-1.01"], ["0.004999999"], ["-0.001"]]
+    groups = [["1.0", "1.01"], ["-1.0", "-1.01"], ["0.004999999"], ["-0.001"], ["0.0049999999996"]]
+    groups += [["-0.0049999999996"], ["0.0049999999996", "0.0050000000004"], ["-0.01", "1e-18"], ["1e14", "0.01"]]
+    groups += [["1e16"], ["1e16", "-1e16", "3.0"]]
     groups += [[f"{generator.uniform(-40, 40):.1f}" for _ in range(20)] for _ in range(200)]
     rows = [(key, float(value)) for key, group in enumerate(groups) for value in group] + [(-1, None)]
     means = spark.createDataFrame(rows, "key int, value double").groupBy("key").agg(numbers.decimal_mean("value", 2))
@@ -155,6 +157,12 @@ def test_decimal_mean_is_exact_at_ties(spark):
     assert dict(means.collect()) == {**expected, -1: None}
 
 
+def test_decimal_mean_survives_the_largest_doubles(spark):
+    rows = spark.range(2000).selectExpr("stack(2, 1, 1.5e308, 2, 9e14) AS (key, value)")
+    means = rows.groupBy("key").agg(numbers.decimal_mean("value", 2))
+    assert dict(means.collect()) == pytest.approx({1: 1.5e308, 2: 9e14})
+
+
 def test_integer_means_go_away_from_zero_or_towards_it(spark):
     rows = spark.createDataFrame([(1, 1), (1, 2), (2, -1), (2, -2), (3, None)], "key int, value int")
     means = rows.groupBy("key").agg(numbers.whole_mean("value"), numbers.truncated_mean("value"))
