@@ -1,87 +1,43 @@
-"""k-means for short numeric vectors.
+"""k-means for short numeric vectors, fitted by Spark ML on all points."""
 
-The quality of k-means is decided by its start, and restarting it on the whole table multiplies the passes.
-So the restarts run on a bounded sample, and only the best of them is then refined over all points.
-"""
+import warnings
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 2048
-RESTARTS = 40
-MAX_PASSES = 100
-# Refinement ends when no more than this share of the points would change cluster.
-SETTLED_SHARE = 0.005
+from landfall.operators.joins import skew_safe_join
+from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 
+# The quality of k-means is decided by its start, so the best of several runs is kept.
+RESTARTS = 8
+MAX_PASSES = 300
 
-def _weighted_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct vectors that stand for all points, by priority sampling (Duffield, Lund and Thorup).
 
-    A vector with many copies is nearly sure to be drawn, and then weighs as much as its copies.
-    """
-    copies = points.groupBy("vector").agg(F.expr("count(*) AS weight"))
-    priority = F.expr(f"weight * {2**32}D / (pmod(xxhash64(vector), {2**32}) + 1)")
-    drawn = copies.withColumn("priority", priority).orderBy(F.desc("priority"), "vector").take(size + 1)
-    threshold = drawn.pop().priority if len(drawn) > size else 0
-    return np.array([row.vector for row in drawn]), np.array([max(row.weight, threshold) for row in drawn], float)
-
-
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _fit_sample(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run from a k-means++ start. A run that empties a cluster ends there."""
-    generator = np.random.default_rng(seed)
-    centres, odds = vectors[:0], weights
-    while len(centres) < k:
-        centres = np.vstack([centres, generator.choice(vectors, p=odds / odds.sum())])
-        odds = weights * _squared_distances(vectors, centres).min(axis=1)
-
-    best = np.inf, centres
-    for _ in range(MAX_PASSES):
-        squares = _squared_distances(vectors, centres)
-        cost, shares = weights @ squares.min(axis=1), np.eye(k)[squares.argmin(axis=1)].T * weights
-        if cost >= best[0] or not shares.any(axis=1).all():
-            break
-        best = cost, centres
-        centres = shares @ vectors / shares.sum(axis=1, keepdims=True)
-    return best
-
-
-def _nearest_centre(centres: np.ndarray) -> Column:
-    """The centre with the least |c|² - 2 c·v, which is the squared distance less a term that all share."""
-
-    def score(centre: np.ndarray) -> str:
-        return f"{centre @ centre}D" + "".join(f" + {-2 * value}D * _axis_{n}" for n, value in enumerate(centre))
-
-    scores = f"array({', '.join(map(score, centres))})"
-    return F.expr(f"int(array_position({scores}, array_min({scores}))) - 1")
-
-
-def k_means(points: DataFrame, k: int, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+def k_means(points: DataFrame, k: int, restarts: int = RESTARTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add each point's `cluster`, from 0, by its `vector`. There are `k`, or one per distinct vector if fewer.
 
-    Every pass scans `points` once and returns only per-cluster sums, so pass a stored frame.
+    Copies of a vector are fitted as one point of their weight. It warns if the best run did not settle within
+    `max_passes` or left a cluster empty.
     """
-    vectors, weights = _weighted_sample(points, seed_sample)
-    if not len(vectors):
-        return points.withColumn("cluster", F.lit(0))
-    runs = (_fit_sample(vectors, weights, min(k, len(vectors)), seed) for seed in range(RESTARTS))
-    _, centres = min(runs, key=lambda run: run[0])
-
-    # Plain columns that cannot be null keep the generated code small enough for the JVM to compile.
-    axes = {f"_axis_{n}": F.expr(f"coalesce(vector[{n}], 0)") for n in range(centres.shape[1])}
-    points, mean = points.withColumns(axes), F.array(*map(F.avg, axes)).alias("mean")
-    tallies = mean, F.expr("count(*) AS size"), F.expr("count_if(cluster <> nearest) AS movers")
-    clustered = points.withColumn("cluster", F.lit(-1))
-    for _ in range(MAX_PASSES):
-        nearest = _nearest_centre(centres)
-        clusters = clustered.withColumn("nearest", nearest).groupBy("nearest").agg(*tallies).collect()
-        if sum(row.movers for row in clusters) <= SETTLED_SHARE * sum(row.size for row in clusters):
-            break
-        clustered = points.withColumn("cluster", nearest)
-        for row in clusters:
-            centres[row.nearest] = row.mean
-    return clustered.drop(*axes)
+    distinct = materialize(points.groupBy("vector").agg(F.expr("double(count(*)) AS weight")))
+    if distinct.count() <= k:
+        numbered = distinct.selectExpr("vector", "row_number() OVER (ORDER BY vector) - 1 AS cluster")
+        return skew_safe_join(points, numbered, ["vector"]).select(*points.columns, "cluster")
+
+    def fit(seed: int) -> KMeansModel:
+        estimator = KMeans(k=k, seed=seed, initSteps=3, maxIter=max_passes, weightCol="weight", predictionCol="cluster")
+        return estimator.fit(distinct.withColumn("features", array_to_vector("vector")))
+
+    def is_complete(model: KMeansModel) -> bool:
+        return sum(map(bool, model.summary.clusterSizes)) == k
+
+    runs = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    runs.sort(key=lambda model: model.summary.trainingCost)
+    best = next(filter(is_complete, runs), runs[0])
+    if best.summary.numIter >= max_passes or not is_complete(best):
+        warnings.warn(f"k-means did not settle on {k} clusters in {max_passes} passes", RuntimeWarning, stacklevel=2)
+    return best.transform(points.withColumn("features", array_to_vector("vector"))).drop("features")

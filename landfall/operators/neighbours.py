@@ -20,8 +20,10 @@ from landfall.runtime.sizing import over_all_cores
 
 REGION_SIZE = 512
 SAMPLES_PER_REGION = 16
-# Bounds the sample, and the tree of cuts that travels to the tasks. Beyond it regions simply get bigger.
-MAX_SAMPLE = 1 << 20
+# Bounds the sample, and the tree of cuts that travels to the tasks. Beyond it tasks cut their regions further.
+MAX_SAMPLE = 1 << 17
+# A region's visitors are searched in groups of about this many, however many there are.
+VISITORS_PER_GROUP = 20_000
 # Distances are computed in slabs of at most this many.
 _SLAB_CELLS = 1 << 16
 
@@ -38,9 +40,9 @@ def _cut_space(sample: np.ndarray, region: int = 1) -> _Cut | int:
     """Halve the sample along its widest axis until the parts are small; leaves are region numbers."""
     if len(sample) <= SAMPLES_PER_REGION:
         return region
-    axis = int(sample.var(axis=0).argmax())
-    low, high = np.array_split(sample[sample[:, axis].argsort()], 2)
-    return _Cut(axis, float(high[0, axis]), _cut_space(low, 2 * region), _cut_space(high, 2 * region + 1))
+    axis, low, high = _halves(sample)
+    below, above = _cut_space(sample[low], 2 * region), _cut_space(sample[high], 2 * region + 1)
+    return _Cut(axis, float(sample[high[0], axis]), below, above)
 
 
 def _regions_in_reach(
@@ -70,11 +72,43 @@ def _closest(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _halves(vectors: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The widest axis of the vectors, and the rows of their lower and their upper half along it."""
+    axis = int(vectors.var(axis=0).argmax())
+    return axis, *np.array_split(vectors[:, axis].argsort(), 2)
+
+
+def _parts(vectors: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows of compact parts, which have at least `size` vectors each unless there is only one."""
+    if len(vectors) < 2 * size:
+        yield np.arange(len(vectors))
+    else:
+        yield from (half[rows] for half in _halves(vectors)[1:] for rows in _parts(vectors[half], size))
+
+
+def _search(queries: np.ndarray, reach: np.ndarray, targets: np.ndarray, count: int, size: int) -> list[np.ndarray]:
+    """`_closest` within parts of about `size` targets, each query visiting only the parts in its reach."""
+    if not len(queries) or not len(targets):
+        return [np.empty(0, int), np.empty(0, int), np.empty(0)]
+    if len(targets) < 2 * size:
+        return list(_closest(queries, reach, targets, count))
+    axis, *halves = _halves(targets)
+    found = []
+    for half in halves:
+        side, own = targets[half, axis], queries[:, axis]
+        near = np.flatnonzero(np.maximum(side.min() - own, own - side.max()) <= reach)
+        rows, columns, distances = _search(queries[near], reach[near], targets[half], count, size)
+        found.append((near[rows], half[columns], distances))
+    return list(map(np.concatenate, zip(*found)))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
 
 
-def nearest_neighbours(points: DataFrame, k: int, region_size: int = REGION_SIZE) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, region_size: int = REGION_SIZE, visitors_per_group: int = VISITORS_PER_GROUP
+) -> DataFrame:
     """The `k` nearest other points of each (`id` long, `vector` array of doubles), by Euclidean distance.
 
     Returns `id`, `place` from 1, `neighbour_id` and `distance`. Ties go to the smallest id.
@@ -83,7 +117,7 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = REGION_SIZE
     wanted = k + 1
     targets = materialize(top_n(points, ["vector"], ["id"], wanted).withColumnRenamed("place", "copy"))
     fraction = min(1.0, SAMPLES_PER_REGION / region_size, MAX_SAMPLE / max(targets.count(), 1))
-    cuts = _cut_space(np.array([row.vector for row in targets.sample(fraction, seed=0).collect()]))
+    cuts = _cut_space(_matrix(targets.select("vector").sample(fraction, seed=0).toArrow()["vector"]))
 
     def locate(vectors: pa.Array) -> pa.Array:
         regions, everyone = np.zeros(len(vectors), dtype=np.int64), np.arange(len(vectors))
@@ -92,32 +126,39 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = REGION_SIZE
         return pa.array(regions)
 
     def plan_visits(residents: pa.Table) -> pa.Table:
-        seekers = residents.filter(pc.field("copy") == 1).select(["id", "vector"])
-        vectors, reach = _matrix(seekers["vector"]), np.full(len(seekers), np.inf)
-        if len(residents) >= wanted:
-            rows, _, distances = _closest(vectors, reach, _matrix(residents["vector"]), wanted)
-            reach = np.zeros(len(seekers))
-            np.maximum.at(reach, rows, distances * (1 + 1e-9))
-        seekers = seekers.append_column("reach", [reach])
+        everyone, reach = _matrix(residents["vector"]), np.zeros(len(residents))
+        for part in _parts(everyone, max(region_size, wanted)):
+            rows, _, distances = _closest(everyone[part], np.full(len(part), np.inf), everyone[part], wanted)
+            np.maximum.at(reach, part[rows], distances * (1 + 1e-9) if len(part) >= wanted else np.inf)
+        seekers = residents.append_column("reach", [reach]).filter(pc.field("copy") == 1)
+        seekers = seekers.select(["id", "vector", "reach"])
+        vectors, reach = _matrix(seekers["vector"]), seekers["reach"].to_numpy()
         visits = _regions_in_reach(cuts, vectors, reach, np.arange(len(seekers)))
         return pa.concat_tables(
             seekers.take(rows).append_column("region", [np.full(len(rows), region)]) for region, rows in visits
         )
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(visitors) and len(residents):
-            queries, reach = _matrix(visitors["vector"]), visitors["reach"].to_numpy()
-            rows, columns, distances = _closest(queries, reach, _matrix(residents["vector"]), wanted)
+        queries, reach = _matrix(visitors["vector"]), visitors["reach"].to_numpy()
+        rows, columns, distances = _search(queries, reach, _matrix(residents["vector"]), wanted, region_size)
         found = [visitors["id"].take(rows), residents["id"].take(columns), distances]
         return pa.table(found, ["seeker", "neighbour_id", "distance"])
 
-    def by_region(rows: DataFrame) -> GroupedData:
-        return over_all_cores(rows, "region").groupBy("region")
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return over_all_cores(rows, *keys).groupBy(*keys)
 
     located = materialize(targets.withColumn("region", F.arrow_udf(locate, "bigint")("vector")))
-    visits = by_region(located).applyInArrow(plan_visits, "id long, vector array<double>, reach double, region long")
-    meetings = by_region(visits).cogroup(by_region(located))
+    visit = "id long, vector array<double>, reach double, region long"
+    visits = materialize(grouped(located, "region").applyInArrow(plan_visits, visit))
+    # The residents of a much-visited region are copied to each group of its visitors.
+    crowds = visits.groupBy("region").agg(F.ceil(F.count("*") / visitors_per_group).alias("groups"))
+
+    def in_groups(rows: DataFrame, group: str) -> GroupedData:
+        dealt = skew_safe_join(rows, crowds, ["region"]).selectExpr(*rows.columns, f"{group} AS group")
+        return grouped(dealt, "region", "group")
+
+    visitors = in_groups(visits, "pmod(xxhash64(id), groups)")
+    meetings = visitors.cogroup(in_groups(located, "explode(sequence(0, groups - 1))"))
     candidates = meetings.applyInArrow(search, "seeker long, neighbour_id long, distance double")
 
     closeness = ["distance", "neighbour_id"]

@@ -4,16 +4,18 @@ Both factors are means of logarithms. Taking a cell's own term out of the sums g
 that never saw the cell; the terms are whole numbers, so not even float error carries a trace of it.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
+from landfall.operators.reshape import stack
 from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.costs import MIN_ITEMS, last_city_prices
 from landfall.runtime.scratch import materialize
-from landfall.runtime.sizing import broadcast_if_small, with_fan_out
+from landfall.runtime.sizing import over_all_cores
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import read_table
@@ -21,8 +23,16 @@ from landfall.sources.tables import read_table
 PRICE_ERRORS = Dataset("models/price_estimates").report("errors")
 
 _UNITS_PER_LOG = 1_000_000
-# Every city gets a row for every item. Items lie on this many shelves, which the cities visit by equi-join.
-_SHELVES = 32
+# Every city gets a row for every item, from lists of about this many items that travel to the tasks.
+_ITEMS_PER_LIST = 10_000
+
+
+def _with_every_item(cities: DataFrame, items: DataFrame) -> DataFrame:
+    """The cities stay where they are and each unrolls the items, so nothing is shuffled by item."""
+    lists = max(1, math.ceil(items.count() / _ITEMS_PER_LIST))
+    listed = (items.where(f"pmod(hash(cost_id), {lists}) = {number}") for number in range(lists))
+    catalogs = (some.agg(F.collect_list(F.struct("*"))).scalar() for some in listed)
+    return stack(cities.withColumn("items", catalog).select("city_id", F.inline("items")) for catalog in catalogs)
 
 
 def estimate_prices(observed: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
@@ -35,9 +45,7 @@ def estimate_prices(observed: DataFrame, min_items: int = MIN_ITEMS) -> DataFram
         .withColumn("log_cost", F.expr(f"bigint(rint(ln(cost) * {_UNITS_PER_LOG}))"))
     )
     items = cells.groupBy("cost_id").agg(F.expr("sum(log_cost) AS total"), F.expr("count(*) AS cities"))
-    shelved = items.withColumn("shelf", F.expr(f"pmod(hash(cost_id), {_SHELVES})"))
-    visits = cells.select("city_id").distinct().withColumn("shelf", F.expr(f"explode(sequence(0, {_SHELVES - 1}))"))
-    grid = skew_safe_join(with_fan_out(visits, _SHELVES), broadcast_if_small(shelved), ["shelf"])
+    grid = _with_every_item(over_all_cores(cells.select("city_id"), "city_id").distinct(), materialize(items))
     grid = grid.join(cells, ["city_id", "cost_id"], "left")
 
     elsewhere = "try_divide(total - coalesce(log_cost, 0), cities - nvl2(log_cost, 1, 0))"

@@ -21,11 +21,12 @@ from landfall.sources.tables import read_table
 RENT_ERRORS = Dataset("models/rent_estimates").report("errors")
 
 FOLDS = 5
-# Only this many of the commonest traits get a weight, which lets each fit finish in one pass.
-MAX_TRAITS = 512
 # The ridge penalty, as a number of listings' worth of evidence that a trait has no effect.
 PRIOR_LISTINGS = 2.0
 
+# The exponential of anything beyond this is no longer a positive, finite double.
+_LOG_LIMIT = 700
+
 _TRAITS = {
     "kind": "kind_label",
     "type": "type_label",
@@ -35,7 +36,7 @@ _TRAITS = {
     **{name: f"facilities.{name}.value" for name in FACILITIES if name != "total_size"},
 }
 # Size is measured against a typical room and stretched, so that the penalty hardly shrinks its weight.
-_SIZE_FEATURE = "IF(size > 0, 5 * ln(least(greatest(size, 3), 1000) / 30), 0)"
+_SIZE_FEATURE = "IF(size > 0, 5 * (ln(size) - ln(30)), 0)"
 
 
 def _describe(listings: DataFrame) -> DataFrame:
@@ -51,10 +52,10 @@ def _describe(listings: DataFrame) -> DataFrame:
             f"{_SIZE_FEATURE} AS log_size",
         )
     )
-    flagged = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=MAX_TRAITS).fit(described)
-    return VectorAssembler(inputCols=["flags", "log_size"], outputCol="features").transform(
-        flagged.transform(described)
-    )
+    n_traits = described.select(F.explode("traits")).distinct().count()
+    flagged = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=max(n_traits, 1)).fit(described)
+    assembler = VectorAssembler(inputCols=["flags", "log_size"], outputCol="features")
+    return assembler.transform(flagged.transform(described))
 
 
 def estimate_rents(listings: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def estimate_rents(listings: DataFrame) -> DataFrame:
         held_out = described.where(F.col("fold") == fold)
         examples = labelled - folds[fold].labelled
         if examples:
-            ridge = LinearRegression(solver="normal", regParam=PRIOR_LISTINGS / examples, standardization=False)
+            ridge = LinearRegression(solver="l-bfgs", regParam=PRIOR_LISTINGS / examples, standardization=False)
             return ridge.fit(described.where(f"fold <> {fold} AND label IS NOT NULL")).transform(held_out)
         # The few labelled listings all fell into this fold, so each gets the mean of the others.
         others = F.lit(folds[fold].total) - F.expr("coalesce(label, 0)")
@@ -76,7 +77,8 @@ def estimate_rents(listings: DataFrame) -> DataFrame:
 
     estimates = run_together(listings.sparkSession, *(partial(estimate, fold) for fold in folds))
     predicted = stack(estimates) if estimates else described.withColumn("prediction", F.col("label"))
-    return predicted.selectExpr("id", "price_cents", "exp(prediction) AS estimate_cents")
+    finite = f"sign(prediction) * least(abs(prediction), {_LOG_LIMIT})"
+    return predicted.selectExpr("id", "price_cents", f"exp({finite}) AS estimate_cents")
 
 
 def rent_errors(estimates: DataFrame) -> DataFrame:

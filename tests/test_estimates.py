@@ -75,11 +75,11 @@ def test_few_distinct_climates_get_a_zone_each(spark):
     assert_same_rows(k_means(points, 8).select("vector", "cluster").distinct().select("cluster"), [(0,), (1,), (2,)])
 
 
-def test_k_means_settles_on_all_points_when_the_sample_is_small(spark):
+def test_k_means_settles_on_thousands_of_distinct_points_and_a_hot_one(spark):
     generator = np.random.default_rng(3)
     points = np.vstack([generator.normal(size=(3000, 2)) + generator.integers(0, 3, (3000, 2)) * 5, np.ones((1500, 2))])
     frame = spark.createDataFrame(list(enumerate(points.tolist())), "id long, vector array<double>")
-    clusters = np.array([row.cluster for row in sorted(k_means(frame, 8, seed_sample=100).collect())])
+    clusters = np.array([row.cluster for row in sorted(k_means(frame, 8).collect())])
     apart = distances(points, np.array([points[clusters == cluster].mean(0) for cluster in range(8)]))
     assert np.mean(apart.argmin(1) == clusters) >= 0.99
     assert (apart.min(1) ** 2).sum() <= 1.25 * min(k_means_cost(points, seed) for seed in range(10))
@@ -109,6 +109,20 @@ def test_a_rent_is_only_ever_learned_from_other_listings(spark, tmp_path, prices
     assert_same_rows(estimates.select("id", "estimate_cents"), enumerate(expected))
 
 
+def test_thousands_of_cities_each_keep_their_own_rent_level(spark, tmp_path):
+    listings = [
+        {
+            "feed_date": MONDAY,
+            "id": key,
+            "costs": {"price": 40_000 if key % 2 else 160_000, "currency": "EUR"},
+            "location": {"country_code": "ES", "city": str(key % 2000)},
+        }
+        for key in range(24_000)
+    ]
+    estimates = rent_estimates(spark, write_source(tmp_path, nested_listings=listings))
+    assert estimates.where("abs(ln(estimate_cents / price_cents)) > 0.5").count() == 0
+
+
 def test_suggested_categories_are_mostly_right(spark, sources, output):
     rows = suggest_event_categories(spark, sources["sample"], output).collect()
     events = duck(sources["sample"]).sql("SELECT DISTINCT event_id FROM ticketed_events WHERE event_id IS NOT NULL")

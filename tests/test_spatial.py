@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from landfall.operators import neighbours
 from landfall.operators.clusters import SimilarAmount, proximity_clusters
 from landfall.operators.components import connected_components
 from landfall.operators.neighbours import nearest_neighbours
@@ -124,8 +125,9 @@ def test_components_merge_across_tasks(spark):
     assert_same_rows(components, flood_fill({node for edge in edges for node in edge}, edges))
 
 
-@pytest.mark.parametrize("size", [1, 4, 700])
-def test_nearest_neighbours_are_exact_with_many_regions_and_copies(spark, size):
+@pytest.mark.parametrize(("size", "sample"), [(1, 1000), (4, 1000), (700, 1000), (700, 20)])
+def test_nearest_neighbours_are_exact_with_many_regions_and_copies(spark, monkeypatch, size, sample):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", sample)
     generator = random.Random(9)
     vectors = [[generator.gauss(0, 1) for _ in range(5)] for _ in range(size)]
     vectors += [vectors[0]] * (size // 3)
@@ -134,4 +136,4 @@ def test_nearest_neighbours_are_exact_with_many_regions_and_copies(spark, size):
     for own, vector in enumerate(vectors):
         others = sorted((math.dist(vector, other), key) for key, other in enumerate(vectors) if key != own)
         expected += [(own, place, key, distance) for place, (distance, key) in enumerate(others[:5], start=1)]
-    assert_same_rows(nearest_neighbours(points, 5, region_size=40), expected)
+    assert_same_rows(nearest_neighbours(points, 5, region_size=40, visitors_per_group=100), expected)
