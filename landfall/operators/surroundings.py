@@ -1,16 +1,18 @@
 """What lies around each point: the nearest target within a radius, and the number of targets there.
 
-In a city centre nearly every point is in reach of nearly every target, so a plain distance join is
-quadratic. Instead, rows at the same coordinates are handled once, and the targets of each grid cell are
-summarised in tiles, more of them the more crowded the cell is. A tile that lies wholly inside the radius
-is counted from its total. Only tiles on the rim, and those that may hold the nearest target, are opened.
+In a city centre nearly every point is in reach of nearly every target, so a plain distance join is quadratic.
+Rows at the same coordinates are therefore handled once, and in a crowded grid cell both the targets and the
+points are summarised in tiles. Pairs of tiles are judged first: most lie wholly within the radius, and are counted
+from their totals, or wholly beyond it. Each point is compared only with the tiles on its rim, and opens only those
+that the rim really cuts. Targets in quiet cells are compared directly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.audit import row_counts
-from landfall.operators.joins import enrich, skew_safe_join
+from landfall.operators.joins import drop_listed, enrich, skew_safe_join
+from landfall.operators.reshape import stack
 from landfall.operators.spatial import (
     AXES,
     CELLS_IN_REACH,
@@ -22,17 +24,21 @@ from landfall.operators.spatial import (
     radius_join,
     vector_length,
 )
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import Store, materialize, workspace
 from landfall.runtime.sizing import broadcast_if_small, over_all_cores, with_fan_out
 
-# Up to this many sites in every cell, tiles save less than their extra steps cost.
+# Up to this many sites in a cell, tiles save less than their extra steps cost.
 UNCROWDED_SITES = 128
+# A cell of n rows is cut into this many times n^(1/3) slices along each axis.
+_TARGET_SLICES, _POINT_SLICES = 2.0, 1.2
 
 _PLACE = ["latitude", "longitude"]
-_NEAREST = ("min_by(site_id, struct(km, site_id)) AS nearest_id", "min(km) AS nearest_km")
-# From a point to the nearest and to the farthest spot of a tile's box.
+_BOX = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
+# From a point to the nearest and to the farthest spot of a target tile, and the same from a whole tile of points.
 _TO_NEAR_SIDE = vector_length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
 _TO_FAR_SIDE = vector_length("greatest({0} - {0}_low, {0}_high - {0})")
+_BETWEEN_NEAR_SIDES = vector_length("greatest({0}_low - own_{0}_high, own_{0}_low - {0}_high, 0)")
+_BETWEEN_FAR_SIDES = vector_length("greatest(own_{0}_high - {0}_low, {0}_high - own_{0}_low)")
 _TO_SITE = vector_length("{0} - anchor_{0}")
 
 
@@ -43,59 +49,73 @@ def _sites(targets: DataFrame, target_id: str, grid: Grid) -> DataFrame:
     return sites.withColumnsRenamed({name: f"anchor_{name}" for name in _PLACE})
 
 
-class _TargetIndex:
-    """The sites in tiles, and the two joins by which places meet them."""
-
-    def __init__(self, sites: DataFrame, cell_sizes: DataFrame, grid: Grid):
-        self.grid = grid
-        # With n^(1/3) slices per axis, testing the tiles costs about as much as opening those on the rim.
-        tile = ", ".join(f"floor({axis} / {grid.side}D * ceil(0.7 * cbrt(row_count)))" for axis in AXES)
-        tiled = materialize(skew_safe_join(sites, cell_sizes, ["cell"]).withColumn("tile", F.expr(f"xxhash64({tile})")))
-        tiles = tiled.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates())
-        self._tiles = broadcast_if_small(tiles)
-        self._sites = tiled.withColumnsRenamed({axis: f"anchor_{axis}" for axis in AXES})
-
-    def tiles_around(self, places: DataFrame) -> DataFrame:
-        """Each place with each tile that reaches into its radius."""
-        probes = on_sphere(over_all_cores(places)).withColumn("cell", self.grid.cells_in_reach())
-        pairs = skew_safe_join(with_fan_out(probes, CELLS_IN_REACH), self._tiles, ["cell"])
-        return pairs.where(f"{_TO_NEAR_SIDE} < {self.grid.reach + TOLERANCE}D")
-
-    def sites_in(self, tiles: DataFrame, how: str = "inner") -> DataFrame:
-        return skew_safe_join(tiles, self._sites, ["cell", "tile"], how)
-
-
-def _nearest(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
-    """Narrow down the distance to each place's nearest target, then pick among the targets at that distance.
-
-    Only the last step needs a sort to break ties, and by then about one row per place is left.
-    """
-
-    def sites_within_bound(bounded: DataFrame) -> DataFrame:
-        tiles = index.tiles_around(bounded).where(f"{_TO_NEAR_SIDE} <= bound")
-        return index.sites_in(tiles).where(f"{_TO_SITE} <= bound")
-
-    def smallest(pairs: DataFrame, distance: str) -> DataFrame:
-        return pairs.groupBy(*_PLACE).agg(F.expr(f"min({distance}) + {TOLERANCE}D AS bound"))
-
-    by_tiles = smallest(index.tiles_around(places), _TO_FAR_SIDE)
-    by_sites = smallest(sites_within_bound(by_tiles), _TO_SITE)
-    closest = sites_within_bound(by_sites).withColumn("km", anchor_distance_km()).where(F.col("km") < km)
-    return closest.groupBy(*_PLACE).agg(*map(F.expr, _NEAREST))
-
-
-def _counts(index: _TargetIndex, places: DataFrame, km: float) -> DataFrame:
-    surely_within, surely_beyond = index.grid.reach - TOLERANCE, index.grid.reach + TOLERANCE
-    # A tile that lies wholly inside gives up its key, so that it meets none of its sites.
-    rim_only = F.expr(f"IF({_TO_FAR_SIDE} < {surely_within}D, NULL, tile)")
-    pairs = index.sites_in(index.tiles_around(places).withColumn("tile", rim_only), "left")
-    # The straight distance is cheap, and leaves only the closest calls to the haversine.
-    weight = (
-        F.when(F.isnull("tile"), F.col("tile_weight"))
-        .when(F.expr(f"{_TO_SITE} >= {surely_beyond}D"), 0)
-        .when(F.expr(f"{_TO_SITE} < {surely_within}D") | (anchor_distance_km() < km), F.col("weight"))
-    )
-    return pairs.groupBy(*_PLACE).agg(F.sum(weight).alias("target_count"))
+def _tile(grid: Grid, slices: float) -> Column:
+    coordinates = ", ".join(f"floor({axis} / {grid.side}D * ceil({slices} * cbrt(row_count)))" for axis in AXES)
+    return F.expr(f"xxhash64(cell, {coordinates})")
+
+
+class _Tiles:
+    """The sites of crowded cells by `tile`, the places by `patch`, and the `pairs` of these within reach."""
+
+    def __init__(self, places: DataFrame, crowded_sites: DataFrame, grid: Grid, store: Store):
+        self.within, self.beyond, self.store = f"{grid.reach - TOLERANCE}D", f"{grid.reach + TOLERANCE}D", store
+        sites = store(crowded_sites.withColumn("tile", _tile(grid, _TARGET_SLICES)).sortWithinPartitions("tile"))
+        self.sites = sites.drop("cell", "row_count").withColumnsRenamed({axis: f"anchor_{axis}" for axis in AXES})
+        tiles = store(sites.groupBy("cell", "tile").agg(F.expr("sum(weight) AS tile_weight"), *box_aggregates()))
+
+        places = store(on_sphere(places).withColumn("cell", grid.own_cell()))
+        places = skew_safe_join(places, row_counts(places, "cell"), ["cell"])
+        number = F.monotonically_increasing_id().alias("place")
+        self.places = store(places.select(number, *_PLACE, *AXES, _tile(grid, _POINT_SLICES).alias("patch")))
+        boxes = self.places.groupBy("patch").agg(*box_aggregates()).toDF("patch", *(f"own_{name}" for name in _BOX))
+        cells = self.places.select("patch", grid.cells_in_reach().alias("cell")).distinct()
+        probes = with_fan_out(over_all_cores(cells.join(boxes, "patch"), "patch"), CELLS_IN_REACH)
+        met = skew_safe_join(probes, broadcast_if_small(tiles), ["cell"])
+        sides = f"{_BETWEEN_NEAR_SIDES} AS near", f"{_BETWEEN_FAR_SIDES} AS far"
+        pairs = met.selectExpr("patch", "tile", "tile_weight", *sides).where(f"near < {self.beyond}")
+
+        # A patch keeps the tiles on its rim and those that may hold a nearest site. The others only add their weight.
+        of_patch = "OVER (PARTITION BY patch)"
+        judged = pairs.selectExpr(
+            "patch",
+            "tile",
+            f"far >= {self.within} AS on_rim",
+            f"near <= min(far) {of_patch} + {TOLERANCE}D AS is_close",
+            f"sum(IF(far < {self.within}, tile_weight, 0)) {of_patch} AS inside",
+        )
+        self.pairs = store(skew_safe_join(judged.where("on_rim OR is_close"), tiles.drop("cell"), ["tile"]))
+
+    def _places_with(self, places: DataFrame, kind: str) -> DataFrame:
+        pairs = self.pairs.where(kind).select("patch", "tile", "tile_weight", *_BOX)
+        return over_all_cores(places, "patch").join(pairs.hint("merge"), "patch")
+
+    def _opened(self, tiles: DataFrame, how: str = "inner") -> DataFrame:
+        return tiles.join(broadcast_if_small(self.sites), "tile", how)
+
+    def nearest(self, km: float) -> DataFrame:
+        """Each place with the `site_id` and `km` of its nearest site, and of any that is about as near."""
+
+        def sites_near(places: DataFrame, bound: str) -> DataFrame:
+            tiles = self._places_with(places, "is_close").where(f"{_TO_NEAR_SIDE} <= {bound}")
+            return self._opened(tiles).where(f"{_TO_SITE} <= {bound}")
+
+        least = F.expr(f"min({_TO_SITE}) + {TOLERANCE}D AS bound")
+        bounds = self.store(sites_near(self.places, self.beyond).groupBy("place").agg(least))
+        closest = sites_near(self.places.join(bounds, "place"), "bound")
+        return closest.select(*_PLACE, "site_id", anchor_distance_km().alias("km")).where(F.col("km") < km)
+
+    def weights(self, km: float) -> DataFrame:
+        """Each place with the `weight` of all sites within the radius."""
+        tiles = self._places_with(self.places, "on_rim").where(f"{_TO_NEAR_SIDE} < {self.beyond}")
+        # A tile that lies wholly inside gives up its key, so that it meets none of its sites.
+        met = self._opened(tiles.withColumn("tile", F.expr(f"IF({_TO_FAR_SIDE} < {self.within}, NULL, tile)")), "left")
+        # The straight distance is cheap, and leaves only the closest calls to the haversine.
+        close_call = F.expr(f"{_TO_SITE} < {self.beyond}") & (anchor_distance_km() < km)
+        counted = met.where(F.when(F.expr(f"tile IS NULL OR {_TO_SITE} < {self.within}"), True).otherwise(close_call))
+        on_rim = counted.groupBy("place").agg(F.expr("sum(coalesce(weight, tile_weight)) AS on_rim"))
+        inside = self.pairs.select("patch", "inside").distinct()
+        totals = self.places.join(inside, "patch").join(on_rim, "place", "left")
+        return totals.selectExpr(*_PLACE, "inside + coalesce(on_rim, 0) AS weight")
 
 
 def surroundings(points: DataFrame, targets: DataFrame, target_id: str, km: float, *, count: bool = False) -> DataFrame:
@@ -106,14 +126,16 @@ def surroundings(points: DataFrame, targets: DataFrame, target_id: str, km: floa
     """
     grid, places = Grid(km), points.select(*_PLACE).distinct()
     sites = materialize(_sites(targets, target_id, grid))
-    cell_sizes = row_counts(sites, "cell")
-    if cell_sizes.where(F.col("row_count") > UNCROWDED_SITES).isEmpty():
-        pairs = radius_join(places, sites.drop(*AXES), km).withColumn("km", anchor_distance_km())
-        findings = pairs.groupBy(*_PLACE).agg(*map(F.expr, _NEAREST), F.expr("sum(weight) AS target_count"))
-    else:
-        index = _TargetIndex(sites, cell_sizes, grid)
-        findings = _nearest(index, places, km)
-        if count:
-            findings = findings.join(_counts(index, places, km), _PLACE)
-    result = enrich(points, findings, _PLACE)
+    crowded, found = row_counts(sites, "cell").where(F.col("row_count") > UNCROWDED_SITES), []
+    if not crowded.isEmpty():
+        with workspace(points.sparkSession) as store:
+            tiles = _Tiles(places, skew_safe_join(sites, crowded, ["cell"]), grid, store)
+            found = [materialize(find(km)) for find in ([tiles.nearest, tiles.weights] if count else [tiles.nearest])]
+        sites = drop_listed(sites, crowded, ["cell"])
+    pairs = radius_join(places, sites.drop(*AXES), km)
+    found.append(pairs.select(*_PLACE, "site_id", anchor_distance_km().alias("km"), "weight"))
+
+    nearest = "min_by(site_id, struct(km, site_id)) FILTER (WHERE km IS NOT NULL) AS nearest_id"
+    totals = map(F.expr, [nearest, "min(km) AS nearest_km", "sum(weight) AS target_count"])
+    result = enrich(points, stack(found, ragged=True).groupBy(*_PLACE).agg(*totals), _PLACE)
     return result.fillna({"target_count": 0}) if count else result.drop("target_count")
