@@ -4,7 +4,7 @@ Real pages are not XML, so Spark's XPath cannot read them. The standard library'
 the elements, page by page within Arrow batches; all cleaning and typing is left to Spark expressions.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -22,6 +22,17 @@ from landfall.schemas import INT, TEXT, record, without
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_TAGS = frozenset({"script", "style"})
 
+# HTML lets these end tags be left out. A start tag ends the open elements of the first kinds, up to the
+# nearest container of the second.
+_CELLS, _SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_CELLS, (_CELLS, "table")),
+    "tr": (("tr", *_CELLS), "table"),
+    **dict.fromkeys(_SECTIONS, ((*_SECTIONS, "tr", *_CELLS), "table")),
+    "option": (("option",), "select"),
+    "optgroup": (("optgroup", "option"), "select"),
+}
+
 _ELEMENT = record(
     chain=TEXT,
     position=INT,
@@ -65,33 +76,38 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """The elements and texts of a page in document order. An unclosed element ends with its parent."""
+    """The elements and texts of a page in document order. An unclosed element ends with its parent at the latest."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, implied_ends: bool):
         super().__init__()
+        self._implied_ends = _IMPLIED_ENDS if implied_ends else {}
         self.root = _Element("", {}, 0, 0)
         self._elements: list[_Element] = []
         self._texts: list[str] = []
         self._open = [self.root]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        siblings, container = self._implied_ends.get(tag, ((), ""))
+        for sibling in siblings:
+            if self._depths[sibling][-1:] > self._depths[container][-1:]:
+                self.handle_endtag(sibling)
         attributes = {name: value or "" for name, value in reversed(attrs)}
         element = _Element(tag, attributes, len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._open))
         if tag in _VOID_TAGS:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        closed = not self._open_tags[tag]
+        closed = not self._depths[tag]
         while not closed:
             element = self._open.pop()
             element.end_child, element.end_text = len(self._elements), len(self._texts)
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             closed = element.tag == tag
 
     def handle_data(self, data: str) -> None:
@@ -128,11 +144,12 @@ class _Page(HTMLParser):
         return {"text": self.text(element), "attributes": element.attributes, "cells": cells}
 
 
-def select_elements(pages: DataFrame, html: str, chains: Chains) -> DataFrame:
+def select_elements(pages: DataFrame, html: str, chains: Chains, *, implied_ends: bool = False) -> DataFrame:
     """Run named chains of steps on the `html` column of a batch or streaming frame, parsing each page once.
 
     Returns the page's other columns and, for each element found, its `chain`, `position` from 0, untrimmed
-    `text`, `attributes`, and `cells`: the `text` and first `link_text` of each td in it.
+    `text`, `attributes`, and `cells`: the `text` and first `link_text` of each td in it. With `implied_ends`, an
+    unclosed table row, cell or option ends where the next one starts, as in a browser.
     """
     carried = without(pages.schema, html)
     element_schema = to_arrow_schema(_ELEMENT)
@@ -141,7 +158,7 @@ def select_elements(pages: DataFrame, html: str, chains: Chains) -> DataFrame:
         for batch in batches:
             origins, elements = [], []
             for origin, markup in enumerate(batch[html]):
-                page = _Page(markup.as_py() or "")
+                page = _Page(markup.as_py() or "", implied_ends)
                 for chain, steps in chains.items():
                     for position, element in enumerate(page.select(steps)):
                         origins.append(origin)

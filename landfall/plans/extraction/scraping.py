@@ -57,7 +57,7 @@ def read_country_codes(spark: SparkSession, source: str) -> tuple[DataFrame, Dat
 
 def _elements(payloads: DataFrame, steps: Sequence[Step]) -> DataFrame:
     pages = payloads.where(was_delivered()).select("payload_id", "source", "request_key", "fetched_at", "body")
-    return select_elements(pages, "body", {"data": steps})
+    return select_elements(pages, "body", {"data": steps}, implied_ends=True)
 
 
 def _with_country_code(rows: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
