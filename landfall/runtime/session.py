@@ -1,5 +1,6 @@
 """Session defaults, and running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -49,19 +50,28 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+_SETTINGS_LOCK = threading.Lock()
+# For each session and changed setting: its own value, then those of the blocks that are still running.
+_SETTING_STACKS: dict[tuple[SparkSession, str], list[str]] = {}
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session until the block ends."""
-    earlier = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change settings of the session until the block ends. Blocks in several threads may end in any order."""
+    with _SETTINGS_LOCK:
+        for key, value in settings.items():
+            _SETTING_STACKS.setdefault((spark, key), [spark.conf.get(key)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            # A block in another thread that found the setting already changed leaves it to the first.
-            if value != settings[key]:
-                spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key, value in settings.items():
+                own, *wanted = _SETTING_STACKS.pop((spark, key))
+                wanted.remove(value)
+                spark.conf.set(key, wanted[-1] if wanted else own)
+                if wanted:
+                    _SETTING_STACKS[spark, key] = [own, *wanted]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

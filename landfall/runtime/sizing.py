@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Any one task can take this much, so below it skew is harmless and a shuffle costs next to nothing.
+from landfall.runtime.session import temporary_conf
+
+# Below this much an input may have fewer splits than there are cores, and a shuffle costs next to nothing.
 SMALL_INPUT_BYTES = 256 << 20
 # Less than this much stored data is not worth a task of its own.
 MIN_TASK_BYTES = 128 << 10
@@ -67,11 +70,10 @@ def over_all_cores(df: DataFrame, *keep_together: str) -> DataFrame:
 
 
 def group_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets a few good-sized files.
-
-    Rebalancing splits a hot folder among many tasks. It would hand a small input to a single task,
-    which then creates every folder in turn, so that case is hashed over all cores instead.
-    """
-    if _is_small(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+    """Bring the rows of each output folder together into good-sized files. A hot folder is split among tasks."""
     return df.hint("rebalance", *columns)
+
+
+def writing_folders(spark: SparkSession) -> AbstractContextManager:
+    """A block in which even a few rows are shared among the cores, as making folders is slow whatever they hold."""
+    return temporary_conf(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
