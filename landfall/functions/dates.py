@@ -1,5 +1,7 @@
 """Dates and local clock times. Nothing here consults the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 
 
+def folder_name(day: date) -> str:
+    """The name of a day's landing folder."""
+    return f"{day:%d-%m-%Y}"
+
+
 def _written_as(text: ColumnOrName, pattern: str) -> Column:
     text = as_column(text)
     return F.when(text.rlike(rf"\A{pattern}\z"), text)

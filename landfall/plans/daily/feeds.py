@@ -28,6 +28,7 @@ from landfall.plans.housing.feeds import (
 )
 from landfall.plans.housing.publishing import STORED_LISTING, ListingStore
 from landfall.plans.places.cities import load_market_cities
+from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.schemas import DATE, LONG, TEXT, record
 from landfall.settings import SPAIN, Market
@@ -117,13 +118,15 @@ def daily_feed_run(
     lake = Lake(spark, output)
     feeds = {partner: read_feed(spark, source, table, feed_dates) for partner, table in FEED_TABLES.items()}
     days = days_to_process(feed_dates, *feeds.values())
+    shown = read_lookup(spark, source, "cities_to_show")
+    cities = load_market_cities(lake, source, market, places_date)
     if force:
         for dataset, day in product((DAILY_REPORT, CONFORMED_NESTED, CONFORMED_FLAT, CONFORMED_COMMUNITY), days):
             lake.withdraw(dataset, day)
     pending = [day for day in days if not lake.is_finished(DAILY_REPORT, day)]
     if pending:
-        shown = read_lookup(spark, source, "cities_to_show")
-        cities = load_market_cities(lake, source, market, places_date)
+        # Spark's JSON reader fails if its folders are pruned by cities that come straight from landed files.
+        cities = materialize(cities.select("city_id"))
         conformed = _conform_feeds(lake, feeds, shown, pending, market)
         stored = _publish_feeds(lake, conformed, cities, home_city_id(shown, market), pending)
         lake.write_days(DAILY_REPORT, _report(feeds, conformed, stored, pending), pending)

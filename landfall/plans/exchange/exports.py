@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import FOLDER_DATE_FORMAT
-from landfall.operators.reshape import flatten_indexed, null_struct_names
-from landfall.plans.housing.feeds import tabulate_nested
+from landfall.operators.reshape import flatten_indexed
+from landfall.plans.housing.feeds import tabulate_feed
 from landfall.runtime.sizing import spread
-from landfall.schemas import COMMUNITY_EVENTS, DAILY_WEATHER, FLAT_LISTINGS, NESTED_LISTINGS, without
+from landfall.schemas import COMMUNITY_EVENTS, DAILY_WEATHER, FLAT_LISTINGS, without
 from landfall.sources.csv_files import read_csv, write_csv
 from landfall.sources.json_files import write_json_arrays
 from landfall.sources.lake import Lake
-from landfall.sources.landed import read_json_feed, with_city_from_path
+from landfall.sources.landed import read_feed_days, with_city_from_path
 from landfall.sources.paths import folder_date, path_key, with_file_path
 from landfall.sources.tables import read_table
 from landfall.sources.text_files import file_manifest, write_files
@@ -30,16 +30,12 @@ def _export_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def land_nested_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Land the JSON housing feed as pretty-printed array files per feed date, and read it back.
-
-    The result is tabulated, and `null_structs` names the structs that were null, which flat columns hide.
-    """
+    """Land the JSON housing feed as pretty-printed array files per feed date, and read it back."""
     path = _export_folder(spark, output, "nested_listings")
     feed = read_table(spark, source, "nested_listings")
     in_folders = feed.withColumn("feed_date", F.date_format("feed_date", FOLDER_DATE_FORMAT))
     write_json_arrays(spread(in_folders), path, "feed_date", "row_no", mode="overwrite")
-    landed = read_json_feed(spark, path).withColumn("null_structs", null_struct_names(NESTED_LISTINGS))
-    return tabulate_nested(landed, "facilities.{}.value", listed_if="facilities.{} IS NOT NULL")
+    return tabulate_feed(read_feed_days(spark, path, "nested_listings"))
 
 
 def flatten_listings_indexed(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import any_equals, recode
 from landfall.functions.numbers import format_price
 from landfall.operators.joins import prefix_join
-from landfall.operators.reshape import flatten, namespace_ids, unwrap_fields
+from landfall.operators.reshape import flatten, namespace_ids, null_struct_names, unwrap_fields
 from landfall.runtime.session import run_together
-from landfall.schemas import FACILITIES, IMAGE_SIZES
+from landfall.schemas import FACILITIES, IMAGE_SIZES, NESTED_LISTINGS
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import days_to_process, read_feed, read_lookup
@@ -100,6 +100,12 @@ def tabulate_nested(listings: DataFrame, facility: str, listed_if: str = "true")
     return flatten(listings.selectExpr(*columns))
 
 
+def tabulate_feed(feed: DataFrame) -> DataFrame:
+    """`tabulate_nested` for the feed as delivered. `null_structs` names the null structs, which flat columns hide."""
+    marked = feed.withColumn("null_structs", null_struct_names(NESTED_LISTINGS))
+    return tabulate_nested(marked, "facilities.{}.value", listed_if="facilities.{} IS NOT NULL")
+
+
 def store_nested(
     lake: Lake, feed: DataFrame, cities_to_show: DataFrame, days: Sequence[date], market: Market = SPAIN
 ) -> DataFrame:
@@ -107,12 +113,12 @@ def store_nested(
     conformed = conform_nested(feed, cities_to_show, market.alpha_2)
     in_market = F.count_if(F.col("location.country_code") == market.alpha_2).alias("market_listings")
     counts = feed.groupBy("feed_date").agg(F.expr("count(*) AS all_listings"), in_market)
-    run_together(
+    stored, _ = run_together(
         lake.spark,
-        lambda: lake.write_days(CONFORMED_NESTED, conformed, days),
+        lambda: lake.store_days(CONFORMED_NESTED, conformed, days),
         lambda: lake.write_days(LISTING_COUNTS, counts, days),
     )
-    return conformed
+    return stored
 
 
 def conform_nested_listings(

@@ -66,11 +66,15 @@ def near_big_cities(cities: DataFrame, threshold: int = BIG_CITY_POPULATION, km:
 
 
 def load_master_cities(
-    spark: SparkSession, source: str, threshold: int = BIG_CITY_POPULATION, km: float = SATELLITE_KM
+    spark: SparkSession,
+    source: str,
+    snapshot_date: date | None = None,
+    threshold: int = BIG_CITY_POPULATION,
+    km: float = SATELLITE_KM,
 ) -> DataFrame:
     """The master city list, derived from the raw tables without storing it."""
-    cities = drop_satellites(unique_cities(read_table(spark, source, "city_details")), threshold, km)
-    return with_continent(cities, read_table(spark, source, "country_details"))
+    cities = drop_satellites(unique_cities(read_table(spark, source, "city_details", snapshot_date)), threshold, km)
+    return with_continent(cities, read_table(spark, source, "country_details", snapshot_date))
 
 
 def market_cities(cities: DataFrame, market: Market) -> DataFrame:
@@ -94,7 +98,8 @@ def city_master(
     km: float = SATELLITE_KM,
 ) -> DataFrame:
     """Store one row per city, with its continent and without the satellite towns of big cities."""
-    return Lake(spark, output).store(CITY_MASTER, load_master_cities(spark, source, threshold, km), snapshot_date)
+    cities = load_master_cities(spark, source, snapshot_date, threshold, km)
+    return Lake(spark, output).store(CITY_MASTER, cities, snapshot_date)
 
 
 def near_cities(
@@ -107,8 +112,8 @@ def near_cities(
     km: float = SATELLITE_KM,
 ) -> DataFrame:
     """Store every city that lies near a big city, which shows what the master list leaves out and why."""
-    near = near_big_cities(unique_cities(read_table(spark, source, "city_details")), threshold, km)
-    near = with_continent(near, read_table(spark, source, "country_details"))
+    near = near_big_cities(unique_cities(read_table(spark, source, "city_details", snapshot_date)), threshold, km)
+    near = with_continent(near, read_table(spark, source, "country_details", snapshot_date))
     return Lake(spark, output).store(NEAR_CITIES, near, snapshot_date)
 
 

@@ -78,7 +78,10 @@ def last_city_prices(place_prices: DataFrame, cities: DataFrame) -> DataFrame:
     A spelling's repeats are reduced before it meets its cities, so a hot one is not multiplied by them.
     """
     by_spelling = last_prices(prices_at(place_prices, "cities"), *_PLACE)
-    matched = attach_cities(by_spelling, match_places(scraped_places(place_prices), cities))
+    # Matching reads both sides twice, so each is written down after one pass over its source.
+    by_spelling, cities = materialize_all(by_spelling, cities.select("country_3_code", "city_id", "name"))
+    places = with_folded(by_spelling.select(_PLACE).distinct(), "city_name", "folded_name")
+    matched = attach_cities(by_spelling, match_places(places, cities))
     return last_prices(matched, "city_id", "country_3_code").drop("row_no")
 
 
@@ -110,8 +113,8 @@ def city_costs(
     A price goes to every city that its spelling matches, or with `best` only to the closest match.
     """
     lake = Lake(spark, output)
-    prices = read_table(spark, source, "place_prices")
-    store_city_costs(lake, prices, load_master_cities(spark, source), snapshot_date, best)
+    prices = read_table(spark, source, "place_prices", snapshot_date)
+    store_city_costs(lake, prices, load_master_cities(spark, source, snapshot_date), snapshot_date, best)
     return lake.read(CITY_COSTS, snapshot_date)
 
 
@@ -119,7 +122,7 @@ def country_costs(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Gather the per-item country price files into one table, stored by country."""
-    prices = prices_at(read_table(spark, source, "place_prices"), "countries")
+    prices = prices_at(read_table(spark, source, "place_prices", snapshot_date), "countries")
     costs = prices.select("row_no", "country_code", "country_name", "cost_id", "cost")
     Lake(spark, output).write(COUNTRY_COSTS, costs, snapshot_date)
     return costs

@@ -188,5 +188,5 @@ def country_documents(
         figures = latest_country_figures(spark, source, cutoff_year=cutoff_year)
 
     store = lake.keyed_table(COUNTRY_STORE, ["country_3_code"])
-    store.upsert(assemble_countries(read_table(spark, source, "country_details"), costs, figures))
+    store.upsert(assemble_countries(read_table(spark, source, "country_details", places_date), costs, figures))
     return list_country_documents(store.read())

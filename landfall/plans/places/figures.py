@@ -73,7 +73,7 @@ def country_indicators(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Store inflation, unemployment, purchasing power and job vacancies as one long table."""
-    indicators = gather_indicators(read_table(spark, source, "country_figures"))
+    indicators = gather_indicators(read_table(spark, source, "country_figures", snapshot_date))
     snapshots = {COUNTRY_INDICATORS: indicators, ROWS_PER_INDICATOR: row_counts(indicators, "indicator_type")}
     Lake(spark, output).write_all(snapshots, snapshot_date)
     return indicators
@@ -83,7 +83,7 @@ def country_taxes(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Store income tax, sales tax and social security rates as one long table."""
-    taxes = gather_taxes(read_table(spark, source, "country_figures"))
+    taxes = gather_taxes(read_table(spark, source, "country_figures", snapshot_date))
     snapshots = {COUNTRY_TAXES: taxes, ROWS_PER_TAX: row_counts(taxes, "tax_type")}
     Lake(spark, output).write_all(snapshots, snapshot_date)
     return taxes

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.audit import row_counts
 from landfall.operators.reshape import stack
+from landfall.plans.loading.places import crawl_folder, load_place_snapshot
 from landfall.plans.places.cities import CITY_MASTER, NEAR_CITIES, city_master, near_cities
 from landfall.plans.places.costs import CITY_COSTS, COUNTRY_COSTS, country_costs, store_city_costs
 from landfall.plans.places.figures import (
@@ -23,18 +24,11 @@ from landfall.plans.places.figures import (
 from landfall.plans.places.tags import CITY_TAGS, COUNTRY_TAGS, tag_cities, tag_countries
 from landfall.plans.places.weather import MONTHLY_WEATHER, read_readings, store_monthly_weather
 from landfall.runtime.session import run_together
+from landfall.schemas import PLACE_TABLES
 from landfall.settings import BIG_CITY_POPULATION, CUTOFF_YEAR, SATELLITE_KM, SNAPSHOT_DATE
+from landfall.sources import storage
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.tables import check_tables, read_table
-
-INPUT_TABLES = (
-    "city_details",
-    "country_details",
-    "country_figures",
-    "place_prices",
-    "daily_weather",
-    "hourly_readings",
-)
+from landfall.sources.tables import check_tables, is_parquet, read_table
 
 
 @dataclass(frozen=True)
@@ -103,8 +97,14 @@ def place_refresh_run(
     Started again after a stop, it builds only what is unfinished and what depends on that. `force`
     rebuilds everything, for when the raw tables were corrected. A failure ends the run with its stage.
     """
-    check_tables(spark, source, INPUT_TABLES)
+    check_tables(spark, source, PLACE_TABLES)
     lake = Lake(spark, output)
+    if not all(is_parquet(spark, source, name) for name in PLACE_TABLES):
+        # Landed files are checked and parsed once, here, rather than by each job that needs them.
+        loaded = crawl_folder(lake, snapshot_date)
+        if force or storage.read_marker(spark, loaded) is None:
+            load_place_snapshot(spark, source, lake.root, snapshot_date=snapshot_date, complete=True)
+        source = loaded
     stages = _stages(lake, source, snapshot_date, cutoff_year, threshold, km)
     steps = [step for stage in stages for step in stage]
 

@@ -140,14 +140,18 @@ def tag_countries(
     return align([economy, taxation, details], ["country_3_code"], "full")
 
 
-def load_city_tags(spark: SparkSession, source: str) -> DataFrame:
+def load_city_tags(spark: SparkSession, source: str, snapshot_date: date | None = None) -> DataFrame:
     """The city tags, derived from the raw tables without storing them."""
-    return tag_cities(monthly_profiles(*read_readings(spark, source)), load_master_cities(spark, source))
+    profiles = monthly_profiles(*read_readings(spark, source, snapshot_date))
+    return tag_cities(profiles, load_master_cities(spark, source, snapshot_date))
 
 
-def load_country_tags(spark: SparkSession, source: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+def load_country_tags(
+    spark: SparkSession, source: str, cutoff_year: int = CUTOFF_YEAR, snapshot_date: date | None = None
+) -> DataFrame:
     """The country tags, derived from the raw tables without storing them."""
-    countries, figures = (read_table(spark, source, name) for name in ("country_details", "country_figures"))
+    countries = read_table(spark, source, "country_details", snapshot_date)
+    figures = read_table(spark, source, "country_figures", snapshot_date)
     return tag_countries(countries, gather_indicators(figures), gather_taxes(figures), cutoff_year)
 
 
@@ -155,7 +159,7 @@ def city_tags(
     spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Describe each city with six climate tags, a size tag and its continent."""
-    return Lake(spark, output).store(CITY_TAGS, load_city_tags(spark, source), snapshot_date)
+    return Lake(spark, output).store(CITY_TAGS, load_city_tags(spark, source, snapshot_date), snapshot_date)
 
 
 def country_tags(
@@ -167,7 +171,8 @@ def country_tags(
     cutoff_year: int = CUTOFF_YEAR,
 ) -> DataFrame:
     """Describe each country with seven tags on its economy, taxes, languages and size."""
-    return Lake(spark, output).store(COUNTRY_TAGS, load_country_tags(spark, source, cutoff_year), snapshot_date)
+    tags = load_country_tags(spark, source, cutoff_year, snapshot_date)
+    return Lake(spark, output).store(COUNTRY_TAGS, tags, snapshot_date)
 
 
 def tag_frequencies(spark: SparkSession, source: str) -> DataFrame:

@@ -98,9 +98,9 @@ def monthly_profiles(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     return _complete_months(_monthly_rollups(daily, hourly))
 
 
-def read_readings(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def read_readings(spark: SparkSession, source: str, snapshot_date: date | None = None) -> list[DataFrame]:
     """The daily and the hourly readings."""
-    return read_table(spark, source, "daily_weather"), read_table(spark, source, "hourly_readings")
+    return [read_table(spark, source, name, snapshot_date) for name in ("daily_weather", "hourly_readings")]
 
 
 def store_monthly_weather(lake: Lake, daily: DataFrame, hourly: DataFrame, cities: DataFrame, day: date) -> None:
@@ -122,7 +122,8 @@ def monthly_weather(
 ) -> DataFrame:
     """Roll daily weather, hourly weather and air quality up into a stored monthly profile of each city."""
     lake = Lake(spark, output)
-    store_monthly_weather(lake, *read_readings(spark, source), load_master_cities(spark, source), snapshot_date)
+    cities = load_master_cities(spark, source, snapshot_date)
+    store_monthly_weather(lake, *read_readings(spark, source, snapshot_date), cities, snapshot_date)
     return lake.read(MONTHLY_WEATHER, snapshot_date)
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the raw tables. Nothing in the library infers a schema from data."""
 
+import re
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -139,6 +141,22 @@ NESTED_LISTINGS = record(
     ),
 )
 
+# The JSON feed writes its keys in camel case, apart from these.
+_FEED_KEYS = {
+    "feed_rank": "rank",
+    "date_from": "from",
+    "date_to": "to",
+    **{size: size.removeprefix("s") for size in IMAGE_SIZES},
+}
+# The key under which a response of that feed lists them.
+LISTINGS_ENVELOPE = "listings"
+
+
+def feed_key(name: str) -> str:
+    """The key under which the JSON housing feed delivers a field of its table."""
+    return _FEED_KEYS.get(name) or re.sub("_(.)", lambda underscored: underscored[1].upper(), name)
+
+
 FLAT_LISTINGS = record(
     row_no=LONG,
     feed_date=DATE,
@@ -181,6 +199,9 @@ TICKETED_EVENTS = record(
     **texts("additional_notes", "photo_1", "photo_2"),
 )
 
+# The catalog's own columns, in the order in which its lines give them.
+CATALOG_LINE = without(TICKETED_EVENTS, "row_no", "feed_date")
+
 LANDED_PAYLOADS = record(
     payload_id=LONG,
     source=TEXT,
@@ -192,6 +213,8 @@ LANDED_PAYLOADS = record(
     body=TEXT,
 )
 
+PARTNER_PAYLOADS = without(LANDED_PAYLOADS, "city_id", "page")
+
 PAGES = record(page_id=LONG, url=TEXT, html=TEXT)
 
 RAW_TABLES = {
@@ -207,5 +230,28 @@ RAW_TABLES = {
     "community_events": COMMUNITY_EVENTS,
     "ticketed_events": TICKETED_EVENTS,
     "landed_payloads": LANDED_PAYLOADS,
+    "partner_payloads": PARTNER_PAYLOADS,
     "pages": PAGES,
 }
+
+FEED_TABLES = ("nested_listings", "flat_listings", "community_events", "ticketed_events")
+PLACE_TABLES = (
+    "city_details",
+    "country_details",
+    "country_figures",
+    "place_prices",
+    "daily_weather",
+    "hourly_readings",
+)
+
+# The delivered columns that the jobs take to be filled. Paths and the order of lines supply the other keys.
+REQUIRED_COLUMNS = {
+    "country_details": ("geonameid", "name", "country_2_code", "country_3_code"),
+    "city_details": ("geonameid", "country_2_code", "country_3_code"),
+    "place_prices": ("country_name", "country_code"),
+    "country_figures": ("country_code",),
+    "hourly_readings": ("reading_time", "timezone"),
+    "daily_weather": ("reading_date", "timezone"),
+    "nested_listings": ("id",),
+    "community_events": ("event_id",),
+}

@@ -1,16 +1,18 @@
 """Header CSV with doubled quotes, in which fields may hold line breaks and a backslash is ordinary."""
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.columns import apply_aliases, quoted, sql_text
-from landfall.operators.joins import skew_safe_join
-from landfall.runtime.sizing import group_for_folders
+from landfall.functions.columns import quoted
+from landfall.operators.reshape import stack
+from landfall.runtime.sizing import group_for_folders, writing_folders
 from landfall.schemas import record, texts
-from landfall.sources.paths import with_file_path
+from landfall.sources.files import FILE_COLUMNS, Files, InputError
 
 _DIALECT = {
     "header": True,
@@ -31,7 +33,8 @@ def write_csv(
         df = df.repartition(1)
     elif partition_by:
         df = group_for_folders(df, partition_by)
-    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    with writing_folders(df.sparkSession):
+        df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(
@@ -46,61 +49,40 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema)
 
 
-def read_uniform_csv(
-    spark: SparkSession, root: str, schema: StructType, header_aliases: Mapping[str, str] | None = None
+def _cells(files: Files, width: int, mode: str) -> DataFrame:
+    """The lines after each file's header, as the text columns `cell_0`, `cell_1` and so on."""
+    schema = record(**texts(*(f"cell_{position}" for position in range(width))))
+    options = {**READ_OPTIONS, "enforceSchema": True, "mode": mode}
+    return files.scan(files.spark.read.format("csv").schema(schema).options(**options))
+
+
+def read_csv_by_name(
+    files: Files, schema: StructType, required: Collection[str] = (), header_aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read, in one pass, a tree of CSV files that all have the same header, binding its columns by name.
+    """Read CSV files whose headers may differ, binding each file's columns by their names.
 
-    Declared columns that the header lacks are null, and others are ignored. A file with another header
-    fails the read. The result also has `file_path` and `landed_at`, when the file was written.
+    Spark binds by position, which would silently swap columns. Here the headers alone are read first, and the
+    files that share one are scanned together, once. A file that lacks a `required` column is an `InputError`.
+    Other missing columns are null, and undeclared ones are ignored. The result also has `FILE_COLUMNS`.
     """
-    header = read_csv(spark, root, multiline=False).schema
-    cells = read_csv(spark, root, header)
-    headers = {(header_aliases or {}).get(name, name): quoted(name) for name in cells.columns}
-    columns = (
-        f"CAST({headers.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for field in schema
-    )
-    landed_at = "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at"
-    return with_file_path(cells, root).selectExpr(*columns, "file_path", landed_at)
-
-
-def read_ragged_csv(
-    spark: SparkSession,
-    root: str,
-    schema: StructType,
-    *,
-    header_aliases: Mapping[str, str] | None = None,
-    spare_columns: int = 16,
-) -> DataFrame:
-    """Read a tree of CSV files whose headers differ, binding each file's columns by their names.
+    by_header = defaultdict(list)
+    for path, line in files.first_lines().items():
+        by_header[tuple((header_aliases or {}).get(name, name) for name in next(csv.reader([line])))].append(path)
+
+    def read(header: Sequence[str], paths: Sequence[str]) -> DataFrame:
+        if missing := [name for name in required if paths and name not in header]:
+            raise InputError(f"{files.root}/{paths[0]} lacks {', '.join(missing)}")
+        cells = (f"cell_{header.index(name)}" if name in header else "NULL" for name in schema.names)
+        columns = (f"CAST({cell} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for cell, f in zip(cells, schema))
+        return _cells(files.only(paths), len(header), "FAILFAST").selectExpr(*columns, *FILE_COLUMNS.names)
+
+    return stack(starmap(read, by_header.items())) if by_header else read((), [])
+
+
+def read_csv_by_position(files: Files, schema: StructType) -> DataFrame:
+    """Read the leading fields of CSV files as the columns of `schema`, whatever their headers say.
 
-    Spark binds by position, which would silently swap columns. Here the files are read as plain cells
-    and each row is joined to its own file's header. Columns that a file lacks are null, and up to
-    `spare_columns` undeclared ones are ignored; a wider file fails the read. The result also has
-    `file_path`, and `line_no`, which is unique and ascends within each file.
+    Missing fields, and values that do not fit their type, are null. The result also has `FILE_COLUMNS`.
     """
-    cells = [f"cell_{position}" for position in range(len(schema) + spare_columns + 1)]
-    options = {**_DIALECT, "header": False, "multiLine": True, "recursiveFileLookup": True}
-    scan = spark.read.schema(record(**texts(*cells))).options(**options).csv(root)
-    lines = with_file_path(scan, root).selectExpr(
-        "file_path", "monotonically_increasing_id() AS line_no", f"array({', '.join(cells)}) AS cells"
-    )
-
-    header = F.transform(F.min_by("cells", "line_no"), lambda name: apply_aliases(name, header_aliases or {}))
-    positions = ", ".join(f"int(array_position(header, {sql_text(name)})) - 1" for name in schema.names)
-    too_wide = "raise_error(concat('too many columns in ', file_path))"
-    headers = (
-        lines.groupBy("file_path")
-        .agg(F.min("line_no").alias("header_line"), header.alias("header"))
-        .withColumn("at", F.expr(f"IF(element_at(header, -1) IS NULL, array({positions}), {too_wide})"))
-        .drop("header")
-    )
-    # Catalyst may evaluate a later filter first, so header lines must not reach the casts either.
-    is_data = "line_no > header_line"
-    columns = (
-        f"CAST(IF({is_data}, get(cells, at[{index}]), NULL) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for index, field in enumerate(schema)
-    )
-    rows = skew_safe_join(lines, headers, ["file_path"]).where(is_data)
-    return rows.selectExpr(*columns, "file_path", "line_no")
+    columns = (f"TRY_CAST(cell_{n} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for n, f in enumerate(schema))
+    return _cells(files, len(schema), "PERMISSIVE").selectExpr(*columns, *FILE_COLUMNS.names)

@@ -1,17 +1,18 @@
 """JSON Lines, and files that each hold one pretty-printed JSON array."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from landfall.functions.columns import quoted, quoted_list
 from landfall.functions.json_values import parse_json_object
 from landfall.functions.text import has_text
 from landfall.operators.reshape import with_column_once
-from landfall.runtime.sizing import group_for_folders
+from landfall.runtime.sizing import group_for_folders, writing_folders
 from landfall.schemas import record
+from landfall.sources.files import FILE_COLUMNS, Files, InputError, with_line_no
 from landfall.sources.paths import with_file_path
 from landfall.sources.text_files import bundle_lines
 
@@ -25,7 +26,8 @@ def write_json_lines(df: DataFrame, path: str, *, partition_by: Sequence[str] =
     """Write one JSON object per line, nulls spelled out, in one of Spark's save modes."""
     if partition_by:
         df = group_for_folders(df, partition_by)
-    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).json(path)
+    with writing_folders(df.sparkSession):
+        df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).json(path)
 
 
 def read_json_lines(spark: SparkSession, root: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +47,14 @@ def read_json_lines(spark: SparkSession, root: str, schema: StructType) -> tuple
     return rows, judged.where("reason IS NOT NULL").select("file_path", "line", "reason")
 
 
+def _pretty_object(names: Iterable[str]) -> Column:
+    return F.to_json(F.expr(f"struct({quoted_list(names)})"), {**WRITE_OPTIONS, "pretty": "true"})
+
+
+def _array_text(elements: Column) -> Column:
+    return F.concat(F.lit("[\n"), F.array_join(elements, ",\n"), F.lit("\n]"))
+
+
 def write_json_arrays(
     df: DataFrame,
     path: str,
@@ -55,14 +65,28 @@ def write_json_arrays(
     mode: str = "error",
 ) -> None:
     """Write pretty-printed JSON arrays of about `rows_per_file` rows, one folder per `folder_column`."""
-    fields = quoted_list(name for name in df.columns if name != folder_column)
-    element = F.to_json(F.expr(f"struct({fields})"), {**WRITE_OPTIONS, "pretty": "true"})
-    elements = df.withColumn("_element", element)
+    elements = df.withColumn("_element", _pretty_object(name for name in df.columns if name != folder_column))
     bundles = bundle_lines(elements, folder_column, "_element", row_id, rows_per_file)
-    arrays = bundles.select(folder_column, F.expr(r"concat('[\n', array_join(lines, ',\n'), '\n]')"))
+    arrays = bundles.select(folder_column, _array_text(F.col("lines")))
     arrays.write.mode(mode).option("maxRecordsPerFile", 1).partitionBy(folder_column).text(path)
 
 
+def write_ordered_json_arrays(
+    df: DataFrame, path: str, batch: Sequence[str], position: str, *, mode: str = "error"
+) -> None:
+    """Write pretty-printed JSON arrays that, taken by file name, list the rows by `batch` and `position` in it.
+
+    Those columns are not written. A batch gets a file of its own, and a large one several.
+    """
+    element = _pretty_object(name for name in df.columns if name not in (*batch, position))
+    part = F.floor(F.col(position) / ROWS_PER_ARRAY_FILE).alias("_part")
+    elements = df.select(*batch, part, F.struct(position, element.alias("text")).alias("_element"))
+    parts = elements.repartitionByRange(*batch, "_part").groupBy(*batch, "_part")
+    arrays = parts.agg(_array_text(F.sort_array(F.collect_list("_element"))["text"]).alias("_array"))
+    ordered = arrays.sortWithinPartitions(*batch, "_part").select("_array")
+    ordered.write.mode(mode).option("maxRecordsPerFile", 1).text(path)
+
+
 def _with_spellings(data_type: DataType, spellings: Callable[[str], Sequence[str]]) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_with_spellings(data_type.elementType, spellings))
@@ -79,7 +103,7 @@ def _declared_fields(prefix: str, schema: StructType, spellings: Callable[[str],
         if _with_spellings(data_type, spellings) == data_type:
             return value
         if isinstance(data_type, ArrayType):
-            return f"transform({value}, element -> {declared('element', data_type.elementType)})"
+            return f"transform({value}, item -> {declared('item', data_type.elementType)})"
         return f"IF({value} IS NULL, NULL, struct({', '.join(_declared_fields(f'{value}.', data_type, spellings))}))"
 
     def delivered(field: StructField) -> str:
@@ -88,14 +112,32 @@ def _declared_fields(prefix: str, schema: StructType, spellings: Callable[[str],
     return [f"{declared(delivered(field), field.dataType)} AS {quoted(field.name)}" for field in schema]
 
 
+def _elements(files: Files, schema: StructType, envelope: str | None) -> DataFrame:
+    """The `FILE_COLUMNS` of each `element` of a file's array, or of the array under its `envelope` key."""
+    wrapped = StructType([*schema, StructField(envelope, ArrayType(schema))]) if envelope else schema
+    objects = files.scan(files.spark.read.format("json").schema(wrapped).options(multiLine=True, mode="FAILFAST"))
+    itself = f"array(struct({quoted_list(schema.names)}))"
+    listed = f"coalesce({quoted(envelope)}, {itself})" if envelope else itself
+    return with_line_no(objects.selectExpr("file_path", "landed_at", f"explode({listed}) AS element"))
+
+
 def read_json_arrays(
-    spark: SparkSession, root: str, schema: StructType, spellings: Callable[[str], Sequence[str]] = lambda name: [name]
+    files: Files,
+    schema: StructType,
+    spellings: Callable[[str], Sequence[str]] = lambda name: [name],
+    envelope: str | None = None,
 ) -> DataFrame:
-    """One row per element of the JSON array in each file under `root`, with its `file_path`.
+    """One row per element of the JSON array that each file is, or holds under `envelope`, with `FILE_COLUMNS`.
 
     `spellings` gives the keys under which a declared field, at any depth, may be delivered. A damaged file
     fails the read.
     """
-    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-    elements = with_file_path(reader.json(root, _with_spellings(schema, spellings)), root)
-    return elements.selectExpr(*_declared_fields("", schema, spellings), "file_path")
+    elements = _elements(files, _with_spellings(schema, spellings), envelope)
+    return elements.selectExpr(*_declared_fields("element.", schema, spellings), *FILE_COLUMNS.names)
+
+
+def require_json_key(files: Files, key: str, envelope: str | None = None) -> None:
+    """Raise `InputError` if a file has elements but none with this key. A null value counts as having it."""
+    found = _elements(files, record(**{key: VariantType()}), envelope).groupBy("file_path")
+    if lacking := found.agg(F.count(f"element.{quoted(key)}").alias("keyed")).where("keyed = 0").first():
+        raise InputError(f"{files.root}/{lacking.file_path} lacks {key}")

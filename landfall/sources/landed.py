@@ -1,116 +1,122 @@
 """The raw tables as folders of landed files.
 
-    country_details/    *.csv
-    city_details/       **/*.csv                         headers may differ from file to file
+    country_details/    **/*.csv
+    city_details/       **/*.csv
     place_prices/       {cities,countries}/**/<item>.csv
     country_figures/    {indicators,taxes}/**/<figure>.csv
     lookup_maps/        <map>.csv
-    daily_weather/      <city id>/**/*.csv
-    hourly_readings/    <series>/<city id>/**/*.csv
-    nested_listings/    <dd-MM-yyyy>/*                   one JSON array per file
+    weather/            <city id>/**/{daily_weather,hourly_weather,air_quality}.csv
+    nested_listings/    <dd-MM-yyyy>/*                   a JSON array per file, bare or under "listings"
     flat_listings/      <dd-MM-yyyy>/*.csv or *.xml
     community_events/   <dd-MM-yyyy>/*.csv
     ticketed_events/    <dd-MM-yyyy>/*.csv
 
-A folder may also be named key=value, as Spark writes it. Columns are bound by name, in the tables' spelling
-or in the providers' own. Files need no `row_no`: it is made from the order of their lines.
+In place of `weather/` there may be `daily_weather/<city id>/` and `hourly_readings/<series>/<city id>/`. Place files
+may lie in folders named dd-MM-yyyy, one for each crawl. A folder may also be named key=value, as Spark writes it.
+
+The ticket catalog is bound by position. All other columns are bound by name, in the tables' spelling or in the
+providers' own, and a file that lacks a required one is an `InputError`. Files need no `row_no`: it is made from
+the order of their names and lines.
 """
 
-import re
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Sequence
+from datetime import date
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from landfall import schemas
 from landfall.functions.text import blank_to_null, file_stem
 from landfall.operators.reshape import stack
-from landfall.schemas import TEXT, record, texts, without
+from landfall.schemas import LISTINGS_ENVELOPE, RAW_TABLES, REQUIRED_COLUMNS, TEXT, record, texts, without
 from landfall.sources import storage
-from landfall.sources.csv_files import read_ragged_csv, read_uniform_csv
-from landfall.sources.json_files import read_json_arrays
-from landfall.sources.paths import folder_date, path_key, with_file_path
-from landfall.sources.xml_files import scan_xml, with_trimmed_texts
+from landfall.sources.csv_files import read_csv_by_name, read_csv_by_position
+from landfall.sources.files import FILE_COLUMNS, Files, InputError
+from landfall.sources.json_files import read_json_arrays, require_json_key
+from landfall.sources.paths import DATED_FOLDER, date_of_folder, folder_date, path_key
+from landfall.sources.xml_files import with_trimmed_texts, xml_reader
+
+WEATHER_FOLDER = "weather"
+# The files in a city's weather folder that make up each table of readings.
+_WEATHER_FILES = {"daily_weather": {"daily_weather.csv"}, "hourly_readings": {"hourly_weather.csv", "air_quality.csv"}}
+_LANDED_TABLES = {*schemas.PLACE_TABLES, *schemas.FEED_TABLES, "lookup_maps"}
 
 # The providers' own column headers, and the columns that they mean.
-_FIGURE_HEADERS = {"last": "last_figure", "previous": "previous_figure", "reference": "reference_period"}
-_READING_HEADERS = {
-    "date": "reading_date",
-    "timestamp": "reading_time",
-    "relativehumidity_2m_percent": "humidity_percent",
+_HEADER_ALIASES = {
+    "country_figures": {"last": "last_figure", "previous": "previous_figure", "reference": "reference_period"},
+    "daily_weather": {"date": "reading_date"},
+    "hourly_readings": {"timestamp": "reading_time", "relativehumidity_2m_percent": "humidity_percent"},
+    "community_events": {"timestamp": "starts_at"},
+    "flat_listings": {"type": "ad_type"},
 }
-_FEED_HEADERS = {"timestamp": "starts_at", "type": "ad_type"}
-# The JSON feed writes its keys in camel case, apart from these.
-_JSON_KEYS = {
-    "feed_rank": "rank",
-    "date_from": "from",
-    "date_to": "to",
-    **{size: size.removeprefix("s") for size in schemas.IMAGE_SIZES},
-}
-
-
-def _numbered(rows: DataFrame, schema: StructType, line_no: str = "monotonically_increasing_id()") -> DataFrame:
-    return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {line_no})")).selectExpr(*schema.names)
-
-
-def _read_ragged(
-    spark: SparkSession, root: str, schema: StructType, header_aliases: Mapping[str, str] | None = None
-) -> DataFrame:
-    lines = read_ragged_csv(spark, root, without(schema, "file_path"), header_aliases=header_aliases)
-    return _numbered(lines, schema, "line_no")
+# An ad may lack its id, but not a whole file.
+_REQUIRED_HEADERS = {**REQUIRED_COLUMNS, "flat_listings": ("id",)}
 
 
-def read_country_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_ragged_csv(spark, root, schemas.COUNTRY_DETAILS).drop("file_path", "line_no")
+def exists(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether the source has a folder of landed files for this table."""
+    folders = [name, WEATHER_FOLDER] if name in _WEATHER_FILES else [name]
+    return name in _LANDED_TABLES and any(storage.exists(spark, f"{source}/{folder}") for folder in folders)
 
 
-def read_city_files(spark: SparkSession, root: str) -> DataFrame:
-    return _read_ragged(spark, root, schemas.CITY_DETAILS)
+def _read_csv(files: Files, name: str) -> DataFrame:
+    schema = without(RAW_TABLES[name], "file_path", "feed_date")
+    return read_csv_by_name(files, schema, _REQUIRED_HEADERS.get(name, ()), _HEADER_ALIASES.get(name))
 
 
-def read_lookup_files(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_ragged_csv(spark, root, schemas.LOOKUP_MAPS)
-    return _numbered(lines.withColumn("map_name", file_stem("file_path")), schemas.LOOKUP_MAPS, "line_no")
+def with_city_from_path(readings: DataFrame, depth: int = 0) -> DataFrame:
+    """Set `city_id` from the folder of `file_path` that lies below `depth` others."""
+    return readings.withColumn("city_id", path_key(rf"^(?:[^/]+/){{{depth}}}(?:city_id=)?(-?\d+)/").cast("long"))
 
 
-def with_city_from_path(readings: DataFrame) -> DataFrame:
-    """Set `city_id` from the first folder of `file_path`."""
-    return readings.withColumn("city_id", path_key(r"^(?:city_id=)?(-?\d+)/").cast("long"))
+def _place_files(spark: SparkSession, source: str, name: str) -> Files:
+    if name not in _WEATHER_FILES or storage.exists(spark, f"{source}/{name}"):
+        return Files.under(spark, f"{source}/{name}")
+    files = Files.under(spark, f"{source}/{WEATHER_FOLDER}")
+    return files.only(path for path in files.paths if basename(path) in _WEATHER_FILES[name])
 
 
-def read_daily_weather_tree(spark: SparkSession, root: str) -> DataFrame:
-    days = read_uniform_csv(spark, root, schemas.DAILY_WEATHER, _READING_HEADERS)
-    return with_city_from_path(days).select(schemas.DAILY_WEATHER.names)
-
-
-def read_hourly_tree(spark: SparkSession, root: str) -> DataFrame:
-    def series(folder: str) -> DataFrame:
-        hours = read_uniform_csv(spark, f"{root}/{folder}", schemas.HOURLY_READINGS, _READING_HEADERS)
-        known = {"series": F.lit(folder.removeprefix("series=")), "fetched_at": F.coalesce("fetched_at", "landed_at")}
-        return with_city_from_path(hours).withColumns(known).select(schemas.HOURLY_READINGS.names)
-
-    return stack(series(name) for name in storage.child_names(spark, root) if not name.startswith(("_", ".")))
-
+def read_places(
+    spark: SparkSession, source: str, name: str, crawl: date | None = None, may_be_absent: bool = False
+) -> DataFrame:
+    """A table of places or lookups, from the files of one `crawl`; by default the newest.
 
-def _json_spellings(name: str) -> list[str]:
-    camel_case = re.sub("_(.)", lambda underscored: underscored[1].upper(), name)
-    return list(dict.fromkeys([name, _JSON_KEYS.get(name, camel_case)]))
+    It is an error if the table has only files of other crawls, unless it `may_be_absent`.
+    """
+    landed = _place_files(spark, source, name)
+    files = landed.of_date(crawl or max(landed.dates(), default=None))
+    if landed.paths and not files.paths and not may_be_absent:
+        raise InputError(f"{name} has no crawl of {crawl}, only of {', '.join(map(str, sorted(landed.dates())))}")
 
+    rows = _read_csv(files, name)
+    if "row_no" in rows.columns:
+        rows = files.numbered(rows)
+    if name in _WEATHER_FILES:
+        by_series = basename(files.root) == "hourly_readings"
+        series = path_key(r"^(?:series=)?([^/]+)/") if by_series else file_stem("file_path")
+        rows = with_city_from_path(rows, int(by_series)).withColumn("series", series)
+    if name == "hourly_readings":
+        rows = rows.withColumn("fetched_at", F.coalesce("fetched_at", "landed_at"))
+    from_path = {"map_name": file_stem("file_path"), "file_path": F.regexp_replace("file_path", DATED_FOLDER, "")}
+    return rows.withColumns(from_path).select(RAW_TABLES[name].names)
 
-def read_json_feed(spark: SparkSession, root: str) -> DataFrame:
-    listings = read_json_arrays(spark, root, without(schemas.NESTED_LISTINGS, "feed_date"), _json_spellings)
-    return _numbered(listings.withColumn("feed_date", folder_date()), schemas.NESTED_LISTINGS)
 
+def _read_json_feed(files: Files) -> DataFrame:
+    def spellings(name: str) -> list[str]:
+        return list(dict.fromkeys([name, schemas.feed_key(name)]))
 
-def read_csv_feed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    entries = read_uniform_csv(spark, root, schema, _FEED_HEADERS)
-    return _numbered(entries.withColumn("feed_date", F.coalesce(folder_date(), "feed_date")), schema)
+    require_json_key(files, "id", LISTINGS_ENVELOPE)
+    return read_json_arrays(files, without(schemas.NESTED_LISTINGS, "feed_date"), spellings, LISTINGS_ENVELOPE)
 
 
-def read_xml_feed(spark: SparkSession, root: str) -> DataFrame:
+def _read_xml_feed(files: Files) -> DataFrame:
     """The flat housing feed from the partner's XML files, which Spark streams ad by ad."""
+    ids = files.scan(xml_reader(files.spark, record(id=ArrayType(TEXT)), "ad")).groupBy("file_path")
+    if lacking := ids.agg(F.count_if(F.size("id") > 0).alias("keyed")).where("keyed = 0").first():
+        raise InputError(f"{files.root}/{lacking.file_path} lacks id")
+
     names = without(schemas.FLAT_LISTINGS, "row_no", "feed_date", "picture_urls").names
     paths = {name: schemas.AD_PATHS.get(name, name).replace("/", ".") for name in names}
     ad = record(
@@ -119,28 +125,29 @@ def read_xml_feed(spark: SparkSession, root: str) -> DataFrame:
         pictures=record(picture=ArrayType(record(picture_url=TEXT))),
         requisites=record(conditions=record(**texts(*(name for name in names if "." in paths[name])))),
     )
-    pictures = F.array_join(F.transform("pictures.picture.picture_url", blank_to_null), ";")
-    columns = {"feed_date": folder_date(), "picture_urls": pictures, **{name: F.col(paths[name]) for name in names}}
-    ads = with_file_path(scan_xml(spark, root, ad, "ad"), root).withColumns(columns)
-    return with_trimmed_texts(_numbered(ads, schemas.FLAT_LISTINGS))
-
-
-def read_flat_feed(spark: SparkSession, root: str) -> DataFrame:
-    if storage.any_match(spark, f"{root}/*/*.xml"):
-        return read_xml_feed(spark, root)
-    return read_csv_feed(spark, root, schemas.FLAT_LISTINGS)
-
-
-LANDED_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "country_details": read_country_files,
-    "city_details": read_city_files,
-    "place_prices": partial(_read_ragged, schema=schemas.PLACE_PRICES),
-    "country_figures": partial(_read_ragged, schema=schemas.COUNTRY_FIGURES, header_aliases=_FIGURE_HEADERS),
-    "lookup_maps": read_lookup_files,
-    "daily_weather": read_daily_weather_tree,
-    "hourly_readings": read_hourly_tree,
-    "nested_listings": read_json_feed,
-    "flat_listings": read_flat_feed,
-    "community_events": partial(read_csv_feed, schema=schemas.COMMUNITY_EVENTS),
-    "ticketed_events": partial(read_csv_feed, schema=schemas.TICKETED_EVENTS),
-}
+    pictures = F.array_join(F.transform("pictures.picture.picture_url", blank_to_null), ";").alias("picture_urls")
+    fields = (F.col(path).alias(name) for name, path in paths.items())
+    origin = F.struct(*FILE_COLUMNS.names).alias("origin")
+    ads = files.scan(xml_reader(files.spark, ad, "ad")).select("row_no", pictures, *fields, origin)
+    return with_trimmed_texts(ads).selectExpr("* EXCEPT (origin)", "origin.*")
+
+
+def _read_feed_files(files: Files, name: str) -> DataFrame:
+    if name == "nested_listings":
+        return _read_json_feed(files)
+    if name == "ticketed_events":
+        return read_csv_by_position(files, schemas.CATALOG_LINE).withColumn("row_no", F.expr("bigint(NULL)"))
+    xml = {path for path in files.paths if name == "flat_listings" and path.endswith(".xml")}
+    rows = _read_csv(files.only(set(files.paths) - xml), name)
+    return stack([rows, _read_xml_feed(files.only(xml))]) if xml else rows
+
+
+def read_feed_days(spark: SparkSession, root: str, name: str, days: Sequence[date] | None = None) -> DataFrame:
+    """A feed from its folders of `days`, or from all of them. Other folders are not even listed."""
+    visible = (folder for folder in storage.child_names(spark, root) if not folder.startswith(("_", ".")))
+    dates = {folder: date_of_folder(f"{folder}/") for folder in visible}
+    if days is None and (undated := [folder for folder, day in dates.items() if day is None]):
+        raise InputError(f"{root}/{undated[0]} is not named after a feed date")
+    files = Files.under(spark, root, [folder for folder, day in dates.items() if days is None or day in days])
+    rows = files.numbered(_read_feed_files(files, name))
+    return rows.withColumn("feed_date", folder_date()).select(RAW_TABLES[name].names)

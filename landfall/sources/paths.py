@@ -1,5 +1,7 @@
 """Keys that landed files carry in their paths rather than in their rows."""
 
+import re
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,9 @@ from landfall.functions.columns import ColumnOrName
 from landfall.functions.dates import iso_date
 from landfall.sources import storage
 
+# A folder that is named dd-MM-yyyy, or key=yyyy-MM-dd as Spark writes it.
+DATED_FOLDER = r"(?<![^/])(?:[^/=]*=)?(\d\d-\d\d-\d{4}|\d{4}-\d\d-\d\d)/"
+
 
 def with_file_path(files: DataFrame, root: str) -> DataFrame:
     """Add `file_path` to a file scan: the path of each row's file, relative to `root`."""
@@ -24,6 +29,14 @@ def path_key(pattern: str, path: ColumnOrName = "file_path") -> Column:
 
 
 def folder_date(path: ColumnOrName = "file_path") -> Column:
-    """The date of the folder that is named dd-MM-yyyy, or key=yyyy-MM-dd as Spark writes it."""
-    name = path_key(r"(?:^|[/=])(\d\d-\d\d-\d{4}|\d{4}-\d\d-\d\d)/", path)
-    return iso_date(F.regexp_replace(name, r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"))
+    """The date of the path's dated folder."""
+    return iso_date(F.regexp_replace(path_key(DATED_FOLDER, path), r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"))
+
+
+def date_of_folder(path: str) -> date | None:
+    """`folder_date` for one path."""
+    found = re.search(DATED_FOLDER, path)
+    try:
+        return found and date.fromisoformat(re.sub(r"^(\d\d)-(\d\d)-(\d{4})", r"\3-\2-\1", found[1]))
+    except ValueError:
+        return None

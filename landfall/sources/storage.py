@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,10 +43,18 @@ def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         file_system.delete(hadoop_path, True)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(hadoop_path))
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file that is not blank, unpacked if need be. The rest is not read."""
+    file_system, hadoop_path = _resolve(spark, path)
+    java = partial(getattr, spark._jvm)
+    opened = java("org.apache.spark.sql.execution.datasources.CodecStreams").createInputStream
+    stream = java("java.io.InputStreamReader")(opened(file_system.getConf(), hadoop_path), "UTF-8")
+    reader = java("java.io.BufferedReader")(stream)
+    try:
+        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+        return next(filter(str.strip, lines), None)
+    finally:
+        reader.close()
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
@@ -84,3 +93,8 @@ def read_marker(spark: SparkSession, folder: str) -> dict | None:
         return None
     finally:
         stream.close()
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has a marker that is withdrawn or cut off, as opposed to a good one or none."""
+    return exists(spark, f"{folder}/{MARKER}") and read_marker(spark, folder) is None

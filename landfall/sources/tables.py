@@ -1,6 +1,6 @@
 """The input folder of the jobs. Each raw table is `<name>.parquet`, or a folder `<name>` of landed files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -8,29 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime.session import run_together
-from landfall.schemas import RAW_TABLES
-from landfall.sources import storage
-from landfall.sources.landed import LANDED_READERS
+from landfall.schemas import FEED_TABLES, RAW_TABLES
+from landfall.sources import landed, storage
+from landfall.sources.files import InputError
 
 
-class InputError(ValueError):
-    """A raw table is missing or does not have its declared columns and types."""
+def is_parquet(spark: SparkSession, source: str, name: str) -> bool:
+    return storage.exists(spark, f"{source}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A raw table with its declared schema."""
-    path = f"{source}/{name}"
-    if storage.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(RAW_TABLES[name]).parquet(f"{path}.parquet")
-    if name in LANDED_READERS and storage.exists(spark, path):
-        return LANDED_READERS[name](spark, path)
-    raise InputError(f"{source} has no table {name}")
+def _read_parquet(spark: SparkSession, source: str, name: str) -> DataFrame:
+    if storage.is_unfinished(spark, source):
+        raise InputError(f"the tables in {source} were only written in part")
+    rows = spark.read.schema(RAW_TABLES[name]).parquet(f"{source}/{name}.parquet")
+    # Spark moves a column that names folders to the end.
+    return rows if rows.columns == RAW_TABLES[name].names else rows.select(RAW_TABLES[name].names)
+
+
+def _require_landed(spark: SparkSession, source: str, name: str) -> None:
+    if not landed.exists(spark, source, name):
+        raise InputError(f"{name} is missing in {source}")
+
+
+def read_table(spark: SparkSession, source: str, name: str, snapshot_date: date | None = None) -> DataFrame:
+    """A raw table with its declared schema.
+
+    Of place files that lie in dated folders, only the crawl of `snapshot_date` is read, or else the newest.
+    """
+    if name in FEED_TABLES:
+        return read_feed(spark, source, name)
+    if is_parquet(spark, source, name):
+        return _read_parquet(spark, source, name)
+    _require_landed(spark, source, name)
+    return landed.read_places(spark, source, name, snapshot_date)
 
 
 def read_feed(spark: SparkSession, source: str, name: str, days: Sequence[date] | None = None) -> DataFrame:
-    """The rows of a daily feed on `days`, or on all days."""
-    feed = read_table(spark, source, name)
-    return feed if days is None else feed.where(F.col("feed_date").isin(*days))
+    """The rows of a daily feed on `days`, or on all days. The landed files of other days are not opened."""
+    if is_parquet(spark, source, name):
+        feed = _read_parquet(spark, source, name)
+        return feed if days is None else feed.where(F.col("feed_date").isin(*days))
+    _require_landed(spark, source, name)
+    return landed.read_feed_days(spark, f"{source}/{name}", name, days)
+
+
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Make a folder the source of these raw tables. Until all of them are written, it cannot be read."""
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.select(RAW_TABLES[name].names).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    storage.write_marker(spark, folder, None)
+    run_together(spark, *(partial(write, *table) for table in tables.items()))
+    storage.write_marker(spark, folder, {"tables": sorted(tables)})
 
 
 def read_lookup(spark: SparkSession, source: str, map_name: str) -> DataFrame:
@@ -44,16 +74,15 @@ def days_to_process(days: Sequence[date] | None, *feeds: DataFrame) -> list[date
         dates = reduce(DataFrame.union, (feed.select("feed_date") for feed in feeds))
         days = [row.feed_date for row in dates.distinct().collect()]
         if None in days:
-            raise InputError("a feed has rows without a feed date; check the names of its folders")
+            raise InputError("a feed has rows without a feed date")
     return sorted(set(days))
 
 
 def _schema_problems(spark: SparkSession, source: str, name: str) -> list[str]:
-    path = f"{source}/{name}.parquet"
-    if not storage.exists(spark, path):
-        # Landed files are checked line by line as they are read.
-        return [] if storage.exists(spark, f"{source}/{name}") else [f"{name} is missing"]
-    found = dict(spark.read.parquet(path).dtypes)
+    if not is_parquet(spark, source, name):
+        # The columns of landed files are checked when the files to read are chosen.
+        return [] if landed.exists(spark, source, name) else [f"{name} is missing"]
+    found = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
     return [
         f"{name}.{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in RAW_TABLES[name]

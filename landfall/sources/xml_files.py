@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -36,10 +36,10 @@ def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, *, mode: st
     clean.write.mode(mode).options(rowTag=row_tag, rootTag=root_tag).format("xml").save(path)
 
 
-def scan_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:
-    """One row per `row_tag` element of the files under `root`, as written. A damaged file fails the read."""
+def xml_reader(spark: SparkSession, schema: StructType, row_tag: str) -> DataFrameReader:
+    """Gives one row per `row_tag` element, as written. A damaged file fails the read."""
     options = {"rowTag": row_tag, "recursiveFileLookup": True, "ignoreSurroundingSpaces": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).format("xml").load(root)
+    return spark.read.schema(schema).options(**options).format("xml")
 
 
 def with_trimmed_texts(rows: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def with_trimmed_texts(rows: DataFrame) -> DataFrame:
 
 def read_xml(spark: SparkSession, root: str, schema: StructType, row_tag: str) -> DataFrame:
     """Flat records, such as `write_xml` makes. Text is trimmed, and null if missing or blank."""
-    return with_trimmed_texts(scan_xml(spark, root, schema, row_tag))
+    return with_trimmed_texts(xml_reader(spark, schema, row_tag).load(root))

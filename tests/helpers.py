@@ -19,6 +19,8 @@ MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 3, day) for day in range(4, 8
 
 
 def sample_tables(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -52,8 +52,8 @@ def test_delivered_files_become_the_expected_documents(spark, tmp_path, output):
         "nested_listings/04-03-2024/feed.json": json.dumps([NESTED_LISTING], indent=2),
         "flat_listings/04-03-2024/feed.xml": FLAT_FEED,
         "lookup_maps/cities_to_show.csv": "city_id,two_digit_postal_code\n5,08\n",
-        "city_details/ES.csv": "geonameid,country_3_code\n5,ESP\n",
-        "country_details/countries.csv": "country_3_code\nESP\n",
+        "city_details/ES.csv": "geonameid,country_2_code,country_3_code\n5,ES,ESP\n",
+        "country_details/countries.csv": "geonameid,name,country_2_code,country_3_code\n1,Spain,ES,ESP\n",
     }
     publish_listings(spark, write_text_files(tmp_path / "landed", files), output)
     store = ListingStore(Lake(spark, output))
