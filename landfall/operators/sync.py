@@ -1,13 +1,16 @@
 """The next state of a keyed table, given a feed. These are joins; storing the result is up to the caller."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from landfall.functions.columns import quoted, quoted_list
-from landfall.operators.joins import drop_listed
+from landfall.operators.joins import enrich
+
+ACTION = "merge_action"
 
 
 def stale_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +23,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return source.unionByName(stale_rows(target, source, keys))
 
 
-def sync(
+def merge(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
@@ -28,34 +31,60 @@ def sync(
     scope: Sequence[str] = (),
     writable: str | None = None,
     on_insert: Mapping[str, Column] | None = None,
+    ignore: Sequence[str] = (),
 ) -> DataFrame:
-    """Delete the keys that the feed lacks, insert its new ones and merge the rest.
+    """Delete the keys that the feed lacks, insert its new ones and merge the rest, in one join.
+
+    Each row says in the column `ACTION` what happened to it: insert, update, unchanged or delete. Deleted rows
+    are still there, as they were stored. The columns in `ignore` are written but do not make an update.
 
     In a merge the feed's fields win, nulls too, while fields that only the store has survive, at any
     depth of struct. `on_insert` gives such fields their first value. With `scope`, only the groups that
     occur in the feed are touched; a key must stay in one group. A feed row that is false in the boolean
-    column `writable` is not written, but still keeps its stored row from deletion. A key that the feed
-    repeats fails the job.
+    column `writable` is not written, but still keeps its stored row from deletion. A key that is null or
+    that the feed repeats fails the job.
     """
     fields = [name for name in source.columns if name != writable]
-    is_first = f"row_number() OVER (PARTITION BY {quoted_list(keys)} ORDER BY {quoted(keys[0])}) = 1"
-    repeated = f"raise_error(concat('the feed repeats the key ', to_json(struct({quoted_list(keys)}))))"
-    write = f"IF({is_first}, {quoted(writable) if writable else 'true'}, {repeated}) AS _write"
+    key = f"to_json(struct({quoted_list(keys)}))"
+    write = f"""CASE
+        WHEN {" OR ".join(f"{quoted(name)} IS NULL" for name in keys)} THEN raise_error('the feed has a null key')
+        WHEN row_number() OVER (PARTITION BY {quoted_list(keys)} ORDER BY {quoted(keys[0])}) > 1
+            THEN raise_error(concat('the feed repeats the key ', {key}))
+        ELSE {quoted(writable) if writable else "true"} IS TRUE END AS _write"""
     incoming = source.selectExpr(*map(quoted, keys), f"struct({quoted_list(fields)}) AS _new", write)
-    stored = target.selectExpr(*map(quoted, keys), "struct(*) AS _old")
-    pairs = incoming.join(stored, list(keys), "left").where("_write OR _old IS NOT NULL")
+    stored = target.selectExpr(*map(quoted, dict.fromkeys([*keys, *scope])), "struct(*) AS _old")
+    in_scope = {"_in_scope": F.lit(True)}
+    if scope:
+        stored = enrich(stored, source.select(*scope).distinct().withColumns(in_scope), scope)
+    else:
+        stored = stored.withColumns(in_scope)
+    pairs = incoming.join(stored, list(keys), "full").where("_write OR _old IS NOT NULL")
 
     old_type, new_type = (pairs.schema[side].dataType for side in ("_old", "_new"))
-    merged = pairs.selectExpr(*_merged_fields("_old", old_type, "_new", new_type), "_old IS NULL AS _inserted")
+    merged = pairs.selectExpr(*_merged_fields("_old", old_type, "_new", new_type), "_old", "_write", "_in_scope")
+    same = " AND ".join(_is_as_stored(merged.schema[name], old_type) for name in fields if name not in ignore)
+    action = f"""CASE WHEN _old IS NULL THEN 'insert' WHEN _write IS NULL AND _in_scope THEN 'delete'
+                      WHEN _write AND NOT ({same or "true"}) THEN 'update' ELSE 'unchanged' END"""
     first_values = {
-        name: F.when(F.col("_inserted"), value).otherwise(F.col(name) if name in merged.columns else None)
+        name: F.when(F.col("_old").isNull(), value).otherwise(F.col(name) if name in merged.columns else None)
         for name, value in (on_insert or {}).items()
     }
-    merged = merged.withColumns(first_values).drop("_inserted")
-    if not scope:
-        return merged
-    untouched = drop_listed(target, source.select(*scope).distinct(), scope)
-    return merged.unionByName(untouched, allowMissingColumns=True)
+    return merged.withColumns({**first_values, ACTION: F.expr(action)}).drop("_old", "_write", "_in_scope")
+
+
+def sync(target: DataFrame, source: DataFrame, keys: Sequence[str], **options: Any) -> DataFrame:
+    """The rows that are left after a `merge`, without their actions."""
+    return merge(target, source, keys, ignore=source.columns, **options).where(f"{ACTION} <> 'delete'").drop(ACTION)
+
+
+def _is_as_stored(field: StructField, stored: StructType) -> str:
+    """SQL for whether a merged field has the value that `_old` holds. A field that changed its type has not."""
+    name = quoted(field.name)
+    if field.name not in stored.names:
+        return f"{name} IS NULL"
+    if stored[field.name].dataType.simpleString() != field.dataType.simpleString():
+        return "false"
+    return f"{_comparable(name, field.dataType)} <=> {_comparable(f'_old.{name}', field.dataType)}"
 
 
 def _merged_fields(old: str, old_type: StructType, new: str, new_type: StructType) -> list[str]:

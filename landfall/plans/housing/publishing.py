@@ -1,6 +1,6 @@
 """Keeping the stored listings and their images in step with the daily housing feeds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,16 +10,15 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from landfall.operators.joins import keep_allowed
 from landfall.operators.ranking import latest
-from landfall.operators.sync import changes, sync
+from landfall.operators.sync import merge
 from landfall.plans.housing.documents import CARD_FIELDS, LISTING_KEY, listing_documents
 from landfall.plans.places.cities import load_market_cities
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.schemas import DATE, DOUBLE, LONG, PUBLISHED_FACILITIES, TEXT, record, texts
 from landfall.settings import SPAIN, Market
-from landfall.sources.keyed_table import KeyedTable, daily_states
+from landfall.sources.keyed_table import Buckets, KeyedTable
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.tables import days_to_process
 
 LISTING_STORE = "documents/listings"
 IMAGE_STORE = "documents/listing_images"
@@ -39,6 +38,8 @@ STORED_LISTING = record(
 STORED_IMAGES = record(**_IDENTITY, images=ArrayType(TEXT))
 # A partner's feed speaks for a city only on days when it has listings there.
 _SCOPE = ("city_id", "partner")
+# A day rewrites only the buckets of the scopes that it speaks for.
+_BUCKETS = Buckets(f"pmod(xxhash64({', '.join(_SCOPE)}), 256)")
 
 
 def daily_versions(documents: DataFrame, cities: DataFrame) -> DataFrame:
@@ -63,14 +64,18 @@ def daily_versions(documents: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _apply_days(
-    table: KeyedTable, schema: StructType, versions: DataFrame, days: Sequence[date], on_insert: Mapping[str, Column]
+    table: KeyedTable,
+    schema: StructType,
+    versions: DataFrame,
+    touched: Mapping[date, Collection[int]],
+    on_insert: Mapping[str, Column],
 ) -> None:
     fed = [name for name in schema.names if name not in on_insert]
-    for day in days:
+    rule = {"scope": _SCOPE, "writable": "has_images", "on_insert": on_insert, "ignore": ["last_written"]}
+    for day, buckets in touched.items():
         if str(day) >= table.label:
             rows = versions.where(F.col("feed_date") == day).selectExpr(*fed, "has_images")
-            state = sync(table.read(schema), rows, table.keys, scope=_SCOPE, writable="has_images", on_insert=on_insert)
-            table.replace(state, str(day))
+            table.replace(merge(table.read(schema, buckets=buckets), rows, table.keys, **rule), str(day), buckets)
 
 
 class ListingStore:
@@ -82,8 +87,8 @@ class ListingStore:
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self.listings = lake.keyed_table(LISTING_STORE, LISTING_KEY)
-        self.images = lake.keyed_table(IMAGE_STORE, LISTING_KEY)
+        self.listings = lake.keyed_table(LISTING_STORE, LISTING_KEY, buckets=_BUCKETS)
+        self.images = lake.keyed_table(IMAGE_STORE, LISTING_KEY, buckets=_BUCKETS)
 
     def publish(self, documents: DataFrame, cities: DataFrame, days: Sequence[date] | None = None) -> list[date]:
         """Apply the documents of the given cities day by day, and return those days.
@@ -91,14 +96,15 @@ class ListingStore:
         Days before the last published one are skipped, since they would bring old listings back.
         """
         versions = materialize(daily_versions(documents, cities), "feed_date")
-        days = days_to_process(days, versions)
+        fed = dict(versions.groupBy("feed_date").agg(F.collect_set(F.expr(_BUCKETS.number))).collect())
+        touched = {day: fed.get(day, []) for day in sorted(fed if days is None else days)}
         first_published = {"first_published": F.col("last_written")}
         run_together(
             self.spark,
-            partial(_apply_days, self.listings, STORED_LISTING, versions, days, first_published),
-            partial(_apply_days, self.images, STORED_IMAGES, versions, days, {}),
+            partial(_apply_days, self.listings, STORED_LISTING, versions, touched, first_published),
+            partial(_apply_days, self.images, STORED_IMAGES, versions, touched, {}),
         )
-        return days
+        return list(touched)
 
     def read(self) -> DataFrame:
         """The listings with their images, as flat documents, on the last day that both tables have."""
@@ -120,14 +126,9 @@ class ListingStore:
 
     def changes_on(self, days: Sequence[date]) -> DataFrame:
         """The listings that publishing each of `days` inserted, deleted or gave other content."""
-        keys = ["feed_date", *_IDENTITY]
-
-        def documents(days_earlier: int) -> DataFrame:
-            listings = daily_states(self.listings, STORED_LISTING, days, days_earlier)
-            return listings.join(daily_states(self.images, STORED_IMAGES, days, days_earlier), keys, "left")
-
-        actions = changes(documents(1), documents(0), keys, ignore=["first_published", "last_written"])
-        return actions.where("action <> 'unchanged'")
+        labels = list(map(str, days))
+        listings, images = (table.actions(labels, record(**_IDENTITY)) for table in (self.listings, self.images))
+        return listings.union(images).distinct().selectExpr("date(label) AS feed_date", *_IDENTITY, "action")
 
 
 def publish_listings(

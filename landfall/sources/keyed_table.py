@@ -1,31 +1,48 @@
 """A table that outlives runs, with one row per key: a document store, an archive or a cache."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from landfall.operators.ranking import latest
 from landfall.operators.reshape import empty_frame, stack
-from landfall.operators.sync import upsert
+from landfall.operators.sync import ACTION, upsert
+from landfall.runtime.sizing import group_for_folders
+from landfall.schemas import INT, TEXT, record, without
 from landfall.sources import storage
 
-# Changes are folded into a full copy once a read would have to combine this many folders.
+# A bucket's changes are folded into a full copy once a read would have to combine this many versions.
 MAX_LAYERS = 16
-_VERSION = "table_version"
+_VERSION, _BUCKET = "table_version", "table_bucket"
+_ONLY_BUCKET = 0
 
 # Reduces any number of a table's rows to one per key, with the same columns.
 Combine = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The parts of a table that are read, rewritten and compacted independently of one another.
+
+    `number` is SQL for a row's bucket: an int that is never null and never changes for a key. With `folders`
+    each bucket gets files of its own. Otherwise files are sorted by bucket, which suits many small buckets.
+    """
+
+    number: str
+    folders: bool = False
+
+
 @dataclass(frozen=True)
 class _State:
     label: str
-    # The versions that make up the table, oldest first, and whether a key can be in several of them.
-    layers: list[int]
+    # For each bucket the versions that make it up, oldest first, and whether a key can be in several of them.
+    layers: dict[int, list[int]]
     overlapping: bool
     schema: dict
 
@@ -40,8 +57,15 @@ class KeyedTable:
     An upserted row replaces the stored row of its key, unless `combine` is given to aggregate the two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Combine | None = None):
-        self.spark, self.path, self.keys, self._combine = spark, path, list(keys), combine
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Combine | None = None,
+        buckets: Buckets | None = None,
+    ):
+        self.spark, self.path, self.keys, self._combine, self._buckets = spark, path, list(keys), combine, buckets
         names = (name.partition("=") for name in storage.child_names(spark, path))
         self._versions = sorted(int(number) for key, _, number in names if key == _VERSION)
         self._states: dict[int, _State | None] = {}
@@ -52,8 +76,10 @@ class KeyedTable:
         state = self._newest_state()
         return state.label if state else ""
 
-    def read(self, schema: StructType | None = None, *, as_of: str | None = None) -> DataFrame:
-        """The rows now, or after the last write whose label is not above `as_of`.
+    def read(
+        self, schema: StructType | None = None, *, as_of: str | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows now, or after the last write whose label is not above `as_of`; optionally of some `buckets`.
 
         Before the first write the table is empty and has the given `schema`.
         """
@@ -62,21 +88,46 @@ class KeyedTable:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been stored in {self.path}")
             return empty_frame(self.spark, schema)
+
+        def rows(layers: slice) -> DataFrame:
+            chosen = state.layers.keys() if buckets is None else state.layers.keys() & set(buckets)
+            scanned = self._scan(state, {bucket: state.layers[bucket][layers] for bucket in chosen})
+            return scanned.where(f"NOT {ACTION} <=> 'delete'").drop(ACTION) if ACTION in scanned.columns else scanned
+
         if not state.overlapping:
-            return self._scan(state, state.layers).drop(_VERSION)
+            return rows(slice(None)).drop(_VERSION)
         if self._combine:
-            return self._combine(self._scan(state, state.layers).drop(_VERSION))
-        changes = latest(self._scan(state, state.layers[1:]), self.keys, [_VERSION])
-        return upsert(self._scan(state, state.layers[:1]), changes, self.keys).drop(_VERSION)
+            return self._combine(rows(slice(None)).drop(_VERSION))
+        return upsert(rows(slice(1)), latest(rows(slice(1, None)), self.keys, [_VERSION]), self.keys).drop(_VERSION)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the last finished write, which include all that it changed."""
-        state = self._newest_state()
-        return self._scan(state, state.layers[-1:]).drop(_VERSION)
+    def last_written(self) -> tuple[DataFrame, list[int]]:
+        """The rows of the last finished write, which include all that it changed, and their buckets."""
+        version, state = next(self._finished())
+        written = self._written_by(version, state)
+        return self._scan(state, written).drop(_VERSION), list(written)
+
+    def actions(self, labels: Collection[str], schema: StructType) -> DataFrame:
+        """The net `action` of the merges that were stored under each `label`, with the key columns of `schema`.
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, label, below=[], overlapping=False)
+        Merges keep their actions beside their rows, so no two states have to be compared.
+        """
+        logged = [
+            self._scan(state, self._written_by(version, state)).withColumn("label", F.lit(state.label))
+            for version, state in self._finished()
+            if state.label in labels and ACTION in StructType.fromJson(state.schema).names
+        ]
+        columns = StructType([*record(label=TEXT, **{ACTION: TEXT, _VERSION: INT}), *schema])
+        steps = stack(rows.select(columns.names) for rows in [empty_frame(self.spark, columns), *logged])
+        was_new, is_gone = f"min_by({ACTION}, {_VERSION}) = 'insert'", f"max_by({ACTION}, {_VERSION}) = 'delete'"
+        net = f"IF({was_new}, IF({is_gone}, NULL, 'insert'), IF({is_gone}, 'delete', 'update')) AS action"
+        changed = steps.where(f"{ACTION} <> 'unchanged'").groupBy("label", *schema.names)
+        return changed.agg(F.expr(net)).dropna(subset="action")
+
+    def replace(self, rows: DataFrame, label: str = "", buckets: Collection[int] | None = None) -> None:
+        """Make `rows` the whole table, or the whole of some `buckets`. They may be the result of a `merge`."""
+        state = None if buckets is None else self._newest_state()
+        kept = {bucket: own for bucket, own in state.layers.items() if bucket not in buckets} if state else {}
+        self._write(rows, label, kept, bool(kept) and state.overlapping, buckets)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace rows by key, which must be unique among them. Only they are written."""
@@ -88,51 +139,99 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state does not use. Expiring them is left to the owner of the lake."""
-        state = self._newest_state()
-        live = state.layers if state else []
+        newest, state = next(self._finished(), (None, None))
+        live = {newest}.union(*state.layers.values()) if state else set()
         return [self._folder(version) for version in self._versions if version not in live]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
-    def _newest_state(self, as_of: str | None = None) -> _State | None:
+    def _load_state(self, version: int) -> _State | None:
+        facts = storage.read_marker(self.spark, self._folder(version))
+        if not facts:
+            return None
+        if self._buckets and _BUCKET not in StructType.fromJson(facts["schema"]).names:
+            raise ValueError(f"{self.path} was written without buckets; copy its rows into a new table")
+        layers = facts["layers"] if isinstance(facts["layers"], dict) else {_ONLY_BUCKET: facts["layers"]}
+        return _State(**{**facts, "layers": {int(bucket): own for bucket, own in layers.items()}})
+
+    def _finished(self) -> Iterator[tuple[int, _State]]:
+        """The finished versions with their states, newest first."""
         for version in reversed(self._versions):
             if version not in self._states:
-                facts = storage.read_marker(self.spark, self._folder(version))
-                self._states[version] = _State(**facts) if facts else None
-            state = self._states[version]
-            if state and (as_of is None or state.label <= as_of):
-                return state
-        return None
-
-    def _scan(self, state: _State, layers: Sequence[int]) -> DataFrame:
-        schema = StructType([*StructType.fromJson(state.schema), StructField(_VERSION, IntegerType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, layers))
+                self._states[version] = self._load_state(version)
+            if self._states[version]:
+                yield version, self._states[version]
+
+    def _newest_state(self, as_of: str | None = None) -> _State | None:
+        return next((state for _, state in self._finished() if as_of is None or state.label <= as_of), None)
+
+    @staticmethod
+    def _written_by(version: int, state: _State) -> dict[int, list[int]]:
+        return {bucket: [version] for bucket, own in state.layers.items() if own[-1] == version}
+
+    def _scan(self, state: _State, layers: Mapping[int, Sequence[int]]) -> DataFrame:
+        """The given versions of each bucket. Versions that are wanted for the same buckets share a scan."""
+        wanted, scans = defaultdict(set), defaultdict(list)
+        for bucket, versions in layers.items():
+            for version in versions:
+                wanted[version].add(bucket)
+        for version, buckets in wanted.items():
+            scans[frozenset(buckets)].append(version)
+        schema = StructType([*StructType.fromJson(state.schema), *record(**{_VERSION: INT})])
+
+        def scan(buckets: Collection[int], versions: Sequence[int]) -> DataFrame:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+            listed = ", ".join(map(str, sorted(buckets)))
+            return rows.where(f"{_BUCKET} IN ({listed})").drop(_BUCKET) if _BUCKET in schema.names else rows
+
+        return stack(starmap(scan, scans.items())) if scans else empty_frame(self.spark, without(schema, _BUCKET))
 
     def _add_layer(self, rows: DataFrame, label: str, overlapping: bool) -> None:
         state = self._newest_state()
         if state is None:
             self.replace(rows, label)
             return
-        if len(state.layers) >= MAX_LAYERS:
-            self.replace(self.read(), state.label)
+        if deep := [bucket for bucket, own in state.layers.items() if len(own) >= MAX_LAYERS]:
+            self.replace(self.read(buckets=deep), state.label, deep)
             state = self._newest_state()
         self._write(rows, label, state.layers, state.overlapping or overlapping)
 
-    def _write(self, rows: DataFrame, label: str, below: list[int], overlapping: bool) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        below: Mapping[int, list[int]],
+        overlapping: bool,
+        buckets: Collection[int] | None = None,
+    ) -> None:
         version = max(self._versions, default=0) + 1
         self._versions.append(version)
-        rows.write.parquet(self._folder(version))
-        state = _State(label, [*below, version], overlapping, rows.schema.jsonValue())
-        storage.write_marker(self.spark, self._folder(version), asdict(state))
+        folder = self._folder(version)
+        if self._buckets:
+            rows = rows.withColumn(_BUCKET, F.expr(f"int({self._buckets.number})"))
+            buckets = self._write_buckets(rows, folder, buckets)
+        else:
+            rows.write.parquet(folder)
+            buckets = [_ONLY_BUCKET]
+        layers = {**below, **{bucket: [*below.get(bucket, []), version] for bucket in buckets}}
+        state = _State(label, layers, overlapping, rows.schema.jsonValue())
+        storage.write_marker(self.spark, folder, asdict(state))
         self._states[version] = state
 
+    def _write_buckets(self, rows: DataFrame, folder: str, known: Collection[int] | None) -> Collection[int]:
+        """Write rows that have their bucket, and return the buckets that they are in."""
+        if self._buckets.folders:
+            group_for_folders(rows, [_BUCKET]).write.partitionBy(_BUCKET).parquet(folder)
+            names = (name.partition("=") for name in storage.child_names(self.spark, folder))
+            return [int(number) for key, _, number in names if key == _BUCKET]
+        rows.sortWithinPartitions(_BUCKET).write.parquet(folder)
+        if known is not None:
+            return known
+        return [row[0] for row in self.spark.read.schema(f"{_BUCKET} int").parquet(folder).distinct().collect()]
+
 
-def daily_states(table: KeyedTable, schema: StructType, days: Sequence[date], days_earlier: int = 0) -> DataFrame:
-    """For a table labelled by date: each of `days` as `feed_date`, with the rows held `days_earlier` before its end."""
+def daily_states(table: KeyedTable, schema: StructType, days: Sequence[date]) -> DataFrame:
+    """For a table labelled by date: each of `days` as `feed_date`, with the rows held at its end."""
     no_rows = empty_frame(table.spark, schema).withColumn("feed_date", F.expr("date(NULL)"))
-    states = (
-        table.read(schema, as_of=str(day - timedelta(days_earlier))).withColumn("feed_date", F.lit(day)) for day in days
-    )
-    return stack([no_rows, *states])
+    return stack([no_rows, *(table.read(schema, as_of=str(day)).withColumn("feed_date", F.lit(day)) for day in days)])

@@ -1,6 +1,7 @@
 """The output folder of the jobs: dated snapshots of datasets, reports on them, and keyed tables."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,9 +13,9 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 from landfall.functions.columns import quoted
 from landfall.runtime.scratch import materialize, new_folder
 from landfall.runtime.session import run_together
-from landfall.runtime.sizing import group_for_folders
+from landfall.runtime.sizing import group_for_folders, writing_folders
 from landfall.sources import csv_files, json_files, storage
-from landfall.sources.keyed_table import Combine, KeyedTable
+from landfall.sources.keyed_table import Buckets, Combine, KeyedTable
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS, "json": json_files.WRITE_OPTIONS}
 _READ_OPTIONS = {
@@ -92,8 +93,10 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keyed_table(self, name: str, keys: Sequence[str], combine: Combine | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, combine)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], combine: Combine | None = None, buckets: Buckets | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, combine, buckets)
 
     def is_finished(self, dataset: Dataset, day: date) -> bool:
         return storage.read_marker(self.spark, self._folder(dataset, day)) is not None
@@ -107,7 +110,7 @@ class Lake:
         """Store `rows` as the snapshot of `day`, replacing that day only."""
         writer = self._writer(dataset, rows.drop(dataset.date_column), dataset.partition_by)
         self.withdraw(dataset, day)
-        writer.option("partitionOverwriteMode", "static").save(self._folder(dataset, day))
+        self._save(dataset, writer.option("partitionOverwriteMode", "static"), self._folder(dataset, day))
         self._finish(dataset, day, rows.schema)
 
     def write_all(self, snapshots: Mapping[Dataset, DataFrame], day: date) -> None:
@@ -124,7 +127,7 @@ class Lake:
             run_together(self.spark, *(partial(self.write, dataset, by_day[day], day) for day in days))
         elif days:
             writer = self._writer(dataset, rows, (dataset.date_column, *dataset.partition_by))
-            writer.option("partitionOverwriteMode", "dynamic").save(self.path(dataset.name))
+            self._save(dataset, writer.option("partitionOverwriteMode", "dynamic"), self.path(dataset.name))
             run_together(self.spark, *(partial(self._finish, dataset, day, rows.schema) for day in days))
 
     def read(self, dataset: Dataset, *days: date) -> DataFrame:
@@ -151,6 +154,10 @@ class Lake:
     def _folder(self, dataset: Dataset, day: date) -> str:
         return self.path(f"{dataset.name}/{dataset.date_column}={day.isoformat()}")
 
+    def _save(self, dataset: Dataset, writer: DataFrameWriter, path: str) -> None:
+        with writing_folders(self.spark) if dataset.partition_by else nullcontext():
+            writer.save(path)
+
     def _finish(self, dataset: Dataset, day: date, schema: StructType) -> None:
         storage.write_marker(self.spark, self._folder(dataset, day), {"schema": schema.jsonValue()})
 

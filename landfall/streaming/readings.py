@@ -8,6 +8,7 @@ from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.weather import IS_AIR, IS_WEATHER
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
+from landfall.sources.keyed_table import Buckets
 from landfall.sources.lake import Lake
 from landfall.streaming.runner import keep_current, read_arrivals, wait_for
 
@@ -26,6 +27,11 @@ _CITY_DAY = ("city_id", "reading_date")
 _DAY_PART = (*_CITY_DAY, "past_the_hour")
 
 
+def _by_month(time: str) -> Buckets:
+    """A batch then reads, writes and compacts only the months that it has readings for."""
+    return Buckets(f"coalesce(year({time}) * 100 + month({time}), 0)", folders=True)
+
+
 def monthly_means(readings: DataFrame) -> DataFrame:
     periods = F.expr("year(reading_time) AS year"), F.expr("month(reading_time) AS month")
     return readings.groupBy("city_id", "timezone", *periods).agg(
@@ -81,7 +87,7 @@ def stream_latest_readings(
     batch is reduced on its own instead, and the table combines it with the earlier ones.
     """
     lake = Lake(spark, output)
-    table = lake.keyed_table(LATEST_READINGS, _READING, combine=newest_readings)
+    table = lake.keyed_table(LATEST_READINGS, _READING, newest_readings, _by_month("reading_time"))
     readings = read_arrivals(lake, source, "hourly_readings", inbox).withColumn("delivery_count", F.expr("1L"))
     wait_for(keep_current(table, readings, every, newest_readings))
     return table.read(readings.schema)
@@ -140,15 +146,16 @@ def stream_weather_with_air(
 ) -> DataFrame:
     """Pair the weather and air quality streams hour by hour, and keep a summary of each city's day."""
     lake = Lake(spark, output)
-    parts = lake.keyed_table(CITY_DAY_PARTS, _DAY_PART)
-    days = lake.keyed_table(CITY_DAYS, _CITY_DAY)
+    parts = lake.keyed_table(CITY_DAY_PARTS, _DAY_PART, buckets=_by_month("reading_date"))
+    days = lake.keyed_table(CITY_DAYS, _CITY_DAY, buckets=_by_month("reading_date"))
     weather = read_arrivals(lake, source, "hourly_readings", weather_inbox).where(IS_WEATHER)
     air = read_arrivals(lake, source, "hourly_readings", air_inbox).where(IS_AIR)
     paired = pair_hours(weather, air)
 
     def touched_days(changed: DataFrame) -> DataFrame:
         parts.upsert(changed)
-        return summarise_days(parts.read().join(parts.last_written(), list(_CITY_DAY), "left_semi"))
+        written, months = parts.last_written()
+        return summarise_days(parts.read(buckets=months).join(written, list(_CITY_DAY), "left_semi"))
 
     wait_for(keep_current(days, paired, every, touched_days))
     return days.read(summarise_days(paired).schema)

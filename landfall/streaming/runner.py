@@ -1,6 +1,5 @@
 """Reading arriving files as a stream, and writing its updates to keyed tables."""
 
-import math
 import threading
 from collections.abc import Callable
 
@@ -8,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.runtime.session import is_local
-from landfall.runtime.sizing import cores_worth_using
 from landfall.schemas import RAW_TABLES
 from landfall.sources import storage
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.lake import Lake
-from landfall.sources.tables import read_table
+from landfall.sources.tables import is_parquet, read_table
 
-# A table that is replayed as a stream arrives in about this many batches.
-REPLAY_BATCHES = 3
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,26 +24,23 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files of a raw table that land in `inbox`, as a stream with the table's declared schema.
 
-    Without an inbox the stored table is replayed in a few batches, which back-fills a new stream.
+    Without an inbox the stored table's own files are the stream. That back-fills a new stream, and a later run
+    picks up the files that have been added since.
     """
-    if inbox is None:
-        inbox = _replay_folder(lake, source, table)
-        files = lake.spark.read.schema(RAW_TABLES[table]).parquet(inbox).inputFiles()
-        files_per_batch = min(files_per_batch, math.ceil(len(files) / REPLAY_BATCHES))
+    if inbox is None and is_parquet(lake.spark, source, table):
+        # A pattern, unlike a path, may name a table of one file as well as a folder.
+        inbox = f"{source}/{{{table}.parquet}}"
     reader = lake.spark.readStream.schema(RAW_TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE).parquet(inbox)
-
-
-def _replay_folder(lake: Lake, source: str, table: str) -> str:
-    """The table's own folder if it has enough files for several batches, or else a copy that has."""
-    rows, own, copy = read_table(lake.spark, source, table), f"{source}/{table}.parquet", lake.path(f"replay/{table}")
-    if storage.read_marker(lake.spark, copy) is not None:
-        return copy
-    if storage.exists(lake.spark, own) and len(rows.inputFiles()) >= REPLAY_BATCHES:
-        return own
-    rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * cores_worth_using(rows)))
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(copy)
-    storage.write_marker(lake.spark, copy, {})
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE)
+    return reader.parquet(inbox or _stage_landed(lake, source, table))
+
+
+def _stage_landed(lake: Lake, source: str, table: str) -> str:
+    """Add the rows of a table of landed files to a Parquet copy, unless they are in it already."""
+    copy = lake.path(f"replay/{table}")
+    rows = read_table(lake.spark, source, table)
+    storage.make_folder(lake.spark, copy)
+    rows.exceptAll(lake.spark.read.schema(rows.schema).parquet(copy)).write.mode("append").parquet(copy)
     return copy
 
 

@@ -9,10 +9,11 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.runtime.scratch import new_folder
+from landfall.runtime.scratch import materialize, new_folder, workspace
 from landfall.schemas import INT, LOCAL_TIME, RAW_TABLES, TEXT, record
 from landfall.sources import keyed_table
-from landfall.sources.csv_files import read_csv, read_ragged_csv, write_csv
+from landfall.sources.csv_files import read_csv, read_csv_by_name, write_csv
+from landfall.sources.files import Files
 from landfall.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
 from landfall.sources.lake import Dataset, Lake, UnfinishedSnapshot
 from landfall.sources.tables import InputError, check_tables, read_table
@@ -53,12 +54,10 @@ def test_csv_with_another_header_fails(spark, tmp_path):
 
 def test_csv_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     files = {"a b+ñ%/1.csv": 'id,text\r\n1,"x\ny"\r\n2,text\r\n', "2.csv": "extra,text,id\n?,NA,3\n"}
-    files |= {"3.csv": "id\n4\n", "4.csv": "id,text\n"}
-    rows = read_ragged_csv(spark, write_text_files(tmp_path / "in box", files), NOTE)
+    files |= {"3.csv": "id\n4\n", "4.csv": "id,text\n", "5.csv": "", "6.csv": "x," * 200 + "id\n" + "," * 200 + "5\n"}
+    rows = read_csv_by_name(Files.under(spark, write_text_files(tmp_path / "in box", files)), NOTE)
     expected = [(1, "x\ny", "a b+ñ%/1.csv"), (2, "text", "a b+ñ%/1.csv"), (3, "NA", "2.csv"), (4, None, "3.csv")]
-    assert_same_rows(rows.drop("line_no"), expected)
-    with pytest.raises(Exception, match="too many columns in 2.csv"):
-        read_ragged_csv(spark, str(tmp_path / "in box"), NOTE, spare_columns=0).collect()
+    assert_same_rows(rows.select("id", "text", "file_path"), [*expected, (5, None, "6.csv")])
 
 
 def test_json_lines_are_either_rows_or_rejects(spark, tmp_path):
@@ -76,7 +75,7 @@ def test_a_big_folder_gets_more_array_files_not_bigger_ones(spark, output):
     write_json_arrays(notes, output, "folder", "id", rows_per_file=100)
     arrays = [json.loads(path.read_text()) for path in files_under(output)]
     assert len(arrays) == 7 and max(map(len, arrays)) < 140
-    assert_same_rows(read_json_arrays(spark, output, NOTE).drop("file_path"), notes.drop("folder"))
+    assert_same_rows(read_json_arrays(Files.under(spark, output), NOTE).select(NOTE.names), notes.drop("folder"))
 
 
 def test_xml_files_are_well_formed_and_read_back_trimmed(spark, output):
@@ -99,18 +98,20 @@ def test_files_are_written_listed_and_read_whole(spark, output):
 
 
 def test_landed_files_give_the_same_tables_as_parquet(spark, tmp_path):
+    codes, country = "geonameid,country_2_code,country_3_code", "country_name,country_code"
+    hours = "timestamp,timezone,{}\n2022-09-11T00:00,X,{}\n"
     source = write_text_files(
         tmp_path,
         {
-            "country_details/all.csv": "country_3_code,name,languages\nESP,Spain,\"{'es': 'Spanish', 'a': 'b'}\"\n",
-            "city_details/ES.csv": "name,geonameid,latitude\nOld,1,40.5\nNew,1,40.5\n",
-            "place_prices/cities/costs_by_id/7.csv": 'city_name,country_code,cost\nLeón,ESP,"1,204.50"\n',
-            "place_prices/countries/costs_by_id/7.csv": "country_code,cost\nESP,2\n",
+            "country_details/all.csv": f"{codes},name,languages\n1,ES,ESP,Spain,\"{{'es': 'Spanish', 'a': 'b'}}\"\n",
+            "city_details/ES.csv": f"name,{codes},latitude\nOld,1,ES,ESP,40.5\nNew,1,ES,ESP,40.5\n",
+            "place_prices/cities/costs_by_id/7.csv": f'city_name,{country},cost\nLeón,Spain,ESP,"1,204.50"\n',
+            "place_prices/countries/costs_by_id/7.csv": f"{country},cost\nSpain,ESP,2\n",
             "country_figures/taxes/sales_tax_rate.csv": "country_code,last,reference\nESP,21,Dec/23\n",
             "lookup_maps/cities_to_show.csv": "city_id,two_digit_postal_code\n1,08\n",
             "daily_weather/12/11-10-2023/days.csv": "date,timezone,sunrise\n2022-09-11,X,2022-09-11T00:30\n",
-            "hourly_readings/air_quality/city_id=12/hours.csv": "timestamp,european_aqi\n2022-09-11T00:00,40\n",
-            "hourly_readings/series=hourly_weather/13/hours.csv": "relativehumidity_2m_percent\n55\n",
+            "hourly_readings/air_quality/city_id=12/hours.csv": hours.format("european_aqi", 40),
+            "hourly_readings/series=hourly_weather/13/hours.csv": hours.format("relativehumidity_2m_percent", 55),
             "nested_listings/04-03-2024/feed.json": json.dumps([{"id": 5, "costs": {"price": 9}}, {"id": 4}], indent=2),
             "flat_listings/04-03-2024/ads.csv": "type,id\nRooms,007\n",
             "community_events/feed_date=2024-03-05/events.csv": 'event_id,unused\n"a\n""b""",1\nc,2\n',
@@ -207,6 +208,25 @@ def test_a_keyed_table_survives_failed_writes_and_folds_its_layers(spark, output
     assert table().read().count() == 6
 
 
+def test_buckets_are_read_and_compacted_on_their_own(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    table = Lake(spark, output).keyed_table("notes", ["id"], buckets=keyed_table.Buckets("id DIV 10", folders=True))
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "a"), (11, "quiet")], NOTE))
+    for text in "bcd":
+        table.upsert(spark.createDataFrame([(1, text)], NOTE))
+    assert_same_rows(table.read(), [(1, "d"), (2, "a"), (11, "quiet")])
+    (quiet,) = files_under(output, "table_bucket=1/part-*")
+    quiet.write_text("damaged on purpose")
+    assert_same_rows(table.read(buckets=table.last_written()[1]), [(1, "d"), (2, "a")])
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    with workspace(spark) as store:
+        working = store(spark.range(3))
+        result = materialize(working)
+    assert result.count() == 3 and not Path(working.inputFiles()[0].removeprefix("file:")).parent.exists()
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     assert new_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)

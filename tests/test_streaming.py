@@ -12,7 +12,7 @@ from landfall.streaming import expected_sql
 from landfall.streaming.listings import stream_listing_state
 from landfall.streaming.prices import FAILED_PRICE_PAGES, stream_price_pages
 from landfall.streaming.readings import stream_latest_readings, stream_monthly_readings, stream_weather_with_air
-from tests.helpers import assert_matches_sql, assert_same_rows, table_rows, write_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, table_rows, write_rows, write_text_files
 from tests.plain_decoding import PlainDecoding, status_of
 
 YEARS_AGO = 1_000_000_000
@@ -78,3 +78,22 @@ def test_a_table_of_many_files_is_replayed_where_it_lies_and_only_once(spark, so
         readings = stream_latest_readings(spark, str(tmp_path), output)
         assert_matches_sql(readings, sources["odd"], expected_sql.STREAM_LATEST_READINGS_SQL)
     assert not Path(output, "replay").exists()
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_a_file_that_is_added_to_a_small_table_reaches_the_next_run(spark, sources, tmp_path, output, files):
+    rows = table_rows(sources["odd"], "nested_listings")
+    for part in range(files + 1):
+        if part == files:
+            assert stream_listing_state(spark, str(tmp_path), output).count()
+        write_rows(tmp_path / "nested_listings.parquet" / f"{part}.parquet", "nested_listings", rows[part :: files + 1])
+    listings = stream_listing_state(spark, str(tmp_path), output)
+    assert_matches_sql(listings, sources["odd"], expected_sql.STREAM_LISTING_STATE_SQL)
+
+
+def test_landed_readings_reach_a_stream_once_each(spark, tmp_path, output):
+    for city in (1, 2):
+        hours = "timestamp,timezone\n" + "2023-01-01T00:00,X\n" * 2
+        source = write_text_files(tmp_path / "landed", {f"weather/{city}/air_quality.csv": hours})
+        readings = stream_latest_readings(spark, source, output)
+    assert_same_rows(readings.select("city_id", "delivery_count"), [(1, 2), (2, 2)])
