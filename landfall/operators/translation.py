@@ -1,40 +1,53 @@
 """Sending text columns through an outside translator, in batches, from the executors."""
 
-import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Takes texts and returns their translations in order, with None for one that failed. Spark may repeat a
 # task, so a translator must tolerate being asked twice.
 Translator = Callable[[list[str]], Sequence[str | None]]
 
 ROWS_PER_REQUEST = 64
+# After a request fails as a whole, this text tells whether the service or the request was at fault.
+HEALTH_CHECK = "hola"
+# How a `failure` begins: the translator answers nothing at all, or only not this row.
+OUTAGE, REFUSED = "outage", "refused"
+
+
+def _is_alive(translator: Translator) -> bool:
+    try:
+        return translator([HEALTH_CHECK])[0] is not None
+    except Exception:
+        return False
 
 
 def _translate_rows(rows: list[dict], columns: Sequence[str], translator: Translator) -> list[dict]:
-    """The rows of which every text was translated. A failing request is halved to isolate its cause."""
+    """The rows translated, or with their `failure`. A request that a live service rejects is halved to find out why."""
     texts = list(dict.fromkeys(row[name] for row in rows for name in columns if row[name] is not None))
     try:
-        results = dict(zip(texts, translator(texts) if texts else [], strict=True))
-    except Exception as error:
-        if len(rows) == 1:
-            logging.getLogger(__name__).warning("a translation failed and is left for a later run: %r", error)
-            return []
+        results, error = dict(zip(texts, translator(texts) if texts else [], strict=True)), None
+    except Exception as raised:
+        results, error = dict.fromkeys(texts), raised
+    is_down = bool(texts) and set(results.values()) == {None} and not _is_alive(translator)
+    if error and not is_down and len(rows) > 1:
         halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
         return [row for half in halves for row in _translate_rows(half, columns, translator)]
-    return [
-        {**row, **{name: results.get(row[name]) for name in columns}}
-        for row in rows
-        if all(row[name] is None or results[row[name]] is not None for name in columns)
-    ]
+
+    def outcome(row: dict) -> dict:
+        failed = any(row[name] is not None and results[row[name]] is None for name in columns)
+        failure = f"{OUTAGE if is_down else REFUSED}: {error!r}" if failed else None
+        return {**row, **{name: results.get(row[name]) for name in columns}, "failure": failure}
+
+    return list(map(outcome, rows))
 
 
 def translate(df: DataFrame, columns: Mapping[str, str], translator: Translator) -> DataFrame:
     """Replace each key of `columns` by its translation, under the mapped name. Null stays null.
 
-    A row with a failed translation is left out, so that a cache never takes it for done.
+    The added `failure` is null where all of a row's texts were translated, and otherwise says why not.
     """
     names = list(columns)
 
@@ -44,4 +57,5 @@ def translate(df: DataFrame, columns: Mapping[str, str], translator: Translator)
                 rows = batch.slice(start, ROWS_PER_REQUEST).to_pylist()
                 yield pa.RecordBatch.from_pylist(_translate_rows(rows, names, translator), batch.schema)
 
-    return df.mapInArrow(run, df.schema).withColumnsRenamed(dict(columns))
+    requests = df.withColumn("failure", F.expr("string(NULL)"))
+    return requests.mapInArrow(run, requests.schema.toNullable()).withColumnsRenamed(dict(columns))

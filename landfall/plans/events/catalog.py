@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import apply_aliases
 from landfall.functions.markup import break_sections
 from landfall.operators.audit import vocabulary
-from landfall.operators.joins import map_taxonomy
+from landfall.operators.joins import enrich, map_taxonomy
 from landfall.operators.names import name_join, with_folded
 from landfall.operators.ranking import newest_entries
 from landfall.plans.places.cities import load_master_cities, market_cities
@@ -34,8 +34,11 @@ def match_cities(events: DataFrame, cities: DataFrame, market: Market = SPAIN, h
 
     The catalog writes bilingual names with '-' where the gazetteer has '/', and islands for their capitals.
     """
-    cleaned = with_folded(events, F.translate("city", "-", "/"), "city")
-    cleaned = cleaned.withColumn("city", apply_aliases("city", dict(market.city_aliases)))
+    spelled = events.withColumn("spelling", F.coalesce("city", F.lit(""))).drop("city")
+    # Folding is slow for some scripts, so each spelling is folded once.
+    spellings = with_folded(spelled.select("spelling").distinct(), F.translate("spelling", "-", "/"), "city")
+    spellings = spellings.withColumn("city", apply_aliases("city", dict(market.city_aliases)))
+    cleaned = enrich(spelled, spellings, ["spelling"]).select(events.columns)
     return name_join(cleaned, with_folded(cities, "name", "city").select("city", "city_id"), "city", how)
 
 
@@ -85,16 +88,19 @@ def format_event_descriptions(spark: SparkSession, source: str) -> DataFrame:
     return catalog.select("row_no", "event_id", break_sections("description").alias("description_es"))
 
 
+def _newest_events(catalog: DataFrame) -> DataFrame:
+    return newest_entries(catalog, "event_id")
+
+
 def upsert_event_archive(
     spark: SparkSession, source: str, output: str | None = None, *, feed_dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Keep the last known row of every ticketed event ever offered, adding one day's catalog at a time.
 
-    Days before the last archived one are skipped, since they would overwrite newer rows.
+    A day may arrive late. Its events are then archived unless a newer row of theirs already is.
     """
     catalog = read_feed(spark, source, "ticketed_events", feed_dates)
-    archive = Lake(spark, output).keyed_table(EVENT_ARCHIVE, ["event_id"])
+    archive = Lake(spark, output).keyed_table(EVENT_ARCHIVE, ["event_id"], _newest_events)
     for day in days_to_process(feed_dates, catalog):
-        if str(day) >= archive.label:
-            archive.upsert(newest_entries(catalog.where(F.col("feed_date") == day), "event_id"), str(day))
+        archive.upsert(_newest_events(read_feed(spark, source, "ticketed_events", [day])), max(str(day), archive.label))
     return archive.read(TICKETED_EVENTS)

@@ -82,12 +82,16 @@ def conform_ticketed_events(
     city spellings that match no city.
     """
     lake = Lake(spark, output)
-    catalog = read_feed(spark, source, "ticketed_events", feed_dates)
+    # Many steps read the catalog, so it is parsed once and written down by date.
+    catalog, cities = run_together(
+        spark,
+        lambda: materialize(read_feed(spark, source, "ticketed_events", feed_dates), "feed_date"),
+        lambda: materialize(load_market_cities(lake, source, market, places_date).select("city_id", "name")),
+    )
     days = days_to_process(feed_dates, catalog)
     events = in_market(catalog, market)
 
     def place_events() -> DataFrame:
-        cities = materialize(load_market_cities(lake, source, market, places_date).select("city_id", "name"))
         lake.write_days(UNMATCHED_CITIES, count_unmatched_cities(events, cities, market, "feed_date"), days)
         return match_cities(events, cities, market)
 

@@ -4,31 +4,37 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.markup import break_sections
 from landfall.functions.text import default_if_empty
 from landfall.operators.joins import align
 from landfall.operators.ranking import newest_entries
-from landfall.operators.translation import Translator, translate
+from landfall.operators.translation import OUTAGE, Translator, translate
 from landfall.plans.events.catalog import TICKETED_PREFIX, in_market
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.runtime.sizing import spread
 from landfall.schemas import DATE, LONG, record, texts
 from landfall.settings import SNAPSHOT_DATE, SPAIN, Market
-from landfall.sources.lake import Lake
+from landfall.sources import storage
+from landfall.sources.lake import Dataset, Lake
 from landfall.sources.tables import days_to_process, read_feed
 from landfall.sources.text_files import read_keyed_texts, write_files
 
 TRANSLATION_CACHE = "translations"
 TRANSLATION_REQUESTS = "requests/translations"
+FAILED_TRANSLATIONS = Dataset(TRANSLATION_CACHE, date_column="feed_date").report("failures")
 
 _CACHED = record(**texts("event_id", "plan_name_en", "description_en"), translated_on=DATE, source_digest=LONG)
 _TRANSLATED_COLUMNS = {"plan_name_es": "plan_name_en", "description_es": "description_en"}
 
 
+class TranslatorOutage(RuntimeError):
+    """The translation service did not answer at all."""
+
+
 def dry_run_translator(sources: list[str]) -> list[str]:
     """Mark texts instead of translating them, for runs without a translation service."""
     return ["[en] " + text for text in sources]
@@ -38,6 +44,7 @@ class TranslationCache:
     """The stored translations, by site-wide event id. Entries are never removed."""
 
     def __init__(self, lake: Lake):
+        self.lake = lake
         self.table = lake.keyed_table(TRANSLATION_CACHE, ["event_id"])
 
     def read(self) -> DataFrame:
@@ -61,14 +68,23 @@ class TranslationCache:
         """Translate what is missing, day by day.
 
         Each day's translations are stored before anything reads them, so using them does not call the
-        translator again. Failed ones are not stored, and are tried again when the event next appears.
+        translator again. Failed ones are reported instead, and are tried again when the event next appears. If
+        the service is down, the job fails once it has stored what it got.
         """
-        store = self.table.upsert if retranslate_edits else self.table.append
+        keep = self.table.upsert if retranslate_edits else self.table.append
         for day in days:
             # The texts of a past day are not edits.
             if not retranslate_edits or str(day) >= self.table.label:
                 requests = self.missing(events.where(F.col("feed_date") == day), retranslate_edits)
-                store(translate(requests, _TRANSLATED_COLUMNS, translator), str(day))
+                tally = Observation()
+                outage = F.min(F.when(F.col("failure").startswith(OUTAGE), F.col("failure"))).alias("outage")
+                answers = translate(requests, _TRANSLATED_COLUMNS, translator)
+                answers = materialize(answers.observe(tally, F.count("failure").alias("failed"), outage))
+                keep(answers.where("failure IS NULL").drop("failure"), str(day))
+                if tally.get["failed"] or self.lake.is_finished(FAILED_TRANSLATIONS, day):
+                    self.lake.write(FAILED_TRANSLATIONS, answers.select("event_id", "failure").dropna(), day)
+                if tally.get["outage"]:
+                    raise TranslatorOutage(f"{tally.get['failed']} events of {day} failed; {tally.get['outage']}")
 
     def add(self, translations: DataFrame, day: date) -> None:
         """Keep translations that were made elsewhere, for the events that have none yet."""
@@ -119,8 +135,9 @@ def exchange_translation_files(
 ) -> DataFrame:
     """Work with a translation service that takes folders: cache its replies, and ask for what is still missing.
 
-    Requests are one file per event and field, under the last feed date; the job returns their list. Both
-    fields are always asked for, a missing text as a single space, so that every reply comes as a pair.
+    Requests are one file per event and field, in a new numbered folder under the last feed date, so the newest
+    folder holds exactly what is open. The job returns their list. Both fields are always asked for, a missing
+    text as a single space, so that every reply comes as a pair.
     """
     lake = Lake(spark, output)
     cache = TranslationCache(lake)
@@ -131,7 +148,10 @@ def exchange_translation_files(
 
     fields = "stack(2, 'plan_name', plan_name_es, 'description', description_es) AS (field, text)"
     requests = cache.missing(events).selectExpr("event_id", fields)
-    path = F.expr(f"concat('{day}/', field, '/', event_id) AS path")
+    earlier = storage.child_names(spark, lake.path(f"{TRANSLATION_REQUESTS}/{day}"))
+    folder = f"{day}/{max(map(int, filter(str.isdecimal, earlier)), default=0) + 1:04d}"
+    storage.make_folder(spark, lake.path(f"{TRANSLATION_REQUESTS}/{folder}"))
+    path = F.expr(f"concat('{folder}/', field, '/', event_id) AS path")
     files = materialize(requests.select("event_id", "field", path, default_if_empty("text", " ").alias("content")))
     write_files(spread(files), lake.path(TRANSLATION_REQUESTS))
     return files.selectExpr("event_id", "field", "path", "length(content) AS character_count")

@@ -161,7 +161,7 @@ def test_selector_chains_read_sloppy_html(spark):
     assert_same_rows(found, expected)
 
 
-def test_only_rows_whose_translation_failed_are_left_out(spark):
+def test_only_rows_whose_translation_failed_are_marked(spark):
     def translator(texts):
         if "poison" in texts:
             raise ConnectionError("refused")
@@ -170,5 +170,7 @@ def test_only_rows_whose_translation_failed_are_left_out(spark):
     rows = [(1, "a", "b"), (2, "poison", "b"), (3, "a", "hard"), (4, None, ""), (5, None, None)]
     frame = spark.createDataFrame(rows, "id int, name string, text string").coalesce(1)
     translated = translate(frame, {"name": "name_en", "text": "text_en"}, translator)
-    assert translated.columns == ["id", "name_en", "text_en"]
-    assert_same_rows(translated, [(1, "A", "B"), (4, None, ""), (5, None, None)])
+    assert translated.columns == ["id", "name_en", "text_en", "failure"]
+    done = translated.where("failure IS NULL").drop("failure")
+    assert_same_rows(done, [(1, "A", "B"), (4, None, ""), (5, None, None)])
+    assert_same_rows(translated.where("failure LIKE 'refused%'").select("id"), [(2,), (3,)])

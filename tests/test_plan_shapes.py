@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import enrich
 from landfall.operators.ranking import latest
+from landfall.plans.events import ticketed
 from landfall.plans.extraction.payloads import read_payloads
 from landfall.plans.extraction.series import decode_hourly
 from landfall.plans.housing.documents import listing_documents
+from landfall.plans.housing.feeds import conform_nested_listings
 from landfall.plans.housing.market import listing_price_history
 from landfall.plans.places.cities import load_master_cities
-from landfall.plans.places.costs import CITY_COSTS, cost_match_report, store_city_costs
+from landfall.plans.places.costs import CITY_COSTS, cost_match_report, last_city_prices, store_city_costs
 from landfall.runtime import sizing
 from landfall.runtime.scratch import materialize
 from landfall.sources.lake import Dataset, Lake
-from tests.helpers import MONDAY, executed_plan
+from landfall.sources.tables import read_table
+from tests.helpers import MONDAY, executed_plan, write_text_files
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Thresholds scaled down until test data behaves as terabytes do.
@@ -66,9 +69,8 @@ def test_the_prices_of_a_hot_spelling_are_matched_and_written_by_many_tasks(spar
     assert sum(sizes) == 90_000 and max(sizes) < 10_000
 
 
-def test_a_hot_folder_of_a_large_dataset_is_written_by_many_tasks(spark, skewed, set_conf, output, monkeypatch):
+def test_a_hot_folder_is_written_by_many_tasks(spark, skewed, set_conf, output):
     set_conf(TINY_CLUSTER)
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     rows = skewed.withColumn("key", F.expr("key % 10"))
     Lake(spark, output).write(Dataset("rows", partition_by=("key",)), rows, MONDAY)
     assert sum(rows_per_file(output)) == 90_000 and max(rows_per_file(output)) < 10_000
@@ -109,3 +111,41 @@ def test_unused_nested_fields_are_not_read(spark, sources, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(listing_price_history(spark, sources["odd"]))
     assert "struct<row_no:bigint,feed_date:date,id:bigint,costs:struct<price:bigint,currency:string>>" in plan
+
+
+def counting(rows):
+    """The same rows, and a counter of how many of them any job has read so far."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def test_prices_are_scanned_once_for_spellings_and_costs(spark, sources):
+    prices = read_table(spark, sources["odd"], "place_prices")
+    counted, reads = counting(prices)
+    assert last_city_prices(counted, load_master_cities(spark, sources["odd"])).collect()
+    assert reads.value == prices.count()
+
+
+def test_the_ticket_catalog_is_scanned_once_for_all_steps(spark, sources, monkeypatch):
+    catalog = read_table(spark, sources["odd"], "ticketed_events")
+    counted, reads = counting(catalog)
+    monkeypatch.setattr(ticketed, "read_feed", lambda *_: counted)
+    assert ticketed.conform_ticketed_events(spark, sources["odd"]).collect()
+    assert reads.value == catalog.count()
+
+
+def test_conformed_listings_are_returned_from_storage(spark, sources, output):
+    files = conform_nested_listings(spark, sources["odd"], output).inputFiles()
+    assert files and all(output in path for path in files)
+
+
+def test_landed_files_with_one_header_are_scanned_once_and_not_shuffled(spark, tmp_path):
+    files = {f"place_prices/cities/{item}.csv": "country_name,country_code\nSpain,ESP\n" for item in range(3)}
+    plan = executed_plan(read_table(spark, write_text_files(tmp_path, files), "place_prices"))
+    assert plan.count("FileScan csv") == 1 and "hashpartitioning" not in plan
