@@ -1,11 +1,11 @@
 """Changing the shape of rows: flattening, unwrapping, stacking and widening."""
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from landfall.functions.columns import quoted, sql_text
 
@@ -55,6 +55,15 @@ def unwrap_fields(df: DataFrame, column: str, leaf: str = "value") -> DataFrame:
     return df.withColumn(column, F.expr(f"struct({fields})"))
 
 
+def renamed_fields(data_type: DataType, rename: Callable[[str], str]) -> DataType:
+    """The same type with other field names at every depth. A cast leads from one to the other."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(renamed_fields(data_type.elementType, rename))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(rename(f.name), renamed_fields(f.dataType, rename)) for f in data_type])
+    return data_type
+
+
 def _leaves(
     schema: StructType, keep: Collection[str] = (), path: tuple[str, ...] = ()
 ) -> Iterator[tuple[tuple[str, ...], DataType]]:

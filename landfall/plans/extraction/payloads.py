@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from landfall.functions.json_values import json_value, parse_json_object
 from landfall.functions.text import has_text
 from landfall.operators.audit import unmatched
+from landfall.operators.joins import drop_listed, keep_allowed
 from landfall.operators.reshape import with_column_once
 from landfall.operators.xml_records import is_well_formed
 from landfall.runtime.scratch import materialize
-from landfall.runtime.session import run_together
 from landfall.schemas import TEXT
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
@@ -137,30 +137,27 @@ class Extraction:
         `country` names a country code column and then the columns that it was resolved from; the
         spellings that stay without a code are reported.
         """
-
-        def store_rows() -> DataFrame:
-            stored = self.lake.store(dataset, rows.drop("fetched_at"), day)
-            if country:
-                self.lake.write(unresolved_countries(dataset), unmatched(stored, country[0], country[1:]), day)
-            return stored
-
-        def set_aside() -> None:
-            self.lake.write(dataset.quarantine(), failed_payloads(self.payloads, self.payload_sources), day)
-
-        return run_together(self.lake.spark, store_rows, set_aside)[0]
+        stored = self.lake.store(dataset, rows.drop("fetched_at"), day)
+        findings = {dataset.quarantine(): self._failed(stored)}
+        if country:
+            findings[unresolved_countries(dataset)] = unmatched(stored, country[0], country[1:])
+        self.lake.write_all(findings, day)
+        return stored
 
     def store_feed(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Store decoded rows under their `feed_date`, the day on which their payload was fetched."""
-        dated = with_feed_date(self.payloads)
-        days = days_to_process(self.feed_dates, dated)
-
-        def set_aside() -> None:
-            self.lake.write_days(dataset.quarantine(), failed_payloads(dated, self.payload_sources), days)
-
-        def store_rows() -> DataFrame:
-            return self.lake.store_days(dataset, rows.drop("fetched_at"), days)
-
-        return run_together(self.lake.spark, store_rows, set_aside)[0]
+        days = days_to_process(self.feed_dates, with_feed_date(self.payloads))
+        stored = self.lake.store_days(dataset, rows.drop("fetched_at"), days)
+        self.lake.write_days(dataset.quarantine(), with_feed_date(self._failed(stored)), days)
+        return stored
+
+    def _failed(self, stored: DataFrame) -> DataFrame:
+        """A payload that gave rows is good, so only the others are parsed again to tell why they gave none."""
+        suspects = self.payloads
+        if "payload_id" in stored.columns and set(self.payload_sources) & {*JSON_SOURCES, *XML_SOURCES}:
+            barren = drop_listed(suspects.select("payload_id"), stored.select("payload_id").distinct(), ["payload_id"])
+            suspects = keep_allowed(suspects, materialize(barren), ["payload_id"])
+        return failed_payloads(suspects, self.payload_sources)
 
 
 def with_feed_date(payloads: DataFrame) -> DataFrame:

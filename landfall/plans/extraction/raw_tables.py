@@ -1,43 +1,60 @@
 """From landed responses to the raw tables that the place and feed jobs read."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.ranking import latest
-from landfall.operators.reshape import stack
+from landfall.operators.reshape import empty_frame, stack
+from landfall.plans.extraction.deliveries import (
+    CATALOG_SOURCE,
+    NESTED_SOURCE,
+    decode_catalog,
+    decode_listings,
+    failed_deliveries,
+    read_deliveries,
+)
 from landfall.plans.extraction.gazetteer import decode_cities, decode_countries
 from landfall.plans.extraction.partner_feeds import decode_ads, decode_events
-from landfall.plans.extraction.payloads import read_payloads
+from landfall.plans.extraction.payloads import failed_payloads, read_payloads, with_feed_date
 from landfall.plans.extraction.scraping import PRICE_SOURCES, decode_prices, decode_rates, read_country_codes
 from landfall.plans.extraction.series import decode_daily, decode_hourly, decode_indicators
 from landfall.plans.places.figures import VACANCIES
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import workspace
 from landfall.runtime.session import run_together
-from landfall.schemas import RAW_TABLES
-from landfall.sources.lake import Lake
-from landfall.sources.tables import read_table
+from landfall.schemas import PARTNER_PAYLOADS, RAW_TABLES, REQUIRED_COLUMNS
+from landfall.settings import SNAPSHOT_DATE
+from landfall.sources.lake import Dataset, Lake
+from landfall.sources.tables import is_parquet, read_table, write_tables
 
 ASSEMBLED = "raw"
+UNUSABLE_PAYLOADS = Dataset(f"{ASSEMBLED}/payloads").quarantine()
 
-# The columns that the jobs take to be filled. A decoded row that lacks one says nothing they could use.
-_REQUIRED = {
-    "country_details": ["geonameid", "name", "country_2_code", "country_3_code"],
-    "city_details": ["geonameid", "country_2_code", "country_3_code"],
-    "place_prices": ["country_name", "country_code"],
-    "country_figures": ["country_code"],
-    "hourly_readings": ["city_id", "reading_time", "timezone"],
-    "daily_weather": ["city_id", "reading_date", "timezone"],
-    "community_events": ["event_id"],
-    "flat_listings": [],
-}
 _ARRIVAL = ("fetched_at", "payload_id", "position")
 
 
+def unusable_rows(table: str) -> Dataset:
+    """Where the decoded rows are kept that could not go into a table, each with the `reason`."""
+    return Dataset(f"{ASSEMBLED}/{table}").quarantine()
+
+
+def _with_reason(table: str, rows: DataFrame) -> DataFrame:
+    """Add why a row cannot be used, or null."""
+    required = [*REQUIRED_COLUMNS.get(table, ()), *{"city_id"} & set(rows.columns)]
+    reasons = [F.when(F.col(name).isNull(), f"no {name}") for name in required]
+    if "malformed" in rows.columns:
+        reasons.append(F.when(F.col("malformed").isNotNull(), "malformed"))
+    rows = rows.withColumn("reason", F.coalesce(*reasons, F.expr("string(NULL)")))
+    if table != "country_details":
+        return rows
+    # A country has one row, from its newest response.
+    recency = "row_number() OVER (PARTITION BY country_3_code, reason ORDER BY fetched_at DESC, payload_id DESC)"
+    return rows.withColumn("reason", F.expr(f"coalesce(reason, IF({recency} > 1, 'superseded', NULL))"))
+
+
 def _as_country_table(countries: DataFrame) -> DataFrame:
-    newest = latest(countries.dropna(subset=_REQUIRED["country_details"]), ["country_3_code"], _ARRIVAL[:2])
-    return newest.withColumns({name: F.to_json(F.map_from_entries(name)) for name in ("languages", "territories")})
+    return countries.withColumns({name: F.to_json(F.map_from_entries(name)) for name in ("languages", "territories")})
 
 
 def _as_price_table(prices: DataFrame) -> DataFrame:
@@ -55,6 +72,18 @@ def _as_figure_table(indicators: DataFrame, rates: DataFrame) -> DataFrame:
     return stack([series, rates.withColumn("file_path", path)], ragged=True)
 
 
+def _decode_deliveries(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The two feeds that come as partner payloads; both are empty if the source has none."""
+
+    def delivered(payload_source: str) -> DataFrame:
+        if is_parquet(spark, source, "partner_payloads"):
+            return read_deliveries(spark, source, payload_source)
+        return with_feed_date(empty_frame(spark, PARTNER_PAYLOADS))
+
+    listings, catalog = decode_listings(delivered(NESTED_SOURCE)), decode_catalog(delivered(CATALOG_SOURCE))
+    return {"nested_listings": listings, "ticketed_events": catalog}
+
+
 def decode_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The decoded rows for each raw table that is fetched, still with their payload's id and time."""
     payloads = partial(read_payloads, spark, source)
@@ -69,26 +98,45 @@ def decode_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
         "daily_weather": decode_daily(payloads("weather")),
         "community_events": decode_events(payloads("community_events")),
         "flat_listings": decode_ads(payloads("listing_xml")),
+        **_decode_deliveries(spark, source),
     }
 
 
-def assemble_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def assemble_raw_tables(
+    spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Decode all landed responses into raw tables, so that `<output>/raw` can be the source of other jobs.
 
-    The hand-kept lookup files are copied along. Returns the number of rows in each table.
+    Failed responses, and decoded rows that lack a key, go to a quarantine under `snapshot_date`. The hand-kept
+    lookup files are copied along. Returns the numbers of rows stored and quarantined for each table.
     """
-    folder = Lake(spark, output).path(ASSEMBLED)
+    lake = Lake(spark, output)
+    folder = lake.path(ASSEMBLED)
     if folder == source.rstrip("/"):
         raise ValueError("the assembled tables would replace the source's own; choose another output folder")
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        columns = RAW_TABLES[name].names
-        rows = rows.dropna(subset=_REQUIRED.get(name, []))
-        if "row_no" in columns and "row_no" not in rows.columns:
-            # Sorting reads its input twice, so the decoded rows are written down first.
-            rows = materialize(rows).orderBy(*_ARRIVAL).withColumn("row_no", F.monotonically_increasing_id())
-        rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-        return read_table(spark, folder, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-
-    tables = {**decode_tables(spark, source), "lookup_maps": read_table(spark, source, "lookup_maps")}
-    return stack(run_together(spark, *(partial(store, *table) for table in tables.items())))
+    with workspace(spark) as store:
+        frames = decode_tables(spark, source)
+        decoded = run_together(spark, *(partial(store, _with_reason(*table)) for table in frames.items()))
+        tables, quarantines = {"lookup_maps": read_table(spark, source, "lookup_maps")}, {}
+        failures = [failed_payloads(read_table(spark, source, "landed_payloads"))]
+        for name, rows in zip(frames, decoded):
+            if "failed" in rows.columns:
+                failures.append(failed_deliveries(rows).drop("feed_date").withColumn("status", F.lit("error")))
+                rows = rows.where("failed IS NULL").drop("failed")
+            quarantines[unusable_rows(name)], rows = rows.where("reason IS NOT NULL"), rows.where("reason IS NULL")
+            if "row_no" in RAW_TABLES[name].names:
+                rows = rows.orderBy(*_ARRIVAL).withColumn("row_no", F.monotonically_increasing_id())
+            tables[name] = rows
+        lake.write_all({**quarantines, UNUSABLE_PAYLOADS: stack(failures, ragged=True)}, snapshot_date)
+        write_tables(spark, folder, tables)
+
+    def counts(name: str) -> DataFrame:
+        rows = read_table(spark, folder, name).selectExpr("true AS stored")
+        if name in frames:
+            rows = rows.union(lake.read(unusable_rows(name), snapshot_date).selectExpr("false"))
+        return rows.selectExpr(
+            f"'{name}' AS table_name", "count_if(stored) AS row_count", "count_if(NOT stored) AS quarantined_count"
+        )
+
+    return stack(map(counts, tables))

@@ -3,6 +3,8 @@
 import pytest
 
 from landfall.jobs import JOBS_BY_SUBJECT
+from landfall.plans.daily.expected_sql import DAILY_FEED_RUN_SQL
+from landfall.plans.daily.feeds import daily_feed_run
 from landfall.plans.extraction.backlog import (
     HALF_WRITTEN_CITIES,
     PRICE_REQUESTS,
@@ -12,7 +14,7 @@ from landfall.plans.extraction.backlog import (
 )
 from landfall.plans.extraction.partner_feeds import EXTRACTED_ADS, extract_listing_xml
 from landfall.plans.extraction.payloads import FAILED_PAYLOADS, FailedPayloads, classify_payloads, unresolved_countries
-from landfall.plans.extraction.raw_tables import ASSEMBLED, assemble_raw_tables
+from landfall.plans.extraction.raw_tables import ASSEMBLED, UNUSABLE_PAYLOADS, assemble_raw_tables
 from landfall.plans.extraction.scraping import ITEM_PRICES, scrape_item_prices
 from landfall.plans.places.costs import country_costs
 from landfall.plans.places.documents import country_documents
@@ -21,7 +23,7 @@ from landfall.plans.places.figures import country_indicators
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Lake
-from tests.helpers import MONDAY, TUESDAY, assert_matches_sql, assert_same_rows, table_rows
+from tests.helpers import MONDAY, TUESDAY, assert_matches_sql, assert_same_rows, table_rows, write_source
 from tests.plain_decoding import PlainDecoding, status_of
 
 JOBS = [job for jobs in JOBS_BY_SUBJECT.values() for job in jobs if hasattr(PlainDecoding, job.__name__)]
@@ -57,6 +59,17 @@ def test_decoding_sets_failures_aside_and_reports_unknown_countries(spark, sourc
     assert_same_rows(lake.read(unresolved_countries(ITEM_PRICES), SNAPSHOT_DATE), unknown)
 
 
+def test_rows_and_cells_need_no_end_tags(spark, tmp_path):
+    lines = "".join(f"<tr><td>{n}</td><td><b>Spain</b></td><td>{n}.5</td></tr>" for n in range(10_000))
+    closed = f'<table id="t2"><thead><tr><th>Rank</th></tr><tbody>{lines}</tbody></table>'
+    bodies = [closed, closed.replace("</td>", "").replace("</tr>", "")]
+    page = {"source": "country_prices", "request_key": "7", "http_status": 200}
+    payloads = [{**page, "payload_id": key, "body": body} for key, body in enumerate(bodies)]
+    prices = scrape_item_prices(spark, write_source(tmp_path, landed_payloads=payloads))
+    expected = [(n, "Spain", n + 0.5) for n in range(10_000)] * 2
+    assert_same_rows(prices.select("position", "country_name", "cost"), expected)
+
+
 def test_a_feed_is_decoded_for_the_given_dates_only(spark, sources, output):
     ads = extract_listing_xml(spark, sources["odd"], output, feed_dates=[MONDAY, TUESDAY])
     expected = [ad for ad in PlainDecoding(sources["odd"]).extract_listing_xml() if ad[2] == MONDAY]
@@ -76,9 +89,13 @@ def test_backlogs_store_the_requests_that_are_left(spark, sources, output):
 
 def test_responses_flow_through_raw_tables_to_datasets_and_documents(spark, sources, output):
     decoding = PlainDecoding(sources["sample"])
-    counts = dict(assemble_raw_tables(spark, sources["sample"], output).collect())
+    report = {name: counts for name, *counts in assemble_raw_tables(spark, sources["sample"], output).collect()}
     raw = f"{output}/{ASSEMBLED}"
-    assert all(counts.values()) and counts == {name: len(table_rows(raw, name)) for name in counts}
+    assert all(0 < stored == len(table_rows(raw, name)) for name, (stored, _) in report.items())
+    assert report["place_prices"][1] and sum(report["place_prices"]) == len(list(decoding.scrape_item_prices()))
+    assert sum(report["country_details"]) == len(list(decoding.extract_country_details()))
+    set_aside = Lake(spark, output).read(UNUSABLE_PAYLOADS, SNAPSHOT_DATE).where("page IS NOT NULL")
+    assert_same_rows(set_aside.select("payload_id", "body", "status"), failures(sources["sample"]))
 
     cities = sorted(table_rows(raw, "city_details"), key=lambda city: city["row_no"])
     assert [tuple(city.values())[1:] for city in cities] == [c[2:] for c in decoding.extract_city_details() if c[8]]
@@ -90,5 +107,6 @@ def test_responses_flow_through_raw_tables_to_datasets_and_documents(spark, sour
 
     assert_matches_sql(place_refresh_run(spark, raw), raw, PLACE_REFRESH_RUN_SQL)
     assert_matches_sql(country_documents(spark, raw), raw, COUNTRY_DOCUMENTS_SQL)
+    assert_matches_sql(daily_feed_run(spark, raw), raw, DAILY_FEED_RUN_SQL)
     with pytest.raises(ValueError, match="another output folder"):
         assemble_raw_tables(spark, raw, output)
