@@ -26,6 +26,7 @@ from landfall.plans.extraction.backlog import (
     weather_fetch_backlog,
 )
 from landfall.plans.extraction.census import payload_field_census
+from landfall.plans.extraction.deliveries import extract_nested_listings, extract_ticket_catalog
 from landfall.plans.extraction.gazetteer import extract_city_details, extract_country_details, extract_country_list
 from landfall.plans.extraction.item_maps import item_map_documents
 from landfall.plans.extraction.partner_feeds import extract_community_events, extract_listing_xml
@@ -44,6 +45,8 @@ from landfall.plans.housing.feeds import conform_flat_listings, conform_nested_l
 from landfall.plans.housing.market import city_rent_summary, listing_availability_by_month, listing_price_history
 from landfall.plans.housing.matching import cross_feed_listing_matches, events_near_listings, same_home_clusters
 from landfall.plans.housing.publishing import listing_change_log, publish_listings
+from landfall.plans.loading.feeds import load_feed_day
+from landfall.plans.loading.places import load_place_snapshot
 from landfall.plans.models.categories import suggest_event_categories
 from landfall.plans.models.climate import climate_zones, similar_climate_cities
 from landfall.plans.models.prices import estimate_missing_prices
@@ -52,6 +55,7 @@ from landfall.plans.places.cities import city_master, metro_areas, near_cities,
 from landfall.plans.places.costs import best_city_match, city_cost_index, city_costs, cost_match_report, country_costs
 from landfall.plans.places.documents import city_documents, city_index_document, country_documents
 from landfall.plans.places.figures import country_indicators, country_taxes, latest_country_figures
+from landfall.plans.places.publishing import place_publish_run
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.plans.places.tags import city_tags, country_tags, relocation_shortlist, tag_frequencies
 from landfall.plans.places.weather import (
@@ -78,6 +82,7 @@ JOBS_BY_SUBJECT = {
         city_tags,
         country_tags,
         place_refresh_run,
+        place_publish_run,
         city_documents,
         city_index_document,
         country_documents,
@@ -123,6 +128,10 @@ JOBS_BY_SUBJECT = {
     "Daily workflow": (
         daily_feed_run,
     ),
+    "Loading": (
+        load_feed_day,
+        load_place_snapshot,
+    ),
     "Extraction": (
         item_map_documents,
         weather_fetch_backlog,
@@ -137,6 +146,8 @@ JOBS_BY_SUBJECT = {
         extract_indicator_series,
         extract_community_events,
         extract_listing_xml,
+        extract_nested_listings,
+        extract_ticket_catalog,
         scrape_cost_rankings,
         scrape_item_prices,
         scrape_item_catalog,

@@ -327,6 +327,17 @@ LEFT JOIN (
     FROM ({LATEST_COUNTRY_FIGURES_SQL}) GROUP BY 1) f ON f.country_code = country_3_code
 """
 
+PLACE_DOCUMENT_SIZES_SQL = f"""
+SELECT collection, doc_id, coalesce(COLUMNS('_count'), 0)
+FROM (
+    SELECT 'cities', CAST(city_id AS VARCHAR), len(prices), len(weather), len(community_links), 0, 0
+    FROM ({CITY_DOCUMENTS_SQL})
+    UNION ALL SELECT 'cities', doc_id, 0, 0, 0, 0, len(cities) FROM ({CITY_INDEX_DOCUMENT_SQL})
+    UNION ALL SELECT 'countries', country_3_code, len(prices), 0, 0, len(list_concat(indicators, taxes)), 0
+    FROM ({COUNTRY_DOCUMENTS_SQL})
+) AS sizes(collection, doc_id, price_count, month_count, link_count, figure_count, entry_count)
+"""
+
 PLACE_REFRESH_RUN_SQL = " UNION ALL ".join(
     f"SELECT '{dataset}' AS dataset, DATE '2023-10-11' AS processed_date, count(*) AS row_count FROM ({rows})"
     for dataset, rows in {

@@ -10,22 +10,41 @@ from landfall.plans.events import expected_sql as events_sql
 from landfall.plans.events.catalog import SUBCATEGORY_VOCABULARY, upsert_event_archive
 from landfall.plans.events.community import EventStore
 from landfall.plans.events.ticketed import REPEATED_EVENT_IDS, UNMATCHED_CITIES, conform_ticketed_events
-from landfall.plans.events.translations import TRANSLATION_REQUESTS, exchange_translation_files, translate_new_events
+from landfall.plans.events.translations import (
+    FAILED_TRANSLATIONS,
+    TRANSLATION_REQUESTS,
+    TranslatorOutage,
+    exchange_translation_files,
+    translate_new_events,
+)
 from landfall.plans.housing.documents import shape_documents
 from landfall.plans.housing.expected_sql import PUBLISH_LISTINGS_SQL
 from landfall.plans.housing.feeds import CONFORMED_FLAT
-from landfall.plans.housing.publishing import IMAGE_STORE, ListingStore, publish_listings
+from landfall.plans.housing.publishing import (
+    IMAGE_STORE,
+    LISTING_STORE,
+    ListingStore,
+    listing_change_log,
+    publish_listings,
+)
 from landfall.plans.places import expected_sql as places_sql
 from landfall.plans.places.cities import CITY_MASTER, city_master
 from landfall.plans.places.costs import UNMATCHED_PLACES
-from landfall.plans.places.documents import COUNTRY_STORE, city_documents, country_documents
+from landfall.plans.places.documents import (
+    CITY_INDEX_STORE,
+    CITY_STORE,
+    COUNTRY_STORE,
+    city_documents,
+    country_documents,
+)
 from landfall.plans.places.figures import ROWS_PER_TAX
+from landfall.plans.places.publishing import place_publish_run
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.plans.places.tags import CITY_TAGS, COUNTRY_TAGS
 from landfall.plans.places.weather import CITIES_PER_SERIES, MONTHLY_WEATHER
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources import storage
-from landfall.sources.lake import Lake
+from landfall.sources.lake import Lake, UnfinishedSnapshot
 from landfall.sources.tables import InputError
 from tests.helpers import (
     MONDAY,
@@ -33,12 +52,14 @@ from tests.helpers import (
     TUESDAY,
     assert_matches_sql,
     assert_same_rows,
+    duck,
     plain,
     table_rows,
     write_source,
     write_text_files,
 )
 from tests.odd_tables import FEED_DATES
+from tests.plain_decoding import PlainDecoding
 
 
 class Stopped(Exception):
@@ -174,6 +195,66 @@ def test_translations_are_paid_for_once_and_failures_are_retried(spark, tmp_path
     assert sorted(bill.read_text().split()) == ["dos", "falla", "uno"]
 
 
+def test_a_dead_translator_fails_the_job_after_few_calls_and_leaves_a_report(spark, tmp_path, output):
+    events = [{"feed_date": MONDAY, "country": "Spain", "event_id": n, "plan_name_es": str(n)} for n in range(64)]
+    source, calls = write_source(tmp_path, ticketed_events=events), spark.sparkContext.accumulator(0)
+
+    def dead(texts):
+        calls.add(1)
+        raise ConnectionError("no route")
+
+    with pytest.raises(TranslatorOutage, match="64 events.*no route"):
+        translate_new_events(spark, source, output, translator=dead)
+    assert calls.value == 2 and Lake(spark, output).read(FAILED_TRANSLATIONS, MONDAY).count() == 64
+    assert translate_new_events(spark, source, output).count() == 64
+    assert Lake(spark, output).read(FAILED_TRANSLATIONS, MONDAY).count() == 0
+
+
+def test_a_late_day_adds_its_new_events_to_the_archive(spark, tmp_path, output):
+    events = [{"feed_date": day, "event_id": key} for day, key in [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 2)]]
+    for day in (TUESDAY, MONDAY):
+        archive = upsert_event_archive(spark, write_source(tmp_path, ticketed_events=events), output, feed_dates=[day])
+    assert_same_rows(archive.select("event_id", "feed_date"), [(1, MONDAY), (2, TUESDAY)])
+
+
+def test_a_feed_for_one_city_writes_only_that_city_and_logs_the_same_when_repeated(spark, tmp_path, output):
+    ads = [(MONDAY, "a", "28"), (MONDAY, "b", "28"), (MONDAY, "c", "08"), (TUESDAY, "a", "28")]
+    source = write_source(
+        tmp_path,
+        flat_listings=[
+            {"feed_date": day, "id": key, "postcode": postcode, "country": "Spain", "picture_urls": f"{day}.jpg"}
+            for day, key, postcode in ads
+        ],
+        lookup_maps=[{"map_name": "cities_to_show", "city_id": n, "two_digit_postal_code": f"{n:02}"} for n in (8, 28)],
+        city_details=[{"geonameid": n, "country_3_code": "ESP"} for n in (8, 28)],
+    )
+    publish_listings(spark, source, output, feed_dates=[MONDAY])
+    for _ in range(2):
+        log = listing_change_log(spark, source, output, feed_dates=[TUESDAY])
+        assert_same_rows(log.select("housing_id", "action"), [("una", "update"), ("unb", "delete")])
+    assert {row.city_id for row in spark.read.parquet(f"{output}/{LISTING_STORE}/table_version=2").collect()} == {28}
+    assert_same_rows(ListingStore(Lake(spark, output)).read().select("housing_id"), [("una",), ("unc",)])
+
+
+def test_places_are_published_only_from_a_finished_snapshot_and_the_index_comes_last(
+    spark, sources, output, stop_before_finishing
+):
+    source = sources["odd"]
+    city_master(spark, source, output)
+    with pytest.raises(UnfinishedSnapshot, match="for city_costs, monthly_weather"):
+        place_publish_run(spark, source, output)
+    assert not Path(output, "documents").exists()
+    place_refresh_run(spark, source, output)
+    stop_before_finishing(f"{CITY_STORE}/")
+    with pytest.raises(Stopped):
+        place_publish_run(spark, source, output)
+    assert not Path(output, CITY_INDEX_STORE).exists()
+
+    maps = [("maps", key, 0, 0, 0, 0, len(entries)) for key, entries in PlainDecoding(source).item_map_documents()]
+    expected = duck(source).sql(places_sql.PLACE_DOCUMENT_SIZES_SQL).fetchall() + maps
+    assert_same_rows(place_publish_run(spark, source, output), expected)
+
+
 def test_edited_texts_are_translated_again_on_request(spark, tmp_path, output):
     names = [(MONDAY, 1, "uno"), (MONDAY, 2, "dos"), (TUESDAY, 1, "editado"), (TUESDAY, 2, "dos")]
     events = [{"feed_date": day, "country": "Spain", "event_id": key, "plan_name_es": name} for day, key, name in names]
@@ -193,6 +274,8 @@ def test_a_folder_based_service_is_asked_only_for_what_it_has_not_answered(spark
 
     still_missing = exchange_translation_files(spark, source, output, replies=str(replies))
     assert_same_rows(still_missing.select("event_id", "character_count"), [("f2", 5), ("f2", 1)])
+    newest = max(Path(output, TRANSLATION_REQUESTS, str(MONDAY)).iterdir())
+    assert [path.name for path in newest.glob("*/*")] == ["f2", "f2"]
     cache = translate_new_events(spark, source, output)
     assert_same_rows(cache, [("f1", "AÑO 1", None, MONDAY), ("f2", "[en] año 2", None, MONDAY)])
 
