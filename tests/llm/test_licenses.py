@@ -64,7 +64,8 @@ def test_the_cosine_is_that_of_the_tf_idf_vectors(spark):
         return {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in Counter(text.split()).items()}
 
     one, other = vector("a license to fish"), vector(templates[0][1])
-    cosine = sum(one[term] * other.get(term, 0) for term in one) / math.hypot(*one.values()) / math.hypot(*other.values())
+    dot = sum(weight * other.get(term, 0) for term, weight in one.items())
+    cosine = dot / math.hypot(*one.values()) / math.hypot(*other.values())
     own = spark.createDataFrame(templates, "license string, text string")
     row = scan(spark, [(1, "f", "a license to fish")], templates=own, min_cosine=0.1).first()
     assert (row.license, row.cosine) == ("A", pytest.approx(cosine, abs=1e-6))

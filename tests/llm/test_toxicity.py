@@ -41,8 +41,8 @@ def test_misspelled_and_disguised_terms_are_caught_but_innocent_words_are_not(sp
 
 def test_quoted_or_reported_abuse_scores_below_abuse_that_is_meant(spark):
     meant = ["You worthless idiot.", '"Fine." Worthless idiot. "Bye."', 'A 5" nail, worthless idiot, a 6" nail']
-    mentioned = ['The sign said "worthless idiot".', "« Worthless idiot », a écrit un élève.", "Da stand „worthless idiot“."]
-    mentioned += ["They called the referee a worthless idiot."]
+    mentioned = ['The sign said "worthless idiot".', "« Worthless idiot », a écrit un élève."]
+    mentioned += ["Da stand „worthless idiot“.", "They called the referee a worthless idiot."]
     rows = scores(spark, meant + mentioned)
     assert all(row.score >= THRESHOLD and row.n_abusive == 2 for row in rows[: len(meant)])
     assert all(row.score < THRESHOLD and row.n_mentioned == 2 for row in rows[len(meant) :])

@@ -69,7 +69,8 @@ def test_only_real_tags_declare_aliases(spark):
         <LINK title="a > b" HREF='../up?a=1&amp;b=2' REL='alternate Canonical'>{canonical("http://[broken")}
         <meta content="0; URL='/moved'" http-equiv=Refresh><meta http-equiv="refresh" content="30">"""
     aliases = declared_aliases(spark.createDataFrame([(1, "http://site.test/a/b/c", html)], PAGE))
-    assert [row.target for row in aliases.collect()] == ["http://site.test/a/up?a=1&b=2", None, "http://site.test/moved"]
+    targets = [row.target for row in aliases.collect()]
+    assert targets == ["http://site.test/a/up?a=1&b=2", None, "http://site.test/moved"]
 
 
 def test_empty_tables_are_fine_and_an_unknown_verdict_is_not(spark):
