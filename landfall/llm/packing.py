@@ -139,22 +139,25 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0. Ties between pieces of one length are broken by a hash of their ids, so the
     result does not depend on the partitioning.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
 
+    # Places are worked out on short rows, so that any token ids are shuffled only once.
+    keys = pieces.select("doc_id", "piece", "length", "_row")
     block = F.col("length") * LENGTH_SALTS + F.pmod(F.xxhash64("doc_id", "piece"), F.lit(LENGTH_SALTS))
-    numbered = with_sum_before(pieces, "_number", F.lit(1), block, ["doc_id", "piece", *pieces.columns])
+    numbered = with_sum_before(keys, "_number", F.lit(1), block, keys.columns)
     entry = range_number(F.col("_number"), [placement.first_piece for placement in plan])
     first_piece, first_sequence, each, offset = (
         F.element_at(long_array([getattr(placement, field) for placement in plan]), F.col("_entry"))
         for field in Placement._fields
     )
     turn = F.col("_number") - first_piece
-    return numbered.withColumn("_entry", entry).select(
-        *pieces.columns,
+    places = numbered.withColumn("_entry", entry).select(
+        "_row",
         (first_sequence + F.call_function("div", turn, each)).alias("sequence_id"),
         (offset + turn % each * F.col("length")).alias("offset"),
     )
+    return pieces.join(places, "_row").drop("_row")
 
 
 def pack_documents(
