@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which also
 holds the `labels` and the `benchmark`. Null and empty texts pass all stages and are packed as one end token.
@@ -15,7 +15,7 @@ from landfall.llm.repeats import remove_repeats
 from landfall.llm.tables import read_corpus_table, training_labels
 from landfall.llm.tokens import default_tokenizer_file
 from landfall.llm.toxicity import drop_toxic, fit_toxicity
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize, workspace
 
 # A passage of this many words goes if it repeats. Four bytes a word is well below the mean of any prose.
 REPEAT_WORDS = 50
@@ -26,7 +26,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
     """Keep `n_chars`, where there is such a column, true to texts that have been cut."""
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.coalesce(F.char_length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def packed_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 4,096 tokens."""
-    return pack_documents(docs, default_tokenizer_file(), end_id=1, capacity=4096, keep_ids=False)
+    """The token ids of every piece of every document, with its place in a sequence of at most 4,096 tokens."""
+    return pack_documents(docs, default_tokenizer_file(), end_id=1, capacity=4096)
 
 
 STAGES = [
@@ -66,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to shared storage and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with workspace(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
