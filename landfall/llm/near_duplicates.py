@@ -24,10 +24,11 @@ from xxhash import xxh3_128_digest
 
 from landfall.llm.batches import bounds_of, in_chunks, share
 from landfall.llm.columns import document_key, packed
+from landfall.llm.lookups import join_few
 from landfall.llm.shingles import shingle_sets
 from landfall.llm.totals import sum_over_tasks
 from landfall.operators.components import connected_components
-from landfall.operators.joins import drop_listed, enrich, keep_allowed, skew_safe_join
+from landfall.operators.joins import enrich, keep_allowed, skew_safe_join
 from landfall.runtime.scratch import Store, materialize, workspace
 
 
@@ -139,7 +140,7 @@ class _PrefixJoin:
         # The head of a group has the group's own number. Other members get negative ones.
         heads = self.groups.select("group_digest", "group", "size", F.col("digest").alias("head"))
         sets = filled.groupBy("group_digest", "digest").agg(F.min("key").alias("key"), F.min("key.doc_id").alias("id"))
-        number = F.when(F.col("digest") == F.col("head"), F.col("group")).otherwise(-1 - F.monotonically_increasing_id())
+        number = F.expr("IF(digest = head, group, -1 - monotonically_increasing_id())")
         members = skew_safe_join(sets, heads, ["group_digest"])
         self.members = store(members.select("digest", "key", "id", "group", "size", number.alias("member")))
         self.postings = store(self._shared_postings())
@@ -150,7 +151,8 @@ class _PrefixJoin:
         `rest` counts the shingles from there on. It bounds the overlap if this is the first one in common.
         """
         postings = self.groups.select("group", "size", "typicality", F.posexplode("prefix").alias("place", "shingle"))
-        leaders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.max_by("group", "typicality").alias("leader"))
+        leader = F.max_by("group", "typicality").alias("leader")
+        leaders = postings.groupBy("shingle").agg(F.count("*").alias("n"), leader)
         postings = postings.selectExpr("shingle", "group", "size", "size - place AS rest")
         return skew_safe_join(postings, leaders.where("n > 1").drop("n"), ["shingle"])
 
@@ -170,7 +172,7 @@ class _PrefixJoin:
         pairs = self.store(pairs.select("member", "other_member"))
         involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("member"))
         wanted = self.store(keep_allowed(self.members, involved, ["member"]).select("key", "member", "size"))
-        texts = self.store(skew_safe_join(self.texts, wanted, ["key"]).drop("key").dropDuplicates(["member"]))
+        texts = self.store(join_few(self.texts, wanted, "key").drop("key").dropDuplicates(["member"]))
         both = skew_safe_join(skew_safe_join(pairs, texts, ["member"]), _as_other(texts), ["other_member"])
         linked = self.similarity.is_reached(F.col("overlap"), F.col("size"), F.col("other_size"))
         links = _overlaps(both, self.similarity.words).where(linked)
@@ -248,7 +250,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = _PrefixJoin(docs, similarity, store).classes().where("size > 0")
         counted = rows.groupBy("key", F.expr("key = keeper AS stays")).count()
         surplus = materialize(counted.where("count > 1 OR NOT stays").select("key", "stays"))
-    repeated = materialize(surplus.where("stays"))
     keyed = packed(docs).withColumn("key", document_key("row.doc_id", "row.text"))
-    one_of_each = keep_allowed(keyed, repeated, ["key"]).dropDuplicates(["key"])
-    return drop_listed(keyed, surplus, ["key"]).unionByName(one_of_each).select("row.*")
+    one_of_each = join_few(keyed, surplus.where("stays"), "key", "left_semi").dropDuplicates(["key"])
+    return join_few(keyed, surplus, "key", "left_anti").unionByName(one_of_each).select("row.*")
