@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.columns import ids_and_texts, let
-from landfall.llm.totals import range_number, range_starts
+from landfall.llm.totals import long_array, range_number, range_starts
 
 WIDE_LANES, WIDE_BITS = 4, 60
 SIGN_LANES, SIGN_BITS = WIDE_LANES * WIDE_BITS, 16
@@ -111,7 +111,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
     cut = docs.groupBy(range_number(F.col("doc_id"), range_starts(docs, "doc_id")).alias("range"))
     starts = sorted(row.first for row in cut.agg(F.min("doc_id").alias("first")).dropna().collect())
     own = range_number(F.col("doc_id"), starts)
-    roles = F.when(F.col("doc_id").isin(starts), F.lit([False, True])).otherwise(F.lit([False]))
+    is_first = F.get(long_array(starts), own - 1) == F.col("doc_id")
+    roles = F.when(is_first, F.lit([False, True])).otherwise(F.lit([False]))
     host = F.when(~F.col("guest"), own).when(own > 1, own - 1).otherwise(len(starts))
     seated = docs.withColumn("guest", F.explode(roles)).withColumn("range", host).repartition("range")
 
