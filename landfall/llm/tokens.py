@@ -36,8 +36,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._cache = WordCache(self._encode_words)
-        probe = _SPACING_PROBE.encode()
-        self._by_word = b"".join(self._encode_words(probe.split())) == self._encode_text(_SPACING_PROBE)
+        self._by_word = b"".join(map(self._encode_text, _SPACING_PROBE.split())) == self._encode_text(_SPACING_PROBE)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -58,9 +57,11 @@ class Encoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encoded = []
         for some in batched(map(bytes.decode, words), WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.int32(encoding.ids)
-            cuts = np.searchsorted(np.int32(encoding.word_ids), np.arange(len(some) + 1)) * ids.itemsize
+            # One call for many words costs half as much as passing them as a list.
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, token_ends = np.int32(encoding.ids), [end for _, end in encoding.offsets]
+            word_starts = bounds_of([len(word) + 1 for word in some])
+            cuts = np.searchsorted(token_ends, word_starts) * ids.itemsize
             data = ids.tobytes()
             encoded += [data[first:end] for first, end in pairwise(cuts.tolist())]
         return encoded
