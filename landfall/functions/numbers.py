@@ -39,6 +39,11 @@ def _nearest_integer(numerator: str, denominator: str) -> str:
     return f"(2 * {numerator} + {half}) DIV IF({denominator} = 0, NULL, 2 * {denominator})"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `value` computed once, as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def truncated_mean(value: str) -> Column:
     """Aggregate: the mean of an integer SQL expression, cut towards zero."""
     return F.expr(f"CAST(sum({value}) DIV greatest(count({value}), 1) AS INT)")
@@ -60,19 +65,20 @@ def decimal_mean(value: str, places: int) -> Column:
     digits = max(places + 1, 3)
     units = f"rint(({value}) * 1e{digits})"
     is_short = f"abs({units}) < 1e8 AND {units} / 1e{digits} = ({value})"
-    short_sum = f"nvl(sum(CAST({units} AS BIGINT)) FILTER (WHERE {is_short}), 0)"
     others = f"FILTER (WHERE NOT ({is_short}))"
-    long_sum = f"try_sum(TRY_CAST({value} AS DECIMAL(38, 20))) {others}"
+    # Scaling by a power of two keeps the rough sum of the largest doubles finite.
+    sums = f"""struct(
+        count({value}) AS count,
+        nvl(sum(CAST({units} AS BIGINT)) FILTER (WHERE {is_short}), 0) AS short,
+        try_sum(TRY_CAST({value} AS DECIMAL(38, 20))) {others} AS long,
+        sum(({value}) / {2**64}D) {others} AS rough,
+        max(abs({value})) {others} AS largest)"""
 
     # Cutting the sum towards zero after one more digit than is wanted cannot move the mean across a tie.
-    floored = f"({short_sum} + CAST(nvl(floor({long_sum}, {digits}), 0) * {10**digits} AS DECIMAL(28, 0)))"
-    total = f"({floored} + IF({floored} < 0 AND {long_sum} > floor({long_sum}, {digits}), 1, 0))"
-    step = f"CAST(count({value}) AS DECIMAL(20, 0)) * {10 ** (digits - places)}"
-    exact = f"({_nearest_integer(total, step)}) / 1e{places}"
-
-    # Scaling by a power of two keeps the sum of the largest doubles finite.
-    count = f"greatest(count({value}), 1)"
-    rough = f"{short_sum} / 1e{digits} / {count} + sum(({value}) / {2**64}D) {others} / {count} * {2**64}D"
-    largest = f"max(abs({value})) {others}"
-    overflows = f"{largest} >= 1e15 OR {largest} IS NOT NULL AND {long_sum} IS NULL"
-    return F.expr(f"IF({overflows}, round({rough}, {places}), {exact})")
+    floored = f"(sums.short + CAST(coalesce(floor(sums.long, {digits}), 0) * {10**digits} AS DECIMAL(28, 0)))"
+    total = f"{floored} + IF({floored} < 0 AND sums.long > floor(sums.long, {digits}), 1, 0)"
+    step = f"CAST(sums.count AS DECIMAL(20, 0)) * {10 ** (digits - places)}"
+    exact = _let("total", total, f"({_nearest_integer('total', step)}) / 1e{places}")
+    rough = f"round(sums.short / 1e{digits} / sums.count + sums.rough / sums.count * {2**64}D, {places})"
+    overflows = "sums.largest >= 1e15 OR sums.largest IS NOT NULL AND sums.long IS NULL"
+    return F.expr(_let("sums", sums, f"IF({overflows}, {rough}, {exact})"))

@@ -32,11 +32,12 @@ def merge(
     writable: str | None = None,
     on_insert: Mapping[str, Column] | None = None,
     ignore: Sequence[str] = (),
+    list_deleted: bool = True,
 ) -> DataFrame:
     """Delete the keys that the feed lacks, insert its new ones and merge the rest, in one join.
 
-    Each row says in the column `ACTION` what happened to it: insert, update, unchanged or delete. Deleted rows
-    are still there, as they were stored. The columns in `ignore` are written but do not make an update.
+    Each row says in the column `ACTION` what happened to it: insert, update, unchanged or delete. With
+    `list_deleted` those last are still there, as they were stored. Columns in `ignore` do not make an update.
 
     In a merge the feed's fields win, nulls too, while fields that only the store has survive, at any
     depth of struct. `on_insert` gives such fields their first value. With `scope`, only the groups that
@@ -58,7 +59,8 @@ def merge(
         stored = enrich(stored, source.select(*scope).distinct().withColumns(in_scope), scope)
     else:
         stored = stored.withColumns(in_scope)
-    pairs = incoming.join(stored, list(keys), "full").where("_write OR _old IS NOT NULL")
+    pairs = incoming.join(stored, list(keys), "full" if scope or list_deleted else "left")
+    pairs = pairs.where(f"_write OR _old IS NOT NULL AND ({list_deleted} OR _write IS NOT NULL OR _in_scope IS NULL)")
 
     old_type, new_type = (pairs.schema[side].dataType for side in ("_old", "_new"))
     merged = pairs.selectExpr(*_merged_fields("_old", old_type, "_new", new_type), "_old", "_write", "_in_scope")
@@ -74,7 +76,7 @@ def merge(
 
 def sync(target: DataFrame, source: DataFrame, keys: Sequence[str], **options: Any) -> DataFrame:
     """The rows that are left after a `merge`, without their actions."""
-    return merge(target, source, keys, ignore=source.columns, **options).where(f"{ACTION} <> 'delete'").drop(ACTION)
+    return merge(target, source, keys, ignore=source.columns, list_deleted=False, **options).drop(ACTION)
 
 
 def _is_as_stored(field: StructField, stored: StructType) -> str:

@@ -28,7 +28,7 @@ from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.settings import SPAIN, Market
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.tables import days_to_process, read_feed
+from landfall.sources.tables import days_to_process, is_parquet, read_feed
 
 CONFORMED_TICKETED = Dataset("conformed/ticketed_events", "csv", "feed_date")
 REPEATED_EVENT_IDS = CONFORMED_TICKETED.report("repeated_ids")
@@ -82,16 +82,15 @@ def conform_ticketed_events(
     city spellings that match no city.
     """
     lake = Lake(spark, output)
-    # Many steps read the catalog, so it is parsed once and written down by date.
-    catalog, cities = run_together(
-        spark,
-        lambda: materialize(read_feed(spark, source, "ticketed_events", feed_dates), "feed_date"),
-        lambda: materialize(load_market_cities(lake, source, market, places_date).select("city_id", "name")),
-    )
+    catalog = read_feed(spark, source, "ticketed_events", feed_dates)
+    if not is_parquet(spark, source, "ticketed_events"):
+        # Many steps each read a few columns or one day, which would parse landed files over and over.
+        catalog = materialize(catalog, "feed_date")
     days = days_to_process(feed_dates, catalog)
     events = in_market(catalog, market)
 
     def place_events() -> DataFrame:
+        cities = materialize(load_market_cities(lake, source, market, places_date).select("city_id", "name"))
         lake.write_days(UNMATCHED_CITIES, count_unmatched_cities(events, cities, market, "feed_date"), days)
         return match_cities(events, cities, market)
 

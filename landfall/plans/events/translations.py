@@ -77,14 +77,18 @@ class TranslationCache:
             if not retranslate_edits or str(day) >= self.table.label:
                 requests = self.missing(events.where(F.col("feed_date") == day), retranslate_edits)
                 tally = Observation()
-                outage = F.min(F.when(F.col("failure").startswith(OUTAGE), F.col("failure"))).alias("outage")
-                answers = translate(requests, _TRANSLATED_COLUMNS, translator)
-                answers = materialize(answers.observe(tally, F.count("failure").alias("failed"), outage))
+                # An outage sorts before a refusal, so it is the cause that is kept.
+                failures = F.count("failure").alias("failed"), F.min("failure").alias("cause")
+                answers = translate(requests, _TRANSLATED_COLUMNS, translator).observe(tally, *failures)
                 keep(answers.where("failure IS NULL").drop("failure"), str(day))
-                if tally.get["failed"] or self.lake.is_finished(FAILED_TRANSLATIONS, day):
-                    self.lake.write(FAILED_TRANSLATIONS, answers.select("event_id", "failure").dropna(), day)
-                if tally.get["outage"]:
-                    raise TranslatorOutage(f"{tally.get['failed']} events of {day} failed; {tally.get['outage']}")
+                self._report(requests, day, **tally.get)
+
+    def _report(self, requests: DataFrame, day: date, failed: int, cause: str | None) -> None:
+        if failed or self.lake.is_finished(FAILED_TRANSLATIONS, day):
+            unanswered = requests.join(self.table.last_written()[0], "event_id", "left_anti")
+            self.lake.write(FAILED_TRANSLATIONS, unanswered.select("event_id", F.lit(str(cause)).alias("cause")), day)
+        if failed and cause.startswith(OUTAGE):
+            raise TranslatorOutage(f"{failed} events of {day} were not translated; {cause}")
 
     def add(self, translations: DataFrame, day: date) -> None:
         """Keep translations that were made elsewhere, for the events that have none yet."""

@@ -12,7 +12,7 @@ from landfall.operators.audit import unmatched
 from landfall.operators.joins import drop_listed, keep_allowed
 from landfall.operators.reshape import with_column_once
 from landfall.operators.xml_records import is_well_formed
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize, with_true_size
 from landfall.schemas import TEXT
 from landfall.settings import SNAPSHOT_DATE
 from landfall.sources.lake import Dataset, Lake
@@ -156,7 +156,7 @@ class Extraction:
         suspects = self.payloads
         if "payload_id" in stored.columns and set(self.payload_sources) & {*JSON_SOURCES, *XML_SOURCES}:
             barren = drop_listed(suspects.select("payload_id"), stored.select("payload_id").distinct(), ["payload_id"])
-            suspects = keep_allowed(suspects, materialize(barren), ["payload_id"])
+            suspects = keep_allowed(suspects, with_true_size(barren), ["payload_id"])
         return failed_payloads(suspects, self.payload_sources)
 
 

@@ -36,10 +36,9 @@ STORED_LISTING = record(
     first_published=DATE,
 )
 STORED_IMAGES = record(**_IDENTITY, images=ArrayType(TEXT))
-# A partner's feed speaks for a city only on days when it has listings there.
-_SCOPE = ("city_id", "partner")
-# A day rewrites only the buckets of the scopes that it speaks for.
-_BUCKETS = Buckets(f"pmod(xxhash64({', '.join(_SCOPE)}), 256)")
+# A partner's feed speaks for a city only on days when it has listings there. Each such scope is a bucket, so a
+# day neither reads nor writes the others. The hand-kept list of shown cities bounds their number.
+_SCOPES = Buckets("xxhash64(city_id, partner)")
 
 
 def daily_versions(documents: DataFrame, cities: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def _apply_days(
     on_insert: Mapping[str, Column],
 ) -> None:
     fed = [name for name in schema.names if name not in on_insert]
-    rule = {"scope": _SCOPE, "writable": "has_images", "on_insert": on_insert, "ignore": ["last_written"]}
+    rule = {"writable": "has_images", "on_insert": on_insert, "ignore": ["last_written"]}
     for day, buckets in touched.items():
         if str(day) >= table.label:
             rows = versions.where(F.col("feed_date") == day).selectExpr(*fed, "has_images")
@@ -87,8 +86,8 @@ class ListingStore:
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self.listings = lake.keyed_table(LISTING_STORE, LISTING_KEY, buckets=_BUCKETS)
-        self.images = lake.keyed_table(IMAGE_STORE, LISTING_KEY, buckets=_BUCKETS)
+        self.listings = lake.keyed_table(LISTING_STORE, LISTING_KEY, buckets=_SCOPES)
+        self.images = lake.keyed_table(IMAGE_STORE, LISTING_KEY, buckets=_SCOPES)
 
     def publish(self, documents: DataFrame, cities: DataFrame, days: Sequence[date] | None = None) -> list[date]:
         """Apply the documents of the given cities day by day, and return those days.
@@ -96,7 +95,7 @@ class ListingStore:
         Days before the last published one are skipped, since they would bring old listings back.
         """
         versions = materialize(daily_versions(documents, cities), "feed_date")
-        fed = dict(versions.groupBy("feed_date").agg(F.collect_set(F.expr(_BUCKETS.number))).collect())
+        fed = dict(versions.groupBy("feed_date").agg(F.collect_set(F.expr(_SCOPES.number))).collect())
         touched = {day: fed.get(day, []) for day in sorted(fed if days is None else days)}
         first_published = {"first_published": F.col("last_written")}
         run_together(

@@ -27,6 +27,7 @@ from landfall.plans.places.weather import (
     read_readings,
 )
 from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.settings import CUTOFF_YEAR, SPAIN, Market
 from landfall.sources.lake import Lake
 from landfall.sources.tables import read_lookup, read_table
@@ -118,8 +119,11 @@ def city_documents(
         profiles = of_shown(lake.read(MONTHLY_WEATHER, places_date))
     else:
         scraped = read_table(spark, source, "place_prices").where(F.col("country_code") == market.alpha_3)
-        prices = last_city_prices(scraped, cities)
-        profiles = monthly_profiles(*map(of_shown, read_readings(spark, source)))
+        prices, profiles = run_together(
+            spark,
+            lambda: last_city_prices(scraped, cities),
+            lambda: materialize(monthly_profiles(*map(of_shown, read_readings(spark, source)))),
+        )
 
     store = lake.keyed_table(CITY_STORE, ["city_id"])
     store.upsert(assemble_cities(cities, prices, profiles, read_lookup(spark, source, "community_links")))

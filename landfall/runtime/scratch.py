@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.runtime.session import is_local, run_together, temporary_conf
+from landfall.runtime.sizing import fits_broadcast
 from landfall.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,6 +54,11 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return _write_and_scan(df, new_folder(df.sparkSession, "step"), *partition_by)
 
 
+def with_true_size(df: DataFrame) -> DataFrame:
+    """A join side that is probably small. It is written down unless Spark's estimate already allows a broadcast."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` for several independent frames, side by side."""
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

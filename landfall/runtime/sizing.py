@@ -27,9 +27,13 @@ def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    return _estimated_bytes(df) <= _broadcast_limit(df)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Prefer to broadcast this side of a join, provided that it is within the session's limit."""
-    return df.hint("broadcast") if _estimated_bytes(df) <= _broadcast_limit(df) else df
+    return df.hint("broadcast") if fits_broadcast(df) else df
 
 
 def with_fan_out(exploded: DataFrame, factor: int) -> DataFrame:

@@ -30,8 +30,8 @@ Combine = Callable[[DataFrame], DataFrame]
 class Buckets:
     """The parts of a table that are read, rewritten and compacted independently of one another.
 
-    `number` is SQL for a row's bucket: an int that is never null and never changes for a key. With `folders`
-    each bucket gets files of its own. Otherwise files are sorted by bucket, which suits many small buckets.
+    `number` is SQL for a row's bucket: a whole number that is never null and never changes for a key. With
+    `folders` each bucket gets files of its own. Otherwise files are sorted by bucket, which suits many small ones.
     """
 
     number: str
@@ -182,7 +182,7 @@ class KeyedTable:
 
         def scan(buckets: Collection[int], versions: Sequence[int]) -> DataFrame:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
-            listed = ", ".join(map(str, sorted(buckets)))
+            listed = ", ".join(f"{bucket}L" for bucket in sorted(buckets))
             return rows.where(f"{_BUCKET} IN ({listed})").drop(_BUCKET) if _BUCKET in schema.names else rows
 
         return stack(starmap(scan, scans.items())) if scans else empty_frame(self.spark, without(schema, _BUCKET))
@@ -209,7 +209,7 @@ class KeyedTable:
         self._versions.append(version)
         folder = self._folder(version)
         if self._buckets:
-            rows = rows.withColumn(_BUCKET, F.expr(f"int({self._buckets.number})"))
+            rows = rows.withColumn(_BUCKET, F.expr(f"bigint({self._buckets.number})"))
             buckets = self._write_buckets(rows, folder, buckets)
         else:
             rows.write.parquet(folder)
@@ -228,7 +228,7 @@ class KeyedTable:
         rows.sortWithinPartitions(_BUCKET).write.parquet(folder)
         if known is not None:
             return known
-        return [row[0] for row in self.spark.read.schema(f"{_BUCKET} int").parquet(folder).distinct().collect()]
+        return [row[0] for row in self.spark.read.schema(f"{_BUCKET} bigint").parquet(folder).distinct().collect()]
 
 
 def daily_states(table: KeyedTable, schema: StructType, days: Sequence[date]) -> DataFrame:

@@ -132,10 +132,11 @@ def test_prices_are_scanned_once_for_spellings_and_costs(spark, sources):
     assert reads.value == prices.count()
 
 
-def test_the_ticket_catalog_is_scanned_once_for_all_steps(spark, sources, monkeypatch):
+def test_a_landed_ticket_catalog_is_scanned_once_for_all_steps(spark, sources, monkeypatch):
     catalog = read_table(spark, sources["odd"], "ticketed_events")
     counted, reads = counting(catalog)
     monkeypatch.setattr(ticketed, "read_feed", lambda *_: counted)
+    monkeypatch.setattr(ticketed, "is_parquet", lambda *_: False)
     assert ticketed.conform_ticketed_events(spark, sources["odd"]).collect()
     assert reads.value == catalog.count()
 
