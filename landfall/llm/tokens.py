@@ -1,8 +1,12 @@
 """Token ids of texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
 import zlib
+from array import array
+from collections.abc import Iterator
 from itertools import batched, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +17,10 @@ from landfall.llm.words import WordCache, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WORDS_PER_CALL = 512
-_SPACING_PROBE = " One  two's\t3.5\r\n\nfour, \v\ffive "
+
+_MARKS = ".,"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SPACING_PROBE = " One  two's\t3.5\r\n\nfour, \v\ffive.six... a,b "
 
 
 def default_tokenizer_file() -> str:
@@ -26,8 +33,9 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Encodes whole texts without special tokens, and ends each with `end_id`.
 
-    A tokenizer that drops white space encodes each word independently of its neighbours. Such a tokenizer
-    is asked once per spelling, which is several times faster; any other is given the texts as they are.
+    A tokenizer that drops white space and parts words from punctuation encodes each word independently of its
+    neighbours. Such a tokenizer is asked once per spelling, which is several times faster. Whether it is one is
+    tried out at the start; any other is given the texts as they are.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
@@ -35,36 +43,62 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_words)
-        self._by_word = b"".join(map(self._encode_text, _SPACING_PROBE.split())) == self._encode_text(_SPACING_PROBE)
+        self._cache = WordCache()
+        self._letters = self._prepared_letters()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _SPACING_PROBE + _LATIN_LETTERS
+        self._by_word = (
+            not any(content.isalpha() or re.search(rf"[\s{_MARKS}]", content) for content in added)
+            and b"".join(map(self._encode_text, probe.split())) == self._encode_text(probe)
+            and self._encode_by_word(pa.array([probe]))[0] == self._encode_text(probe)
+        )
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if self._by_word:
-            words = split_words(texts, lower_case=False)
-            encoded = pa.array(self._cache(words.vocabulary()), pa.large_binary()).take(words.codes)
-            data, bounds = joined_bytes(encoded)
-            bounds = bounds[words.bounds]
+            data, bounds = self._encode_by_word(texts)
         else:
             data, bounds = joined_bytes(pa.array([self._encode_text(text or "") for text in texts.to_pylist()]))
         ids = np.frombuffer(data, np.int32)
         bounds = bounds // ids.itemsize
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _prepared_letters(self) -> dict[int, str]:
+        """What the tokenizer turns each Latin letter into before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(letter: str) -> str:
+            letter = normalizer.normalize_str(letter) if normalizer else letter
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+        return {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+
     def _encode_text(self, text: str) -> bytes:
         return np.int32(self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for some in batched(map(bytes.decode, words), WORDS_PER_CALL):
-            # One call for many words costs half as much as passing them as a list.
+    def _encode_by_word(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        words = split_words(texts, lower_case=False, marks=_MARKS.encode())
+        encoded = pa.array(self._cache(words.vocabulary(), self._encode_words), pa.large_binary())
+        data, bounds = joined_bytes(encoded.take(words.codes))
+        return data, bounds[words.bounds]
+
+    def _encode_words(self, spellings: list[bytes]) -> list[bytes]:
+        """Words of Latin letters alone go straight to the tokenizer's model, which skips its slowest steps."""
+        words, tokenize, id_of = list(map(bytes.decode, spellings)), self._tokenizer.model.tokenize, attrgetter("id")
+        plain = list(map(re.compile(f"[{_LATIN_LETTERS}]+").fullmatch, words))
+        others = self._encode_together([word for word, is_plain in zip(words, plain) if not is_plain])
+        return [
+            array("i", map(id_of, tokenize(word.translate(self._letters)))).tobytes() if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+
+    def _encode_together(self, words: list[str]) -> Iterator[bytes]:
+        """One call for a text of many words costs half as much as one for a list of them."""
+        for some in batched(words, WORDS_PER_CALL):
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids, token_ends = np.int32(encoding.ids), [end for _, end in encoding.offsets]
-            word_starts = bounds_of([len(word) + 1 for word in some])
-            cuts = np.searchsorted(token_ends, word_starts) * ids.itemsize
-            data = ids.tobytes()
-            encoded += [data[first:end] for first, end in pairwise(cuts.tolist())]
-        return encoded
+            cuts = np.searchsorted(token_ends, bounds_of([len(word) + 1 for word in some]))
+            yield from (ids[first:end].tobytes() for first, end in pairwise(cuts.tolist()))
 
 
 def checksums(id_lists: pa.ListArray) -> pa.Array:

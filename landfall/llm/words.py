@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # A cache holds at most this many words, none of them longer than this.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 690_000
 LONGEST_CACHED_WORD = 64
+_STALE_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,24 @@ class Words:
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower_case: bool = True) -> Words:
-    """The longest runs of bytes that are not among the ASCII `separators`. Only A to Z are lower-cased."""
+def _is_among(data: bytes, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(code in wanted for code in range(256))), bool)
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower_case: bool = True, marks: bytes = b"") -> Words:
+    """The longest runs of bytes that are not among the ASCII `separators`. Only A to Z are lower-cased.
+
+    After an ASCII letter, any of the `marks` starts a new word.
+    """
     data, text_bounds = joined_bytes(texts)
-    in_word = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
+    in_word = ~_is_among(data, separators)
     continues = np.zeros(len(data) + 1, bool)
     np.logical_and(in_word[:-1], in_word[1:], out=continues[1:-1])
     continues[text_bounds] = False
+    if marks:
+        places = np.flatnonzero(_is_among(data, marks))
+        preceding = np.frombuffer(data, np.uint8)[places - 1].tobytes()
+        continues[places[_is_among(preceding, ascii_letters.encode())]] = False
     starts = np.flatnonzero(in_word > continues[:-1])
     sizes = np.flatnonzero(in_word > continues[1:]) + 1 - starts
 
@@ -58,22 +71,25 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower_case: bo
 
 
 class WordCache:
-    """Remembers what a function of a list of words gave for each of them, in bounded memory."""
+    """Remembers what a function of a list of words gave for each of them, in bounded memory.
+
+    The function is passed with each call. Holding on to a method of its owner would make a cycle, and a Python
+    worker would then keep the cache long after the job that filled it.
+    """
 
-    def __init__(self, compute: Callable[[list[bytes]], list]) -> None:
-        self._compute = compute
+    def __init__(self) -> None:
         self._known: dict[bytes, object] = {}
 
-    def __call__(self, words: list[bytes]) -> list:
+    def __call__(self, words: list[bytes], compute: Callable[[list[bytes]], list]) -> list:
         values = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(values) if value is None]
         new_words = [words[place] for place in missing]
-        for place, word, value in zip(missing, new_words, self._compute(new_words) if missing else ()):
+        new_values = compute(new_words) if missing else []
+        for place, value in zip(missing, new_values):
             values[place] = value
-            if len(word) <= LONGEST_CACHED_WORD:
-                self._known[word] = value
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            for word in list(islice(reversed(self._known), len(self._known) - CACHED_WORDS * 9 // 10)):
-                del self._known[word]
+        # Frequent words are met early, so a full cache is kept as it is until the texts turn to other words.
+        if len(self._known) >= CACHED_WORDS and len(missing) > _STALE_SHARE * len(words):
+            self._known.clear()
+        short = (entry for entry in zip(new_words, new_values) if len(entry[0]) <= LONGEST_CACHED_WORD)
+        self._known.update(islice(short, CACHED_WORDS - len(self._known)))
         return values

@@ -1,5 +1,6 @@
 """The helpers that the corpus operators share."""
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,14 +24,17 @@ def test_words_are_split_as_a_regular_expression_does(texts):
     assert [found[first:end] for first, end in pairwise(split.bounds)] == list(map(brute_force.words, texts))
 
 
-def test_a_word_cache_stays_bounded_and_keeps_its_first_words(monkeypatch):
+def test_a_word_cache_stays_bounded_and_keeps_its_first_words_while_they_serve(monkeypatch):
     monkeypatch.setattr(words, "CACHED_WORDS", 10)
     asked = []
-    cache = words.WordCache(lambda new: asked.extend(new) or list(map(len, new)))
+    cache = partial(words.WordCache(), compute=lambda new: asked.extend(new) or list(map(len, new)))
     for size in range(2, 40):
         assert cache([b"a", b"b" * size]) == [1, size]
     cache([b"b" * 30])
     assert asked.count(b"a") == 1 and asked.count(b"b" * 30) == 2
+    for _ in range(2):
+        cache([b"other", b"words"])
+    assert asked.count(b"other") == 1
 
 
 def test_chunks_keep_all_rows_and_exceed_their_limit_by_one_text_at_most():

@@ -17,7 +17,8 @@ from tests.llm.brute_force import crc, token_ids, tokenizer_file
 from tests.llm.corpora import documents, odd_rows, prose
 
 TRICKY = [" ", "\n", "\v", "\x1c", "\x85", "\xa0", "́", "'s", "Σ", "İ", "A", "1", ".", "<|endoftext|>", "\0", "🎻"]
-TEXTS = st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join)
+LATIN = st.characters(max_codepoint=255, categories=["L"]) | st.sampled_from(" .,'")
+TEXTS = st.none() | st.text() | st.text(LATIN) | st.lists(st.sampled_from(TRICKY)).map("".join)
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
