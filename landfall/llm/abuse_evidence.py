@@ -1,7 +1,7 @@
 """How much abuse a text holds: its lexicon terms, however spelled, weighed by the words around them."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,8 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself eres usted vosotros toi vous dich bist euch".split())
 
+# A term of a lower weight may well be harmless, and a word that only resembles it says nothing.
+SURE_WEIGHT = 0.9
 # The share of a term's weight that is left after each edit, and what its surroundings make of it.
 EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.6, 0.25, 0.4, 1.5
 # How many words away quotation marks and cues may stand, and the widths of the windows in which abuse is summed.
@@ -47,10 +49,10 @@ def words_and_quotes(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
-def _undisguised(word: str) -> str:
-    if not word.isalpha() and not word.isdigit():
-        word = word.strip("*").translate(_LOOK_ALIKES)
-    return _STRETCHED.sub(r"\1", word)
+def _undisguised(words: list[str]) -> list[str]:
+    """The words with letters for their look-alikes, and without stretched letters."""
+    lettered = (word if word.isalpha() or word.isdigit() else word.strip("*").translate(_LOOK_ALIKES) for word in words)
+    return _STRETCHED.sub(r"\1", "\n".join(lettered)).split("\n")[: len(words)]
 
 
 @dataclass(frozen=True)
@@ -85,18 +87,23 @@ class Hits:
 
 
 class TermFinder:
-    """Finds terms in texts. An `innocent` word is never taken for a misspelling."""
+    """Finds weighted terms in texts, and numbers them in their order.
 
-    def __init__(self, terms: Sequence[str], innocent: Collection[str] = ()) -> None:
-        self._lexicon = Lexicon(terms)
+    Only sure terms are also looked for in other spellings, and an `innocent` word is never taken for one.
+    """
+
+    def __init__(self, terms: Mapping[str, float], innocent: Collection[str] = ()) -> None:
         exact = {term: number * (MAX_EDITS + 1) for number, term in enumerate(terms)}
+        sure = [term for term, weight in terms.items() if weight >= SURE_WEIGHT]
+        self._lexicon = Lexicon(sure)
+        self._sure_codes = np.array([*map(exact.get, sure), _PLAIN])
         self._settled = dict.fromkeys(innocent, _PLAIN) | exact | _CUES
-        self._cache = WordCache(self._classify)
+        self._cache = WordCache()
 
     def _classify(self, spellings: list[bytes]) -> list[int]:
         words = list(map(bytes.decode, spellings))
-        terms, edits = self._lexicon.nearest(list(map(_undisguised, words)))
-        codes = np.where(terms == NO_TERM, _PLAIN, terms * (MAX_EDITS + 1) + edits)
+        terms, edits = self._lexicon.nearest(_undisguised(words))
+        codes = self._sure_codes[terms] + np.where(terms == NO_TERM, 0, edits)
         return list(map(self._settled.get, words, codes.tolist()))
 
     def matches(self, words: pa.Array) -> pa.Array:
@@ -105,7 +112,7 @@ class TermFinder:
 
     def __call__(self, texts: pa.Array) -> Hits:
         words = words_and_quotes(texts)
-        codes = np.array(self._cache(words.vocabulary()), np.int32)[words.codes]
+        codes = np.array(self._cache(words.vocabulary(), self._classify), np.int32)[words.codes]
         position = np.flatnonzero(codes >= 0)
         text = words.text_of(position)
 

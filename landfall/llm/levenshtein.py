@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 
@@ -23,6 +22,7 @@ class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
     term: int = NO_TERM
     edits: int = 0  # the most that any term from here down allows
+    lengths: int = 0  # bit n says that a word of n letters could match one of them
 
 
 def _step(states: np.ndarray, matches: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -41,14 +41,19 @@ class Lexicon:
 
     def __init__(self, terms: Sequence[str]) -> None:
         self._allowed = list(map(allowed_edits, terms))
+        self._alphabet = {letter: number for number, letter in enumerate(sorted(set("".join(terms))), start=1)}
+        # The same by code point. Other letters have the number 0, as does the last entry, which stands for all beyond.
+        self._numbers = np.zeros(ord(max(self._alphabet, default="\0")) + 2, np.int32)
+        self._numbers[list(map(ord, self._alphabet))] = list(self._alphabet.values())
         self._root = _Node()
         for number, term in enumerate(terms):
             if not 0 < len(term) <= LONGEST_TERM:
                 raise ValueError(f"a term must have 1 to {LONGEST_TERM} characters: {term!r}")
-            node = self._root
+            node, edits = self._root, self._allowed[number]
             for letter in term:
                 node = node.children.setdefault(letter, _Node())
-                node.edits = max(node.edits, self._allowed[number])
+                node.edits = max(node.edits, edits)
+                node.lengths |= sum(1 << length for length in range(len(term) - edits, len(term) + edits + 1))
             node.term = number
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,22 +63,25 @@ class Lexicon:
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         short = np.flatnonzero(lengths <= LONGEST_WORD)
-        letters = np.array(words, f"<U{LONGEST_WORD}").astype("<U32").view(np.uint32).reshape(-1, 32)
+        letters = np.array(words, f"<U{LONGEST_WORD}").view(np.uint32).reshape(-1, LONGEST_WORD)
         final = np.uint32(1 << np.minimum(lengths, LONGEST_WORD))
         positions = (final << 1) - 1
 
-        @cache
-        def places_of(letter: str) -> np.ndarray:
-            return np.packbits(letters == ord(letter), bitorder="little").view("<u4") << 1
+        # For each letter of the lexicon and each word, the bits of the places after which the word has it.
+        places = np.zeros((len(self._alphabet) + 1, len(words)), np.uint32)
+        for place in range(lengths[short].max(initial=0)):
+            having = short[lengths[short] > place]
+            places[self._numbers.take(letters[having, place], mode="clip"), having] |= np.uint32(2 << place)
 
         best = np.full(len(words), (MAX_EDITS + 1) * len(self._allowed))
         start = np.uint32((2 << np.arange(MAX_EDITS + 1)) - 1)[:, None] & positions[short]
         pending = [(self._root, short, start)]
         while pending:
             parent, alive, states = pending.pop()
+            own_positions, own_final = positions[alive], final[alive]
             for letter, node in parent.children.items():
-                after = _step(states[: node.edits + 1], places_of(letter)[alive], positions[alive])
-                going = np.flatnonzero(after[-1])
+                after = _step(states[: node.edits + 1], places[self._alphabet[letter]].take(alive), own_positions)
+                going = np.flatnonzero((after[-1] != 0) & (own_final & node.lengths != 0))
                 if not len(going):
                     continue
                 left, after = alive[going], after.take(going, axis=1)

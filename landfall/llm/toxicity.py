@@ -99,18 +99,18 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, list[float]]:
     return {row.word: [weight * (weight >= _LEAST_WEIGHT) for weight in row.weights] for row in best.collect()}
 
 
-def _innocent_words(counts: DataFrame, terms: list[str]) -> frozenset[str]:
+def _innocent_words(counts: DataFrame, terms: Mapping[str, float]) -> frozenset[str]:
     """The commonest words of clean examples that only look like misspelled terms."""
     finder = share(counts.sparkSession, TermFinder(terms))
     ordinary = counts.where("clean > toxic")
     alike = ordinary.where(map_texts("word", lambda words: finder.value.matches(words), "boolean"))
     commonest = alike.orderBy(F.desc("clean"), "word").limit(INNOCENT_WORDS_PER_TERM * len(terms))
-    return frozenset(row.word for row in commonest.collect()) - frozenset(terms)
+    return frozenset(commonest.agg(F.collect_list("word")).first()[0]) - frozenset(terms)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame, left_out_weights: np.ndarray) -> ToxicityModel:
     """Fit the coefficients. Each example is weighed as if the terms had been learned without it."""
-    finder = share(examples.sparkSession, TermFinder(list(model.terms), model.innocent))
+    finder = share(examples.sparkSession, TermFinder(model.terms, model.innocent))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -149,12 +149,13 @@ def fit_toxicity(
         counts = store(_word_counts(examples))
         terms = _learn_terms(counts, max_terms) | known
         weights = np.array(list(terms.values())).reshape(-1, 3)
-        model = ToxicityModel(dict(zip(terms, weights[:, 2].tolist())), _innocent_words(counts, list(terms)))
+        lexicon = dict(zip(terms, weights[:, 2].tolist()))
+        model = ToxicityModel(lexicon, _innocent_words(counts, lexicon))
         return _calibrate(model, examples, weights) if terms else model
 
 
 def _scores(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
-    finder = share(spark, TermFinder(list(model.terms), model.innocent))
+    finder = share(spark, TermFinder(model.terms, model.innocent))
     weights, coefficients, intercept = np.array(list(model.terms.values())), model.coefficients, model.intercept
 
     def score(texts: pa.Array) -> pa.Array:
