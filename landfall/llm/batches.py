@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size, which bounds the NumPy arrays made from them.
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python workers batches of `BATCH_BYTES` from now on.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is eight times as large. The
+    setting has to outlast the call, since the frame that an operator returns is computed later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def _chunk_slices(texts: pa.Array, limit: int) -> list[slice]:

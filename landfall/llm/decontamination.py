@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import map_texts, share
+from landfall.llm.batches import map_texts, prefer_small_batches, share
 from landfall.llm.columns import once, packed
 from landfall.llm.spans import SPANS, merge_spans, total_length, without_spans
 from landfall.llm.suffix_automaton import ROOT, SuffixAutomaton
@@ -135,6 +135,7 @@ def _scan(items: DataFrame, limits: Limits) -> Column:
 
 
 def _with_findings(docs: DataFrame, items: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     first, *others = _shards(items, shard_bytes)
     found = packed(docs).select("row", _scan(first, limits).alias("new")).select("row", "new.*")
     for shard in others:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from landfall.llm.batches import bounds_of, in_chunks, share
+from landfall.llm.batches import bounds_of, in_chunks, prefer_small_batches, share
 from landfall.llm.columns import document_key, packed
 from landfall.llm.lookups import join_few
 from landfall.llm.shingles import shingle_sets
@@ -129,6 +129,7 @@ class _PrefixJoin:
     """The tables of one join. A `member` stands for all documents with one set, and belongs to one `group`."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, store: Store) -> None:
+        prefer_small_batches(docs.sparkSession)
         self.similarity, self.store = similarity, store
         self.texts = docs.select(document_key().alias("key"), "text")
         self.signatures = store(_signatures(self.texts, similarity))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import in_chunks, ranges, share
+from landfall.llm.batches import in_chunks, prefer_small_batches, ranges, share
 from landfall.llm.columns import ids_and_texts
 from landfall.llm.tokens import Encoder, checksums
 from landfall.llm.totals import long_array, range_number, with_sum_before
@@ -110,6 +110,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
     Returns `doc_id`, `piece`, `start`, `length`, `ids_crc32` and, with `keep_ids`, `token_ids`. A null or
     empty text is one piece of one token. Rows with a null or repeated id are cut like any other.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_file, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from landfall.llm.batches import in_chunks, ranges
+from landfall.llm.batches import in_chunks, prefer_small_batches, ranges
 from landfall.llm.columns import document_key, let, once, packed
 from landfall.llm.lookups import join_few
 from landfall.llm.segments import SEGMENT_COLUMNS, Cut, cut_segments
@@ -156,6 +156,7 @@ def _find(texts: DataFrame, cut: Cut, report: _Report, max_bucket: int, store: S
 
 
 def _find_in_documents(docs: DataFrame, min_bytes: int, report: _Report, max_bucket: int, store: Store) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("owner"), F.col("text").cast("binary").alias("data"))
     return _find(texts.where(F.octet_length("data") >= min_bytes), Cut.coarsest(min_bytes), report, max_bucket, store)
 

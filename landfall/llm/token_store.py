@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import in_chunks, share
+from landfall.llm.batches import in_chunks, prefer_small_batches, share
 from landfall.llm.tokens import Encoder, checksums
 from landfall.llm.totals import range_number, range_starts, with_sum_before
 from landfall.runtime.scratch import materialize
@@ -66,6 +66,7 @@ def write_token_store(
     Every row is written, repeated ones too. A null or empty text has only the end id, and rows without an
     id come first. The folder must not exist yet.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_file, end_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

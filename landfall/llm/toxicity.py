@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.abuse_evidence import N_FEATURES, TermFinder, words_and_quotes
-from landfall.llm.batches import in_chunks, map_texts, share
+from landfall.llm.batches import in_chunks, map_texts, prefer_small_batches, share
 from landfall.llm.columns import once, packed
 from landfall.llm.levenshtein import LONGEST_TERM
 from landfall.llm.shingles import shingle_sets
@@ -141,6 +141,7 @@ def fit_toxicity(
     join the at most `max_terms` learned ones with full weight. Without examples of both kinds the model has
     only the known terms and the default coefficients.
     """
+    prefer_small_batches(docs.sparkSession)
     known = {term.lower(): [1.0, 1.0, 1.0] for term in known_terms}
     with workspace(docs.sparkSession) as store:
         examples = store(_examples(docs, labels, max_examples))
@@ -155,6 +156,7 @@ def fit_toxicity(
 
 
 def _scores(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
+    prefer_small_batches(spark)
     finder = share(spark, TermFinder(model.terms, model.innocent))
     weights, coefficients, intercept = np.array(list(model.terms.values())), model.coefficients, model.intercept
 
