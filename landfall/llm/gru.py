@@ -9,7 +9,11 @@ import numpy as np
 # This symbol ends a document. As an input it starts the next one, from a blank state.
 END = 0
 # Scoring advances all documents by windows of about this many symbols in all.
-_SCORING_BLOCK = 1 << 15
+_SCORING_BLOCK = 1 << 14
+# The class softmax takes this many states at a time, which keeps it in the processor's cache.
+_CACHED_COLUMNS = 1 << 10
+# Single precision holds the exponentials of logits up to this size, and their sums.
+_TAME_LOGIT = 75
 
 
 class Weights(NamedTuple):
@@ -24,9 +28,9 @@ class Weights(NamedTuple):
 class _Trace(NamedTuple):
     """What the forward pass over a window leaves for the backward pass, by step and lane."""
 
-    before: np.ndarray
+    before: list[np.ndarray]
     gates: np.ndarray
-    recalled: np.ndarray
+    recalled: list[np.ndarray]
     after: np.ndarray
 
 
@@ -37,19 +41,25 @@ def _sigmoid_in_place(values: np.ndarray) -> None:
     values += 0.5
 
 
-def _softmax(weights: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None) -> tuple:
-    """The log probability of each target and, if `gradient` is to be filled, the loss's slope in each state."""
+def _softmax(
+    weights: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None, is_tame: bool
+) -> tuple:
+    """The log probability of each target and, if `gradient` is to be filled, the loss's slope in each state.
+
+    States are columns. Unless the weights are tame, logits are shifted so that their exponentials stay finite.
+    """
     chosen = targets, np.arange(len(targets))
-    odds = weights @ states.T
-    odds -= odds.max(axis=0)
+    odds = weights @ states
+    if not is_tame:
+        odds -= odds.max(axis=0)
     logits = odds[chosen]
     totals = np.exp(odds, out=odds).sum(axis=0)
     if gradient is None:
-        return logits - np.log(totals), 0
+        return logits - np.log(totals), None
     odds /= totals
     odds[chosen] -= 1
-    gradient += odds @ states
-    return logits - np.log(totals), odds.T @ weights
+    gradient += odds @ states.T
+    return logits - np.log(totals), odds.T @ weights[:, :-1]
 
 
 class Network:
@@ -58,7 +68,7 @@ class Network:
     def __init__(self, counts: np.ndarray, units: int, seed: int = 0) -> None:
         # Classes of equal sums of root counts keep frequent symbols, which are listed first, in small classes.
         roots = np.sqrt(counts)
-        band = np.floor((np.cumsum(roots) - roots) / roots.sum() * np.sqrt(len(counts) / 2))
+        band = np.floor((np.cumsum(roots) - roots / 2) / roots.sum() * np.sqrt(len(counts) / 2))
         _, firsts, class_of = np.unique(band, return_index=True, return_inverse=True)
         self._class_of = class_of.astype(np.int16)
         self._class_bounds = np.append(firsts, len(counts)).tolist()
@@ -81,50 +91,61 @@ class Network:
         return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes)))
 
     def _forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        gates = weights.inputs.take(inputs, axis=1)
-        before, recalled, after = np.empty_like(gates)
-        restarts = inputs == END
-        for step, restarting in enumerate(restarts.any(axis=1).tolist()):
-            before[step] = state
-            state = before[step]
-            if restarting:
-                state[restarts[step]] = 0
+        # Each step's gates lie together in memory, which small NumPy operations need to be quick.
+        rows = inputs[:, None] + np.arange(3)[:, None] * len(self._class_of)
+        gates = weights.inputs.reshape(-1, self.units).take(rows, axis=0)
+        trace = _Trace([], gates, [], np.empty((*inputs.shape, self.units), gates.dtype))
+        goes_on = inputs != END
+        for step, all_go_on in enumerate(goes_on.all(axis=1).tolist()):
+            if not all_go_on:
+                state = state.copy()
+                state[~goes_on[step]] = 0
             mixed = state @ weights.recurrent
-            sigmoids, candidate = gates[:2, step], gates[2, step]
+            sigmoids, candidate, recalled = gates[step, :2], gates[step, 2], mixed[2]
             sigmoids += mixed[:2]
             _sigmoid_in_place(sigmoids)
-            recalled[step] = mixed[2]
-            np.tanh(candidate + sigmoids[0] * mixed[2], out=candidate)
-            state = np.add(candidate, sigmoids[1] * (state - candidate), out=after[step])
-        return _Trace(before, gates, recalled, after)
+            candidate += sigmoids[0] * recalled
+            np.tanh(candidate, out=candidate)
+            trace.before.append(state)
+            trace.recalled.append(recalled)
+            state = np.add(candidate, sigmoids[1] * (state - candidate), out=trace.after[step])
+        return trace
 
     def _predict(self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None) -> tuple:
         """`_softmax` over classes and within the class of each target."""
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
-        with_bias = np.ones((len(order), self.units + 1), states.dtype)
-        with_bias[:, :-1] = states.take(order, axis=0)
-
-        logs, slopes = np.empty(len(order)), np.empty_like(with_bias)
+        columns = np.ones((self.units + 1, len(order)), states.dtype)
+        columns[:-1] = states.take(order, axis=0).T
+        logs, slopes = np.zeros(len(order)), gradient and np.zeros_like(states)
+        # States lie between -1 and 1, so the weights of a row bound its logit.
+        is_tame = max(np.abs(rows).sum(axis=1).max() for rows in (weights.classes, weights.symbols)) < _TAME_LOGIT
+
+        def add(rows: np.ndarray, total: np.ndarray | None, some: slice, wanted: np.ndarray) -> None:
+            log, slope = _softmax(rows, columns[:, some], wanted, total, is_tame)
+            logs[some] += log
+            if gradient:
+                slopes[some] += slope
+
+        for first in range(0, len(order), _CACHED_COLUMNS):
+            block = slice(first, first + _CACHED_COLUMNS)
+            add(weights.classes, gradient and gradient.classes, block, classes[block])
         runs = pairwise(np.searchsorted(classes, np.arange(len(self._class_bounds))).tolist())
         for (first, end), (low, high) in zip(runs, pairwise(self._class_bounds)):
-            if first < end:
-                some, members = with_bias[first:end], slice(low, high)
-                of_class = _softmax(weights.classes, some, classes[first:end], gradient and gradient.classes)
-                within = targets[first:end] - low
-                of_symbol = _softmax(weights.symbols[members], some, within, gradient and gradient.symbols[members])
-                logs[first:end], slopes[first:end] = of_class[0] + of_symbol[0], of_class[1] + of_symbol[1]
+            if first < end and high - low > 1:
+                run, members = slice(first, end), slice(low, high)
+                add(weights.symbols[members], gradient and gradient.symbols[members], run, targets[run] - low)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return logs[back], gradient and slopes[:, :-1].take(back, axis=0)
+        return logs[back], gradient and slopes.take(back, axis=0)
 
     def _backward(self, weights: Weights, inputs: np.ndarray, trace: _Trace, slopes: np.ndarray, out: Weights) -> None:
         transposed = weights.recurrent.transpose(0, 2, 1).copy()
-        by_gate, cells = np.empty_like(trace.gates[:, 0]), np.arange(self.units)
+        by_gate, cells = np.empty_like(trace.gates[0]), np.arange(out.inputs[0].size).reshape(-1, self.units)
         carried = 0
         for step in reversed(range(len(inputs))):
-            reset, update, candidate = trace.gates[:, step]
+            reset, update, candidate = trace.gates[step]
             slope = slopes[step] + carried
             kept = slope * update
             slope -= kept
@@ -132,12 +153,12 @@ class Network:
             np.multiply(slope * update, trace.before[step] - candidate, out=by_gate[1])
             recalling = by_gate[2] * reset
             np.multiply(recalling * trace.recalled[step], 1 - reset, out=by_gate[0])
-            places = (inputs[step, :, None] * self.units + cells).ravel()
+            places = cells.take(inputs[step], axis=0).ravel()
             for total, part in zip(out.inputs, by_gate):
                 np.add.at(total.ravel(), places, part.ravel())
             by_gate[2] = recalling
             out.recurrent[:] += trace.before[step].T @ by_gate
-            carried = kept + (by_gate @ transposed).sum(axis=0)
+            carried = sum(by_gate @ transposed, kept)
             carried[inputs[step] == END] = 0
 
     def gradient(self, values: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple:

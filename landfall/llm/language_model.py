@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import bounds_of, in_chunks, run_sums, share
+from landfall.llm.batches import bounds_of, in_chunks, prefer_small_batches, run_sums, share
 from landfall.llm.columns import ids_and_texts
 from landfall.llm.gru import END, Network
 from landfall.llm.totals import sum_over_tasks
@@ -63,7 +63,8 @@ class _Vocabulary:
         return pc.index_in(words.spellings, self.words).fill_null(len(self.words)).to_numpy()[words.codes]
 
     def symbols(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.insert(np.minimum(ranks, self.n_own) + 1, bounds[1:], END)
+        """After END comes the shared symbol, which is the most frequent of all, and then the words by rank."""
+        return np.insert(np.where(ranks < self.n_own, ranks + 2, 1), bounds[1:], END)
 
     def only_own(self) -> "_Vocabulary":
         return _Vocabulary(self.words.take(np.arange(self.n_own)), self.counts[: self.n_own], self.n_own)
@@ -91,7 +92,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         parts = []
         for chunk in in_chunks(batches):
             words = split_words(chunk["text"])
-            parts.append(pa.record_batch({"word": words.spellings.cast(pa.binary()), "count": np.bincount(words.codes)}))
+            spellings = words.spellings.cast(pa.binary())
+            parts.append(pa.record_batch({"word": spellings, "count": np.bincount(words.codes)}))
             if sum(map(len, parts)) >= _COUNTS_PER_FLUSH:
                 yield from summed(parts)
                 parts = []
@@ -113,7 +115,9 @@ def _head(counts: DataFrame, words_by_magnitude: dict[int, int], training: Train
     return _Vocabulary(words, head["count"].to_numpy(), min(len(head), training.network_words))
 
 
-def _train_round(texts: DataFrame, vocabulary: _Vocabulary, network: Network, squares: np.ndarray, training: Training):
+def _train_round(
+    texts: DataFrame, vocabulary: _Vocabulary, network: Network, squares: np.ndarray, training: Training
+) -> None:
     """Replace the weights and Adagrad's sums of `squares` by their means over all tasks, weighed by tokens."""
     start = share(texts.sparkSession, (vocabulary, network, squares))
 
@@ -140,6 +144,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     Without any rows the model gives the end and all words the same probability.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select("text")
     counts = materialize(_word_counts(texts))
     bands = counts.groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.sum("count")).collect()
@@ -148,7 +153,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     own = vocabulary.only_own()
     shared_mass = n_words - int(own.counts.sum()) + SMOOTHING * (n_spellings - own.n_own + 1)
-    network = Network(np.concatenate([[n_texts + SMOOTHING], own.counts + SMOOTHING, [shared_mass]]), training.units)
+    network = Network(np.concatenate([[n_texts + SMOOTHING, shared_mass], own.counts + SMOOTHING]), training.units)
     squares = np.ones_like(network.values)
     for turn in range(training.rounds):
         share_of_round = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == turn)
@@ -163,6 +168,7 @@ def _read_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Those are taken as unseen for now. `own_logs` and `shared_logs` sum the log10 of the smoothed counts of the
     words with and without a symbol of their own.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = share(docs.sparkSession, (model.vocabulary, model.network))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
