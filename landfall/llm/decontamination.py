@@ -3,7 +3,8 @@
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A suffix automaton
 of the items is broadcast, and every text is streamed through it, so the corpus is never shuffled. A match
 counts once it reaches the length limit or the coverage limit of an item. A benchmark that is too large for one
-automaton is cut into shards, and the corpus is streamed through one after another.
+automaton is cut into shards. The corpus is then streamed through one after another, and only the leaks are kept
+in between and joined back to their texts.
 """
 
 import math
@@ -19,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import map_texts, prefer_small_batches, share
-from landfall.llm.columns import once, packed
+from landfall.llm.columns import document_key, once, packed
+from landfall.llm.lookups import join_few
 from landfall.llm.spans import SPANS, merge_spans, total_length, without_spans
 from landfall.llm.suffix_automaton import ROOT, SuffixAutomaton
 from landfall.llm.totals import with_sum_before
 from landfall.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
-from landfall.runtime.scratch import materialize
+from landfall.operators.reshape import stack
+from landfall.runtime.scratch import materialize, workspace
 
 # An automaton takes some 100 times the bytes of its items.
 SHARD_BYTES = 2 << 20
@@ -104,7 +107,7 @@ class _Matcher:
         ends = words.starts + pc.binary_length(words.spellings).to_numpy()[words.codes]
         item_ids, spans = [[] for _ in word_spans], [[] for _ in word_spans]
         for text, found in marks.items():
-            item_ids[text] = list(set().union(*(self._marks[state][window] for state, window in found)) - {None})
+            item_ids[text] = sorted(set().union(*(self._marks[state][window] for state, window in found)) - {None})
             byte, word = words.text_starts[text], words.bounds[text]
             spans[text] = [(words.starts[start] - byte, ends[end - 1] - byte) for start, end in word_spans[text]]
             word_spans[text] = [(start - word, end - word) for start, end in word_spans[text]]
@@ -134,18 +137,28 @@ def _scan(items: DataFrame, limits: Limits) -> Column:
     return once(map_texts("row.text", lambda texts: matcher.value(texts), _FINDINGS))
 
 
+def _with_leaks_of(shards: list[DataFrame], rows: DataFrame, limits: Limits) -> DataFrame:
+    """Add to each `row` the list `earlier`, with the findings of those shards that found something in it."""
+    keyed = rows.withColumn("key", document_key("row.doc_id", "row.text"))
+    with workspace(rows.sparkSession) as store:
+        scans = (keyed.select("key", _scan(shard, limits).alias("new")) for shard in shards)
+        leaks = stack([store(scan.where("size(new.spans) > 0")) for scan in scans])
+        by_key = materialize(leaks.groupBy("key").agg(F.collect_set("new").alias("earlier")))
+    return join_few(keyed, by_key, "key", "left").drop("key")
+
+
 def _with_findings(docs: DataFrame, items: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
     prefer_small_batches(docs.sparkSession)
-    first, *others = _shards(items, shard_bytes)
-    found = packed(docs).select("row", _scan(first, limits).alias("new")).select("row", "new.*")
-    for shard in others:
-        found = materialize(found).withColumn("new", _scan(shard, limits))
-        found = found.select(
-            "row",
-            "n_words",
-            F.array_union("item_ids", "new.item_ids").alias("item_ids"),
-            *(merge_spans(F.concat(name, f"new.{name}")).alias(name) for name in ("spans", "word_spans")),
-        )
+    *others, last = _shards(items, shard_bytes)
+    rows = _with_leaks_of(others, packed(docs), limits) if others else packed(docs)
+    found = rows.withColumn("new", _scan(last, limits)).select(*rows.columns, "new.*")
+
+    def pooled(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.flatten(f"earlier.{name}"), F.array()))
+
+    if others:
+        spans = {name: merge_spans(pooled(name)) for name in ("spans", "word_spans")}
+        found = found.withColumns(spans | {"item_ids": F.array_distinct(pooled("item_ids"))})
     return found.withColumn("n_hit", total_length(F.col("word_spans")))
 
 

@@ -6,7 +6,8 @@ collapsed into one group. Pairs of groups are filtered, and only then expanded t
 
 A large class would make that join quadratic, so it runs in two passes. In the first, each group is tried only
 against its likeliest partner, which already connects nearly all of a class. The second is exhaustive, but only
-between documents that are not connected yet. No link that could change a class is left out.
+between documents that are not connected yet. No link that could change a class is left out. `jaccard_join` makes
+the exhaustive pass alone, for those who need the links themselves.
 
 Every row counts as a document of its own, so ids may be null or shared and a repeated row is a copy.
 """
@@ -15,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,13 @@ class Similarity:
         return (shingles >> np.uint64(64 - self.counter_bits)).view(np.int64)
 
 
+class Links(NamedTuple):
+    """A similarity join in which all documents with the same set of shingles appear once, as a `set_id`."""
+
+    pairs: DataFrame  # set_id, the least doc_id that has it, other_set_id, other_doc_id, jaccard
+    documents: DataFrame  # doc_id, set_id, n_shingles, n_links
+
+
 def _frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     size = 1 << similarity.counter_bits
 
@@ -107,6 +116,10 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, f"key {texts.schema['key'].dataType.simpleString()}, {schema}")
 
 
+def _set_id() -> Column:
+    return F.when(F.col("size") > 0, F.lower(F.hex("digest"))).alias("set_id")
+
+
 def _as_other(df: DataFrame, *keep: str) -> DataFrame:
     return df.withColumnsRenamed({name: f"other_{name}" for name in df.columns if name not in keep})
 
@@ -177,7 +190,8 @@ class _PrefixJoin:
         both = skew_safe_join(skew_safe_join(pairs, texts, ["member"]), _as_other(texts), ["other_member"])
         linked = self.similarity.is_reached(F.col("overlap"), F.col("size"), F.col("other_size"))
         links = _overlaps(both, self.similarity.words).where(linked)
-        return self.store(links.selectExpr("member AS source", "other_member AS target"))
+        jaccard = "overlap / (size + other_size - overlap) AS jaccard"
+        return self.store(links.selectExpr("member AS source", "other_member AS target", jaccard))
 
     def _likeliest_pairs(self) -> DataFrame:
         """Each member with the head of its group, and each head with the leader that it meets most often."""
@@ -233,6 +247,35 @@ class _PrefixJoin:
         by_set = skew_safe_join(members, least, ["component"]).select("digest", "class_id", "keeper")
         return enrich(self.signatures.select("key", "size", "digest"), by_set, ["digest"]).drop("digest")
 
+    def all_links(self) -> DataFrame:
+        """Every link between two different sets, with the lesser `set_id` first."""
+        links = self._verify(self._open_pairs(self.members.withColumn("component", F.col("member"))))
+        ends = self.members.select("member", F.struct(_set_id(), F.col("id").alias("doc_id")))
+        links = skew_safe_join(links, ends.toDF("source", "one"), ["source"])
+        links = skew_safe_join(links, ends.toDF("target", "other"), ["target"])
+        ordered = links.selectExpr("least(one, other) AS low", "greatest(one, other) AS high", "jaccard")
+        return ordered.selectExpr("low.*", "high.set_id AS other_set_id", "high.doc_id AS other_doc_id", "jaccard")
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """All links between different sets of shingles, and for every row the number of other rows that it links with.
+
+    Copies are counted and never paired, but n variants that all resemble one another do have n * (n - 1) / 2
+    links. Prefer `near_duplicate_classes` where classes are enough. A null or wordless text has a null `set_id`
+    and no links.
+    """
+    with workspace(docs.sparkSession) as store:
+        join = _PrefixJoin(docs, similarity, store)
+        pairs = materialize(join.all_links())
+        rows = join.signatures.select("key.doc_id", _set_id(), F.col("size").alias("n_shingles"))
+        copies = rows.dropna(subset="set_id").groupBy("set_id").count()
+        both_ways = pairs.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (own, set_id)")
+        others = skew_safe_join(both_ways, copies, ["set_id"]).select("own", "count")
+        partners = copies.selectExpr("set_id", "count - 1 AS count").union(others)
+        totals = partners.groupBy("set_id").agg(F.sum("count").alias("n_links"))
+        counted = enrich(rows, totals, ["set_id"]).fillna({"n_links": 0})
+        return Links(pairs, materialize(counted.select(*rows.columns, "n_links")))
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to or its own.

@@ -36,17 +36,26 @@ def repeated_bytes(rows: list[tuple], width: int) -> list[tuple]:
     return results
 
 
+def shingles_of(rows: list[tuple], width: int) -> list[frozenset]:
+    lists = [words(text) for _, text in rows]
+    return [frozenset(tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))) for w in lists]
+
+
+def jaccard_links(sets: list[frozenset], percent: int) -> dict[tuple[int, int], float]:
+    """The similarity of every two sets that link, by their places."""
+    pairs = combinations(range(len(sets)), 2)
+    sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in pairs}
+    return {pair: n / (both - n) for pair, (n, both) in sizes.items() if n and 100 * n >= percent * (both - n)}
+
+
 def jaccard_classes(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     """For each row: its id, the size of its set, and the least id that it is linked to."""
-    lists = [words(text) for _, text in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in lists]
+    sets = shingles_of(rows, width)
     classes = [{number} for number in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            merged = classes[a] | classes[b]
-            for member in merged:
-                classes[member] = merged
+    for a, b in jaccard_links(sets, percent):
+        merged = classes[a] | classes[b]
+        for member in merged:
+            classes[member] = merged
     ids = [{rows[member][0] for member in members} - {None} for members in classes]
     return [(row[0], len(shingles), min(linked, default=None)) for row, shingles, linked in zip(rows, sets, ids)]
 

@@ -64,6 +64,14 @@ def test_leaks_are_cut_out_in_one_scan_and_mostly_leaked_rows_go(spark):
     assert executed_plan(cleaned).count("ArrowEvalPython") == 1
 
 
+def test_leaks_of_several_shards_are_cut_together_and_no_text_is_stored_in_between(spark):
+    items = [(number, f"is {number} the answer") for number in range(3)]
+    rows = [(1, f"{prose(1, 20)}: is 0 the answer, or is 1 the answer, or is 2 the answer?"), *odd_rows()]
+    cleaned = remove_leaks(documents(spark, [*rows, rows[0]]), spark.createDataFrame(items, ITEM), shard_bytes=15)
+    assert_same_rows(untouched_texts(cleaned), [(1, f"{prose(1, 20)}: \n, or \n, or \n?")] * 2 + odd_rows())
+    assert spark.read.parquet(*cleaned.inputFiles()).columns == ["key", "earlier"]
+
+
 def test_either_table_may_be_empty(spark):
     no_items = spark.createDataFrame([], ITEM)
     assert_same_rows(find_leaks(documents(spark, [(1, "a b")]), no_items), [(1, 2, 0, [], [])])

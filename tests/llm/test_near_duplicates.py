@@ -1,14 +1,16 @@
 """Near-duplicate classes, against comparing all pairs."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pytest
 
 from landfall.llm import near_duplicates as module
-from landfall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from landfall.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_classes
 from landfall.llm.queries import near_duplicates
 from tests.helpers import assert_same_rows, sample_tables, table_rows
-from tests.llm.brute_force import jaccard_classes
+from tests.llm.brute_force import jaccard_classes, jaccard_links, shingles_of
 from tests.llm.corpora import documents, odd_rows, prose, untouched_texts
 
 
@@ -32,6 +34,27 @@ def test_classes_are_those_of_all_pairs_in_any_order_of_shingles(spark, width, p
     assert_same_rows(classes, jaccard_classes(rows, width, percent))
 
 
+def test_the_join_lists_every_link_between_different_sets_once_and_only_counts_copies(spark):
+    rows = drifting_copies(7, 300) + odd_rows()
+    sets = shingles_of(rows, 3)
+    links = jaccard_links(sets, 80)
+    pairs, members = jaccard_join(documents(spark, rows), Similarity(3, 0.8, counter_bits=10))
+
+    n_links = Counter(chain.from_iterable(links))
+    expected = [(doc_id, len(sets[place]), n_links[place]) for place, (doc_id, _) in enumerate(rows)]
+    assert_same_rows(members.drop("set_id"), expected)
+
+    def least_id(place):
+        return min(doc_id for (doc_id, _), shingles in zip(rows, sets) if shingles == sets[place])
+
+    between = {(*sorted(map(least_id, pair)), jaccard) for pair, jaccard in links.items() if jaccard < 1}
+    found = pairs.collect()
+    assert sorted((*sorted([row.doc_id, row.other_doc_id]), row.jaccard) for row in found) == sorted(between)
+    set_of = {row.doc_id: row.set_id for row in members.collect()}
+    assert all(set_of[row.doc_id] == row.set_id < row.other_set_id == set_of[row.other_doc_id] for row in found)
+    assert found and set_of[9001] is set_of[9002] is None
+
+
 def test_the_classes_of_a_whole_table_match_brute_force(spark):
     source = sample_tables("sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in table_rows(source, "documents")]
@@ -65,6 +88,10 @@ def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark, []), Similarity(counter_bits=4)).collect() == []
 
 
+def test_no_documents_have_no_links(spark):
+    assert [table.count() for table in jaccard_join(documents(spark, []), Similarity(counter_bits=4))] == [0, 0]
+
+
 def test_a_threshold_outside_the_unit_interval_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=80)
