@@ -4,8 +4,9 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import chain
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -63,18 +64,21 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def parser_for(jobs: Iterable[Callable], program: str, description: str) -> argparse.ArgumentParser:
     """A command for each job, whose options are the job's own arguments."""
-    parser = argparse.ArgumentParser(prog="landfall", description="Run one of the relocation data jobs.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for jobs in JOBS_BY_SUBJECT.values():
-        for job in jobs:
-            _add_job(commands, job)
+    for job in jobs:
+        _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def build_parser() -> argparse.ArgumentParser:
+    return parser_for(chain(*JOBS_BY_SUBJECT.values()), "landfall", "Run one of the relocation data jobs.")
+
+
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, cores, save, show = (options.pop(name) for name in ("job", "local", "save", "show"))
     spark = build_session(cores)
     result = job(spark, **options)
