@@ -5,8 +5,10 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import batched, pairwise
 from operator import attrgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +38,14 @@ class Encoder:
     A tokenizer that drops white space and parts words from punctuation encodes each word independently of its
     neighbours. Such a tokenizer is asked once per spelling, which is several times faster. Whether it is one is
     tried out at the start; any other is given the texts as they are.
+
+    Only the file's text is held until the first call, so the process that sends an encoder out never builds it.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = Path(tokenizer_file).read_bytes()
         self._end_id = end_id
         self._cache = WordCache()
-        self._letters = self._prepared_letters()
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = _SPACING_PROBE + _LATIN_LETTERS
-        self._by_word = (
-            not any(content.isalpha() or re.search(rf"[\s{_MARKS}]", content) for content in added)
-            and b"".join(map(self._encode_text, probe.split())) == self._encode_text(probe)
-            and self._encode_by_word(pa.array([probe]))[0] == self._encode_text(probe)
-        )
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -63,7 +57,25 @@ class Encoder:
         bounds = bounds // ids.itemsize
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _prepared_letters(self) -> dict[int, str]:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_word(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _SPACING_PROBE + _LATIN_LETTERS
+        return (
+            not any(content.isalpha() or re.search(rf"[\s{_MARKS}]", content) for content in added)
+            and b"".join(map(self._encode_text, probe.split())) == self._encode_text(probe)
+            and self._encode_by_word(pa.array([probe]))[0] == self._encode_text(probe)
+        )
+
+    @cached_property
+    def _letters(self) -> dict[int, str]:
         """What the tokenizer turns each Latin letter into before its model sees it."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
