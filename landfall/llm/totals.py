@@ -30,8 +30,8 @@ def range_starts(df: DataFrame, column: str) -> list[int]:
 
 
 def long_array(values: Sequence[int]) -> Column:
-    """An array literal, built with one call to the JVM however long it is."""
-    return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)")
+    """A constant array. It is folded from one string, as a literal per value would make a very large plan."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<bigint>")
 
 
 def range_number(value: Column, starts: Sequence[int]) -> Column:

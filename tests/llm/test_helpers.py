@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.llm import totals, words
 from landfall.llm.batches import in_chunks
 from landfall.llm.spans import SPANS, merge_spans
-from tests.helpers import plain
+from tests.helpers import executed_plan, plain
 from tests.llm import brute_force
 
 
@@ -50,6 +50,14 @@ def test_spans_merge_where_they_overlap_and_on_request_where_they_touch(spark):
     assert plain(merged) == [([(0, 9), (9, 11), (20, 21)], [(0, 11), (20, 21)]), ([], [])]
 
 
+def test_ranges_are_searched_in_an_array_that_is_built_once(spark):
+    starts = [-(2**63), 2, 3, 2**63 - 1]
+    numbers = spark.range(1, 5).select(totals.range_number(F.col("id"), starts), totals.range_number(F.col("id"), []))
+    numbers = numbers.toDF("among_four", "among_none")
+    assert plain(numbers) == [(1, 0), (2, 0), (3, 0), (3, 0)]
+    assert "split(" not in executed_plan(numbers)
+
+
 def test_vectors_are_summed_over_slices_and_teams(spark, monkeypatch):
     monkeypatch.setattr(totals, "FAN_IN", 2)
 
