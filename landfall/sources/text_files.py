@@ -1,7 +1,5 @@
 """Folders in which each file is one record, and listings of such folders."""
 
-import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,20 +10,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import skew_safe_join
 from landfall.sources import storage
 from landfall.sources.paths import path_key, with_file_path
-
-
-def _put_file(file_system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that it appears whole or not at all, however many task attempts write it."""
-    folder = posixpath.dirname(path)
-    # An upload to an object store is atomic already. Elsewhere a hidden draft is renamed into place.
-    needs_draft = file_system.type_name in ("local", "hdfs")
-    target = f"{folder}/.{uuid.uuid4().hex}.draft" if needs_draft else path
-    if needs_draft:
-        file_system.create_dir(folder)
-    with file_system.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
-    if needs_draft:
-        file_system.move(target, path)
+from landfall.sources.task_files import put_file, task_uri
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -34,15 +19,13 @@ def write_files(files: DataFrame, root: str) -> None:
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems.
     """
     storage.make_folder(files.sparkSession, root)
-    root_uri = storage.qualified_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
+    root_uri = task_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"{path!r} is not a plain path under the root folder")
-                _put_file(file_system, f"{base}/{path}", content.encode())
+                put_file(file_system, base, path, [content.encode()])
             yield batch.select(["path"])
 
     written = files.select("path", "content").mapInArrow(write, "path string")
