@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
+from landfall.runtime.scratch import materialize
+from landfall.runtime.sizing import over_all_cores
 from landfall.sources import storage
 from landfall.sources.paths import path_key, with_file_path
-from landfall.sources.task_files import put_file, task_uri
+from landfall.sources.task_files import list_files, put_file, read_contents, task_uri, tasks_can_open
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -40,9 +42,15 @@ def _scan_files(spark: SparkSession, root: str, name_glob: str) -> DataFrame:
 
 
 def read_keyed_texts(spark: SparkSession, root: str, key_pattern: str) -> DataFrame:
-    """The whole `text` of each file under `root`, with the `key` that `key_pattern` finds in its path."""
-    files = _scan_files(spark, root, "*").withColumn("key", path_key(key_pattern))
-    return files.where("key IS NOT NULL").selectExpr("key", "CAST(content AS STRING) AS text")
+    """The whole `text` of each non-empty file under `root`, with the `key` that `key_pattern` finds in its path."""
+    key, text = path_key(key_pattern, "path"), F.col("content").cast("string").alias("text")
+    if tasks_can_open(spark, root):
+        wanted = list_files(spark, root).where(key.isNotNull() & (F.col("size_bytes") > 0))
+        # Stored, the files are opened only once, and a join knows their true size.
+        files = materialize(read_contents(over_all_cores(wanted.select("path"), "path"), root))
+    else:
+        files = _scan_files(spark, root, "*").withColumn("path", F.col("file_path")).where(key.isNotNull())
+    return files.select(key.alias("key"), text)
 
 
 def file_manifest(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:

@@ -11,6 +11,7 @@ from landfall.sources import files, line_files, storage, task_files
 from landfall.sources.csv_files import read_csv_by_name
 from landfall.sources.files import Files
 from landfall.sources.task_files import put_file
+from landfall.sources.text_files import read_keyed_texts
 from tests.helpers import assert_same_rows, write_text_files
 
 NOTE = record(id=INT, text=TEXT)
@@ -49,3 +50,11 @@ def test_files_are_still_read_from_a_store_that_only_hadoop_knows(spark, tmp_pat
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.notes.link./in", f"file://{root}")
     landed = Files.under(spark, "viewfs://notes/in", names=["notes.csv"])
     assert_same_rows(read_csv_by_name(landed, NOTE).select("id"), [(n,) for n in range(40)])
+
+
+def test_small_texts_are_read_by_few_tasks_without_a_listing_on_the_driver(spark, tmp_path):
+    texts = {f"{n % 9}/en.{n}": f" text {n}\r\n" for n in range(1000)}
+    root = write_text_files(tmp_path, texts | {"en.1000": "", "_old/en.1001": "x", "fr.1": "x"})
+    read = read_keyed_texts(spark, root, r"en\.(\d+)$")
+    assert_same_rows(read, [(str(n), text) for n, text in enumerate(texts.values())])
+    assert read.rdd.getNumPartitions() <= 8 and len(read.inputFiles()) <= 8
