@@ -12,7 +12,7 @@ from landfall.runtime.scratch import materialize
 from landfall.runtime.sizing import over_all_cores
 from landfall.sources import storage
 from landfall.sources.paths import path_key, with_file_path
-from landfall.sources.task_files import list_files, put_file, read_contents, task_uri, tasks_can_open
+from landfall.sources.task_files import list_files, put_file, read_contents, small_batches, task_uri, tasks_can_open
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -31,7 +31,8 @@ def write_files(files: DataFrame, root: str) -> None:
             yield batch.select(["path"])
 
     written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        written.write.format("noop").mode("append").save()
 
 
 def _scan_files(spark: SparkSession, root: str, name_glob: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Landed files that are too big for one task's memory, or too many for the driver. All are made up."""
 
 import gzip
+import tracemalloc
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from landfall.runtime import sizing
 from landfall.schemas import INT, TEXT, record
-from landfall.sources import files, line_files, storage, task_files
+from landfall.sources import files, line_files, storage, task_files, text_files
 from landfall.sources.csv_files import read_csv_by_name
 from landfall.sources.files import Files
 from landfall.sources.task_files import put_file
-from landfall.sources.text_files import read_keyed_texts
+from landfall.sources.text_files import read_keyed_texts, write_files
 from tests.helpers import assert_same_rows, write_text_files
 
 NOTE = record(id=INT, text=TEXT)
@@ -58,3 +59,16 @@ def test_small_texts_are_read_by_few_tasks_without_a_listing_on_the_driver(spark
     read = read_keyed_texts(spark, root, r"en\.(\d+)$")
     assert_same_rows(read, [(str(n), text) for n, text in enumerate(texts.values())])
     assert read.rdd.getNumPartitions() <= 8 and len(read.inputFiles()) <= 8
+
+
+def test_a_worker_holds_few_long_files_at_a_time(spark, output, monkeypatch):
+    def note_memory(file_system, base, path, _):
+        put_file(file_system, base, path, [str(tracemalloc.get_traced_memory()[1]).encode()])
+        tracemalloc.start()
+        if path == "149":
+            tracemalloc.stop()
+
+    monkeypatch.setattr(text_files, "put_file", note_memory)
+    long_texts = spark.range(0, 150, 1, 1).selectExpr("string(id) AS path", "repeat(id % 10, 1000000) AS content")
+    write_files(long_texts, output)
+    assert 1 << 20 < int(Path(output, "149").read_text()) < 32 << 20
