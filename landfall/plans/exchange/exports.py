@@ -12,7 +12,8 @@ from landfall.operators.reshape import flatten_indexed
 from landfall.plans.housing.feeds import tabulate_feed
 from landfall.runtime.sizing import spread
 from landfall.schemas import COMMUNITY_EVENTS, DAILY_WEATHER, FLAT_LISTINGS, without
-from landfall.sources.csv_files import read_csv, write_csv
+from landfall.sources.csv_files import read_csv, reduce_csv_files, write_csv, write_csv_tree
+from landfall.sources.files import Files
 from landfall.sources.json_files import write_json_arrays
 from landfall.sources.lake import Lake
 from landfall.sources.landed import read_feed_days, with_city_from_path
@@ -43,21 +44,32 @@ def flatten_listings_indexed(spark: SparkSession, source: str) -> DataFrame:
     return flatten_indexed(read_table(spark, source, "nested_listings"), "row_no")
 
 
+def _summarise_weather_files(days: DataFrame) -> DataFrame:
+    return days.groupBy("file_path").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("min(reading_date) AS first_date"),
+        F.expr("max(reading_date) AS last_date"),
+        F.expr("count(sunrise) AS sunrise_count"),
+        F.expr("max(sunset) AS last_sunset"),
+        F.expr("max(mean_temperature_celsius) AS max_temperature_celsius"),
+    )
+
+
 def read_weather_tree(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Lay daily weather out as a CSV folder per city, and summarise what each folder holds."""
     path = _export_folder(spark, output, "daily_weather")
-    write_csv(read_table(spark, source, "daily_weather"), path, partition_by=["city_id"], mode="overwrite")
-    days = with_file_path(read_csv(spark, path, without(DAILY_WEATHER, "city_id")), path)
+    write_csv_tree(read_table(spark, source, "daily_weather"), path, "city_id", "reading_date", mode="overwrite")
+    files = reduce_csv_files(Files.under(spark, path), without(DAILY_WEATHER, "city_id"), _summarise_weather_files)
     return (
-        with_city_from_path(days)
+        with_city_from_path(files)
         .groupBy("city_id")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(reading_date) AS first_date"),
-            F.expr("max(reading_date) AS last_date"),
-            F.expr("count(sunrise) AS sunrise_count"),
-            F.expr("max(sunset) AS last_sunset"),
-            F.expr("max(mean_temperature_celsius) AS max_temperature_celsius"),
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(sunrise_count) AS sunrise_count"),
+            F.expr("max(last_sunset) AS last_sunset"),
+            F.expr("max(max_temperature_celsius) AS max_temperature_celsius"),
         )
     )
 

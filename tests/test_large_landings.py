@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from landfall.plans.exchange.exports import EXPORTS, read_weather_tree
 from landfall.runtime import sizing
 from landfall.schemas import INT, TEXT, record
 from landfall.sources import files, line_files, storage, task_files, text_files
@@ -13,7 +14,7 @@ from landfall.sources.csv_files import read_csv_by_name
 from landfall.sources.files import Files
 from landfall.sources.task_files import put_file
 from landfall.sources.text_files import read_keyed_texts, write_files
-from tests.helpers import assert_same_rows, write_text_files
+from tests.helpers import MONDAY, TUESDAY, assert_same_rows, write_source, write_text_files
 
 NOTE = record(id=INT, text=TEXT)
 
@@ -72,3 +73,16 @@ def test_a_worker_holds_few_long_files_at_a_time(spark, output, monkeypatch):
     long_texts = spark.range(0, 150, 1, 1).selectExpr("string(id) AS path", "repeat(id % 10, 1000000) AS content")
     write_files(long_texts, output)
     assert 1 << 20 < int(Path(output, "149").read_text()) < 32 << 20
+
+
+def test_a_weather_tree_is_written_by_tasks_summarised_in_shares_and_replaced_whole(spark, tmp_path, monkeypatch):
+    def export(name, cities):
+        days = [{"city_id": city, "reading_date": day} for city in cities for day in (TUESDAY, MONDAY)]
+        summary = read_weather_tree(spark, write_source(tmp_path / name, daily_weather=days), str(tmp_path))
+        assert_same_rows(summary, [(city, 2, MONDAY, TUESDAY, 0, None, None) for city in cities])
+        assert not [path for path in summary.inputFiles() if path.endswith(".csv")]
+
+    monkeypatch.setattr(files, "FILES_PER_SCAN", 16)
+    export("first", [-1, 2, None])
+    assert [path.name for path in (tmp_path / EXPORTS).rglob("*") if path.is_file()] == ["part-00000.csv"] * 3
+    export("second", [2, 3])
