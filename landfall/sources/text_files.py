@@ -56,6 +56,8 @@ def read_keyed_texts(spark: SparkSession, root: str, key_pattern: str) -> DataFr
 
 def file_manifest(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """Relative `path` and `size_bytes` of the non-empty files that end in `suffix`; none is opened."""
+    if tasks_can_open(spark, root):
+        return materialize(list_files(spark, root).where(F.col("path").endswith(suffix) & (F.col("size_bytes") > 0)))
     return _scan_files(spark, root, f"*{suffix}").selectExpr("file_path AS path", "length AS size_bytes")
 
 

@@ -13,7 +13,7 @@ from landfall.sources import files, line_files, storage, task_files, text_files
 from landfall.sources.csv_files import read_csv_by_name
 from landfall.sources.files import Files
 from landfall.sources.task_files import put_file
-from landfall.sources.text_files import read_keyed_texts, write_files
+from landfall.sources.text_files import file_manifest, read_keyed_texts, write_files
 from tests.helpers import MONDAY, TUESDAY, assert_same_rows, write_source, write_text_files
 
 NOTE = record(id=INT, text=TEXT)
@@ -86,3 +86,11 @@ def test_a_weather_tree_is_written_by_tasks_summarised_in_shares_and_replaced_wh
     export("first", [-1, 2, None])
     assert [path.name for path in (tmp_path / EXPORTS).rglob("*") if path.is_file()] == ["part-00000.csv"] * 3
     export("second", [2, 3])
+
+
+def test_a_manifest_is_made_by_few_tasks_without_a_listing_on_the_driver(spark, tmp_path):
+    texts = {f"{'deep/' * (n % 3)}{n % 7} +%/{n}.json": "é" * n for n in range(1, 1000)} | {"top.json": "{}"}
+    root = write_text_files(tmp_path, texts | {"empty.json": "", "_FINISHED.json": "{}", ".a.json": "{}", "a.xml": "x"})
+    manifest = file_manifest(spark, root, ".json")
+    assert_same_rows(manifest, [(path, len(text.encode())) for path, text in texts.items()])
+    assert manifest.rdd.getNumPartitions() <= 8 and len(manifest.inputFiles()) <= 8
