@@ -8,6 +8,7 @@ from landfall.plans.places.cities import load_master_cities
 from landfall.plans.places.weather import IS_AIR, IS_WEATHER
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
+from landfall.runtime.sizing import tasks_for_sorting
 from landfall.sources.keyed_table import Buckets
 from landfall.sources.lake import Lake
 from landfall.streaming.runner import keep_current, read_arrivals, wait_for
@@ -27,9 +28,9 @@ _CITY_DAY = ("city_id", "reading_date")
 _DAY_PART = (*_CITY_DAY, "past_the_hour")
 
 
-def _by_month(time: str) -> Buckets:
+def _by_month(time: str, in_order: bool = False) -> Buckets:
     """A batch then reads, writes and compacts only the months that it has readings for."""
-    return Buckets(f"coalesce(year({time}) * 100 + month({time}), 0)", folders=True)
+    return Buckets(f"coalesce(year({time}) * 100 + month({time}), 0)", folders=True, in_order=in_order)
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
@@ -64,9 +65,14 @@ def stream_monthly_readings(
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
-    """The last fetch of each city, series and hour, with the sum of the rows' `delivery_count`."""
+    """The last fetch of each city, series and hour, with the sum of the rows' `delivery_count`.
+
+    Spark finds the greatest struct by sorting, and most keys have one row, so reducing before the shuffle would
+    sort whole input splits for nothing. Each task gets a range of time with a bounded number of rows instead.
+    """
+    by_time = readings.repartitionByRange(tasks_for_sorting(readings), "reading_time", "city_id", "series")
     version = "struct(fetched_at, cloud_cover_percent, humidity_percent, european_aqi, timezone)"
-    current = readings.groupBy(*_READING).agg(
+    current = by_time.groupBy(*_READING).agg(
         F.expr(f"max({version}) AS newest"), F.expr("sum(delivery_count) AS delivery_count")
     )
     fields = ("timezone", "cloud_cover_percent", "humidity_percent", "european_aqi", "fetched_at")
@@ -87,7 +93,7 @@ def stream_latest_readings(
     batch is reduced on its own instead, and the table combines it with the earlier ones.
     """
     lake = Lake(spark, output)
-    table = lake.keyed_table(LATEST_READINGS, _READING, newest_readings, _by_month("reading_time"))
+    table = lake.keyed_table(LATEST_READINGS, _READING, newest_readings, _by_month("reading_time", in_order=True))
     readings = read_arrivals(lake, source, "hourly_readings", inbox).withColumn("delivery_count", F.expr("1L"))
     wait_for(keep_current(table, readings, every, newest_readings))
     return table.read(readings.schema)

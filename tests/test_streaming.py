@@ -1,11 +1,14 @@
 """Streams end the same however their files are batched and wherever they are stopped."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.runtime import sizing
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.lake import Lake
 from landfall.streaming import expected_sql
@@ -97,3 +100,12 @@ def test_landed_readings_reach_a_stream_once_each(spark, tmp_path, output):
         source = write_text_files(tmp_path / "landed", {f"weather/{city}/air_quality.csv": hours})
         readings = stream_latest_readings(spark, source, output)
     assert_same_rows(readings.select("city_id", "delivery_count"), [(1, 2), (2, 2)])
+
+
+def test_a_big_batch_of_readings_gets_more_tasks_not_bigger_ones(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", 200)
+    rows = [{"city_id": n // 2, "series": "air_quality", "reading_time": datetime(2023, 1, 1)} for n in range(4000)]
+    write_rows(tmp_path / "hourly_readings.parquet", "hourly_readings", rows)
+    readings = stream_latest_readings(spark, str(tmp_path), output)
+    assert_same_rows(readings.select("city_id", "delivery_count"), [(city, 2) for city in range(2000)])
+    assert max(pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet")) <= 200
