@@ -31,13 +31,18 @@ URL_RULES = [
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that also stand elsewhere, and what is left."""
-    return mark_repeats(read_corpus_table(spark, source, "documents"), min_bytes=400).select(
+    """How much of each document lies in strings of 400 bytes that also stand elsewhere, and what is left.
+
+    Fifty words often take fewer bytes than that, so repeated passages of fifty words or more are counted as well.
+    """
+    return mark_repeats(read_corpus_table(spark, source, "documents"), min_bytes=400, passage_words=50).select(
         "doc_id",
         "n_bytes",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total_length(F.col("passages")).alias("n_passage_words"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

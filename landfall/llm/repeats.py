@@ -10,6 +10,8 @@
 
 Texts are UTF-8 bytes. A repeat never crosses from one text to the next, but may lie twice in one, overlapping
 or not. Every row counts as a text of its own: a repeated row is a copy, and ids may be null or shared.
+
+Repeats of a least length in words are found by the same steps, in texts that have a hash in place of each word.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,14 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from landfall.llm.batches import in_chunks, prefer_small_batches, ranges
+from landfall.llm.batches import in_chunks, map_texts, prefer_small_batches, ranges
 from landfall.llm.columns import document_key, let, once, packed
 from landfall.llm.lookups import join_few
 from landfall.llm.segments import SEGMENT_COLUMNS, Cut, cut_segments
 from landfall.llm.spans import SPANS, bytes_between, merge_spans, span, within_characters, without_spans
 from landfall.llm.suffix_array import layers, maximal_repeats
+from landfall.llm.words import split_words
 from landfall.operators.joins import drop_listed, keep_allowed, skew_safe_join
 from landfall.runtime.scratch import Store, materialize, workspace
 from landfall.runtime.sizing import over_all_cores
@@ -36,6 +39,7 @@ SEGMENTS_PER_INDEX = 10_000
 MAX_BUCKET_SEGMENTS = 30_000
 
 _SEGMENT = ["bucket", "digest"]
+_WORD_HASH = np.dtype("<u8")
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,8 @@ class _Index:
 
 
 _Report = Callable[[_Index], Iterator[tuple[np.ndarray, dict]]]
+# Turns a chunk of texts into the bytes that are searched in their place.
+_Encoder = Callable[[pa.Array], pa.Array]
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -101,10 +107,10 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _shared_segments(texts: DataFrame, cut: Cut, store: Store) -> DataFrame:
+def _shared_segments(texts: DataFrame, cut: Cut, store: Store, encode: _Encoder | None) -> DataFrame:
     def segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "data"):
-            rows, columns = cut_segments(chunk["data"], cut)
+            rows, columns = cut_segments(encode(chunk["data"]) if encode else chunk["data"], cut)
             yield pa.record_batch({"owner": chunk["owner"].take(rows)} | columns)
 
     with workspace(texts.sparkSession) as store_briefly:
@@ -114,13 +120,16 @@ def _shared_segments(texts: DataFrame, cut: Cut, store: Store) -> DataFrame:
         return store(keep_allowed(segments, shared, ["bucket"]))
 
 
-def _distinct_segments(texts: DataFrame, segments: DataFrame, store: Store) -> DataFrame:
+def _distinct_segments(texts: DataFrame, segments: DataFrame, store: Store, encode: _Encoder | None) -> DataFrame:
     one_copy = F.min(F.struct("owner", "start", "size", "lead")).alias("one")
     distinct = segments.groupBy(_SEGMENT).agg(F.count("*").alias("copies"), one_copy)
     wanted = F.collect_list(F.struct(*_SEGMENT, "copies", "one.start", "one.size", "one.lead"))
     by_owner = store(distinct.groupBy("one.owner").agg(wanted.alias("wanted")))
     data = bytes_between(F.col("data"), F.col("start"), F.col("start") + F.col("size"))
-    fetched = join_few(texts, by_owner, "owner").select("data", F.inline("wanted"))
+    owners = join_few(texts, by_owner, "owner")
+    if encode:
+        owners = owners.withColumn("data", map_texts("data", encode, "binary"))
+    fetched = owners.select("data", F.inline("wanted"))
     # Repeated rows have one owner, and each of them delivers its segments.
     return fetched.select(*_SEGMENT, "copies", "lead", data.alias("data")).distinct()
 
@@ -137,10 +146,12 @@ def _scan(distinct: DataFrame, cut: Cut, report: _Report) -> DataFrame:
     return by_bucket.mapInArrow(scan, "bucket bigint, digest bigint, first bigint, end bigint, repeat binary")
 
 
-def _find(texts: DataFrame, cut: Cut, report: _Report, max_bucket: int, store: Store) -> DataFrame:
+def _find(
+    texts: DataFrame, cut: Cut, report: _Report, max_bucket: int, store: Store, encode: _Encoder | None = None
+) -> DataFrame:
     """What `report` finds in the `data` of each `owner`, as rows of `owner`, `first`, `end` and `repeat`."""
-    segments = _shared_segments(texts, cut, store)
-    distinct = store(_distinct_segments(texts, segments, store))
+    segments = _shared_segments(texts, cut, store, encode)
+    distinct = store(_distinct_segments(texts, segments, store, encode))
     crowded = distinct.groupBy("bucket").count().where(F.col("count") > max_bucket)
     if cut.spread == 1 or not crowded.count():
         found = _scan(distinct, cut, report)
@@ -155,10 +166,14 @@ def _find(texts: DataFrame, cut: Cut, report: _Report, max_bucket: int, store: S
     return located.selectExpr("owner", "start + first AS first", "start + end AS end", "repeat")
 
 
-def _find_in_documents(docs: DataFrame, min_bytes: int, report: _Report, max_bucket: int, store: Store) -> DataFrame:
+def _long_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("owner"), F.col("text").cast("binary").alias("data"))
-    return _find(texts.where(F.octet_length("data") >= min_bytes), Cut.coarsest(min_bytes), report, max_bucket, store)
+    return texts.where(F.octet_length("data") >= min_bytes)
+
+
+def _find_in_documents(docs: DataFrame, min_bytes: int, report: _Report, max_bucket: int, store: Store) -> DataFrame:
+    return _find(_long_texts(docs, min_bytes), Cut.coarsest(min_bytes), report, max_bucket, store)
 
 
 def _chained(parts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -191,28 +206,58 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400, max_bucket: int = MAX_B
         return materialize(_chained(parts, min_bytes, store))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
-    """Each `row`, its text as `data`, and the longest `spans` of it that repeats cover."""
+def _merged(covered: DataFrame, name: str) -> DataFrame:
+    lists = covered.groupBy("owner").agg(F.collect_set(span(F.col("first"), F.col("end"))).alias(name))
+    return lists.withColumn(name, merge_spans(F.col(name), touching=True))
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = split_words(texts, lower_case=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary()), _WORD_HASH)
+    buffers = [None, pa.py_buffer(words.bounds * _WORD_HASH.itemsize), pa.py_buffer(hashes[words.codes])]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+
+
+def _find_passages(docs: DataFrame, min_words: int, max_bucket: int, store: Store) -> DataFrame:
+    """Each `owner` that has repeats of `min_words` words, and the spans of words that they cover as `passages`."""
+    texts, width = _long_texts(docs, 2 * min_words - 1), _WORD_HASH.itemsize
+    with workspace(docs.sparkSession) as store_briefly:
+        covered = _find(texts, Cut.coarsest(min_words * width), _Index.covered, max_bucket, store_briefly, _word_hashes)
+        # The hashes of different words may begin or end alike, so only whole ones count.
+        in_words = covered.selectExpr("owner", f"(first + {width - 1}) DIV {width} AS first", f"end DIV {width} AS end")
+        return store(_merged(in_words, "passages"))
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, max_bucket: int, passage_words: int | None = None) -> DataFrame:
+    """Each `row`, its text as `data`, the longest `spans` of it that repeats cover, and on request its `passages`."""
     with workspace(docs.sparkSession) as store:
-        covered = _find_in_documents(docs, min_bytes, _Index.covered, max_bucket, store)
-        lists = covered.groupBy("owner").agg(F.collect_set(span(F.col("first"), F.col("end"))).alias("spans"))
-        spans = materialize(lists.withColumn("spans", merge_spans(F.col("spans"), touching=True)))
-    rows = join_few(packed(docs).withColumn("owner", document_key("row.doc_id", "row.text")), spans, "owner", "left")
-    no_spans = F.array().cast(SPANS)
-    return rows.select("row", F.col("row.text").cast("binary").alias("data"), F.nvl("spans", no_spans).alias("spans"))
+        # Words come first, so that their working tables are gone before those of the bytes are made.
+        passages = None if passage_words is None else _find_passages(docs, passage_words, max_bucket, store)
+        spans = _merged(_find_in_documents(docs, min_bytes, _Index.covered, max_bucket, store), "spans")
+        found = materialize(spans if passages is None else spans.join(passages, "owner", "full"))
+    rows = join_few(packed(docs).withColumn("owner", document_key("row.doc_id", "row.text")), found, "owner", "left")
+    lists = [F.nvl(name, F.array().cast(SPANS)).alias(name) for name in found.columns if name != "owner"]
+    return rows.select("row", F.col("row.text").cast("binary").alias("data"), *lists)
 
 
-def mark_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = MAX_BUCKET_SEGMENTS) -> DataFrame:
+def mark_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_bucket: int = MAX_BUCKET_SEGMENTS, passage_words: int | None = None
+) -> DataFrame:
     """For every row: `doc_id`, `n_bytes`, the byte `spans` that repeats cover, and the bytes that are `kept`.
 
     All occurrences of a repeat are covered, the first one too. A null text has no bytes.
+
+    With `passage_words`, a second search adds the `passages`: the spans, counted in words, that repeats of that many
+    words cover, however few bytes they take. Case matters, and any ASCII white space parts words alike. Passages
+    have no effect on what is `kept`.
     """
     data = F.coalesce("data", F.lit(b""))
-    return _with_spans(docs.select("doc_id", "text"), min_bytes, max_bucket).select(
+    return _with_spans(docs.select("doc_id", "text"), min_bytes, max_bucket, passage_words).select(
         "row.doc_id",
         F.octet_length(data).cast("long").alias("n_bytes"),
         "spans",
         without_spans(data, F.col("spans")).alias("kept"),
+        *([] if passage_words is None else ["passages"]),
     )
 
 

@@ -36,6 +36,20 @@ def repeated_bytes(rows: list[tuple], width: int) -> list[tuple]:
     return results
 
 
+def repeated_words(rows: list[tuple], width: int) -> list[list[tuple[int, int]]]:
+    """For each row, the spans of words that repeated runs of `width` words cover."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    results = []
+    for text in texts:
+        covered = [False] * len(text)
+        for at in range(len(text) - width + 1):
+            if counts[text[at : at + width]] > 1:
+                covered[at : at + width] = [True] * width
+        results.append(runs(covered))
+    return results
+
+
 def shingles_of(rows: list[tuple], width: int) -> list[frozenset]:
     lists = [words(text) for _, text in rows]
     return [frozenset(tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))) for w in lists]

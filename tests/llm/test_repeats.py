@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from landfall.llm.repeats import mark_repeats, remove_repeats, repeat_groups
 from landfall.llm.segments import Cut, cut_segments
 from landfall.llm.suffix_array import layers, maximal_repeats
 from tests.helpers import assert_same_rows, plain, sample_tables, table_rows
-from tests.llm.brute_force import repeated_bytes
+from tests.llm.brute_force import repeated_bytes, repeated_words
 from tests.llm.corpora import documents, odd_rows, prose, untouched_texts
 
 
@@ -80,11 +81,33 @@ def test_the_report_on_a_whole_table_matches_brute_force(spark):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(source, "documents")]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in repeated_bytes(rows, 400)
+        + (sum(end - start for start, end in passages), len(passages))
+        for (doc_id, size, spans, kept), passages in zip(repeated_bytes(rows, 400), repeated_words(rows, 50))
     ]
     assert_same_rows(repeated_passages(spark, source), expected)
 
 
+def test_the_report_counts_passages_of_fifty_words_that_are_too_short_to_be_removed(spark, tmp_path):
+    # These texts are made up for the test. Fifty words of one letter take only 99 bytes.
+    fifty, fewer, longer = " ".join(ascii_letters[:50]), prose("fewer", 49, 1), prose("longer", 60, 1)
+    texts = [fifty, "a " + fifty.replace(" ", "\n"), fifty.swapcase(), f"3 {fewer} 3", f"4 {fewer} 4"]
+    texts += [f"5 {longer} 6 {longer}", "-" * 400, "-" * 400, " " * 200, None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_words", "n_passages")
+    found = [(0, 0, 50, 1), (1, 0, 50, 1), (5, 0, 120, 2), (6, 400, 0, 0), (7, 400, 0, 0)]
+    assert_same_rows(report, found + [(doc_id, 0, 0, 0) for doc_id in (2, 3, 4, 8, 9)])
+
+
+@pytest.mark.parametrize(("n_words", "max_bucket"), [(12, 30_000), (8, 2)], ids=["plain", "crowded buckets"])
+def test_exactly_the_words_in_repeated_passages_are_marked(spark, n_words, max_bucket):
+    rows = patchwork(n_words, 80) + odd_rows()
+    # Among this many different neighbours of a passage, the hashes of some begin or end alike.
+    rows += [(100 + n, f"a{n} {prose(n % 2, n_words - n % 2)} z{n}") for n in range(200)]
+    result = mark_repeats(documents(spark, rows), 400, max_bucket, passage_words=n_words)
+    expected = [(*row, found) for row, found in zip(repeated_bytes(rows, 400), repeated_words(rows, n_words))]
+    assert_same_rows([(*row[:3], bytes(row[3]), row[4]) for row in plain(result)], expected)
+
+
 def test_groups_list_all_occurrences_of_whole_maximal_repeats(spark):
     passage, refrain = prose("passage", 300), prose("refrain", 30)
     rows = [(1, f"1{passage}1"), (2, f"22{passage}2"), (3, passage), (4, f"4{refrain}5{refrain}"), (5, None)]
@@ -108,3 +131,8 @@ def test_removal_keeps_characters_whole_and_clean_rows_as_they_are(spark):
 
 def test_no_documents_have_no_repeats(spark):
     assert mark_repeats(documents(spark, [])).collect() == []
+
+
+def test_texts_without_words_have_no_passages(spark):
+    result = mark_repeats(documents(spark, [(1, " " * 200), (2, None)]), passage_words=50)
+    assert_same_rows(result.select("doc_id", "passages"), [(1, []), (2, [])])
