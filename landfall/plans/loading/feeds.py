load_feed_day: take ids and positions from one summary of the files

Symptom: Loading a day parsed every JSON and XML file twice, and shuffled and sorted all entries only to number them.
Evidence: On 39,599 entries the query read 364,748 rows in 102 scans and 225 stages and shuffled 42 MB. On 395,973 entries it had shuffled 421 MB when it was stopped for passing 1,500 MB of Spark driver memory.
Fix: One pass over a few columns of the parsed feeds gives each file's size, first number and whether it has ids. Positions are line numbers plus a shift per file, and only a file whose ids are all null is opened again. Files that bring their own row_no are still ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1377 -> 1391 s, shuffle 4.19 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 6.86 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 4325 -> 3705 s, shuffle 25.13 -> 14.47 GB, spill 4.40 -> 4.05 GB, read 61.64 -> 41.05 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1191 -> 1359 MB; with hot keys, at 1 GB of input CPU 1417 -> 1097 s, shuffle 4.19 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 6.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -1,17 +1,20 @@
 """Loading one day of the four partner feeds."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import skew_safe_join
 from landfall.operators.reshape import stack
 from landfall.runtime.scratch import workspace
 from landfall.runtime.session import run_together
+from landfall.sources.files import Files
 from landfall.sources.lake import Dataset, Lake
-from landfall.sources.landed import read_feed_days
+from landfall.sources.landed import read_feed_days, require_ids
 
 # This folder of the lake can be the source of the feeds for other jobs.
 LOADED_FEEDS = "loaded/feeds"
@@ -26,17 +29,50 @@ _FEEDS = {
 # A stored `row_no` is the day's number and then the position, so it is unique across days.
 _POSITION_BITS = 40
 _RUN_BITS = 16
+_SHIFTS = pa.schema({"file_path": pa.string(), "shift": pa.int64()})
 
 
 def loaded_feed(table: str) -> Dataset:
     return Dataset(f"{LOADED_FEEDS}/{table}.parquet", date_column="feed_date")
 
 
-def with_position(entries: DataFrame) -> DataFrame:
-    """Add each entry's `position` from 0 in the order of `row_no`.
+def _summarise_files(parsed: Mapping[str, DataFrame]) -> dict[str, list[Row]]:
+    """For each feed's table, a row per file that has entries, from one pass over a few columns of all feeds."""
+    entries = stack(
+        parsed[table].selectExpr(
+            f"'{table}' AS feed_table", "file_path", "row_no", "has_own_row_no", f"{key} IS NOT NULL AS has_id"
+        )
+        for table, key, *_ in _FEEDS.values()
+    )
+    is_consecutive = "IF(bool_or(has_own_row_no), false, max(row_no) - min(row_no) + 1 = count(*))"
+    files = entries.groupBy("feed_table", "file_path").agg(
+        F.expr("count(*) AS entries"),
+        F.expr("min(row_no) AS first_row_no"),
+        F.expr("bool_or(has_id) AS has_id"),
+        F.expr(f"{is_consecutive} AS is_numbered_by_line"),
+    )
+    summaries = files.collect()
+    return {table: [file for file in summaries if file.feed_table == table] for table in parsed}
 
-    Runs of neighbouring numbers are ranked side by side, and only their sizes are put in one order.
+
+def with_position(entries: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """Add each entry's `position` from 0 in the order of `row_no`, given the summaries of its feed's `files`.
+
+    Numbers that were made from the lines are only shifted, each file's to follow those of the one before it.
+    Numbers that the files supply may be in any order, and have to be ranked.
     """
+    if not all(file.is_numbered_by_line for file in files):
+        return _with_ranked_position(entries)
+    shifts, position = [], 0
+    for file in sorted(files, key=lambda file: file.first_row_no):
+        shifts.append({"file_path": file.file_path, "shift": position - file.first_row_no})
+        position += file.entries
+    by_file = entries.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
+    return skew_safe_join(entries, by_file, ["file_path"]).selectExpr("* EXCEPT (shift)", "row_no + shift AS position")
+
+
+def _with_ranked_position(entries: DataFrame) -> DataFrame:
+    """Runs of neighbouring numbers are ranked side by side, and only their sizes are put in one order."""
     entries = entries.withColumn("run", F.shiftright("row_no", _RUN_BITS))
     offsets = entries.groupBy("run").count().selectExpr("run", "sum(count) OVER (ORDER BY run) - count AS offset")
     ranked = entries.withColumn("rank", F.expr("row_number() OVER (PARTITION BY run ORDER BY row_no)"))
@@ -55,11 +91,18 @@ def load_feed_day(spark: SparkSession, source: str, output: str | None = None, *
     with workspace(spark) as store:
 
         def parse(table: str) -> DataFrame:
-            entries = with_position(store(read_feed_days(spark, f"{source}/{table}", table, [feed_date])))
-            return entries.withColumn("row_no", F.col("position") + (feed_date.toordinal() << _POSITION_BITS))
-
-        parsed = run_together(spark, *(partial(parse, table) for table in tables))
-        lake.write_all(dict(zip(map(loaded_feed, tables), parsed)), feed_date)
+            return store(read_feed_days(spark, f"{source}/{table}", table, [feed_date], defer_id_check=True))
+
+        parsed = dict(zip(tables, run_together(spark, *(partial(parse, table) for table in tables))))
+        snapshots = {}
+        for table, files in _summarise_files(parsed).items():
+            # Only a file whose ids all came out null is opened again, to see whether it has the key at all.
+            without_ids = sorted(file.file_path for file in files if not file.has_id)
+            require_ids(Files(spark, f"{source}/{table}", tuple(without_ids)), table)
+            entries = with_position(parsed[table], files).drop("file_path", "has_own_row_no")
+            row_no = F.col("position") + (feed_date.toordinal() << _POSITION_BITS)
+            snapshots[loaded_feed(table)] = entries.withColumn("row_no", row_no)
+        lake.write_all(snapshots, feed_date)
 
     return stack(
         lake.read(loaded_feed(table), feed_date).selectExpr(

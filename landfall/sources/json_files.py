@@ -138,6 +138,8 @@ def read_json_arrays(
 
 def require_json_key(files: Files, key: str, envelope: str | None = None) -> None:
     """Raise `InputError` if a file has elements but none with this key. A null value counts as having it."""
+    if not files.paths:
+        return
     found = _elements(files, record(**{key: VariantType()}), envelope).groupBy("file_path")
     if lacking := found.agg(F.count(f"element.{quoted(key)}").alias("keyed")).where("keyed = 0").first():
         raise InputError(f"{files.root}/{lacking.file_path} lacks {key}")

@@ -106,16 +106,11 @@ def _read_json_feed(files: Files) -> DataFrame:
     def spellings(name: str) -> list[str]:
         return list(dict.fromkeys([name, schemas.feed_key(name)]))
 
-    require_json_key(files, "id", LISTINGS_ENVELOPE)
     return read_json_arrays(files, without(schemas.NESTED_LISTINGS, "feed_date"), spellings, LISTINGS_ENVELOPE)
 
 
 def _read_xml_feed(files: Files) -> DataFrame:
     """The flat housing feed from the partner's XML files, which Spark streams ad by ad."""
-    ids = files.scan(xml_reader(files.spark, record(id=ArrayType(TEXT)), "ad")).groupBy("file_path")
-    if lacking := ids.agg(F.count_if(F.size("id") > 0).alias("keyed")).where("keyed = 0").first():
-        raise InputError(f"{files.root}/{lacking.file_path} lacks id")
-
     names = without(schemas.FLAT_LISTINGS, "row_no", "feed_date", "picture_urls").names
     paths = {name: schemas.AD_PATHS.get(name, name).replace("/", ".") for name in names}
     ad = record(
@@ -131,22 +126,45 @@ def _read_xml_feed(files: Files) -> DataFrame:
     return with_trimmed_texts(ads).selectExpr("* EXCEPT (origin)", "origin.*")
 
 
+def _xml_paths(files: Files, name: str) -> set[str]:
+    return {path for path in files.paths if name == "flat_listings" and path.endswith(".xml")}
+
+
+def require_ids(files: Files, name: str) -> None:
+    """Raise `InputError` if a JSON or XML file of a feed has entries but no id. Having no header, it is parsed."""
+    if name == "nested_listings":
+        require_json_key(files, "id", LISTINGS_ENVELOPE)
+    elif xml := _xml_paths(files, name):
+        ids = files.only(xml).scan(xml_reader(files.spark, record(id=ArrayType(TEXT)), "ad")).groupBy("file_path")
+        if lacking := ids.agg(F.count_if(F.size("id") > 0).alias("keyed")).where("keyed = 0").first():
+            raise InputError(f"{files.root}/{lacking.file_path} lacks id")
+
+
 def _read_feed_files(files: Files, name: str) -> DataFrame:
     if name == "nested_listings":
         return _read_json_feed(files)
     if name == "ticketed_events":
         return read_csv_by_position(files, schemas.CATALOG_LINE).withColumn("row_no", F.expr("bigint(NULL)"))
-    xml = {path for path in files.paths if name == "flat_listings" and path.endswith(".xml")}
+    xml = _xml_paths(files, name)
     rows = _read_csv(files.only(set(files.paths) - xml), name)
     return stack([rows, _read_xml_feed(files.only(xml))]) if xml else rows
 
 
-def read_feed_days(spark: SparkSession, root: str, name: str, days: Sequence[date] | None = None) -> DataFrame:
-    """A feed from its folders of `days`, or from all of them. Other folders are not even listed."""
+def read_feed_days(
+    spark: SparkSession, root: str, name: str, days: Sequence[date] | None = None, *, defer_id_check: bool = False
+) -> DataFrame:
+    """A feed from its folders of `days`, or from all of them. Other folders are not even listed.
+
+    A caller that stores the rows can `defer_id_check`, and later pass to `require_ids` only the files that gave
+    no id. The rows then also have `file_path`, and `has_own_row_no` for whether the file supplied their number.
+    """
     visible = (folder for folder in storage.child_names(spark, root) if not folder.startswith(("_", ".")))
     dates = {folder: date_of_folder(f"{folder}/") for folder in visible}
     if days is None and (undated := [folder for folder, day in dates.items() if day is None]):
         raise InputError(f"{root}/{undated[0]} is not named after a feed date")
     files = Files.under(spark, root, [folder for folder, day in dates.items() if days is None or day in days])
-    rows = files.numbered(_read_feed_files(files, name))
-    return rows.withColumn("feed_date", folder_date()).select(RAW_TABLES[name].names)
+    if not defer_id_check:
+        require_ids(files, name)
+    rows = files.numbered(_read_feed_files(files, name).withColumn("has_own_row_no", F.col("row_no").isNotNull()))
+    origin = ["file_path", "has_own_row_no"] if defer_id_check else []
+    return rows.withColumn("feed_date", folder_date()).select(*RAW_TABLES[name].names, *origin)

@@ -15,18 +15,29 @@ from landfall.plans.daily.feeds import daily_feed_run
 from landfall.plans.events.community import EventStore, conform_community_events, publish_events
 from landfall.plans.events.ticketed import conform_ticketed_events
 from landfall.plans.housing.feeds import conform_flat_listings, conform_nested_listings
-from landfall.plans.loading.feeds import load_feed_day
+from landfall.plans.loading.feeds import load_feed_day, loaded_feed
 from landfall.plans.loading.places import crawl_folder, load_place_snapshot
 from landfall.plans.places.cities import city_master
 from landfall.plans.places.costs import city_costs, country_costs
 from landfall.plans.places.figures import country_indicators, country_taxes
 from landfall.plans.places.refresh import place_refresh_run
 from landfall.plans.places.weather import monthly_weather
-from landfall.schemas import FEED_TABLES
+from landfall.schemas import FEED_TABLES, RAW_TABLES
 from landfall.settings import SNAPSHOT_DATE
+from landfall.sources.files import Files
 from landfall.sources.lake import Lake
 from landfall.sources.tables import InputError, read_feed, read_table
-from tests.helpers import MONDAY, TUESDAY, assert_same_rows, duck, plain, table_rows, write_source, write_text_files
+from tests.helpers import (
+    MONDAY,
+    TUESDAY,
+    assert_same_rows,
+    duck,
+    executed_plan,
+    plain,
+    table_rows,
+    write_source,
+    write_text_files,
+)
 from tests.test_expected_sql import expected_sql
 
 CRAWL, OTHER_CRAWL = folder_name(SNAPSHOT_DATE), "12-01-2023"
@@ -152,6 +163,60 @@ def test_a_day_is_loaded_in_order_without_opening_other_days(spark, tmp_path, ou
     assert_same_rows(monday, expected)
 
 
+def test_loading_a_day_parses_each_file_once_and_shuffles_no_entries(spark, tmp_path, output, monkeypatch):
+    scanned, plans = [], []
+    scan, write = Files.scan, Lake.write
+
+    def noted_scan(files, reader):
+        scanned.extend(files.paths)
+        return scan(files, reader)
+
+    def noted_write(lake, dataset, rows, day):
+        plans.append(executed_plan(rows))
+        write(lake, dataset, rows, day)
+
+    monkeypatch.setattr(Files, "scan", noted_scan)
+    monkeypatch.setattr(Lake, "write", noted_write)
+    load_feed_day(spark, write_text_files(tmp_path / "landed", SMALL_FEEDS), output, feed_date=MONDAY)
+    assert sorted(scanned) == ["04-03-2024/ads.xml", "04-03-2024/events.csv", "04-03-2024/feed.json"]
+    assert len(plans) == len(FEED_TABLES)
+    assert not any("Exchange hashpartitioning" in plan or "Window" in plan for plan in plans)
+
+
+def test_positions_span_empty_files_null_ids_and_numbers_that_the_files_supply(spark, tmp_path, output):
+    files = {
+        "nested_listings/04-03-2024/a.json": '[{"id": 7, "title": "a"}, {"id": 7, "title": "b"}]',
+        "nested_listings/04-03-2024/b.json": "[]",
+        "nested_listings/04-03-2024/c%20 +.json": '[{"id": null, "title": "c"}]',
+        "nested_listings/04-03-2024/d.json": json.dumps({"listings": [{"id": 1, "title": "d", "x": "x" * 100_000}]}),
+        "flat_listings/04-03-2024/a.xml": "<feed><ad><id/><title>a</title></ad></feed>",
+        "flat_listings/04-03-2024/b.csv": "id,title\n",
+        "flat_listings/04-03-2024/c.csv": "id,title\n,b\n\n,c\n",
+        "community_events/04-03-2024/a.csv": "row_no,event_id,title\n3,1,c\n1,1,a\n1,1,a\n",
+        "community_events/04-03-2024/b.csv": "row_no,event_id,title\n,1,d\n2,1,b\n",
+    }
+    loaded = load_feed_day(spark, write_text_files(tmp_path / "landed", files), output, feed_date=MONDAY)
+    titles = {"nested": "abcd", "flat": "abc", "community": "aabcd"}
+    expected = [(feed, *entry) for feed, in_order in titles.items() for entry in enumerate(in_order)]
+    assert_same_rows(loaded.select("feed", "position", "title"), expected)
+    for table in FEED_TABLES:
+        assert Lake(spark, output).read(loaded_feed(table), MONDAY).columns == [*RAW_TABLES[table].names, "position"]
+
+
+@pytest.mark.parametrize(
+    ("path", "content"),
+    [
+        ("nested_listings/04-03-2024/z.json", '[{"listingId": 1}]'),
+        ("flat_listings/04-03-2024/z.xml", "<feed><ad><key>1</key></ad></feed>"),
+    ],
+)
+def test_one_file_without_ids_stops_a_load_before_any_write(spark, tmp_path, output, path, content):
+    source = write_text_files(tmp_path / "landed", SMALL_FEEDS | {path: content})
+    with pytest.raises(InputError, match=f"{path} lacks id"):
+        load_feed_day(spark, source, output, feed_date=MONDAY)
+    assert not Path(output).exists()
+
+
 def test_crawls_are_never_pooled(spark, tmp_path, output):
     days = "mean_temperature_celsius,timezone,date\n30,X,2022-01-01\n"
     earlier = {f"weather/5/{OTHER_CRAWL}/daily_weather.csv": days}
