@@ -2,22 +2,27 @@
 
 `from_json` drops a whole array for one odd element and turns numbers into text. Going through VARIANT
 parses a body once and then judges each value alone: one that does not fit its declared type is null.
+Spark rebuilds every VARIANT that it takes out of another, so a value is taken out as few times as possible.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StringType, StructType
 
-from landfall.functions.columns import sql_text
+from landfall.functions.columns import quoted, sql_text
 
 _END_MARK = "end of body"
 
 
-def parse_json_object(text: str) -> Column:
-    """The named text column as a VARIANT if it is exactly one whole JSON object, else null."""
+def parse_json_object(text: str, path: str = "$", sql_type: str = "variant") -> Column:
+    """The named text column as a VARIANT if it is exactly one whole JSON object, else null.
+
+    A caller that wants only one part of the object can name its `path` and `sql_type`.
+    """
     # Spark stops reading after the first value. Listing the body before a mark exposes any trailing text.
-    listed = f"""try_cast(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS ARRAY<VARIANT>)"""
-    checked = f"IF(size(items) = 2 AND try_cast(items[1] AS STRING) = '{_END_MARK}', items[0], NULL)"
+    listed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    is_whole = f"{_get('items', '$[1]', 'string')} = '{_END_MARK}' AND {_get('items', '$[2]', 'variant')} IS NULL"
+    checked = f"IF({is_whole}, {_get('items', '$[0]' + path.removeprefix('$'), sql_type)}, NULL)"
     return F.expr(rf"IF({text} RLIKE r'\A\s*\{{', transform(array({listed}), items -> {checked})[0], NULL)")
 
 
@@ -38,13 +43,39 @@ def _fitting_kinds(data_type: DataType) -> str | None:
     return next((pattern for plain_type, pattern in kinds.items() if isinstance(data_type, plain_type)), None)
 
 
+def _get(variant: str, path: str, sql_type: str) -> str:
+    return f"try_variant_get({variant}, {sql_text(path)}, {sql_text(sql_type)})"
+
+
+def _outline(data_type: DataType) -> str:
+    """The SQL type that has the records and lists of records of `data_type`, and VARIANT for all other values."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{quoted(field.name)}: {_outline(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+        return f"array<{_outline(data_type.elementType)}>"
+    return "variant"
+
+
+def _filled(outline: str, data_type: DataType, depth: int) -> str:
+    """SQL that turns a value of the type `_outline(data_type)` into one of `data_type`."""
+    if isinstance(data_type, StructType):
+        values = {f.name: _filled(f"{outline}.{quoted(f.name)}", f.dataType, depth) for f in data_type}
+        fields = ", ".join(f"{sql_text(name)}, {value}" for name, value in values.items())
+        return f"IF({outline} IS NULL, NULL, named_struct({fields}))"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+        item = f"item_{depth}"
+        return f"transform({outline}, {item} -> {_filled(item, data_type.elementType, depth + 1)})"
+    return _typed(outline, "$", data_type, depth)
+
+
 def _typed(variant: str, path: str, data_type: DataType, depth: int) -> str:
     def read_as(sql_type: str) -> str:
-        return f"try_variant_get({variant}, {sql_text(path)}, '{sql_type}')"
+        return _get(variant, path, sql_type)
 
     def read_if(kinds: str, otherwise: str) -> str:
         found = variant if path == "$" else read_as("variant")
-        return f"IF(schema_of_variant({found}) RLIKE '^{kinds}$', {read_as(data_type.simpleString())}, {otherwise})"
+        fits = f"= '{kinds}'" if kinds.isalpha() else f"RLIKE '^{kinds}$'"
+        return f"IF(schema_of_variant({found}) {fits}, {read_as(data_type.simpleString())}, {otherwise})"
 
     item = f"item_{depth}"
     if kinds := _fitting_kinds(data_type):
@@ -59,9 +90,6 @@ def _typed(variant: str, path: str, data_type: DataType, depth: int) -> str:
         value = _typed(item, "$", data_type.valueType, depth + 1)
         return f"transform_values({read_as('map<string,variant>')}, (key_{depth}, {item}) -> {value})"
     if isinstance(data_type, StructType):
-        fields = ", ".join(
-            sql_text(field.name) + ", " + _typed(variant, f'{path}["{field.name}"]', field.dataType, depth)
-            for field in data_type
-        )
-        return f"IF({read_as('struct<>')} IS NULL, NULL, named_struct({fields}))"
+        # One walk finds all values of the record, where a path for each would start from its top every time.
+        return f"transform(array({read_as(_outline(data_type))}), {item} -> {_filled(item, data_type, depth + 1)})[0]"
     raise TypeError(f"JSON values cannot be decoded as {data_type.simpleString()}")

@@ -58,8 +58,8 @@ def failed_deliveries(decoded: DataFrame) -> DataFrame:
 
 def decode_listings(payloads: DataFrame) -> DataFrame:
     """One row per listing in the responses, still nested. A value that does not fit its type is null on its own."""
-    document = F.when(F.col("http_status") == 200, parse_json_object("body"))
-    rows = _entries(payloads, F.try_variant_get(document, f"$.{LISTINGS_ENVELOPE}", "array<variant>"))
+    listings = parse_json_object("body", f"$.{LISTINGS_ENVELOPE}", "array<variant>")
+    rows = _entries(payloads, F.when(F.col("http_status") == 200, listings))
     listing = json_value("entry", "$", renamed_fields(_LISTING, feed_key)).cast(_LISTING)
     return with_column_once(rows, "entry", listing).select(*_ORIGIN, "position", "failed", "entry.*")
 

@@ -192,3 +192,33 @@ def test_a_json_value_of_the_wrong_type_is_null_and_spares_its_neighbours(spark)
     assert decoded.sizes == {"a": 1.0, "b": None, "c": 100.0, "d": None}
     assert decoded.names == ["x", None, None, None]
     assert decoded.owner is None
+
+
+def test_a_json_record_is_searched_once_however_many_values_it_has(spark):
+    schema = record(id=INT, owner=record(name=TEXT, age=INT), rooms=ArrayType(record(size=DOUBLE)))
+    parsed = spark.range(1).select(F.explode(F.array(F.parse_json(F.lit("{}")))).alias("document"))
+    plan = parsed.select(json_values.json_value("document", "$", schema).alias("home"))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("try_variant_get(document#") == 1
+
+
+def test_json_records_keep_nulls_empty_lists_and_exact_keys_apart(spark):
+    schema = record(id=INT, owner=record(**{"first name": TEXT}), rooms=ArrayType(record(tags=ArrayType(TEXT))))
+    bodies = {
+        "{}": (None, None, None),
+        '{"id": null, "owner": null, "rooms": null}': (None, None, None),
+        '{"ID": 1, "owner": {}, "rooms": []}': (None, (None,), []),
+        '{"id": 1.0, "owner": ["x"], "rooms": {"tags": []}}': (None, None, None),
+        '{"id": 1, "owner": {"first name": ""}, "other": {"id": 2}}': (1, ("",), None),
+        '{"rooms": [null, 3, {}, {"tags": []}, {"tags": [1]}]}': (None, None, [None, None, (None,), ([],), ([None],)]),
+        "[]": None,
+        None: None,
+    }
+    decoded = evaluate(spark, lambda c: json_values.json_value(f"parse_json({c})", "$", schema), bodies)
+    assert plain(decoded) == list(bodies.values())
+
+
+def test_a_part_is_taken_only_from_one_whole_json_object(spark):
+    bodies = {'{"a": [1, 2]}': [1, 2], '{"a": []}': [], '{"a": 1}': None, "{}": None, '{"a": [1]} x': None, None: None}
+    bodies |= {'{"a": [1]}, "end of body", null': None, '{"a": [1]}, "end of body"': None}
+    parts = evaluate(spark, lambda c: json_values.parse_json_object(c, "$.a", "array<int>"), bodies)
+    assert parts == list(bodies.values())
