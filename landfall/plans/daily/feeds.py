daily_feed_run: count rows as they pass instead of reading them again

Symptom: The run went over the raw feeds, the conformed JSON and CSV and the listing versions again only to count rows or to list days and cities.
Evidence: On 302,579 feed rows it read 2,784,633 rows and 780 MB in 68 scans and 77 stages. The report alone read 848,245 rows, most of them in feeds that had been read before.
Fix: One count of the raw feeds gives both the days and rows_read. The conformed feeds are counted while they are written, and the count is kept in each day's marker; a day without one is still counted from its files. The event days come from those counts, and the touched cities are noted while the listing versions are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 773 -> 733 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 4.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 2251 -> 1874 s, shuffle 16.83 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 51.74 -> 27.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 315 -> 315 MB; with hot keys, at 1 GB of input CPU 679 -> 674 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 4.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -45,16 +45,27 @@ FEED_TABLES = {
     FLAT_PARTNER: "flat_listings",
     COMMUNITY_PARTNER: "community_events",
 }
+CONFORMED_FEEDS = {
+    NESTED_PARTNER: CONFORMED_NESTED,
+    FLAT_PARTNER: CONFORMED_FLAT,
+    COMMUNITY_PARTNER: CONFORMED_COMMUNITY,
+}
 INPUT_TABLES = (*FEED_TABLES.values(), "lookup_maps", "city_details", "country_details")
 
 
+def _count_delivered(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The `rows_read` of each `feed_date` and `partner` that has any."""
+    rows = stack(feed.selectExpr("feed_date", f"'{partner}' AS partner") for partner, feed in feeds.items())
+    return rows.groupBy("feed_date", "partner").agg(F.expr("count(*) AS rows_read"))
+
+
 def _conform_feeds(
     lake: Lake, feeds: Mapping[str, DataFrame], shown: DataFrame, days: Sequence[date], market: Market
 ) -> dict[str, DataFrame]:
     """Store the days of each feed that are not stored yet, and return all of `days` from storage."""
 
     def ensure(dataset: Dataset, conformed: DataFrame) -> DataFrame:
-        lake.write_days(dataset, conformed, [day for day in days if not lake.is_finished(dataset, day)])
+        lake.write_days(dataset, conformed, [day for day in days if not lake.is_finished(dataset, day)], counted=True)
         return lake.read(dataset, *days)
 
     steps = {
@@ -66,7 +77,12 @@ def _conform_feeds(
 
 
 def _publish_feeds(
-    lake: Lake, conformed: Mapping[str, DataFrame], cities: DataFrame, home_city: int | None, days: Sequence[date]
+    lake: Lake,
+    conformed: Mapping[str, DataFrame],
+    event_counts: Mapping[date, int],
+    cities: DataFrame,
+    home_city: int | None,
+    days: Sequence[date],
 ) -> DataFrame:
     """Update the stores, and return `feed_date` and `partner` of each document stored after each day."""
 
@@ -78,24 +94,23 @@ def _publish_feeds(
 
     def events() -> DataFrame:
         store = EventStore(lake)
-        store.publish(conformed[COMMUNITY_PARTNER], home_city)
+        store.publish(conformed[COMMUNITY_PARTNER], home_city, [day for day in days if event_counts[day]])
         return daily_states(store.table, STORED_EVENT, days)
 
     return stack(held.select("feed_date", "partner") for held in run_together(lake.spark, listings, events))
 
 
-def _report(
-    feeds: Mapping[str, DataFrame], conformed: Mapping[str, DataFrame], stored: DataFrame, days: Sequence[date]
-) -> DataFrame:
+def _report(delivered: DataFrame, conformed_counts: Mapping[str, Mapping[date, int]], stored: DataFrame) -> DataFrame:
     """A line for every day and partner, with zeros where nothing was delivered."""
-    calendar = stored.sparkSession.range(1).select(F.explode(F.lit(list(days))).alias("feed_date"))
-    counted = [stored.withColumn("measure", F.lit("documents_stored"))]
-    for partner, feed in feeds.items():
-        for measure, rows in (("", calendar), ("rows_read", feed), ("rows_conformed", conformed[partner])):
-            counted.append(rows.selectExpr("feed_date", f"'{partner}' AS partner", f"'{measure}' AS measure"))
+    lines = ", ".join(
+        f"(DATE '{day}', '{partner}', {count}L)"
+        for partner, counts in conformed_counts.items()
+        for day, count in counts.items()
+    )
+    conformed = stored.sparkSession.sql(f"VALUES {lines}").toDF("feed_date", "partner", "rows_conformed")
+    counted = stack([delivered, conformed, stored.withColumn("documents_stored", F.lit(1))], ragged=True)
     keys, measures = REPORT_LINE.names[:2], REPORT_LINE.names[2:]
-    counts = (F.expr(f"count_if(measure = '{measure}') AS {measure}") for measure in measures)
-    return stack(counted).groupBy(*keys).agg(*counts)
+    return counted.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in measures))
 
 
 def daily_feed_run(
@@ -117,17 +132,23 @@ def daily_feed_run(
     check_tables(spark, source, INPUT_TABLES)
     lake = Lake(spark, output)
     feeds = {partner: read_feed(spark, source, table, feed_dates) for partner, table in FEED_TABLES.items()}
-    days = days_to_process(feed_dates, *feeds.values())
+    delivered = _count_delivered(feeds)
+    if feed_dates is None:
+        # One pass over the feeds then serves both the list of days and the report.
+        delivered = materialize(delivered)
+    days = days_to_process(feed_dates, delivered)
     shown = read_lookup(spark, source, "cities_to_show")
     cities = load_market_cities(lake, source, market, places_date)
     if force:
-        for dataset, day in product((DAILY_REPORT, CONFORMED_NESTED, CONFORMED_FLAT, CONFORMED_COMMUNITY), days):
+        for dataset, day in product((DAILY_REPORT, *CONFORMED_FEEDS.values()), days):
             lake.withdraw(dataset, day)
     pending = [day for day in days if not lake.is_finished(DAILY_REPORT, day)]
     if pending:
         # Spark's JSON reader fails if its folders are pruned by cities that come straight from landed files.
         cities = materialize(cities.select("city_id"))
         conformed = _conform_feeds(lake, feeds, shown, pending, market)
-        stored = _publish_feeds(lake, conformed, cities, home_city_id(shown, market), pending)
-        lake.write_days(DAILY_REPORT, _report(feeds, conformed, stored, pending), pending)
+        counts = {partner: lake.row_counts(dataset, pending) for partner, dataset in CONFORMED_FEEDS.items()}
+        home_city = home_city_id(shown, market)
+        stored = _publish_feeds(lake, conformed, counts[COMMUNITY_PARTNER], cities, home_city, pending)
+        lake.write_days(DAILY_REPORT, _report(delivered, counts, stored), pending)
     return lake.read(DAILY_REPORT, *days) if days else empty_frame(spark, REPORT_LINE)

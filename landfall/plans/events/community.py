@@ -58,10 +58,13 @@ class EventStore:
     def __init__(self, lake: Lake):
         self.table = lake.keyed_table(EVENT_STORE, ["event_id"])
 
-    def publish(self, conformed: DataFrame, city_id: int | None) -> None:
-        """Apply each day that the conformed feed has rows for, except days before the last published one."""
+    def publish(self, conformed: DataFrame, city_id: int | None, fed_days: Sequence[date] | None = None) -> None:
+        """Apply each day that the conformed feed has rows for, except days before the last published one.
+
+        A caller that knows those `fed_days` saves a pass over the feed.
+        """
         events = conformed.withColumn("city_id", F.lit(city_id).cast("long"))
-        for day in days_to_process(None, conformed):
+        for day in days_to_process(fed_days, conformed):
             if str(day) >= self.table.label:
                 rows = latest(events.where(F.col("feed_date") == day), ["event_id"], ["row_no"])
                 first_published = {"first_published": F.lit(day)}

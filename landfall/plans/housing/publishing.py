@@ -1,10 +1,11 @@
 """Keeping the stored listings and their images in step with the daily housing feeds."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
@@ -94,8 +95,11 @@ class ListingStore:
 
         Days before the last published one are skipped, since they would bring old listings back.
         """
-        versions = materialize(daily_versions(documents, cities), "feed_date")
-        fed = dict(versions.groupBy("feed_date").agg(F.collect_set(F.expr(_SCOPES.number))).collect())
+        written, scopes = Observation(), F.expr(f"collect_set(struct(feed_date, {_SCOPES.number})) AS scopes")
+        versions = materialize(daily_versions(documents, cities).observe(written, scopes), "feed_date")
+        fed = defaultdict(list)
+        for day, bucket in written.get["scopes"]:
+            fed[day].append(bucket)
         touched = {day: fed.get(day, []) for day in sorted(fed if days is None else days)}
         first_published = {"first_published": F.col("last_written")}
         run_together(

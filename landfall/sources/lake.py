@@ -1,12 +1,12 @@
 """The output folder of the jobs: dated snapshots of datasets, reports on them, and keyed tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
@@ -117,8 +117,11 @@ class Lake:
         """Store several independent snapshots of one day side by side."""
         run_together(self.spark, *(partial(self.write, *snapshot, day) for snapshot in snapshots.items()))
 
-    def write_days(self, dataset: Dataset, rows: DataFrame, days: Sequence[date]) -> None:
-        """Store a snapshot for each of `days`, even an empty one, from rows that carry the date column."""
+    def write_days(self, dataset: Dataset, rows: DataFrame, days: Sequence[date], *, counted: bool = False) -> None:
+        """Store a snapshot for each of `days`, even an empty one, from rows that carry the date column.
+
+        If `counted`, a first write of the days also notes how many rows each has, which saves `row_counts` a scan.
+        """
         rows = rows.where(F.col(dataset.date_column).isin(*days))
         if any(storage.exists(self.spark, self._folder(dataset, day)) for day in days):
             # Spark's dynamic overwrite would keep the sub-partitions that a rerun no longer has.
@@ -126,9 +129,18 @@ class Lake:
             by_day = {day: staged.where(F.col(dataset.date_column) == day) for day in days}
             run_together(self.spark, *(partial(self.write, dataset, by_day[day], day) for day in days))
         elif days:
-            writer = self._writer(dataset, rows, (dataset.date_column, *dataset.partition_by))
+            written = Observation()
+
+            def count(rows: DataFrame) -> DataFrame:
+                by_day = (F.count_if(F.col(dataset.date_column) == day).alias(str(day)) for day in days)
+                return rows.observe(written, *by_day)
+
+            folders = (dataset.date_column, *dataset.partition_by)
+            writer = self._writer(dataset, rows, folders, count if counted else None)
             self._save(dataset, writer.option("partitionOverwriteMode", "dynamic"), self.path(dataset.name))
-            run_together(self.spark, *(partial(self._finish, dataset, day, rows.schema) for day in days))
+            counts = written.get if counted else {}
+            finishes = (partial(self._finish, dataset, day, rows.schema, counts.get(str(day))) for day in days)
+            run_together(self.spark, *finishes)
 
     def read(self, dataset: Dataset, *days: date) -> DataFrame:
         """The finished snapshots of one or more days, with the columns and types that were written."""
@@ -141,6 +153,14 @@ class Lake:
         folders = [self._folder(dataset, day) for day in days]
         return dataset.decode(reader.load(folders, dataset.format, dataset.encoded_schema(schema)), schema)
 
+    def row_counts(self, dataset: Dataset, days: Sequence[date]) -> dict[date, int]:
+        """The number of rows in each finished snapshot. Only those that were not counted when written are read."""
+        markers = {day: storage.read_marker(self.spark, self._folder(dataset, day)) or {} for day in days}
+        counts = {day: marker.get("rows", 0) for day, marker in markers.items()}
+        if uncounted := [day for day, marker in markers.items() if "rows" not in marker]:
+            counts.update(self.read(dataset, *uncounted).groupBy(dataset.date_column).count().collect())
+        return counts
+
     def store(self, dataset: Dataset, rows: DataFrame, day: date) -> DataFrame:
         """Write a snapshot and return the stored rows, so that using them does not compute them again."""
         self.write(dataset, rows, day)
@@ -158,16 +178,25 @@ class Lake:
         with writing_folders(self.spark) if dataset.partition_by else nullcontext():
             writer.save(path)
 
-    def _finish(self, dataset: Dataset, day: date, schema: StructType) -> None:
-        storage.write_marker(self.spark, self._folder(dataset, day), {"schema": schema.jsonValue()})
+    def _finish(self, dataset: Dataset, day: date, schema: StructType, row_count: int | None = None) -> None:
+        counted = {} if row_count is None else {"rows": row_count}
+        storage.write_marker(self.spark, self._folder(dataset, day), {"schema": schema.jsonValue(), **counted})
 
     @staticmethod
-    def _writer(dataset: Dataset, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+    def _writer(
+        dataset: Dataset,
+        rows: DataFrame,
+        folders: Sequence[str],
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrameWriter:
         rows = dataset.encode(rows)
         if dataset.order_by:
             rows = rows.orderBy(*folders, *dataset.order_by)
         elif dataset.partition_by and not dataset.few_folders:
             rows = group_for_folders(rows, folders)
+        if observe:
+            # Only in the last stage does Spark count a task once, however often it has to be run.
+            rows = observe(rows)
         if dataset.sort_by:
             rows = rows.sortWithinPartitions(*folders, *dataset.sort_by)
         writer = rows.write.mode("overwrite").format(dataset.format)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from landfall.plans.daily.expected_sql import DAILY_FEED_RUN_SQL
-from landfall.plans.daily.feeds import daily_feed_run
+from landfall.plans.daily.feeds import DAILY_REPORT, daily_feed_run
 from landfall.plans.events import expected_sql as events_sql
 from landfall.plans.events.catalog import SUBCATEGORY_VOCABULARY, upsert_event_archive
 from landfall.plans.events.community import EventStore
@@ -137,6 +137,35 @@ def test_a_corrected_feed_replaces_its_day_only_when_forced(spark, tmp_path, out
     assert run("3", force=True) == ["m3"]
 
 
+def test_the_daily_report_reads_no_raw_or_conformed_feed_again(spark, tmp_path, output, monkeypatch):
+    opened, write_days = {}, Lake.write_days
+
+    def noted_write(lake, dataset, rows, days, **options):
+        opened[dataset] = rows.inputFiles()
+        write_days(lake, dataset, rows, days, **options)
+
+    monkeypatch.setattr(Lake, "write_days", noted_write)
+    # Monday repeats an event. Tuesday has no events, and one ad that has nothing but its date.
+    events, ads = [{"feed_date": MONDAY, "event_id": key} for key in "112"], [{"feed_date": TUESDAY}]
+    report = daily_feed_run(spark, write_source(tmp_path / "raw", community_events=events, flat_listings=ads), output)
+    expected = [(MONDAY, "nested", 0, 0, 0), (MONDAY, "flat", 0, 0, 0), (MONDAY, "community", 3, 3, 2)]
+    expected += [(TUESDAY, "nested", 0, 0, 0), (TUESDAY, "flat", 1, 0, 0), (TUESDAY, "community", 0, 0, 2)]
+    assert_same_rows(report, expected)
+    assert not [file for file in opened[DAILY_REPORT] if "/raw/" in file or "/conformed/" in file]
+
+
+def test_a_day_that_is_written_again_loses_its_noted_row_count(spark, output):
+    lake, days = Lake(spark, output), [MONDAY, TUESDAY]
+    ads = spark.createDataFrame([(MONDAY, 1, "a"), (MONDAY, None, None)], "feed_date date, city_id long, title string")
+    lake.write_days(CONFORMED_FLAT, ads, days, counted=True)
+    assert lake.row_counts(CONFORMED_FLAT, days) == {MONDAY: 2, TUESDAY: 0}
+    lake.write_days(CONFORMED_FLAT, ads.dropna(), days)
+    assert lake.row_counts(CONFORMED_FLAT, days) == {MONDAY: 1, TUESDAY: 0}
+    lake.withdraw(CONFORMED_FLAT, MONDAY)
+    with pytest.raises(UnfinishedSnapshot):
+        lake.row_counts(CONFORMED_FLAT, days)
+
+
 @pytest.mark.parametrize("job", [place_refresh_run, daily_feed_run])
 def test_a_workflow_writes_nothing_when_an_input_is_missing(spark, tmp_path, output, job):
     with pytest.raises(InputError, match="city_details is missing"):
